@@ -30,6 +30,15 @@ class BasketAnalysis(NamedTuple):
     rules: DataFrame
     graph: RuleGraph
 
+    def tables(self) -> dict[str, DataFrame]:
+        """What was mined, under the names it is stored by."""
+        return {
+            "frequent_itemsets": self.itemsets,
+            "association_rules": self.rules,
+            "rule_vertices": self.graph.vertices,
+            "rule_edges": self.graph.edges,
+        }
+
 
 def analyze_baskets(
     lines: DataFrame,

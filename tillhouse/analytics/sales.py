@@ -20,42 +20,35 @@ def sales_cube(sales: DataFrame) -> DataFrame:
 
     ``rolled_up`` is the grouping id: it adds 4, 2 and 1 for those dimensions when they are left out.
 
-    ``cube`` with two distinct counts would shuffle every order and customer id once for each of the eight
-    groupings. Here the finest cells of one id are brought together first, which the number of cells
-    bounds, and rolled up where they lie. Only counts are shuffled after that.
+    ``cube`` with two distinct counts would make 24 rows of every sale, and shuffle each order and customer
+    id once per grouping. Here sums are rolled up from the finest cells. For the distinct counts, the finest
+    cells of one id are brought together, which the number of cells bounds. Ids with the same cells, as most
+    orders are, are then rolled up as one and without a further shuffle.
     """
-    amounts, orders, customers = range(3)
-    # Each sale speaks for its amounts, for its order and for its customer.
-    subjects = F.posexplode(F.array(F.xxhash64(*CUBE_DIMENSIONS), "order_id", "customer_id")).alias("subject", "id")
-    is_amounts = F.col("subject") == amounts
-    finest = (
-        sales.withColumn("year", F.year("order_date"))
-        .select(subjects, *CUBE_DIMENSIONS, "sales_amount", "quantity")
-        .groupBy("subject", "id", *CUBE_DIMENSIONS)
-        .agg(
-            F.sum(F.when(is_amounts, F.col("sales_amount"))).alias("revenue"),
-            F.sum(F.when(is_amounts, F.col("quantity"))).alias("units"),
-        )
-    )
+    dated = sales.withColumn("year", F.year("order_date"))
+    cell = ["rolled_up", *CUBE_DIMENSIONS]
+
+    def distinct_count(column: str, name: str) -> DataFrame:
+        cells = F.sort_array(F.collect_set(F.struct(*CUBE_DIMENSIONS))).alias("cells")
+        alike = dated.groupBy(column).agg(cells).groupBy("cells").agg(F.min(column).alias("id"), F.count("*").alias(name))
+        finest = alike.repartition("id").select("id", name, F.inline("cells"))
+        return _in_every_grouping(finest).distinct().drop("id")
+
+    finest_sums = dated.groupBy(*CUBE_DIMENSIONS).agg(total_amount().alias("revenue"), total_units().alias("units"))
+    parts = _in_every_grouping(finest_sums)
+    for column, name in (("order_id", "orders"), ("customer_id", "customers")):
+        parts = parts.unionByName(distinct_count(column, name), allowMissingColumns=True)
+    counts = (total_units(name).alias(name) for name in ("units", "orders", "customers"))
+    return parts.groupBy(*cell).agg(total_amount("revenue").alias("revenue"), *counts)
+
+
+def _in_every_grouping(rows: DataFrame) -> DataFrame:
     groupings = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1)))
     kept = {
         name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name))
         for bit, name in enumerate(reversed(CUBE_DIMENSIONS))
     }
-    return (
-        finest.repartition("subject", "id")
-        .withColumn("rolled_up", groupings)
-        .withColumns(kept)
-        .groupBy("subject", "id", "rolled_up", *CUBE_DIMENSIONS)
-        .agg(F.sum("revenue").alias("revenue"), F.sum("units").alias("units"))
-        .groupBy("rolled_up", *CUBE_DIMENSIONS)
-        .agg(
-            total_amount("revenue").alias("revenue"),
-            total_units("units").alias("units"),
-            F.count_if(F.col("subject") == orders).alias("orders"),
-            F.count_if(F.col("subject") == customers).alias("customers"),
-        )
-    )
+    return rows.withColumn("rolled_up", groupings).withColumns(kept)
 
 
 def customer_months(sales: DataFrame) -> DataFrame:

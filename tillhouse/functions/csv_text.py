@@ -13,16 +13,15 @@ from tillhouse.functions import ColumnOrName, as_column
 FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
-TIME = r"[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]++)?)?"
-ZONE = "(?:Z|[+-][0-9]{2}:[0-9]{2})"
+TIMESTAMP = DATE + r"[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]++)?)?"
+DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 
-# What a whole value must look like for each kind, narrowest first. Anything else is text.
-KIND_PATTERNS = {
-    "integer": "[+-]?[0-9]++",
-    "number": r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?",
-    "date": DATE,
-    "timestamp": f"{DATE}(?:[T ]{TIME}{ZONE}?)?",
-}
+# What a whole value must look like for each type. Within a family, a value also fits all later types.
+TYPE_FAMILIES = (
+    {"bigint": "[+-]?[0-9]++", "decimal": DECIMAL, "double": f"{DECIMAL}[eE][+-]?[0-9]++"},
+    {"date": DATE, "timestamp_ntz": TIMESTAMP, "timestamp": TIMESTAMP + "(?:Z|[+-][0-9]{2}:[0-9]{2})"},
+)
+VALUE_TYPES = tuple(name for family in TYPE_FAMILIES for name in family)
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -47,8 +46,16 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def fits_kind(value: ColumnOrName, kind: str) -> Column:
-    """Whether the whole value is of ``kind``. Dates and timestamps must also exist on the calendar."""
+def fitting_types(value: ColumnOrName) -> Column:
+    """A bit mask of the ``VALUE_TYPES`` that the whole value fits; null for null.
+
+    Dates and timestamps must also exist on the calendar.
+    """
     text = as_column(value)
-    fits = _matches(text, KIND_PATTERNS[kind])
-    return fits & text.try_cast(kind).isNotNull() if kind in ("date", "timestamp") else fits
+    mask = F.when(text.isNull(), None)
+    for family in TYPE_FAMILIES:
+        bits = [1 << VALUE_TYPES.index(name) for name in family]
+        for n, (name, pattern) in enumerate(family.items()):
+            exists = text.try_cast(name).isNotNull() if "date" in family else F.lit(True)
+            mask = mask.when(_matches(text, pattern) & exists, sum(bits[n:]))
+    return mask.otherwise(0)

@@ -3,24 +3,27 @@
 A taste is a distribution over the products, and each customer belongs to the one that explains their
 purchases best. Tastes start from the brand that a customer buys most beyond chance, and are refined by
 classification EM (Celeux and Govaert, 1992). Learning and recommending both cost time in proportion to
-the purchases: no customer is ever scored against the whole catalog.
+the purchases: no customer is ever scored against the whole catalog. Every array here holds a product at
+most once, so the catalog bounds its length.
 """
 
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import total_units
 from tillhouse.operators.checkpoints import Checkpoint, checkpoint
-from tillhouse.operators.ranking import top_per_group
+from tillhouse.operators.joins import attach, join_skewed
 
 MAX_TASTES = 64
 
 # Every taste is blended with this many purchases' worth of overall popularity.
 PRIOR_PURCHASES = 200.0
 
-PURCHASE = ["customer_id", "product_id"]
+# Added to a brand's market share when weighing a liking for it, so that one rare purchase decides nothing.
+BRAND_DAMPING = 0.1
 
 
 class Recommendations(NamedTuple):
@@ -30,82 +33,79 @@ class Recommendations(NamedTuple):
     quality: DataFrame
 
 
-def recommend_products(sales_detail: DataFrame, cutoff: date, limit: int = 5, refinements: int = 1) -> Recommendations:
+def recommend_products(
+    sales: DataFrame, product_dim: DataFrame, cutoff: date, limit: int = 5, refinements: int = 1
+) -> Recommendations:
     """For each buyer before ``cutoff``, the ``limit`` likeliest products that they had not bought by then."""
-    purchases = checkpoint(
-        sales_detail.groupBy(*PURCHASE).agg(
-            (F.min("order_date") < cutoff).alias("in_history"),
-            F.min(F.when(F.col("order_date") < cutoff, F.col("brand_id"))).alias("brand_id"),
-        )
-    ).rows
-    history, held_out = purchases.where("in_history"), purchases.where("NOT in_history").select(*PURCHASE)
-    products = checkpoint(history.groupBy("product_id").agg(F.count("*").alias("buyers")), total=F.sum("buyers"))
-
-    customers, taste_count = _tastes_by_brand(history)
-    tastes = _fit_tastes(history, customers, products, taste_count)
-    for _ in range(refinements):
-        customers = _likeliest_tastes(history, tastes, taste_count)
-        tastes = _fit_tastes(history, customers, products, taste_count)
-    rows = checkpoint(_best_unbought(history, customers, tastes, limit)).rows
-
-    one_taste = products.rows.select(F.lit(0).alias("taste"), "product_id", F.col("buyers").alias("score"))
-    best_sellers = _best_unbought(history, customers.withColumn("taste", F.lit(0)), checkpoint(one_taste), limit)
-    hits = {
-        name: offers.join(held_out, PURCHASE, "left_semi").agg(F.count("*")).scalar()
-        for name, offers in (("hits", rows), ("best_seller_hits", best_sellers))
-    }
-    return Recommendations(rows, rows.agg(F.count("*").alias("recommendations")).withColumns(hits))
-
-
-def _tastes_by_brand(history: DataFrame) -> tuple[DataFrame, int]:
-    """Each customer's first ``taste`` and number of ``products``. The smallest brands share taste 0."""
-    by_size = history.groupBy("brand_id").count().orderBy(F.desc("count"), "brand_id")
-    brands = [row.brand_id for row in by_size.take(MAX_TASTES - 1)]
-    taste = F.coalesce(F.array_position(F.lit(brands).cast("array<bigint>"), F.col("brand_id")), F.lit(0))
-    counts = checkpoint(history.groupBy("customer_id", taste.cast("int").alias("taste")).count(), total=F.sum("count"))
-    overall = counts.rows.groupBy("taste").agg((F.sum("count") / F.lit(counts.metrics["total"])).alias("share"))
-    expected = F.col("products") * F.col("share")
-    surplus = (F.col("count") - expected) / F.sqrt(expected + 1)
-    favourites = (
-        counts.rows.join(F.broadcast(overall), "taste")
-        .withColumn("products", F.sum("count").over(Window.partitionBy("customer_id")))
-        .groupBy("customer_id", "products")
-        .agg(F.max(F.struct(surplus, "taste"))["taste"].alias("taste"))
+    in_history = F.col("order_date") < cutoff
+    purchases = sales.groupBy("customer_id").agg(
+        F.sort_array(F.collect_set(F.when(in_history, F.col("product_id")))).alias("bought"),
+        F.collect_set(F.when(~in_history, F.col("product_id"))).alias("bought_later"),
     )
-    return favourites, len(brands) + 1
+    buyers = checkpoint(purchases.where(F.size("bought") > 0)).rows
+    popularity = _each_product(buyers).groupBy("product_id").agg(F.count("*").alias("buyers"))
+    products = checkpoint(popularity, total=F.sum("buyers"))
+
+    evidence, taste_count = _brand_evidence(products, product_dim)
+    for _ in range(refinements + 1):
+        customers = _assign_tastes(buyers, products.lookup(evidence), taste_count)
+        tastes = _fit_tastes(customers, products, taste_count)
+        by_taste = F.sort_array(F.collect_list(F.struct("taste", F.log("score").alias("log_score"))))
+        evidence = tastes.rows.groupBy("product_id").agg(by_taste["log_score"].alias("evidence"))
+
+    # Someone who has n products finds their best unbought ones among the first n + limit of a ranking.
+    offers = F.slice(F.array_except(F.slice("ranking", 1, F.size("bought") + limit), "bought"), 1, limit)
+    rankings = tastes.lookup(tastes.rows.groupBy("taste").agg(_ranking("score")))
+    advised = join_skewed(customers, rankings, ["taste"])
+    rows = (
+        advised.select("customer_id", "taste", F.posexplode(offers).alias("index", "product_id"))
+        .join(tastes.lookup(), ["taste", "product_id"])
+        .select("customer_id", (F.col("index") + 1).alias("position"), "product_id", "score")
+    )
+    hits = total_units(F.size(F.array_intersect(offers, "bought_later")))
+    best_seller_hits = attach(buyers, products.rows.agg(_ranking("buyers"))).agg(hits)
+    quality = advised.agg(total_units(F.size(offers)).alias("recommendations"), hits.alias("hits"))
+    return Recommendations(rows, quality.withColumn("best_seller_hits", best_seller_hits.scalar()))
+
+
+def _each_product(customers: DataFrame) -> DataFrame:
+    return customers.withColumn("product_id", F.explode("bought"))
+
+
+def _ranking(score: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(-F.col(score), "product_id")))["product_id"].alias("ranking")
+
+
+def _brand_evidence(products: Checkpoint, product_dim: DataFrame) -> tuple[DataFrame, int]:
+    """How much buying each product speaks for each of the first tastes, one for each of the largest brands."""
+    brands = product_dim.groupBy("product_id").agg(F.min("brand_name").alias("brand_name"))
+    branded = products.rows.join(brands, "product_id", "left")
+    shares = branded.groupBy("brand_name").agg((F.sum("buyers") / F.lit(products.metrics["total"])).alias("share"))
+    surpluses = [
+        (F.col("brand_name").eqNullSafe(brand).cast("double") - share) / (share + BRAND_DAMPING) ** 0.5
+        for brand, share in shares.orderBy(F.desc("share"), "brand_name").take(MAX_TASTES)
+    ] or [F.lit(0.0)]
+    return branded.select("product_id", F.array(*surpluses).alias("evidence")), len(surpluses)
 
 
-def _fit_tastes(history: DataFrame, customers: DataFrame, products: Checkpoint, taste_count: int) -> Checkpoint:
+def _assign_tastes(buyers: DataFrame, evidence: DataFrame, taste_count: int) -> DataFrame:
+    """The buyers, each with the ``taste`` that their products speak for most."""
+    totals = F.array(*(F.sum(F.get("evidence", taste)) for taste in range(taste_count)))
+    weighed = join_skewed(_each_product(buyers), evidence, ["product_id"]).groupBy("customer_id")
+    best = (F.array_position("totals", F.array_max("totals")) - 1).cast("int")
+    choices = weighed.agg(totals.alias("totals")).select("customer_id", best.alias("taste"))
+    return checkpoint(buyers.join(choices, "customer_id")).rows
+
+
+def _fit_tastes(customers: DataFrame, products: Checkpoint, taste_count: int) -> Checkpoint:
     """The ``score`` of every product in every taste: its smoothed share of the taste's purchases."""
-    bought = history.join(customers, "customer_id").groupBy("taste", "product_id").agg(F.count("*").alias("weight"))
+    bought = _each_product(customers).groupBy("taste", "product_id").count()
     prior = products.rows.select(
         F.explode(F.sequence(F.lit(0), F.lit(taste_count - 1))).alias("taste"),
         "product_id",
         (PRIOR_PURCHASES * F.col("buyers") / F.lit(products.metrics["total"])).alias("prior"),
     )
-    weights = prior.join(bought, ["taste", "product_id"], "left").fillna(0, subset="weight")
-    score = (F.col("weight") + F.col("prior")) / (F.sum("weight").over(Window.partitionBy("taste")) + PRIOR_PURCHASES)
-    return checkpoint(weights.select("taste", "product_id", score.alias("score")))
-
-
-def _likeliest_tastes(history: DataFrame, tastes: Checkpoint, taste_count: int) -> DataFrame:
-    by_taste = F.sort_array(F.collect_list(F.struct("taste", F.log("score").alias("log_score"))))["log_score"]
-    log_scores = tastes.lookup(tastes.rows.groupBy("product_id").agg(by_taste.alias("log_scores")))
-    fits = history.join(log_scores, "product_id").groupBy("customer_id").agg(
-        F.count("*").alias("products"),
-        F.array(*(F.sum(F.get("log_scores", taste)) for taste in range(taste_count))).alias("fits"),
-    )
-    best = F.array_position("fits", F.array_max("fits")) - 1
-    return checkpoint(fits.select("customer_id", "products", best.cast("int").alias("taste"))).rows
-
-
-def _best_unbought(history: DataFrame, customers: DataFrame, tastes: Checkpoint, limit: int) -> DataFrame:
-    """Someone who has n products finds their best unbought ones among the first n + ``limit`` of their taste."""
-    rank = F.row_number().over(Window.partitionBy("taste").orderBy(F.desc("score"), "product_id"))
-    reach = F.sequence(F.lit(1), (F.col("products") + limit).cast("int"))
-    unbought = (
-        customers.withColumn("rank", F.explode(reach))
-        .join(tastes.lookup(tastes.rows.withColumn("rank", rank)), ["taste", "rank"])
-        .join(history, PURCHASE, "left_anti")
-    )
-    return top_per_group(unbought, ["customer_id"], ["rank"], limit).select("customer_id", "position", "product_id", "score")
+    counts = prior.join(bought, ["taste", "product_id"], "left").fillna(0, subset="count")
+    all_purchases = F.sum("count").over(Window.partitionBy("taste")) + PRIOR_PURCHASES
+    score = (F.col("count") + F.col("prior")) / all_purchases
+    return checkpoint(counts.select("taste", "product_id", score.alias("score")))

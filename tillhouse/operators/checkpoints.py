@@ -10,7 +10,7 @@ from tillhouse.session import shared_folder
 from tillhouse.sources.tables import counted
 
 # Lookups hold ids, counts and short itemsets, so this many rows are a few tens of megabytes.
-BROADCAST_ROWS = 200_000
+BROADCAST_ROWS = 300_000
 
 
 @dataclass(frozen=True)

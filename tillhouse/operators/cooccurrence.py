@@ -127,7 +127,7 @@ class PairCounter:
             limits.lookup(), "antecedent"
         )
         is_aside = F.coalesce(F.col("size_class") >= F.col("aside_class"), F.lit(False))
-        partners = long_members.select("pattern", "salts", F.col("antecedent").alias("consequent"))
+        partners = long_members.select("pattern", F.col("antecedent").alias("consequent"))
 
         seen = short_counts.unionByName(_look_through(long_members.where(~is_aside), partners))
         candidates = checkpoint(
@@ -161,10 +161,7 @@ def _members(patterns: DataFrame, name: str = "item") -> DataFrame:
 def _look_through(seekers: DataFrame, partners: DataFrame) -> DataFrame:
     """The partners of items in long baskets they cannot set aside. Salts spread one basket over tasks."""
     salt = F.pmod(F.xxhash64("antecedent"), "salts").alias("salt")
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
-    return (
-        seekers.select("pattern", salt, "antecedent", F.col("weight").alias("freq"))
-        .join(partners.select("pattern", every_salt, "consequent"), ["pattern", "salt"])
-        .where(F.col("antecedent") != F.col("consequent"))
-        .select(*PAIR, "freq")
-    )
+    salted = seekers.select("pattern", salt, "antecedent", F.col("weight").alias("freq"))
+    copies = partners.join(salted.select("pattern", "salt").distinct(), "pattern")
+    met = salted.join(copies.hint("merge"), ["pattern", "salt"])
+    return met.where(F.col("antecedent") != F.col("consequent")).select(*PAIR, "freq")

@@ -26,22 +26,27 @@ def _sorted_slices(rows: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFra
     return checkpoint(in_order.withColumns(numbers)).rows
 
 
-def _slice_offsets(sliced: DataFrame, by: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
-    """Per slice and group: the ``_shift`` from ``_row`` to position, and the sums of earlier slices."""
+def _slice_summary(sliced: DataFrame, by: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
+    """Per slice and group: its ``_first_row`` and ``_size``, and the rows and sums of the slices before it."""
     sizes = sliced.groupBy(*by, "_slice").agg(
-        F.count("*").alias("_size"),
         F.min("_row").alias("_first_row"),
+        F.count("*").alias("_size"),
         *(F.sum(column).alias(column) for column in sums),
     )
     group = Window.partitionBy(*by).orderBy("_slice")
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def before(column: str) -> Column:
+        return F.coalesce(F.sum(column).over(group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return sizes.select(
         *by,
         "_slice",
-        (F.coalesce(F.sum("_size").over(earlier), F.lit(0)) - F.col("_first_row") + 1).alias("_shift"),
-        F.sum("_size").over(whole).alias("_group_size"),
-        *(F.coalesce(F.sum(column).over(earlier), F.lit(0)).alias(f"_earlier_{column}") for column in sums),
+        "_first_row",
+        "_size",
+        F.sum("_size").over(whole_group).alias("_group_size"),
+        before("_size").alias("_rows_before"),
+        *(before(column).alias(f"_{column}_before") for column in sums),
     )
 
 
@@ -54,14 +59,15 @@ def with_running_totals(
     leave no ties.
     """
     sliced = _sorted_slices(rows, [*by, *order_by])
+    summary = checkpoint(_slice_summary(sliced, by, list(totals.values())))
     so_far = Window.partitionBy("_slice", *by).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
     within_slice = sliced.withColumns(
         {name: F.coalesce(F.sum(column).over(so_far), F.lit(0)) for name, column in totals.items()}
     )
-    return join_groups(within_slice, _slice_offsets(sliced, by, list(totals.values())), [*by, "_slice"]).select(
+    return join_groups(within_slice, summary.lookup(), [*by, "_slice"]).select(
         *rows.columns,
-        (F.col("_row") + F.col("_shift")).alias("position"),
-        *((F.col(name) + F.col(f"_earlier_{column}")).alias(name) for name, column in totals.items()),
+        (F.col("_rows_before") + F.col("_row") - F.col("_first_row") + 1).alias("position"),
+        *((F.col(name) + F.col(f"_{column}_before")).alias(name) for name, column in totals.items()),
     )
 
 
@@ -75,8 +81,12 @@ def with_tiles(
     each tile. Every row is then scored where it lies by comparing it with those few. ``rows`` is read
     more than once, so pass a stored table or a checkpoint.
     """
-    if tiles < 1:
-        raise ValueError(f"There must be at least one tile, not {tiles}")
+    if tiles < 2:
+        raise ValueError(f"There must be at least two tiles, not {tiles}")
+
+    def sort_key(value: ColumnOrName) -> Column:
+        return F.struct(as_column(value).alias("value"), F.col(tie_break).alias("tie_break"))
+
     ordering = F.col("_ordering")
     stacked = rows.withColumn("_ordering", F.explode(F.sequence(F.lit(0), F.lit(len(scores) - 1)))).select(
         *by,
@@ -85,24 +95,27 @@ def with_tiles(
         tie_break,
     )
     sliced = _sorted_slices(stacked, stacked.columns)
-    ranking = [*by, "_ordering"]
-    numbered = join_groups(sliced, _slice_offsets(sliced, ranking), [*ranking, "_slice"])
-
-    tile_size, remainder = F.expr(f"_group_size div {tiles}"), F.col("_group_size") % tiles
-    tile_ends = [tile_size * tile + F.least(F.lit(tile), remainder) for tile in range(1, tiles)]
-
-    def sort_key(value: ColumnOrName) -> Column:
-        return F.struct(as_column(value).alias("value"), F.col(tie_break).alias("tie_break"))
-
-    last_rows = numbered.where((F.col("_row") + F.col("_shift")).isin(tile_ends))
-    cuts = last_rows.groupBy(*by).agg(
+    ends = checkpoint(_tile_ends(_slice_summary(sliced, [*by, "_ordering"]), tiles))
+    cuts = sliced.join(ends.lookup(), "_row").groupBy(*by).agg(
         *(F.collect_list(F.when(ordering == n, sort_key(name))).alias(name) for n, name in enumerate(scores))
     )
-    return attach(rows, cuts, by).withColumns(
+    return attach(rows, ends.lookup(cuts) if by else cuts, by).withColumns(
         {name: score_by_cuts(sort_key(value), F.col(name), tiles) for name, value in scores.items()}
     )
 
 
+def _tile_ends(summary: DataFrame, tiles: int) -> DataFrame:
+    """The ``_row`` at which each tile but the last ends. Earlier tiles take the remainder."""
+    tile, group_size = F.col("_tile"), F.col("_group_size")
+    position = tile * F.call_function("div", group_size, F.lit(tiles)) + F.least(tile, group_size % tiles)
+    offset = position - F.col("_rows_before") - 1
+    return (
+        summary.withColumn("_tile", F.explode(F.sequence(F.lit(1), F.lit(tiles - 1))))
+        .where((offset >= 0) & (offset < F.col("_size")))
+        .select((F.col("_first_row") + offset).alias("_row"))
+    )
+
+
 def score_by_cuts(value: Column, cuts: Column, tiles: int) -> Column:
     """1 plus the number of cut points, of at most ``tiles - 1``, that ``value`` is strictly above."""
     return sum((F.when(value > F.get(cuts, n), 1).otherwise(0) for n in range(tiles - 1)), F.lit(1))

@@ -8,89 +8,129 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.ratios import Threshold, as_share, count_reaching, ratio, reaches
 from tillhouse.operators.checkpoints import checkpoint
-from tillhouse.operators.joins import join_skewed
+from tillhouse.operators.joins import join_skewed, union_all
 
 MAX_HASHES_PER_BAND = 6
+BANDS_PER_ROW = 8
+
+# A bucket with more sets than this is a crowd, and its members are not compared one by one.
+CROWD = 32
+
+ENTRY = ("id", "size", "bitmap")
 
 
 def similar_sets(
-    members: DataFrame, key: str, item: str, min_similarity: Threshold = 0.5, min_size: int = 1, recall: float = 0.99
+    members: DataFrame,
+    key: str,
+    item: str,
+    min_similarity: Threshold = 0.5,
+    min_size: int = 1,
+    recall: float = 0.98,
 ) -> DataFrame:
     """At most one row per key: ``id``, ``other_id``, their ``shared`` items and their true ``similarity``.
 
-    A key's set is its distinct items. Sets are put in MinHash buckets (Broder, 1997), in enough bands for
-    a pair right at ``min_similarity`` to share a bucket with probability ``recall``. That is the only
-    approximation: every set with a similar one in one of its buckets gets a row, in two steps that never
-    pair a bucket with itself.
-
-    1. Each set is compared with the smallest of its bucket. This settles crowds of near copies at linear cost.
-    2. Sets still without a match meet those in their buckets with which they share one of their rarest
-       items, as similar sets must (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). This breaks
-       up the crowds that only have popular items in common.
+    A key's set is its distinct items. Keys with equal sets match each other, and only one of them goes on.
+    The distinct sets are put in MinHash buckets (Broder, 1997), in enough bands for a pair right at
+    ``min_similarity`` to share a bucket with probability ``recall``. That is the only approximation:
+    every set with a similar one in one of its buckets gets a row, however crowded the bucket is.
     """
     threshold = as_share(min_similarity, "min_similarity")
     if not 0 < recall < 1:
         raise ValueError(f"recall must be above 0 and below 1, not {recall}")
-    sets = checkpoint(_rarest_first(members.select(key, item).toDF("id", "item")).where(F.col("size") >= min_size))
-    hashes, bands = band_shape(sets.count, float(threshold), recall)
-
-    entries = sets.rows.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-    entries = checkpoint(entries.select(_bucket(hashes).alias("bucket"), "id", "size")).rows
-    buckets = entries.groupBy("bucket").agg(F.min(F.struct("size", "id")).alias("leader"), F.count("*").alias("crowd"))
-    in_company = checkpoint(join_skewed(entries, buckets.where(F.col("crowd") > 1), ["bucket"])).rows
-    followers = in_company.where(F.col("id") != F.col("leader.id"))
-
-    to_leader = followers.where(reaches("leader.size", "size", threshold)).select("id", F.col("leader.id").alias("other_id"))
-    led = checkpoint(_verified(to_leader, sets.rows, threshold)).rows
-
-    rare_items = F.slice("items", 1, (F.col("size") - count_reaching("size", threshold) + 1).cast("int"))
-    prefixes = sets.rows.select("id", rare_items.alias("rare_items"))
-    postings = (
-        followers.where(F.col("crowd") > 2)
-        .join(prefixes, "id")
-        .select("bucket", "id", "size", F.posexplode("rare_items").alias("rank", "item"))
-    )
-    others = postings.withColumnsRenamed({"id": "other_id", "size": "other_size", "rank": "other_rank"})
-    # Two sets share nothing before the rarest item they have in common, which bounds their overlap.
-    most_shared = F.least(F.col("size") - F.col("rank"), F.col("other_size") - F.col("other_rank"))
-    met = (
-        postings.join(led, "id", "left_anti")
-        .join(others, ["bucket", "item"])
-        .where(F.col("id") != F.col("other_id"))
-        .where(reaches(most_shared, F.col("size") + F.col("other_size") - most_shared, threshold))
-    )
-    matches = led.unionByName(_verified(met, sets.rows, threshold))
+    by_key = members.dropna(subset=[key, item]).groupBy(F.col(key).alias("id"))
+    owned = by_key.agg(F.sort_array(F.collect_set(item)).alias("items")).withColumn("size", F.size("items"))
+    owned = checkpoint(owned.where(F.col("size") >= min_size)).rows
+    sets = checkpoint(owned.groupBy("items", "size").agg(F.min("id").alias("id"), F.max("id").alias("last_id")))
+
+    entries = checkpoint(_bucket_entries(sets.rows, *band_shape(sets.count, float(threshold), recall))).rows
+    crowds = checkpoint(entries.groupBy("bucket").count().where(F.col("count") > CROWD).drop("count"))
+    few = entries.join(crowds.lookup(), "bucket", "left_anti")
+    neighbours = few.join(_as_other(few), "bucket").where(F.col("id") < F.col("other_id"))
+    matches = [_twins(owned, sets.rows), _verified(neighbours, sets.rows, threshold)]
+    if crowds.count:
+        matches.append(_search_crowds(entries.join(crowds.lookup(), "bucket"), sets.rows, threshold))
     best = F.max(F.struct("similarity", "other_id", "shared")).alias("best")
-    return matches.groupBy("id").agg(best).select("id", "best.other_id", "best.shared", "best.similarity")
+    return union_all(matches).groupBy("id").agg(best).select("id", "best.other_id", "best.shared", "best.similarity")
 
 
 def band_shape(set_count: int, similarity: float, recall: float) -> tuple[int, int]:
     """Hashes per band and number of bands. More sets get longer bands, which keeps the buckets small."""
-    hashes = min(MAX_HASHES_PER_BAND, max(2, round(math.log(max(set_count, 1), 25))))
+    hashes = min(MAX_HASHES_PER_BAND, max(2, round(math.log(max(set_count, 1), 40))))
     if similarity == 1:
         return hashes, 1
     return hashes, math.ceil(math.log(1 - recall) / math.log(1 - similarity**hashes))
 
 
-def _rarest_first(members: DataFrame) -> DataFrame:
-    distinct_members = members.dropna().distinct()
-    holders = distinct_members.groupBy("item").agg(F.count("*").alias("holders"))
-    in_order = F.sort_array(F.collect_list(F.struct("holders", "item")))["item"]
-    grouped = join_skewed(distinct_members, holders, ["item"]).groupBy("id")
-    return grouped.agg(in_order.alias("items"), F.count("*").alias("size"))
+def _twins(owned: DataFrame, sets: DataFrame) -> DataFrame:
+    shared_sets = sets.where(F.col("id") < F.col("last_id")).select("items", F.col("id").alias("first_id"), "last_id")
+    twin = F.when(F.col("id") == F.col("first_id"), F.col("last_id")).otherwise(F.col("first_id"))
+    return join_skewed(owned, shared_sets, ["items"]).select(
+        "id", twin.alias("other_id"), F.col("size").cast("bigint").alias("shared"), F.lit(1.0).alias("similarity")
+    )
+
+
+def _bucket_entries(sets: DataFrame, hashes: int, bands: int) -> DataFrame:
+    """A row per set and band, with a 64-bit ``bitmap`` in which each of the set's items sets one bit."""
+
+    def bucket(band: int) -> Column:
+        return F.xxhash64(*(F.min(F.xxhash64("seeded", F.lit(band * hashes + n))) for n in range(hashes)))
+
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("item"), F.lit(64)))
+    return (
+        sets.withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(bands / BANDS_PER_ROW)))))
+        .withColumn("item", F.explode("items"))
+        .withColumn("seeded", F.xxhash64("seed", "item"))
+        .groupBy("id", "size", "seed")
+        .agg(F.bit_or(bit).alias("bitmap"), F.array(*map(bucket, range(BANDS_PER_ROW))).alias("buckets"))
+        .select(F.explode("buckets").alias("bucket"), *ENTRY)
+    )
+
+
+def _search_crowds(entries: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """A match for every set that has one in a crowd, without pairing the crowd with itself.
+
+    Each set is first compared with the smallest of its crowd, which settles crowds of near copies. Those
+    left over meet only the sets with which they also share one of their rarest items, as similar sets must
+    (Chaudhuri, Ganti and Kaushik, 2006). That breaks up crowds that have only popular items in common.
+    """
+    leaders = entries.groupBy("bucket").agg(F.min(F.struct("size", "id", "bitmap")).alias("leader"))
+    with_leader = join_skewed(entries, _as_other(leaders.select("bucket", "leader.*")), ["bucket"])
+    settled = checkpoint(_verified(with_leader, sets, threshold))
 
+    postings = entries.join(_rarest_items(sets, threshold), "id").withColumn("item", F.explode("rarest"))
+    seekers = postings.join(settled.lookup(settled.rows.select("id")), "id", "left_anti")
+    met = seekers.join(_as_other(postings.drop("rarest")), ["bucket", "item"])
+    return settled.rows.unionByName(_verified(met, sets, threshold))
 
-def _bucket(hashes: int) -> Column:
-    def min_hash(number: int) -> Column:
-        return F.array_min(F.transform("items", lambda item: F.xxhash64("band", F.lit(number), item)))
 
-    return F.xxhash64(*map(min_hash, range(hashes)))
+def _rarest_items(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Per set, so many of its ``rarest`` items that the others are too few for a match."""
+    members = sets.select("id", "size", F.explode("items").alias("item"))
+    holders = checkpoint(members.groupBy("item").count())
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "item")))["item"]
+    length = (F.col("size") - count_reaching("size", threshold) + 1).cast("int")
+    ranked = members.join(holders.lookup(), "item").groupBy("id", "size")
+    return ranked.agg(F.slice(by_rarity, 1, length).alias("rarest")).drop("size")
+
+
+def _as_other(entries: DataFrame) -> DataFrame:
+    return entries.withColumnsRenamed({column: f"other_{column}" for column in ENTRY})
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that really are similar, in both directions."""
+    """The pairs of entries that really are similar, in both directions.
+
+    Each bit in which two bitmaps differ stands for an item that only one set has (Sandes, Teodoro and Melo,
+    2020). That rules out nearly all pairs inside the join that forms them, before any items are fetched.
+    """
+    sizes = F.col("size") + F.col("other_size")
+    unshared = F.greatest(
+        F.bit_count(F.col("bitmap").bitwiseXOR(F.col("other_bitmap"))), F.abs(F.col("size") - F.col("other_size"))
+    )
+    # Half an item of slack keeps floating point from ruling out a pair that is right at the threshold.
+    is_plausible = sizes - unshared + 0.5 >= float(threshold) * (sizes + unshared)
     ends = F.least("id", "other_id").alias("low"), F.greatest("id", "other_id").alias("high")
-    compared = pairs.select(*ends).distinct()
+    compared = pairs.where(is_plausible & (F.col("id") != F.col("other_id"))).select(*ends).distinct()
     for end in ("low", "high"):
         compared = compared.join(sets.select(F.col("id").alias(end), F.col("items").alias(f"{end}_items")), end)
     overlaps = compared.withColumn("shared", F.size(F.array_intersect("low_items", "high_items")).cast("bigint"))

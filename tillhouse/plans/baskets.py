@@ -31,14 +31,7 @@ def basket_analysis(
     workspace = Workspace(spark, data_dir, output_dir)
     lines = uploads.classify_lines(workspace.extract("basket_uploads"))
     found = analysis.analyze_baskets(uploads.order_lines(lines), min_support, min_confidence)
-    workspace.output.replace_all(
-        {
-            "rejected_uploads": uploads.rejected_uploads(lines),
-            "frequent_itemsets": found.itemsets,
-            "rule_vertices": found.graph.vertices,
-            "rule_edges": found.graph.edges,
-        }
-    )
+    workspace.output.replace_all({"rejected_uploads": uploads.rejected_uploads(lines), **found.tables()})
     return found.rules.select(*rules.RULE_COLUMNS, rules.is_strong().alias("is_strong"))
 
 

@@ -46,7 +46,7 @@ def product_recommendations(
 ) -> DataFrame:
     """Recommend products that each customer has not bought yet. Stores them and their held-out hits."""
     workspace = Workspace(spark, data_dir, output_dir)
-    found = recommend_products(workspace.sales_detail, cutoff, limit)
+    found = recommend_products(workspace.sales, workspace.dims.product_dim, cutoff, limit)
     workspace.output.replace_all({"recommendations": found.rows, "recommendation_quality": found.quality})
     return workspace.output.read("recommendations", found.rows.schema)
 

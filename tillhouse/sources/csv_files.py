@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tillhouse.functions import quoted
-from tillhouse.functions.csv_text import KIND_PATTERNS, ZONE, fits_kind
+from tillhouse.functions.csv_text import VALUE_TYPES, fitting_types
 from tillhouse.session import run_concurrently
 from tillhouse.sources import files
 from tillhouse.sources.tables import counted, report_frame
@@ -26,6 +26,17 @@ ROWS_PER_FILE = 2_000_000
 BIGINT_DIGITS = 18
 DECIMAL_DIGITS = 38
 
+# The kind of column that each inferred type is reported as.
+KINDS = {
+    "bigint": "integer",
+    "decimal": "number",
+    "double": "number",
+    "date": "date",
+    "timestamp_ntz": "timestamp",
+    "timestamp": "timestamp",
+    "string": "text",
+}
+
 DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -98,32 +109,22 @@ def infer_csv(spark: SparkSession, path: str) -> InferredTable:
 
 
 def _profile(value: Column) -> Column:
-    whole_part = F.length(F.substring_index(value, ".", 1))
+    length, point = F.octet_length(value), F.instr(value, ".")
     return F.struct(
         F.count(value).alias("filled"),
-        *(F.count_if(fits_kind(value, kind)).alias(kind) for kind in KIND_PATTERNS),
-        F.max(whole_part).alias("whole_digits"),
-        F.max(F.greatest(F.length(value) - whole_part - 1, F.lit(0))).alias("scale"),
-        F.bool_or(value.contains("e") | value.contains("E")).alias("has_exponent"),
-        F.bool_or(value.contains(":") & value.rlike(rf"{ZONE}\z")).alias("has_zone"),
+        F.coalesce(F.bit_and(fitting_types(value)), F.lit(0)).alias("fits"),
+        F.max(F.when(point > 0, point - 1).otherwise(length)).alias("whole_digits"),
+        F.max(F.when(point > 0, length - point).otherwise(0)).alias("scale"),
     )
 
 
 def _infer_column(name: str, profile: Row, row_count: int) -> InferredColumn:
-    kind = next((kind for kind in KIND_PATTERNS if 0 < profile[kind] == profile.filled), "text")
-    return InferredColumn(name, kind, _data_type(kind, profile), row_count - profile.filled)
-
-
-def _data_type(kind: str, profile: Row) -> str:
-    if kind == "integer" and profile.whole_digits <= BIGINT_DIGITS:
-        return "bigint"
-    if kind in ("integer", "number"):
+    fitting = next((name for bit, name in enumerate(VALUE_TYPES) if profile.fits >> bit & 1), "string")
+    data_type = fitting
+    if fitting == "decimal" or (fitting == "bigint" and profile.whole_digits > BIGINT_DIGITS):
         precision = profile.whole_digits + profile.scale
-        is_exact = precision <= DECIMAL_DIGITS and not profile.has_exponent
-        return f"decimal({precision},{profile.scale})" if is_exact else "double"
-    if kind == "timestamp":
-        return "timestamp" if profile.has_zone else "timestamp_ntz"
-    return "date" if kind == "date" else "string"
+        data_type = f"decimal({precision},{profile.scale})" if precision <= DECIMAL_DIGITS else "double"
+    return InferredColumn(name, KINDS[fitting], data_type, row_count - profile.filled)
 
 
 def describe_columns(spark: SparkSession, tables: Mapping[str, InferredTable]) -> DataFrame:

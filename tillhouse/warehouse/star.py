@@ -81,9 +81,14 @@ def valid_orders(orders: DataFrame, customers: DataFrame, stores: DataFrame) ->
 
 
 def order_lines(orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """Each line with its order header. This is the one join between two large tables."""
+    """Each line with its order header.
+
+    This is the one join between two tables that both grow with the business, so neither is broadcast,
+    however well it compresses. Only a stream, whose batches may be tiny, leaves that choice to Spark.
+    """
     headers = orders.withColumnRenamed("recorded_at", "order_recorded_at")
-    return order_items.withColumnRenamed("recorded_at", "line_recorded_at").join(headers, "order_id")
+    lines = order_items.withColumnRenamed("recorded_at", "line_recorded_at")
+    return lines.join(headers if lines.isStreaming else headers.hint("merge"), "order_id")
 
 
 def _sales(headers: DataFrame, order_items: DataFrame, products: DataFrame, discount_unit: str) -> DataFrame:
