@@ -5,10 +5,13 @@ import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources import files
 from tillhouse.sources.retail import SCHEMAS
 
 # DuckDB's names for the types that Spark calls differently.
@@ -30,7 +33,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def fetch(data_dir: str, statement: str) -> list[tuple]:
-    return connect(data_dir).sql(statement).fetchall()
+    with connect(data_dir) as connection:
+        return connection.sql(statement).fetchall()
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -48,10 +52,12 @@ def assert_same_rows(actual: Iterable, expected: Iterable) -> None:
 
 def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
     """The same columns, of the same types, with the same rows."""
-    expected = connect(data_dir).sql(statement)
-    columns = [(name, _spark_type(str(kind))) for name, kind in zip(expected.columns, expected.types)]
+    with connect(data_dir) as connection:
+        result = connection.sql(statement)
+        columns = [(name, _spark_type(str(kind))) for name, kind in zip(result.columns, result.types)]
+        expected = result.fetchall()
     assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
-    assert_same_rows(frame.collect(), expected.fetchall())
+    assert_same_rows(frame.collect(), expected)
 
 
 @contextmanager
@@ -69,6 +75,20 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def interrupted_before(marker: str) -> Iterator[None]:
+    """Expect the block to die at the worst moment: a batch's rows are written, but not its ``marker`` file."""
+    create_text = files.create_text
+
+    def create_or_die(spark: SparkSession, path: str, text: str) -> None:
+        if marker in path:
+            raise OSError("interrupted for the test")
+        create_text(spark, path, text)
+
+    with patch.object(files, "create_text", create_or_die), pytest.raises(Exception, match="interrupted for the test"):
+        yield
+
+
 def _spark_type(name: str) -> str:
     if name.endswith("[]"):
         return f"array<{_spark_type(name[:-2])}>"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import date_key
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.workspace import Workspace
-from tillhouse.sources import tables
+from tillhouse.sources import files, tables
 from tillhouse.sources.csv_files import CsvFolder
 from tillhouse.sources.retail import TABLE_NAMES
 from tillhouse.sources.tables import TableFolder
@@ -45,14 +45,13 @@ def _refresh(workspace: Workspace, **options) -> DataFrame:
 def load_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the staging copy of the seven extracts and report the rows loaded for each."""
     workspace = Workspace(spark, data_dir, output_dir)
-    loaded = staging.stage_tables(workspace.data.read_all(TABLE_NAMES.values()), workspace.output)
-    return tables.load_report(spark, loaded)
+    return tables.load_report(spark, staging.stage_tables(_extracts(workspace, workspace.output), workspace.output))
 
 
 def stage_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the staging copy of the seven extracts and profile every staged column."""
     workspace = Workspace(spark, data_dir, output_dir)
-    loaded = staging.stage_tables(workspace.data.read_all(TABLE_NAMES.values()), workspace.output)
+    loaded = staging.stage_tables(_extracts(workspace, workspace.output), workspace.output)
     return staging.profile_columns(workspace.output.read_all(loaded))
 
 
@@ -61,10 +60,15 @@ def stage_via_csv(spark: SparkSession, data_dir: str, output_dir: str | None = N
     workspace = Workspace(spark, data_dir, output_dir)
     staged = TableFolder(spark, workspace.output_path("staging"))
     transfer = CsvFolder(spark, workspace.output_path("transfer"))
-    loaded = staging.stage_via_csv(workspace.data.read_all(TABLE_NAMES.values()), transfer, staged)
+    loaded = staging.stage_via_csv(_extracts(workspace, staged), transfer, staged)
     return staging.profile_columns(staged.read_all(loaded))
 
 
+def _extracts(workspace: Workspace, destination: TableFolder) -> dict[str, DataFrame]:
+    files.require_different(workspace.spark, workspace.data.path, destination.path)
+    return workspace.data.read_all(TABLE_NAMES.values())
+
+
 def time_dim(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the time dimension, and return it with a numeric key for each date."""
     workspace = Workspace(spark, data_dir, output_dir)

@@ -90,8 +90,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file or a folder of them with every column as text, and empty fields as nulls."""
-    return spark.read.options(**DIALECT, mode="FAILFAST", multiLine=True).csv(files.literal(path))
+    """Read a CSV file, or a folder of files with one header, with every column as text and empty fields as nulls."""
+    pattern = files.literal(path)
+    # Spark's multi-line header reader cannot find a file that has wildcard characters in its name.
+    header = spark.read.options(**DIALECT).csv(pattern, multiLine=pattern == path).schema
+    reader = spark.read.schema(header).options(**DIALECT, mode="FAILFAST", multiLine=True)
+    return reader.csv(pattern, enforceSchema=not files.is_folder(spark, path))
 
 
 def infer_csv(spark: SparkSession, path: str) -> InferredTable:

@@ -23,10 +23,11 @@ def literal(path: str) -> str:
     return re.sub(r"([*?\[\]{}])", r"\\\1", path)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` in full, with its scheme, so that two spellings of one place compare equal."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
+def require_different(spark: SparkSession, *folders: str) -> None:
+    """Refuse folders that are one place, however spelled: a table copied onto itself would be lost."""
+    places = (_locate(spark, folder) for folder in folders)
+    if len({file_system.makeQualified(location).toString() for file_system, location in places}) < len(folders):
+        raise ValueError(f"{', '.join(folders)} must be different folders")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -34,6 +35,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the files and folders in ``folder``."""
     file_system, location = _locate(spark, folder)

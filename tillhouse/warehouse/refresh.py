@@ -47,9 +47,7 @@ def refresh_warehouse(
     that was interrupted is done again from its start, replacing whatever it had written. Each task reads
     only what earlier ones stored, so any of them can be the first after a restart.
     """
-    places = [staging_dir, warehouse_dir, *([source] if isinstance(source, str) else [])]
-    if len({files.qualified(spark, place) for place in places}) < len(places):
-        raise ValueError("The source, the staging area and the warehouse must be different folders")
+    files.require_different(spark, staging_dir, warehouse_dir, *([source] if isinstance(source, str) else []))
     staged, warehouse = TableFolder(spark, staging_dir), TableFolder(spark, warehouse_dir)
 
     def staged_tables() -> RetailTables:
