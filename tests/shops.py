@@ -23,11 +23,13 @@ ARROW_TYPES = {
     "decimal(5,2)": pa.decimal128(5, 2),
 }
 
+FLEET_ORDER = 5
+
 AWKWARD_TEXTS = [
     *(None, "", " ", "NA", "null", "\\N", "00123", " padded ", "#hash", "tab\there"),
     *('a "q", b', '"', '""', "back\\slash", "ends in \\", '\\"'),
     *("two\nlines", "windows\r\nbreak", "lone\rreturn", "\n"),
-    *("é", "é", "ゼ\U0001f600", "﻿mark", "long " * 8000),
+    *("e\u0301", "é", "ゼ\U0001f600", "\ufeffmark", "long " * 8000),
 ]
 
 
@@ -83,7 +85,8 @@ def corner_shop() -> Extracts:
         "sales_stores": [(1, "North", "Albany", "NY"), (2, "South", "Austin", "TX")],
         "sales_customers": [(n, "Pat", f"Doe {n}", None, f"{n}@example.com", "Albany", "NY") for n in range(1, 11)],
         "sales_orders": [
-            (order, customer, day and date.fromisoformat(day), store, recorded) for order, customer, day, store in orders
+            (order, customer, day and date.fromisoformat(day), store, recorded)
+            for order, customer, day, store in orders
         ],
         "sales_order_items": [
             (order, n, product, quantity, Decimal(price), None if discount is None else Decimal(discount), recorded)
@@ -116,7 +119,8 @@ def messy_shop(seed: int = 7) -> Extracts:
         number = rng.randrange(60)
         phone = pick([f"(000) 555-01{number:02}", f"00055501{number:02}", "555-01", "n/a", None])
         email = pick([f" P{number}@Example.com ", f"p{number}@example.com", f"É{number}@x", "none", "", None])
-        return pick(AWKWARD_TEXTS), pick(["Doe", "Roe"]), phone, email, pick(AWKWARD_TEXTS), maybe(pick(["NA", "ny", "NY"]))
+        state = maybe(pick(["NA", "ny", "NY"]))
+        return pick(AWKWARD_TEXTS), pick(["Doe", "Roe"]), phone, email, pick(AWKWARD_TEXTS), state
 
     def price() -> Decimal | None:
         return maybe(Decimal(pick(["0", "9.99", "20", "149.50", "9999999.99"])))
@@ -128,9 +132,10 @@ def messy_shop(seed: int = 7) -> Extracts:
     discounts = [Decimal(text) for text in ("0", "0", "0.10", "1", "10", "33.33", "100", "150", "-5")]
 
     def line(order: int) -> tuple:
-        product = rng.randrange(1, 75) if order == 5 else pick([1, 2, 3, 4, 9, 10, rng.randrange(1, 70)])
+        product = rng.randrange(1, 75) if order == FLEET_ORDER else pick([1, 2, 3, 4, 9, 10, rng.randrange(1, 70)])
         quantity = maybe(pick([1, 1, 2, 5, 0, -3]))
-        return order, pick([1, 2, 3]), maybe(product), quantity, price(), maybe(pick(discounts)), moment(order_days[order])
+        discount = maybe(pick(discounts))
+        return order, pick([1, 2, 3]), maybe(product), quantity, price(), discount, moment(order_days[order])
 
     def header(order: int) -> tuple:
         customer, store = pick([1, rng.randrange(-1, 66), rng.randrange(-1, 66)]), pick([1, 1, 1, 2, 2, 3, 99])
@@ -148,16 +153,22 @@ def messy_shop(seed: int = 7) -> Extracts:
         return key, pick([1, 2, rng.randrange(70)]), kind, *details, moment(pick(days[:14])), moment(pick(days[:14]))
 
     categories = ["Locks", "Bags, Racks", "NA", "locks", None, "Locks", 'Wheels 29"', "Misc. Parts"]
+    line_orders = [order for order in order_days for _ in range(90 if order == FLEET_ORDER else rng.randrange(7))]
     edits = [edit(key) for key in range(90)]
     return {
         "production_brands": [(1, "Alder"), (2, "alder "), (3, None), (4, "Alder"), (5, "Birch"), (5, "Øak")],
         "production_categories": [*enumerate(categories, 1), (2, "Bags, Racks"), (7, "Électriques"), (20, "Unused")],
         "production_products": table(range(1, 66), product),
-        "sales_stores": [(1, "Web", None, None), (2, "Mill", "Ayr", "NA"), (2, "Old Mill", "Ayr", "na"), (3, "Mill", "", "NY")],
+        "sales_stores": [
+            (1, "Web", None, None),
+            (2, "Mill", "Ayr", "NA"),
+            (2, "Old Mill", "Ayr", "na"),
+            (3, "Mill", "", "NY"),
+        ],
         "sales_customers": table(range(-1, 62), lambda key: (key, *contact())),
         "sales_customer_edits": edits + rng.sample(edits, 10),
         "sales_orders": table(range(-2, 410), header),
-        "sales_order_items": table([*(order for order in order_days for _ in range(rng.randrange(7))), *[5] * 90], line),
+        "sales_order_items": table(line_orders, line),
         "basket_uploads": _messy_uploads(rng),
     }
 
@@ -167,7 +178,7 @@ def _messy_uploads(rng: random.Random) -> list[tuple]:
     broken = ["", " ", ",", '1,"open', '1,in"side', '1,"closed"x', "1", "1,Locks,extra,more", ",Locks", '"",Locks']
     layouts = {
         "order_id,category_name": "{order},{name}",
-        '﻿"category_name",note,order_id': '{name},"a, ""b""",{order}',
+        '\ufeff"category_name",note,order_id': '{name},"a, ""b""",{order}',
         "order_id,order_id,category_name": '"{order}",0,{name}',
         "Order_ID,category_name": "{order},{name}",
         "order_id;category_name": "{order};{name}",

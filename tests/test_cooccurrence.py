@@ -74,7 +74,8 @@ def test_similar_sets_are_true_and_nearly_complete(spark, monkeypatch, crowd):
         # Two sets that are similar to each other only, and by exactly one half.
         shared = set(range(1000 * n, 1000 * n + 2 * n))
         sets += [shared | set(range(1000 * n + start, 1000 * n + start + n)) for start in (300, 600)]
-    members = spark.createDataFrame([(key, item) for key, items in enumerate(sets) for item in [*items, None]] * 2, "k int, i int")
+    rows = [(key, item) for key, items in enumerate(sets) for item in [*items, None]]
+    members = spark.createDataFrame(rows * 2, "k int, i int")
     found = similarity.similar_sets(members, "k", "i", 0.5, min_size=3).collect()
 
     def jaccard(a: int, b: int) -> float:

@@ -55,7 +55,8 @@ def assert_near_in_rank(row, values):
 
 def test_order_value_quantiles(spark, data_dir):
     orders = "SELECT store_id, year, sum(amount) AS total FROM sales GROUP BY store_id, year, order_id"
-    exact = fetch(data_dir, f"WITH {SALES} SELECT store_id, year, list(total ORDER BY total) FROM ({orders}) GROUP BY ALL")
+    statement = f"SELECT store_id, year, list(total ORDER BY total) FROM ({orders}) GROUP BY ALL"
+    exact = fetch(data_dir, f"WITH {SALES} {statement}")
     estimates = {row[:2]: row for row in reports.approx_order_value_quantiles(spark, data_dir).collect()}
     assert len(estimates) == len(exact)
     for store, year, values in exact:

@@ -101,8 +101,17 @@ def test_replacing_partitions_keeps_the_others_and_empties_those_without_rows(sp
     assert rows_of(folder.read("t", schema)) == [("new", 2), ("old", 1)]
 
 
+def test_published_tables_can_be_queried_by_name_and_follow_replacements(spark, tmp_path):
+    folder = TableFolder(spark, str(tmp_path))
+    for size in (3, 5):
+        folder.replace("numbers", spark.range(size))
+        folder.publish("olap")
+        assert rows_of(spark.sql("SELECT count(*) FROM olap.numbers")) == [(size,)]
+
+
 def test_conform_casts_and_names_what_is_missing(spark):
-    staged = spark.createDataFrame([(1, 2, "2024-05-31", 3, "x")], "ORDER_ID int, customer_id int, order_date string, store_id int, status string")
+    schema = "ORDER_ID int, customer_id int, order_date string, store_id int, status string"
+    staged = spark.createDataFrame([(1, 2, "2024-05-31", 3, "x")], schema)
     assert rows_of(conform("sales_orders", staged)) == [(1, 2, date(2024, 5, 31), 3, None)]
     with pytest.raises(ValueError, match="store_id"):
         conform("sales_orders", staged.drop("store_id"))
@@ -125,7 +134,8 @@ def test_a_keyed_table_merges_alike_across_snapshots(spark, tmp_path):
     schema = "name string, total bigint"
     table = KeyedTable(spark, str(tmp_path), schema, ["name"], max_changes=2)
     for batch in [0, 1, 2, 2, 3, 4, 1]:
-        table.merge(batch, spark.createDataFrame([(None, 1), (f"key {batch % 3}", batch)], schema), total=F.sum("total"))
+        rows = spark.createDataFrame([(None, 1), (f"key {batch % 3}", batch)], schema)
+        table.merge(batch, rows, total=F.sum("total"))
     assert list(table.batches().values()) == ["snapshot", "changes", "changes", "snapshot", "changes"]
     assert rows_of(table.read()) == [(None, 5), ("key 0", 3), ("key 1", 5), ("key 2", 2)]
     assert rows_of(table.read(before=2)) == [(None, 2), ("key 0", 0), ("key 1", 1)]

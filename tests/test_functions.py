@@ -19,7 +19,11 @@ def evaluate(spark, expression, schema, rows):
 
 
 def test_month_diff_counts_boundaries_and_not_elapsed_time(spark):
-    spans = [(date(2024, 6, 1), date(2024, 5, 31)), (date(2024, 5, 31), date(2024, 5, 1)), (date(2024, 1, 1), date(2022, 12, 31))]
+    spans = [
+        (date(2024, 6, 1), date(2024, 5, 31)),
+        (date(2024, 5, 31), date(2024, 5, 1)),
+        (date(2024, 1, 1), date(2022, 12, 31)),
+    ]
     assert evaluate(spark, dates.month_diff("end", "start"), "end date, start date", spans) == [1, 0, 13]
 
 
@@ -84,7 +88,8 @@ def test_too_long_an_itemset_is_an_error_and_not_cut_short(spark):
 
 def test_contact_keys(spark):
     emails = [(" A@Example.com ",), ("É@x",), ("\ta@x",), ("none",), (None,)]
-    assert evaluate(spark, contacts.email_key(), "email string", emails) == ["a@example.com", "É@x", "\ta@x", None, None]
+    keys = evaluate(spark, contacts.email_key(), "email string", emails)
+    assert keys == ["a@example.com", "É@x", "\ta@x", None, None]
     phones = [("(000) 555-0100",), ("555-010",), ("５５５０１００",)]
     assert evaluate(spark, contacts.phone_key(), "phone string", phones) == ["0005550100", None, None]
 

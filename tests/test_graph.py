@@ -42,7 +42,8 @@ def test_shortest_paths(spark, monkeypatch, name, strides_per_edge):
         seen, layer, hops = {start}, {start: None}, 0
         while layer:
             hops += 1
-            steps = [(dst, dst if src == start else layer[src]) for src, dst in edges if src in layer and dst not in seen]
+            onward = [(src, dst) for src, dst in edges if src in layer and dst not in seen]
+            steps = [(dst, dst if src == start else layer[src]) for src, dst in onward]
             layer = dict(sorted(steps, reverse=True))
             seen |= layer.keys()
             expected += [(start, dst, hops, first_step) for dst, first_step in layer.items()]

@@ -18,6 +18,9 @@ from tillhouse.operators.sequences import frequent_sequences
 
 TEN_ORDERS = ["AABC", "ABC", "ABCD", "AB", "AD", "BD", "C", "D", "CD", "E"]
 
+# customer, visit, category
+EVENTS = st.tuples(st.integers(0, 4), st.integers(0, 5), st.sampled_from([None, *"abc"]))
+
 
 def lines_of(spark, orders):
     lines = [(order, item) for order, items in enumerate(orders) for item in items]
@@ -50,7 +53,7 @@ def test_hand_worked_analysis(spark):
 @pytest.mark.parametrize(
     "min_support, min_confidence, itemset_count, rule_count", [(0.2, 0.75, 11, 5), (0.5, 0.2, 4, 0), (0.6, 0.2, 0, 0)]
 )
-def test_thresholds_are_inclusive_and_nothing_is_a_result(spark, min_support, min_confidence, itemset_count, rule_count):
+def test_thresholds_are_inclusive_and_may_leave_nothing(spark, min_support, min_confidence, itemset_count, rule_count):
     found = analyze_baskets(lines_of(spark, TEN_ORDERS), min_support, min_confidence)
     assert (found.itemsets.count(), found.rules.count()) == (itemset_count, rule_count)
 
@@ -100,7 +103,10 @@ def test_itemsets_of_each_group_equal_brute_force(spark, monkeypatch, widest_enu
     monkeypatch.setattr(itemsets, "WIDEST_ENUMERATION", widest_enumeration)
     sizes = Counter(group for group, _ in baskets)
     counts = Counter(
-        (group, subset) for group, items in baskets for size in range(1, 8) for subset in combinations(sorted(items), size)
+        (group, subset)
+        for group, items in baskets
+        for size in range(1, 8)
+        for subset in combinations(sorted(items), size)
     )
     expected = [
         (group, list(subset), count, count / sizes[group], sizes[group])
@@ -120,7 +126,7 @@ def test_itemsets_equal_mllib_with_an_order_that_holds_everything(spark):
 
 
 @settings(max_examples=4)
-@given(st.lists(st.tuples(st.integers(0, 4), st.integers(0, 5), st.sampled_from([None, *"abc"])), min_size=25, max_size=60))
+@given(st.lists(EVENTS, min_size=25, max_size=60))
 def test_sequences_equal_brute_force(spark, events):
     keys = {key for key, _, _ in events}
     expected = []

@@ -71,7 +71,8 @@ def test_repurchase_prediction(spark, medium_sample, tmp_path):
     error, area = ((chance - outcome) ** 2).mean(), area_under_roc(chance, outcome)
     assert error < 0.8 * outcome.var()
     assert area >= area_under_roc(np.array([row[1] for row in truth]), outcome) - 0.01
-    assert tuple(stored_row(spark, tmp_path, "repurchase_quality")) == pytest.approx((len(truth), error, outcome.var(), area))
+    quality = stored_row(spark, tmp_path, "repurchase_quality")
+    assert tuple(quality) == pytest.approx((len(truth), error, outcome.var(), area))
 
     history = sales_before(spark, medium_sample, JULY)
     saved = PipelineModel.load(str(tmp_path / "repurchase_model"))
@@ -132,7 +133,9 @@ def test_customers_get_fewer_recommendations_only_when_fewer_are_left(spark, cor
 
 def test_demand_forecast(spark, medium_sample, tmp_path):
     forecasts = rows_of(models.store_demand_forecast(spark, medium_sample, str(tmp_path)))
-    monthly = "SELECT store_id, category_name, month, sum(quantity) FROM sales WHERE category_name IS NOT NULL GROUP BY ALL"
+    monthly = """
+    SELECT store_id, category_name, month, sum(quantity) FROM sales WHERE category_name IS NOT NULL GROUP BY ALL
+    """
     units = {row[:3]: row[3] or 0 for row in fetch(medium_sample, f"WITH {SALES} {monthly}")}
     wanted = {(*key[:2], date(2024, month, 1)) for key in units if key[2] < OCTOBER for month in (10, 11, 12)}
     assert_same_rows([(*row[:3], row[4]) for row in forecasts], [(*key, units.get(key, 0)) for key in wanted])
@@ -142,6 +145,7 @@ def test_demand_forecast(spark, medium_sample, tmp_path):
     repeating = sum((units.get((*row[:2], date(2024, 9, 1)), 0) - row[4]) ** 2 for row in forecasts)
     nothing = sum(row[4] ** 2 for row in forecasts)
     assert error < 0.8 * min(repeating, nothing)
-    assert tuple(stored_row(spark, tmp_path, "demand_quality")) == pytest.approx((len(wanted), error, repeating, nothing))
+    quality = stored_row(spark, tmp_path, "demand_quality")
+    assert tuple(quality) == pytest.approx((len(wanted), error, repeating, nothing))
     blind = forecast_demand(sales_before(spark, medium_sample, OCTOBER), OCTOBER).rows
     assert rows_of(blind.drop("actual_units")) == [row[:4] for row in forecasts]

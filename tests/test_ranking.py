@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from tests.support import rows_of
 from tillhouse.operators import ranking
 
-GROUPED_VALUES = st.lists(
-    st.tuples(st.sampled_from([None, "hot", "hot", "hot", "rare"]), st.none() | st.integers(-3, 3)), min_size=10, max_size=80
-)
+GROUPS = st.sampled_from([None, "hot", "hot", "hot", "rare"])
+GROUPED_VALUES = st.lists(st.tuples(GROUPS, st.none() | st.integers(-3, 3)), min_size=10, max_size=80)
 
 
 def frame(spark, values):
@@ -23,7 +22,8 @@ def frame(spark, values):
 def test_tiles_equal_ntile(spark, scattered, values, by, tiles):
     rows = frame(spark, values)
     scores = {"up": F.col("value"), "down": -F.col("value")}
-    expected = {name: F.ntile(tiles).over(Window.partitionBy(*by).orderBy(value, "id")) for name, value in scores.items()}
+    group = Window.partitionBy(*by)
+    expected = {name: F.ntile(tiles).over(group.orderBy(value, "id")) for name, value in scores.items()}
     assert rows_of(ranking.with_tiles(rows, scores, "id", by, tiles)) == rows_of(rows.withColumns(expected))
 
 

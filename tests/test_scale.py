@@ -37,10 +37,12 @@ def hot_third(name: str):
 
 def test_a_hot_customer_and_a_hot_order_are_split_on_the_way_to_baskets(spark, small_sample, capsys):
     rows = spark.range(0, 90_000, 1, 8)
-    orders = rows.select(F.col("id").alias("order_id"), hot_third("customer_id"), F.current_date().alias("order_date"), (F.col("id") % 60).alias("store_id"))
+    orders = rows.select(F.col("id").alias("order_id"), hot_third("customer_id"), (F.col("id") % 60).alias("store_id"))
+    orders = orders.withColumn("order_date", F.current_date())
     lines = rows.select(hot_third("order_id"), (F.col("id") % 4000).alias("product_id"))
     lines = lines.withColumns(dict.fromkeys(("quantity", "list_price", "discount"), F.lit(1)))
-    dims = Workspace(spark, small_sample).dims._replace(customer_dim=rows.selectExpr("id AS customer_id", "'' AS state"))
+    customers = rows.selectExpr("id AS customer_id", "'' AS state")
+    dims = Workspace(spark, small_sample).dims._replace(customer_dim=customers)
     with session_settings(spark, CLUSTER_IN_MINIATURE):
         plan = final_plan(collect_baskets(star.sales_fact(orders, lines, dims)), capsys)
     assert {"customer_id", "order_id"} <= set(re.findall(r"Join\(skew=true\) \[(\w+)#", plan))
@@ -92,6 +94,12 @@ def test_a_cluster_must_name_its_shared_folder():
         session.shared_folder(session_on("yarn", {}))
 
 
+def test_shuffles_are_sized_for_the_input(spark):
+    name = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    for input_bytes, expected in ((2**20, None), (2**40, "16384")):
+        assert session.apply_job_settings(spark.newSession(), input_bytes).conf.get(name, None) == expected
+
+
 def test_job_settings_yield_to_the_owner_of_the_session(spark):
     name = "spark.sql.adaptive.forceOptimizeSkewedJoin"
     with session_settings(spark, {name: "false"}):

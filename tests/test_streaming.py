@@ -26,7 +26,7 @@ def deliver_part(folder, streamed: list[str], delivery: int) -> str:
         (streams.stream_stage_orders, [ORDERS], "sales_orders"),
         (streams.stream_order_line_match, [LINES, ORDERS], "outcomes"),
         (streams.stream_category_sales_windows, [LINES], "totals"),
-        (streams.stream_sales_fact, [LINES], None),
+        (streams.stream_sales_fact, [LINES], "sales_fact"),
         (streams.stream_rfm_measures, [LINES], "totals"),
         (streams.stream_category_pairs, [LINES], "counts"),
     ],
@@ -36,9 +36,8 @@ def test_a_stream_survives_stops_crashes_and_replays(spark, messy_shop, tmp_path
     job(spark, deliver_part(tmp_path / "source", streamed, 0), str(output))
 
     source = deliver_part(tmp_path / "source", streamed, 1)
-    if last_table:
-        with interrupted_before(f"/{last_table}/_batches/1."):
-            job(spark, source, str(output))
+    with interrupted_before(f"/{last_table}/_batches/1."):
+        job(spark, source, str(output))
     job(spark, source, str(output))
 
     # Without its entry in Spark's commit log, the batch that was just stored is replayed.

@@ -129,7 +129,11 @@ def cross_sell_suggestions(
         join_contained(patterns, rules, "antecedents")
         .withColumn("item", F.explode(F.array_except("consequents", "items")))
         .groupBy("items", "item")
-        .agg(F.count("*").alias("rules"), F.max("confidence").alias("best_confidence"), F.max("lift").alias("best_lift"))
+        .agg(
+            F.count("*").alias("rules"),
+            F.max("confidence").alias("best_confidence"),
+            F.max("lift").alias("best_lift"),
+        )
     )
     return stored.join(suggestions.lookup(), "items").drop("items")
 

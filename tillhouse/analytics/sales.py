@@ -30,7 +30,8 @@ def sales_cube(sales: DataFrame) -> DataFrame:
 
     def distinct_count(column: str, name: str) -> DataFrame:
         cells = F.sort_array(F.collect_set(F.struct(*CUBE_DIMENSIONS))).alias("cells")
-        alike = dated.groupBy(column).agg(cells).groupBy("cells").agg(F.min(column).alias("id"), F.count("*").alias(name))
+        by_id = dated.groupBy(column).agg(cells)
+        alike = by_id.groupBy("cells").agg(F.min(column).alias("id"), F.count("*").alias(name))
         finest = alike.repartition("id").select("id", name, F.inline("cells"))
         return _in_every_grouping(finest).distinct().drop("id")
 

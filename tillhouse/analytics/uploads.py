@@ -28,15 +28,11 @@ def classify_lines(uploads: DataFrame) -> DataFrame:
     empty ``order_id`` or ``category_name`` becomes null; any other text is kept as it is.
     """
     names = csv_fields(without_byte_order_mark("csv_line")).alias("names")
-    headers = checkpoint(
-        uploads.where(F.col("line_no") == 1)
-        .select("upload_id", names)
-        .select(
-            "upload_id",
-            F.array_size("names").alias("field_count"),
-            *(F.nullifzero(F.array_position("names", name)).cast("int").alias(f"{name}_position") for name in REQUIRED_COLUMNS),
-        )
+    positions = (
+        F.nullifzero(F.array_position("names", name)).cast("int").alias(f"{name}_position") for name in REQUIRED_COLUMNS
     )
+    first_lines = uploads.where(F.col("line_no") == 1).select("upload_id", names)
+    headers = checkpoint(first_lines.select("upload_id", F.array_size("names").alias("field_count"), *positions))
     missing = F.array_compact(F.array(*(F.when(_position(name).isNull(), name) for name in REQUIRED_COLUMNS)))
     values = {name: F.nullif(F.get("fields", _position(name) - 1), F.lit("")) for name in REQUIRED_COLUMNS}
     status = (

@@ -14,7 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.analytics.baskets import analyze_baskets
 from tillhouse.functions.money import DISCOUNT_UNITS
 from tillhouse.operators.rules import describe_rules
-from tillhouse.plans import audits, baskets, customers, incremental, models, products, reports, steps, streams, warehouse
+from tillhouse.plans import (
+    audits,
+    baskets,
+    customers,
+    incremental,
+    models,
+    products,
+    reports,
+    steps,
+    streams,
+    warehouse,
+)
 from tillhouse.session import build_session
 from tillhouse.sources.csv_files import read_csv_text
 from tillhouse.sources.jdbc import SourceDatabase

@@ -68,16 +68,16 @@ def forecast_demand(sales: DataFrame, cutoff: date, months: int = 3) -> DemandFo
     )
     compared = checkpoint(forecasts).rows
     rivals = {"forecast": F.col("forecast_units"), "last_month": F.col("last_units"), "zero": F.lit(0)}
-    quality = compared.agg(
-        F.count("*").alias("forecasts"),
-        *(F.sum(F.pow(units - F.col("actual_units"), 2)).alias(f"{name}_squared_error") for name, units in rivals.items()),
-    )
+    errors = {f"{name}_squared_error": F.sum((units - F.col("actual_units")) ** 2) for name, units in rivals.items()}
+    quality = compared.agg(F.count("*").alias("forecasts"), *(error.alias(name) for name, error in errors.items()))
     return DemandForecast(compared.drop("last_units"), quality)
 
 
 def _seasons(history: DataFrame) -> DataFrame:
     """One row whose ``seasons`` maps each calendar month to its mean units relative to those of all months."""
     chain = history.where(F.col("age") <= 12 * SEASON_YEARS).groupBy("month").agg(F.sum("units").alias("units"))
-    typical = chain.where(F.col("units") > 0).groupBy(F.month("month").alias("number")).agg(F.avg("units").alias("units"))
-    year = typical.agg(F.map_from_entries(F.collect_list(F.struct("number", "units"))).alias("units"), F.avg("units").alias("mean"))
+    calendar_months = chain.where(F.col("units") > 0).groupBy(F.month("month").alias("number"))
+    typical = calendar_months.agg(F.avg("units").alias("units"))
+    by_number = F.map_from_entries(F.collect_list(F.struct("number", "units")))
+    year = typical.agg(by_number.alias("units"), F.avg("units").alias("mean"))
     return year.select(F.transform_values("units", lambda _, units: units / F.col("mean")).alias("seasons"))

@@ -3,16 +3,31 @@
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.session import shared_folder
-from tillhouse.sources.tables import counted
 
 # Lookups hold ids, counts and short itemsets, so this many rows are a few tens of megabytes.
 BROADCAST_ROWS = 300_000
 
 
+def fits_broadcast(row_count: int) -> bool:
+    return row_count <= BROADCAST_ROWS
+
+
+def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
+    """One side of a join, of at most ``row_count`` rows: broadcast if that allows it, and shuffled if not."""
+    return F.broadcast(rows) if fits_broadcast(row_count) else rows
+
+
+def counted(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """Have the next action on ``rows`` also yield ``row_count`` and ``metrics``, without a second pass."""
+    observation = Observation()
+    aggregates = [value.alias(name) for name, value in {"row_count": F.count("*"), **metrics}.items()]
+    return rows.observe(observation, *aggregates), observation
+
+
 @dataclass(frozen=True)
 class Checkpoint:
     rows: DataFrame
@@ -24,15 +39,11 @@ class Checkpoint:
 
     @property
     def is_small(self) -> bool:
-        return self.count <= BROADCAST_ROWS
+        return fits_broadcast(self.count)
 
     def lookup(self, derived: DataFrame | None = None) -> DataFrame:
-        """The rows, or a result no larger ``derived`` from them, as the side of a join.
-
-        They are broadcast if the counted size allows it, and shuffled like any other table if not.
-        """
-        side = self.rows if derived is None else derived
-        return F.broadcast(side) if self.is_small else side
+        """``broadcast_if_small`` for these rows, or for a result no larger that was ``derived`` from them."""
+        return broadcast_if_small(self.rows if derived is None else derived, self.count)
 
 
 def checkpoint(rows: DataFrame, **metrics: Column) -> Checkpoint:

@@ -6,7 +6,7 @@ Each runs until its result is final, with a checkpoint per pass. None has a limi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.checkpoints import Checkpoint, checkpoint
+from tillhouse.operators.checkpoints import Checkpoint, broadcast_if_small, checkpoint
 from tillhouse.operators.joins import join_skewed, union_all
 
 # Walks are taken several steps at a time while the table of such strides has no more than
@@ -27,12 +27,13 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     while remaining.count:
         merge = checkpoint(_first_neighbours(remaining.rows, seed=len(merges)))
         merges.append(merge)
-        remaining = checkpoint(_undirected(_follow(_follow(remaining.rows, "src", merge), "dst", merge)))
+        relabelled = _follow(_follow(remaining.rows, "src", merge.lookup()), "dst", merge.lookup())
+        remaining = checkpoint(_undirected(relabelled))
 
     # Later merges are the smaller ones, so they are chained from the last to the first.
     roots = None
     for merge in reversed(merges):
-        roots = merge if roots is None else Checkpoint(_follow(merge.rows, "parent", roots), merge.metrics)
+        roots = merge.lookup(merge.rows if roots is None else _follow(merge.rows, "parent", roots))
     members = vertices.select("id", F.col("id").alias("root"))
     if roots is not None:
         members = checkpoint(_follow(members, "root", roots)).rows
@@ -56,9 +57,9 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return neighbours.groupBy("child").agg(first["id"].alias("parent"))
 
 
-def _follow(rows: DataFrame, column: str, merge: Checkpoint) -> DataFrame:
+def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace the vertices in ``column`` by those they were merged into."""
-    parents = merge.lookup(merge.rows.select(F.col("child").alias(column), F.col("parent").alias("_parent")))
+    parents = merge.select(F.col("child").alias(column), F.col("parent").alias("_parent"))
     followed = rows.join(parents, column, "left").withColumn(column, F.coalesce("_parent", column))
     return followed.select(*rows.columns)
 
@@ -138,20 +139,19 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     layers = [checkpoint(distinct_edges.withColumns({"hops": F.lit(1), "first_step": F.col("dst")}))]
     depth = 1
     while True:
-        known = Checkpoint(
-            union_all(layer.rows for layer in layers), {"row_count": sum(layer.count for layer in layers)}
-        )
-        chain_like = known.count <= STRIDES_PER_EDGE * depth * layers[0].count
-        tails, stride = (known, depth) if chain_like else (layers[0], 1)
+        known_count = sum(layer.count for layer in layers)
+        known = broadcast_if_small(union_all(layer.rows for layer in layers), known_count)
+        chain_like = known_count <= STRIDES_PER_EDGE * depth * layers[0].count
+        tails, stride = (known, depth) if chain_like else (layers[0].lookup(), 1)
         frontier = layers[-1].rows.where(F.col("hops") == depth)
         layers.append(checkpoint(_extend(frontier, tails, known), depth=F.max("hops")))
         depth += stride
         if layers[-1].metrics["depth"] != depth:
-            return known.rows.unionByName(layers[-1].rows)
+            return union_all(layer.rows for layer in layers)
 
 
-def _extend(frontier: DataFrame, tails: Checkpoint, known: Checkpoint) -> DataFrame:
-    onward = tails.lookup(tails.rows.select(F.col("src").alias("middle"), "dst", F.col("hops").alias("more_hops")))
+def _extend(frontier: DataFrame, tails: DataFrame, known: DataFrame) -> DataFrame:
+    onward = tails.select(F.col("src").alias("middle"), "dst", F.col("hops").alias("more_hops"))
     path = F.struct((F.col("hops") + F.col("more_hops")).alias("hops"), "first_step")
     return (
         frontier.withColumnRenamed("dst", "middle")
@@ -159,6 +159,6 @@ def _extend(frontier: DataFrame, tails: Checkpoint, known: Checkpoint) -> DataFr
         .where(F.col("src") != F.col("dst"))
         .groupBy("src", "dst")
         .agg(F.min(path).alias("path"))
-        .join(known.lookup(known.rows.select("src", "dst")), ["src", "dst"], "left_anti")
+        .join(known.select("src", "dst"), ["src", "dst"], "left_anti")
         .select("src", "dst", "path.*")
     )

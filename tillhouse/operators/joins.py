@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.checkpoints import fits_broadcast
+
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join ``rows``, where a key may be hot, to a ``lookup`` that was aggregated on the same keys.
@@ -42,5 +44,19 @@ def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataF
     return rows.withColumn("_summary", packed).select(*rows.columns, "_summary.*")
 
 
+def narrowed_to(rows: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A large table cut down, without a shuffle, before a join on ``keys`` with a batch that has ``arrived``.
+
+    Every row that can match is kept. The first key, a number or date, must lie in the batch's range: where
+    it rises over time, as order ids do, Parquet statistics then rule out most files. A batch that is small
+    enough to broadcast also filters the rest by its keys.
+    """
+    count, low, high = arrived.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).first()
+    in_range = rows.where(F.col(keys[0]).between(F.lit(low), F.lit(high)))
+    if not fits_broadcast(count):
+        return in_range
+    return in_range.join(F.broadcast(arrived.select(*keys)), list(keys), "left_semi")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)

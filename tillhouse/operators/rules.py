@@ -82,6 +82,28 @@ def strong_rules(rules: DataFrame, min_lift: Threshold = 1) -> DataFrame:
     return rules.where(is_strong(min_lift))
 
 
+def with_significance(rules: DataFrame) -> DataFrame:
+    """Add three measures of how far a rule is from chance.
+
+    ``leverage`` is the support beyond that of independent sides. ``conviction`` says how many times more
+    often the rule would fail by chance, and is null if it never fails. ``chi_square`` tests independence
+    with one degree of freedom, so above 10.8 chance has a probability below 0.001.
+    """
+    surplus = (exact_product("freq", "baskets") - exact_product("antecedent_freq", "consequent_freq")).cast("double")
+    baskets, with_antecedents, with_consequents = (
+        F.col(count).cast("double") for count in ("baskets", "antecedent_freq", "consequent_freq")
+    )
+    failures_by_chance = with_antecedents * (baskets - with_consequents) / baskets
+    margins = with_antecedents * (baskets - with_antecedents) * with_consequents * (baskets - with_consequents)
+    return rules.withColumns(
+        {
+            "leverage": surplus / baskets**2,
+            "conviction": ratio(failures_by_chance, with_antecedents - F.col("freq")),
+            "chi_square": ratio(baskets * surplus**2, margins),
+        }
+    )
+
+
 def describe_rules(rules: DataFrame) -> DataFrame:
     """Each rule with a ``description`` like ``A, B → C (Support: 0.40, Confidence: 0.80, Lift: 1.60)``."""
     description = F.format_string(

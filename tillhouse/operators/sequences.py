@@ -42,7 +42,8 @@ def frequent_sequences(
     matches = steps.where(F.col("previous_day").isNull()).select(
         "key", F.col("item_number").alias("prefix"), F.col("day").alias("matched_day")
     )
-    is_next = (F.col("day") > F.col("matched_day")) & (F.coalesce("previous_day", "matched_day") <= F.col("matched_day"))
+    matched_day = F.col("matched_day")
+    is_next = (F.col("day") > matched_day) & (F.coalesce("previous_day", matched_day) <= matched_day)
 
     levels = [singles]
     while len(levels) < max_length and levels[-1].count:

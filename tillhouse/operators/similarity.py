@@ -11,6 +11,7 @@ from tillhouse.operators.checkpoints import checkpoint
 from tillhouse.operators.joins import join_skewed, union_all
 
 MAX_HASHES_PER_BAND = 6
+MIN_BANDS = 32
 BANDS_PER_ROW = 8
 
 # A bucket with more sets than this is a crowd, and its members are not compared one by one.
@@ -58,7 +59,7 @@ def band_shape(set_count: int, similarity: float, recall: float) -> tuple[int, i
     hashes = min(MAX_HASHES_PER_BAND, max(2, round(math.log(max(set_count, 1), 40))))
     if similarity == 1:
         return hashes, 1
-    return hashes, math.ceil(math.log(1 - recall) / math.log(1 - similarity**hashes))
+    return hashes, max(MIN_BANDS, math.ceil(math.log(1 - recall) / math.log(1 - similarity**hashes)))
 
 
 def _twins(owned: DataFrame, sets: DataFrame) -> DataFrame:

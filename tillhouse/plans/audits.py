@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.workspace import Workspace
-from tillhouse.warehouse import audits
+from tillhouse.warehouse import audits, star
 
 
 def sales_fact_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,3 +30,10 @@ def discount_unit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarter_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each store's quarter arrived too late for the refresh that closed it."""
     return audits.quarter_restatement(Workspace(spark, data_dir).sales_detail)
+
+
+def deduplicated_sales_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replace a second sales fact in which repeated rows and ids do not multiply revenue."""
+    workspace = Workspace(spark, data_dir, output_dir)
+    sales = star.sales_detail(audits.deduplicated(workspace.tables))
+    return workspace.output.store("deduplicated_sales_fact", sales.select(*star.FACT_COLUMNS))

@@ -1,6 +1,6 @@
 """The results of the audit jobs in plain SQL."""
 
-from tillhouse.plans.shared_sql import AMOUNT, SALES, union_all
+from tillhouse.plans.shared_sql import AMOUNT, FACT_COLUMNS, SALES, union_all
 from tillhouse.warehouse.audits import JOINED_TABLES
 
 SALES_FACT_REJECTS = f"""
@@ -77,3 +77,18 @@ SELECT store_id, quarter_start, sum(if(late, 0, amount)) AS reported_revenue,
 FROM (SELECT *, arrived_at >= quarter_start + INTERVAL 3 MONTH AS late FROM sales)
 GROUP BY store_id, quarter_start
 """
+
+# These hide the tables of the same names from the sales that follow them.
+_WITHOUT_REPEATS = ",".join(
+    f"""
+{name} AS (
+    SELECT * FROM main.{name} t
+    QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {"recorded_at DESC," if key == "order_id" else ""} t) = 1
+)"""
+    for name, key in JOINED_TABLES.items()
+)
+
+DEDUPLICATED_SALES_FACT = f"""
+WITH sales_order_items AS (SELECT DISTINCT * FROM main.sales_order_items), {_WITHOUT_REPEATS}, {SALES}
+SELECT {FACT_COLUMNS} FROM sales
+"""

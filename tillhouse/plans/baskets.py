@@ -137,6 +137,15 @@ def rules_by_store(
     return found.select("store_id", *rules.RULE_COLUMNS, "baskets")
 
 
+def store_rule_significance(
+    spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
+    """Tell the real rules of each store from those that a small store shows by chance."""
+    found = analysis.rules_by_group(Workspace(spark, data_dir).sales, "store_id", min_support, min_confidence)
+    measures = ("lift", "leverage", "conviction", "chi_square")
+    return rules.with_significance(found).select("store_id", "antecedents", "consequents", "baskets", *measures)
+
+
 def rules_by_segment(
     spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:

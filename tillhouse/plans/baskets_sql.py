@@ -114,6 +114,15 @@ WITH RECURSIVE {SALES}, {mining(group="store_id")}
 SELECT grp AS store_id, {_RULE_COLUMNS}, baskets FROM rules WHERE baskets >= 50
 """
 
+STORE_RULE_SIGNIFICANCE = f"""
+WITH RECURSIVE {SALES}, {mining(group="store_id")}
+SELECT grp AS store_id, antecedents, consequents, baskets, lift, support - a * c AS leverage,
+       (1 - c) / nullif(1 - confidence, 0) AS conviction,
+       baskets * pow(support - a * c, 2) / nullif(a * (1 - a) * c * (1 - c), 0) AS chi_square
+FROM (SELECT *, antecedent_freq / baskets AS a, consequent_freq / baskets AS c FROM rules)
+WHERE baskets >= 50
+"""
+
 RULES_BY_SEGMENT = f"""
 WITH RECURSIVE {SALES}, {segments()},
 segmented AS (SELECT order_id, category_name, customer_segment FROM sales JOIN segments USING (customer_id)),
@@ -123,7 +132,9 @@ SELECT grp AS customer_segment, {_RULE_COLUMNS} FROM rules WHERE baskets >= 50
 
 RULE_TREND_BY_QUARTER = f"""
 {_CATEGORY_RULES},
-quarterly AS (SELECT quarter_start, list_distinct(list(category_name)) AS items FROM sales GROUP BY quarter_start, order_id),
+quarterly AS (
+    SELECT quarter_start, list_distinct(list(category_name)) AS items FROM sales GROUP BY quarter_start, order_id
+),
 counts AS (
     SELECT quarter_start, antecedents, consequents, count(*) AS n,
            count(*) FILTER (list_has_all(items, antecedents)) AS a,

@@ -83,6 +83,13 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.identity_groups(Workspace(spark, data_dir).extract("sales_customers"))
 
 
+def rfm_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment people instead of accounts, so that split accounts do not understate frequency and value."""
+    workspace = Workspace(spark, data_dir)
+    people = customers.segment_people(workspace.sales, customers.identity_groups(workspace.dims.customer_dim))
+    return people.select("group_id", "group_size", *rfm.MEASURES, *rfm.SCORES, "customer_segment")
+
+
 def lookalike_customers(
     spark: SparkSession, data_dir: str, min_similarity: float = 0.5, min_products: int = 3
 ) -> DataFrame:

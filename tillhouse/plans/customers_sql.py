@@ -116,6 +116,17 @@ SELECT id AS customer_id, component AS group_id, count(*) OVER (PARTITION BY com
 FROM components
 """
 
+RFM_BY_PERSON = f"""
+WITH {SALES},
+accounts AS MATERIALIZED ({CUSTOMER_IDENTITY_GROUPS}),
+people AS (SELECT DISTINCT group_id AS customer_id, group_size FROM accounts),
+pooled AS (SELECT group_id AS customer_id, order_date, sales_amount FROM sales JOIN accounts USING (customer_id)),
+{segments("pooled", customers="people")}
+SELECT customer_id AS group_id, group_size, min_recency, frequency, monetary, r_score, f_score, m_score,
+       customer_segment
+FROM segments JOIN people USING (customer_id)
+"""
+
 CATEGORY_PURCHASE_SEQUENCES = f"""
 WITH RECURSIVE {SALES},
 visits AS (SELECT DISTINCT customer_id, order_date, category_name FROM sales WHERE category_name IS NOT NULL),

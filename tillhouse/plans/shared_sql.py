@@ -34,7 +34,7 @@ def union_all(statement: Callable[..., str], cases: Iterable[tuple]) -> str:
     return "\nUNION ALL\n".join(statement(*case) for case in cases)
 
 
-def segments(source: str = "sales", group: str = "0") -> str:
+def segments(source: str = "sales", group: str = "0", customers: str = "sales_customers") -> str:
     """``segments``: each buyer's measures, scores and segment within each ``grp`` of the sales in ``source``."""
     return f"""
 buyers AS (
@@ -49,7 +49,7 @@ measures AS (
                AS min_recency,
            days * listings AS frequency, CAST(revenue * listings AS DECIMAL(38, 6)) AS monetary
     FROM buyers
-    JOIN (SELECT customer_id, count(*) AS listings FROM sales_customers GROUP BY ALL) USING (customer_id)
+    JOIN (SELECT customer_id, count(*) AS listings FROM {customers} GROUP BY ALL) USING (customer_id)
 ),
 scores AS (
     SELECT *,

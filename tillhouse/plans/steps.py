@@ -1,6 +1,7 @@
 """Single steps of the larger jobs, each runnable on its own to trace how a figure came about."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.analytics.baskets import analyze_baskets
 from tillhouse.functions import dates, money
@@ -75,7 +76,7 @@ def rfm_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_segment_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the segment that each combination of scores leads to, and how many buyers have it."""
-    return _segmented(spark, data_dir).groupBy(*rfm.SCORES, "customer_segment").count().withColumnRenamed("count", "customers")
+    return _segmented(spark, data_dir).groupBy(*rfm.SCORES, "customer_segment").agg(F.count("*").alias("customers"))
 
 
 def _segmented(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,13 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
-        self.spark = apply_job_settings(spark)
+        self.spark = spark
         self.data = TableFolder(spark, str(data_dir))
         self._output_dir = output_dir
+        line_bytes = files.size_in_bytes(spark, self.data.location("sales_order_items"))
+        fact_bytes = files.size_in_bytes(spark, self.data.location("sales_fact"))
+        self.is_warehouse = fact_bytes > 0 and line_bytes == 0
+        apply_job_settings(spark, input_bytes=line_bytes or fact_bytes)
 
     @cached_property
     def output(self) -> TableFolder:
@@ -42,13 +46,6 @@ class Workspace:
     def tables(self) -> RetailTables:
         return RetailTables.read(self.data)
 
-    @cached_property
-    def is_warehouse(self) -> bool:
-        def holds(name: str) -> bool:
-            return files.exists(self.spark, self.data.location(name))
-
-        return holds("sales_fact") and not holds("sales_order_items")
-
     @cached_property
     def dims(self) -> star.Dimensions:
         if self.is_warehouse:

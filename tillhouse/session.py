@@ -15,6 +15,11 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
+# Rows take several times their Parquet size in a shuffle. Beyond the maximum, tracking more partitions
+# costs more than letting their sorts spill.
+INPUT_BYTES_PER_PARTITION = 64 * 2**20
+MAX_SHUFFLE_PARTITIONS = 100_000
+
 JOB_SETTINGS = {
     # Split the partition of a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -41,9 +46,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return apply_job_settings(builder.getOrCreate())
 
 
-def apply_job_settings(spark: SparkSession) -> SparkSession:
-    """Fill in ``JOB_SETTINGS`` on a running session, leaving alone whatever its owner has chosen."""
-    for name, value in JOB_SETTINGS.items():
+def apply_job_settings(spark: SparkSession, input_bytes: int = 0) -> SparkSession:
+    """Fill in ``JOB_SETTINGS`` on a running session, leaving alone whatever its owner has chosen.
+
+    If ``input_bytes`` of Parquet would overfill the session's shuffle partitions, shuffles start with as
+    many as that size needs. Adaptive execution merges them again wherever less data arrives.
+    """
+    settings = dict(JOB_SETTINGS)
+    partitions = min(MAX_SHUFFLE_PARTITIONS, input_bytes // INPUT_BYTES_PER_PARTITION)
+    if partitions > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(partitions)
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -71,15 +84,13 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
-def run_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], limit: int = CONCURRENT_JOBS
-) -> list[Result]:
-    """Call ``job`` on each item, ``limit`` at a time, so that small tables do not idle the cluster.
+def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Call ``job`` on each item, several at a time, so that small tables do not idle the cluster.
 
     Results keep the order of ``items``. If a call fails, those already running finish, those not yet
     started are dropped, and the error is raised.
     """
-    with ThreadPoolExecutor(max_workers=limit) as pool:
+    with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         try:
             return [future.result() for future in pending]

@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.checkpoints import Checkpoint, checkpoint
-from tillhouse.operators.joins import join_groups
+from tillhouse.operators.checkpoints import Checkpoint, checkpoint, counted
+from tillhouse.operators.joins import join_groups, narrowed_to
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.sources import files
-from tillhouse.sources.tables import counted, report_frame
+from tillhouse.sources.tables import report_frame
 
 # What a batch folder holds: the whole table as of that batch, or only what the batch brought.
 SNAPSHOT, CHANGES = "snapshot", "changes"
@@ -75,15 +75,10 @@ class AppendTable(_BatchFolders):
         """All rows, or those of the batches numbered below ``before``."""
         return self._read(list(self.batches(before))).drop("batch")
 
-    def overlapping(self, arrived: DataFrame, column: str, before: int) -> DataFrame:
-        """The rows of earlier batches whose ``column``, a number or date, is in the range that has ``arrived``.
-
-        Where its values rise over time, as order ids do, Parquet statistics rule out most stored files.
-        """
-        if not self.batches(before):
-            return self.read(before)
-        low, high = arrived.agg(F.min(column), F.max(column)).first()
-        return self.read(before).where(F.col(column).between(F.lit(low), F.lit(high)))
+    def candidates(self, arrived: DataFrame, keys: Sequence[str], before: int) -> DataFrame:
+        """The rows of earlier batches that may share ``keys`` with those that have ``arrived``."""
+        earlier = self.read(before)
+        return narrowed_to(earlier, arrived, keys) if self.batches(before) else earlier
 
 
 @dataclass(frozen=True)

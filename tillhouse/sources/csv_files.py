@@ -14,9 +14,10 @@ from pyspark.sql.types import StringType, StructType
 
 from tillhouse.functions import quoted
 from tillhouse.functions.csv_text import VALUE_TYPES, fitting_types
+from tillhouse.operators.checkpoints import counted
 from tillhouse.session import run_concurrently
 from tillhouse.sources import files
-from tillhouse.sources.tables import counted, report_frame
+from tillhouse.sources.tables import report_frame
 
 SUFFIX = ".csv"
 

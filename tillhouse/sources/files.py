@@ -23,10 +23,15 @@ def literal(path: str) -> str:
     return re.sub(r"([*?\[\]{}])", r"\\\1", path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def require_different(spark: SparkSession, *folders: str) -> None:
     """Refuse folders that are one place, however spelled: a table copied onto itself would be lost."""
-    places = (_locate(spark, folder) for folder in folders)
-    if len({file_system.makeQualified(location).toString() for file_system, location in places}) < len(folders):
+    if len({qualified(spark, folder) for folder in folders}) < len(folders):
         raise ValueError(f"{', '.join(folders)} must be different folders")
 
 
@@ -40,6 +45,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder; 0 if there is neither."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the files and folders in ``folder``."""
     file_system, location = _locate(spark, folder)

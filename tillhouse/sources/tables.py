@@ -4,23 +4,18 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tillhouse.session import CONCURRENT_JOBS, run_concurrently
+from tillhouse.functions import quoted
+from tillhouse.operators.checkpoints import counted
+from tillhouse.session import run_concurrently
 from tillhouse.sources import files
 
 SUFFIX = ".parquet"
 
 
-def counted(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
-    """Have the next action on ``rows`` also yield ``row_count`` and ``metrics``, without a second pass."""
-    observation = Observation()
-    aggregates = [value.alias(name) for name, value in {"row_count": F.count("*"), **metrics}.items()]
-    return rows.observe(observation, *aggregates), observation
-
-
 def report_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows of bookkeeping, such as one per table, as a DataFrame that needs no Python worker."""
     records = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
@@ -61,9 +56,9 @@ class TableFolder:
         rows.write.parquet(self.location(name), mode="overwrite")
         return observation.get
 
-    def replace_all(self, tables: Mapping[str, DataFrame], at_once: int = CONCURRENT_JOBS) -> dict[str, int]:
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
         """Create or replace independent tables side by side. Returns the rows written to each."""
-        written = run_concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables, at_once)
+        written = run_concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
         return {name: metrics["row_count"] for name, metrics in zip(tables, written)}
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
@@ -73,12 +68,26 @@ class TableFolder:
 
     def store_partitions(self, name: str, rows: DataFrame, column: str, values: Sequence[Any]) -> DataFrame:
         """Replace the partitions for these dates or numbers, keep all others, and return the new rows."""
-        watched, observation = counted(rows, written=F.collect_set(column))
+        watched, observation = counted(rows, written=F.collect_set(F.col(column).cast("string")))
         writer = watched.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.location(name), mode="overwrite", partitionBy=column)
         # A dynamic overwrite passes over partitions that have no rows any more.
-        for value in set(values) - set(observation.get["written"]):
+        for value in set(map(str, values)) - set(observation.get["written"]):
             partition = files.child(self.location(name), f"{column}={value}")
             if files.exists(self.spark, partition):
                 rows.drop(column).limit(0).write.parquet(partition, mode="overwrite")
         return self.read(name, rows.schema).where(F.col(column).isin(list(values))).select(*rows.columns)
+
+    def publish(self, namespace: str) -> None:
+        """List every table in the session's catalog as ``namespace.name``, for SQL and reporting tools.
+
+        The namespace is created if missing. The entries only point at the files, and one that exists is
+        refreshed, so that it shows the table's latest replacement.
+        """
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)}")
+        for name in self.names():
+            entry = f"{quoted(namespace)}.{quoted(name)}"
+            if self.spark.catalog.tableExists(entry):
+                self.spark.catalog.refreshTable(entry)
+            else:
+                self.spark.catalog.createTable(entry, files.qualified(self.spark, self.location(name)), "parquet")

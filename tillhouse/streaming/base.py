@@ -5,9 +5,11 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillhouse.operators.joins import narrowed_to
 from tillhouse.sources import files
 from tillhouse.sources.retail import SCHEMAS
 from tillhouse.sources.tables import SUFFIX, TableFolder
+from tillhouse.warehouse import star
 
 
 def read_stream(folder: TableFolder, name: str, bytes_per_batch: int = 64 * 2**30) -> DataFrame:
@@ -25,7 +27,8 @@ class StreamJob(ABC):
         self.path = path
 
     @abstractmethod
-    def _writer(self) -> DataStreamWriter: ...
+    def _writer(self) -> DataStreamWriter:
+        """The stream and its sink."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -42,3 +45,28 @@ class StreamJob(ABC):
 
     def _folder(self, name: str) -> str:
         return files.child(self.path, name)
+
+
+class SalesStreamJob(StreamJob):
+    """A job on the sales of arriving order lines, whose orders and dimensions are complete and static.
+
+    A plain stream-static join would match every order to its customer again in each batch. Joining inside
+    the batch allows the orders to be narrowed to those of its lines first.
+    """
+
+    def __init__(self, order_items: DataFrame, orders: DataFrame, dims: star.Dimensions, path: str):
+        super().__init__(order_items.sparkSession, path)
+        self._order_items = order_items
+        self._orders = orders
+        self._dims = dims
+
+    @abstractmethod
+    def apply(self, sales: DataFrame, batch: int) -> None:
+        """Take in the sales of a batch. The same batch may come again after a failure."""
+
+    def _writer(self) -> DataStreamWriter:
+        return self._order_items.writeStream.foreachBatch(self._apply_lines)
+
+    def _apply_lines(self, lines: DataFrame, batch: int) -> None:
+        orders = narrowed_to(self._orders, lines, ["order_id"])
+        self.apply(star.sales_fact(orders, lines, self._dims), batch)

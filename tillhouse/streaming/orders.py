@@ -10,7 +10,7 @@ from tillhouse.functions.dates import misses_refresh
 from tillhouse.operators.joins import join_groups
 from tillhouse.sources.batches import AppendTable
 from tillhouse.sources.retail import SCHEMAS
-from tillhouse.streaming.base import StreamJob
+from tillhouse.streaming.base import SalesStreamJob, StreamJob
 from tillhouse.warehouse import star
 
 
@@ -27,7 +27,7 @@ class OrderStagingStream(StreamJob):
         return self._orders.writeStream.foreachBatch(self.apply)
 
     def apply(self, orders: DataFrame, batch: int) -> None:
-        staged = self._staged.overlapping(orders, "order_id", before=batch)
+        staged = self._staged.candidates(orders, ["order_id"], before=batch)
         unseen = join_groups(orders.distinct(), staged, orders.columns, "left_anti")
         lateness = {
             "days_late": F.datediff(F.to_date("recorded_at"), "order_date"),
@@ -39,18 +39,18 @@ class OrderStagingStream(StreamJob):
         return self._staged.read()
 
 
-class SalesFactStream(StreamJob):
-    """Appends the sales of arriving lines to the fact. The file sink's log makes a replayed batch add nothing."""
+class SalesFactStream(SalesStreamJob):
+    """Appends the sales of arriving lines to the stored fact. Repeated lines stay; a replayed batch adds nothing."""
 
     def __init__(self, order_items: DataFrame, orders: DataFrame, dims: star.Dimensions, path: str):
-        super().__init__(order_items.sparkSession, path)
-        self._sales = star.sales_fact(orders, order_items, dims)
+        super().__init__(order_items, orders, dims, path)
+        self._fact = AppendTable(self.spark, self._folder("sales_fact"), star.FACT_SCHEMA)
 
-    def _writer(self) -> DataStreamWriter:
-        return self._sales.writeStream.format("parquet").option("path", self._folder("sales_fact"))
+    def apply(self, sales: DataFrame, batch: int) -> None:
+        self._fact.append(batch, sales)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(star.FACT_SCHEMA).parquet(self._folder("sales_fact"))
+        return self._fact.read()
 
 
 class OrderLineMatchStream(StreamJob):
@@ -83,8 +83,8 @@ class OrderLineMatchStream(StreamJob):
     def apply(self, arrivals: DataFrame, batch: int) -> None:
         new_lines = self._lines.append(batch, arrivals.dropna(subset="line_recorded_at"))
         new_headers = self._headers.append(batch, arrivals.dropna(subset="header_recorded_at"))
-        headers = self._headers.overlapping(new_lines, "order_id", before=batch).unionByName(new_headers)
-        old_lines = self._lines.overlapping(new_headers, "order_id", before=batch)
+        headers = self._headers.candidates(new_lines, ["order_id"], before=batch).unionByName(new_headers)
+        old_lines = self._lines.candidates(new_headers, ["order_id"], before=batch)
         on_arrival = self._pair(new_lines, headers, "left").withColumn("line_waited", F.lit(False))
         after_waiting = self._pair(old_lines, new_headers, "inner").withColumn("line_waited", F.lit(True))
         self._outcomes.append(batch, on_arrival.unionByName(after_waiting))
@@ -99,5 +99,6 @@ class OrderLineMatchStream(StreamJob):
         outcomes = self._outcomes.read()
         # Whether a line matches depends on nothing but its order and its time.
         line = ["order_id", "line_recorded_at"]
-        still_waiting = outcomes.where("NOT matched").join(outcomes.where("line_waited").select(*line), line, "left_anti")
+        matched_later = outcomes.where("line_waited").select(*line)
+        still_waiting = outcomes.where("NOT matched").join(matched_later, line, "left_anti")
         return outcomes.where("matched").unionByName(still_waiting).drop("line_waited")

@@ -10,7 +10,7 @@ from tillhouse.operators.itemsets import collect_baskets
 from tillhouse.operators.joins import attach
 from tillhouse.operators.rules import with_rule_ratios
 from tillhouse.sources.batches import AppendTable, KeyedTable
-from tillhouse.streaming.base import StreamJob
+from tillhouse.streaming.base import SalesStreamJob, StreamJob
 from tillhouse.warehouse import rfm, star
 
 
@@ -46,32 +46,26 @@ class CategoryWindowsStream(StreamJob):
         return self._totals.read()
 
 
-class RfmMeasuresStream(StreamJob):
+class RfmMeasuresStream(SalesStreamJob):
     """Every buyer's recency, frequency and monetary value.
 
     The days on which each customer has bought are kept, so that a day whose lines span batches counts once.
     Recency is worked out on reading: stored, it would change for everyone whenever a new month began.
     """
 
-    DAY = ["customer_id", "order_date"]
+    DAY = ["order_date", "customer_id"]
     TOTALS = "customer_id bigint, last_order_date date, purchase_days bigint, revenue decimal(38,6)"
 
     def __init__(self, order_items: DataFrame, orders: DataFrame, dims: star.Dimensions, path: str):
-        super().__init__(order_items.sparkSession, path)
-        self._sales = star.sales_fact(orders, order_items, dims).select(*self.DAY, "sales_amount")
-        self._customer_dim = dims.customer_dim
+        super().__init__(order_items, orders, dims, path)
         self._days = AppendTable(self.spark, self._folder("days"), "customer_id bigint, order_date date")
         self._totals = KeyedTable(self.spark, self._folder("totals"), self.TOTALS, ["customer_id"])
 
-    def _writer(self) -> DataStreamWriter:
-        return self._sales.writeStream.foreachBatch(self.apply)
-
     def apply(self, sales: DataFrame, batch: int) -> None:
         if not self._totals.is_pending(batch):
             return
         days = checkpoint(rfm.daily_revenue(sales))
-        stored = self._days.overlapping(days.rows, "order_date", before=batch)
-        seen = stored.join(days.lookup(days.rows.select(*self.DAY)), self.DAY, "left_semi")
+        seen = self._days.candidates(days.rows, self.DAY, before=batch)
         new_days = self._days.append(batch, days.rows.join(seen, self.DAY, "left_anti"))
         changes = (
             days.rows.unionByName(new_days.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
@@ -85,10 +79,10 @@ class RfmMeasuresStream(StreamJob):
         self._totals.merge(batch, changes, **rfm.combined_totals())
 
     def read(self) -> DataFrame:
-        return rfm.rfm_measures(self._totals.read(), self._customer_dim)
+        return rfm.rfm_measures(self._totals.read(), self._dims.customer_dim)
 
 
-class CategoryPairsStream(StreamJob):
+class CategoryPairsStream(SalesStreamJob):
     """Support, confidence and lift of every pair of categories, while baskets are still growing.
 
     When a basket grows, its old pattern of categories is taken out of the counts and its new one put in.
@@ -100,16 +94,12 @@ class CategoryPairsStream(StreamJob):
     COUNTS = "first string, second string, freq bigint"
 
     def __init__(self, order_items: DataFrame, orders: DataFrame, dims: star.Dimensions, path: str):
-        super().__init__(order_items.sparkSession, path)
-        self._sales = star.sales_fact(orders, order_items, dims).select("order_id", "category_name")
+        super().__init__(order_items, orders, dims, path)
         self._baskets = KeyedTable(
             self.spark, self._folder("baskets"), "order_id bigint, items array<string>", ["order_id"]
         )
         self._counts = KeyedTable(self.spark, self._folder("counts"), self.COUNTS, ["first", "second"])
 
-    def _writer(self) -> DataStreamWriter:
-        return self._sales.writeStream.foreachBatch(self.apply)
-
     def apply(self, sales: DataFrame, batch: int) -> None:
         if not self._counts.is_pending(batch):
             return

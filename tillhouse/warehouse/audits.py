@@ -7,6 +7,7 @@ from tillhouse.functions.dates import misses_refresh, month_start, quarter_start
 from tillhouse.functions.money import sales_amount, total_amount, total_units
 from tillhouse.operators.checkpoints import checkpoint
 from tillhouse.operators.joins import join_skewed, union_all
+from tillhouse.operators.ranking import top_per_group
 from tillhouse.sources.retail import RetailTables
 from tillhouse.warehouse import star
 
@@ -144,3 +145,27 @@ def quarter_restatement(sales_detail: DataFrame) -> DataFrame:
         total_amount("amount").alias("final_revenue"),
         F.count("late_order").alias("late_orders"),
     )
+
+
+def deduplicated(tables: RetailTables) -> RetailTables:
+    """The source without its repeats, so that a fact built from it counts every line once.
+
+    Lines lose their exact copies. An order keeps the row recorded last, which corrects the earlier ones.
+    Any other choice between rows with one id goes to the lowest in column order, nulls last.
+    """
+
+    def one_per_id(rows: DataFrame, *preferred: Column) -> DataFrame:
+        key, *others = rows.columns
+        order = [*preferred, *(F.col(column).asc_nulls_last() for column in others)]
+        # Stored, the rows reach later joins through a shuffle of their own, which lets hot keys be split.
+        return checkpoint(top_per_group(rows, [key], order, 1).drop("position")).rows
+
+    return RetailTables(
+        orders=one_per_id(tables.orders, F.desc("recorded_at")),
+        order_items=tables.order_items.distinct(),
+        customers=one_per_id(tables.customers),
+        stores=one_per_id(tables.stores),
+        products=one_per_id(tables.products),
+        brands=one_per_id(tables.brands),
+        categories=one_per_id(tables.categories),
+    )

@@ -88,7 +88,8 @@ def sales_by_state_at_order_time(sales_detail: DataFrame, edits: DataFrame) -> D
     )
     effective = edits.where(~_is_delete()).withColumn("day", F.date_add(F.to_date("edited_at"), 1))
     # The struct tells a move to an unknown state from no move at all.
-    moves = _latest_edits(effective, ["customer_id", "day"]).select("customer_id", "day", F.struct("state").alias("move"))
+    move = F.struct("state").alias("move")
+    moves = _latest_edits(effective, ["customer_id", "day"]).select("customer_id", "day", move)
 
     moves_first = Window.partitionBy("customer_id").orderBy("day", F.col("rows").asc_nulls_first())
     latest_move = F.last("move", ignorenulls=True).over(moves_first.rowsBetween(Window.unboundedPreceding, 0))

@@ -43,8 +43,8 @@ class IncrementalSalesFact:
         if not self._fact.is_pending(load_no):
             return
         new_orders, new_lines = self._orders.append(load_no, orders), self._lines.append(load_no, order_items)
-        old_orders = self._orders.overlapping(new_lines, "order_id", before=load_no)
-        old_lines = self._lines.overlapping(new_orders, "order_id", before=load_no)
+        old_orders = self._orders.candidates(new_lines, ["order_id"], before=load_no)
+        old_lines = self._lines.candidates(new_orders, ["order_id"], before=load_no)
         of_new_lines = star.sales_fact(old_orders.unionByName(new_orders), new_lines, dims)
         sales = of_new_lines.unionByName(star.sales_fact(new_orders, old_lines, dims))
         self._fact.append(load_no, sales.withColumn("load_no", F.lit(load_no)))

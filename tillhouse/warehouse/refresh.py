@@ -4,6 +4,7 @@ import json
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,6 +51,7 @@ def refresh_warehouse(
     files.require_different(spark, staging_dir, warehouse_dir, *([source] if isinstance(source, str) else []))
     staged, warehouse = TableFolder(spark, staging_dir), TableFolder(spark, warehouse_dir)
 
+    @cache
     def staged_tables() -> RetailTables:
         return RetailTables.conformed(staged.read_all(TABLE_NAMES.values()))
 

@@ -80,9 +80,11 @@ def rfm_measures(
     with one joined row per customer instead of one per day.
     """
     listings = customer_dim.groupBy("customer_id").agg(F.count("*").alias("listings"))
-    listed = checkpoint(totals.join(listings, "customer_id", "left")).rows
+    listed = checkpoint(totals.join(listings, "customer_id", "left"), latest_sale=F.max("last_order_date"))
+    if as_of is None and not by:
+        as_of = listed.metrics["latest_sale"]
     return (
-        with_anchor_date(listed, "last_order_date", by, as_of)
+        with_anchor_date(listed.rows, "last_order_date", by, as_of)
         .where(F.col("listings").isNotNull())
         .select(
             *by,

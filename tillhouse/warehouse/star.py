@@ -84,11 +84,11 @@ def order_lines(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Each line with its order header.
 
     This is the one join between two tables that both grow with the business, so neither is broadcast,
-    however well it compresses. Only a stream, whose batches may be tiny, leaves that choice to Spark.
+    however well it compresses.
     """
     headers = orders.withColumnRenamed("recorded_at", "order_recorded_at")
     lines = order_items.withColumnRenamed("recorded_at", "line_recorded_at")
-    return lines.join(headers if lines.isStreaming else headers.hint("merge"), "order_id")
+    return lines.join(headers.hint("merge"), "order_id")
 
 
 def _sales(headers: DataFrame, order_items: DataFrame, products: DataFrame, discount_unit: str) -> DataFrame:
@@ -100,7 +100,7 @@ def _sales(headers: DataFrame, order_items: DataFrame, products: DataFrame, disc
 def sales_fact(
     orders: DataFrame, order_items: DataFrame, dims: Dimensions, discount_unit: str = "percent"
 ) -> DataFrame:
-    """The sales fact. The price is the line's, not the catalog's. ``order_items`` may be a stream."""
+    """The sales fact. The price is the line's, not the catalog's."""
     headers = valid_orders(orders, dims.customer_dim, dims.store_dim)
     return _sales(headers, order_items, dims.product_dim, discount_unit).select(*FACT_COLUMNS)
 
