@@ -3,8 +3,8 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from tests import shops
-from tests.support import sample_folder, session_settings
-from tillhouse.session import build_session
+from tests.support import sample_folder
+from tillhouse.session import build_session, session_settings
 
 settings.register_profile(
     "spark", max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)

@@ -60,21 +60,6 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
     assert_same_rows(frame.collect(), expected)
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @contextmanager
 def interrupted_before(marker: str) -> Iterator[None]:
     """Expect the block to die at the worst moment: a batch's rows are written, but not its ``marker`` file."""

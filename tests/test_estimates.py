@@ -82,10 +82,10 @@ def test_sampled_itemsets(spark, medium_sample):
 def test_a_sample_is_whole_baskets_and_independent_of_hint_and_partitioning(spark, medium_sample):
     workspace = Workspace(spark, medium_sample)
     sample = sample_baskets(workspace.sales, 500, order_count_hint=10)
-    assert sample.exceptAll(workspace.baskets).isEmpty()
+    assert sample.exceptAll(workspace.baskets()).isEmpty()
     assert rows_of(sample) == rows_of(sample_baskets(workspace.sales.repartition(5), 500, order_count_hint=200_000))
     mean_id = F.avg("order_id")
-    assert sample.agg(mean_id).first()[0] == pytest.approx(workspace.baskets.agg(mean_id).first()[0], rel=0.1)
+    assert sample.agg(mean_id).first()[0] == pytest.approx(workspace.baskets().agg(mean_id).first()[0], rel=0.1)
 
 
 def test_lookalikes(spark, data_dir):

@@ -82,6 +82,16 @@ def test_null_keys_are_dropped_and_null_items_leave_a_basket(spark):
     assert rows_of(itemsets.collect_baskets(lines)) == [(1, []), (2, ["NA"])]
 
 
+def test_bit_masks_gather_the_same_baskets_as_sets(spark):
+    names = [f"item {n}" for n in range(60)] + ["Z", "\uffe0", "\U0001f600"]
+    lines = lines_of(spark, [names, names[::7], names[-1:] * 2, [None]])
+    known = itemsets.few_items(lines, "category_name")
+    assert rows_of(itemsets.collect_baskets(lines, known_items=known)) == rows_of(itemsets.collect_baskets(lines))
+    with pytest.raises(Exception, match="not among the known items"):
+        itemsets.collect_baskets(lines, known_items=known[1:]).collect()
+    assert itemsets.few_items(lines_of(spark, [[*names, "one too many"]]), "category_name") is None
+
+
 def test_one_hot_matrix_can_be_stored_whatever_the_items_are_called(spark, tmp_path):
     baskets = itemsets.collect_baskets(lines_of(spark, [["a.b", "Locks"], ["locks", "ORDER_ID"]]))
     names = itemsets.vocabulary(baskets)

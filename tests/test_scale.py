@@ -6,13 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import session_settings
 from tillhouse import session
 from tillhouse.operators import checkpoints
 from tillhouse.operators.itemsets import collect_baskets
 from tillhouse.operators.joins import join_groups, join_skewed
 from tillhouse.plans import baskets, reports
 from tillhouse.plans.workspace import Workspace
+from tillhouse.session import session_settings
 from tillhouse.warehouse import star
 
 # Nothing is small enough to broadcast, and a few kilobytes in one partition count as skew.

@@ -6,7 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import quarter_start
 from tillhouse.functions.money import total_amount
 from tillhouse.functions.ratios import Threshold, as_share
 from tillhouse.operators.checkpoints import checkpoint
@@ -48,28 +47,31 @@ def analyze_baskets(
     item: str = "category_name",
 ) -> BasketAnalysis:
     """From order lines to baskets, frequent itemsets, association rules and the graph of the strong rules."""
-    as_share(min_confidence, "min_confidence")
     baskets = collect_baskets(basket_lines(lines, key, item), key, item)
+    return mine_baskets(baskets, min_support, min_confidence)
+
+
+def mine_baskets(baskets: DataFrame, min_support: Threshold = 0.2, min_confidence: Threshold = 0.2) -> BasketAnalysis:
+    """``analyze_baskets`` for lines that have been gathered into baskets already."""
+    as_share(min_confidence, "min_confidence")
     itemsets = frequent_itemsets(baskets, min_support)
     rules = association_rules(itemsets, min_confidence)
     return BasketAnalysis(baskets, itemsets, rules, rule_graph(rules))
 
 
 def rules_by_group(
-    sales: DataFrame, group: str, min_support: Threshold = 0.2, min_confidence: Threshold = 0.2, min_baskets: int = 50
+    baskets: DataFrame, group: str, min_support: Threshold = 0.2, min_confidence: Threshold = 0.2, min_baskets: int = 50
 ) -> DataFrame:
-    """The category rules of each value of ``group`` that has enough baskets for them to mean something."""
-    baskets = collect_baskets(sales, by=[group])
+    """The rules of each value of ``group`` that has enough baskets for them to mean something."""
     itemsets = frequent_itemsets(baskets, min_support, [group], min_baskets=min_baskets)
     return association_rules(itemsets, min_confidence, [group])
 
 
-def rule_trend(sales: DataFrame, rules: DataFrame) -> DataFrame:
-    """The counts and ratios of the given rules in every quarter with sales, also where they do not hold."""
-    quarterly = sales.withColumn("quarter_start", quarter_start("order_date"))
-    by = ["quarter_start"]
-    patterns = checkpoint(basket_patterns(collect_baskets(quarterly, by=by), by)).rows
-    quarters = patterns.groupBy(*by).agg(F.sum("weight").alias("baskets"))
+def rule_trend(baskets: DataFrame, period: str, rules: DataFrame) -> DataFrame:
+    """The counts and ratios of the given rules in every ``period`` of the baskets, also where they do not hold."""
+    by = [period]
+    patterns = checkpoint(basket_patterns(baskets, by)).rows
+    periods = patterns.groupBy(*by).agg(F.sum("weight").alias("baskets"))
 
     both = F.sort_array(F.concat("antecedents", "consequents"))
     tracked = checkpoint(rules.select("antecedents", "consequents", both.alias("both"))).rows
@@ -77,9 +79,9 @@ def rule_trend(sales: DataFrame, rules: DataFrame) -> DataFrame:
     itemsets = tracked.select(F.explode(F.array(*sides)).alias("itemset")).distinct()
     counts = join_contained(patterns, itemsets, "itemset").groupBy(*by, "itemset").agg(F.sum("weight"))
 
-    # The calendar bounds the list of quarters.
-    calendar = quarters.agg(F.collect_list(F.struct(*quarters.columns)).alias("quarters"))
-    trend = attach(tracked, calendar).select(*sides, F.inline("quarters"))
+    # The calendar bounds the list of periods.
+    calendar = periods.agg(F.collect_list(F.struct(*periods.columns)).alias("periods"))
+    trend = attach(tracked, calendar).select(*sides, F.inline("periods"))
     for side, name in sides.items():
         trend = trend.join(counts.toDF(*by, side, name), [*by, side], "left")
     return with_rule_ratios(trend.fillna(0, subset=list(sides.values())).drop("both"))

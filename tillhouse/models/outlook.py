@@ -8,7 +8,7 @@ which between them cover all seasons, and are applied to the snapshot at the cut
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -118,14 +118,21 @@ def _split_snapshots(sales: DataFrame, cutoff: date) -> tuple[DataFrame, DataFra
     return snapshots.where(F.col("as_of") < cutoff), snapshots.where(F.col("as_of") == cutoff)
 
 
-def _fit(snapshots: DataFrame, label: Column, estimator: Estimator) -> PipelineModel:
+def _fit(snapshots: DataFrame, label: Column, estimator: GeneralizedLinearRegression) -> PipelineModel:
     """The fitted estimator, or the mean label where there is too little to learn from."""
     examples = snapshots.withColumn("label", label)
-    count, mean, spread = examples.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
+    moments = F.count("*"), F.avg("label"), F.stddev_pop("label"), F.max("label")
+    count, mean, spread, highest = examples.agg(*moments).first()
     if count < MIN_EXAMPLES or not spread:
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, {mean or 0.0}D AS prediction FROM __THIS__")])
+        return PipelineModel([_predict(f"{mean or 0.0}D")])
     assembler = VectorAssembler(inputCols=list(_features()), outputCol="features")
-    return Pipeline(stages=[assembler, estimator]).fit(examples)
+    # An account far larger than all others would be extrapolated beyond anything that was ever seen.
+    within_experience = _predict(f"least(estimate, {highest}D)")
+    return Pipeline(stages=[assembler, estimator.setPredictionCol("estimate"), within_experience]).fit(examples)
+
+
+def _predict(expression: str) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, {expression} AS prediction FROM __THIS__")
 
 
 def _squared_errors(scored: DataFrame, predicted: Column, actual: Column) -> DataFrame:

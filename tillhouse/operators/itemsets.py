@@ -17,6 +17,9 @@ from tillhouse.operators.joins import attach, join_groups
 
 MAX_VOCABULARY = 10_000
 
+# Items that fit in one 64-bit word, beside the bit that flags an unknown one.
+MAX_MASKED_ITEMS = 63
+
 # All subsets of the remaining items are counted in one pass when no row has more items than
 # WIDEST_ENUMERATION and there are no more than FEW_SUBSETS in all, or SUBSETS_PER_ROW on average.
 WIDEST_ENUMERATION = 14
@@ -33,11 +36,35 @@ def basket_lines(rows: DataFrame, key: str = "order_id", item: str = "category_n
 
 
 def collect_baskets(
-    lines: DataFrame, key: str = "order_id", item: str = "category_name", by: Sequence[str] = ()
+    lines: DataFrame,
+    key: str = "order_id",
+    item: str = "category_name",
+    by: Sequence[str] = (),
+    known_items: Sequence | None = None,
 ) -> DataFrame:
-    """One basket per group and key. Lines without a key are dropped; null items leave the basket empty."""
-    keyed = lines.where(F.col(key).isNotNull())
-    return keyed.groupBy(*by, key).agg(F.sort_array(F.collect_set(item)).alias("items"))
+    """One basket per group and key. Lines without a key are dropped; null items leave the basket empty.
+
+    With ``known_items`` from ``few_items``, baskets are gathered as bit masks in generated code, which is
+    about twice as fast as gathering sets. An item that is not among them is an error.
+    """
+    grouped = lines.where(F.col(key).isNotNull()).groupBy(*by, key)
+    if not known_items:
+        return grouped.agg(F.sort_array(F.collect_set(item)).alias("items"))
+    if len(known_items) > MAX_MASKED_ITEMS:
+        raise ValueError(f"At most {MAX_MASKED_ITEMS} items can be known in advance")
+    items = F.lit(sorted(set(known_items)))
+    # An unknown item has position -1, which shifts into the sign bit.
+    position = F.array_position(items, F.col(item)).cast("int") - 1
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+    masks = grouped.agg(F.coalesce(F.bit_or(bit), F.lit(0)).alias("mask"))
+    unknown = F.raise_error(f"The lines hold a {item} that is not among the known items")
+    return masks.select(*by, key, F.when(F.col("mask") < 0, unknown).otherwise(subset(items, "mask")).alias("items"))
+
+
+def few_items(dimension: DataFrame, item: str) -> list | None:
+    """The distinct items that a dimension lists, or None if they are too many for a bit mask."""
+    found = dimension.select(item).dropna().distinct().orderBy(item).take(MAX_MASKED_ITEMS + 1)
+    return [row[0] for row in found] if len(found) <= MAX_MASKED_ITEMS else None
 
 
 def basket_patterns(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics import baskets as analysis
 from tillhouse.analytics import uploads
+from tillhouse.functions.dates import quarter_start
 from tillhouse.operators import itemsets, rules
 from tillhouse.operators.checkpoints import checkpoint
 from tillhouse.plans.workspace import Workspace
@@ -50,13 +51,13 @@ def basket_upload_preview(spark: SparkSession, data_dir: str, limit: int = 5) ->
 
 def baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect the distinct categories bought in each order."""
-    return Workspace(spark, data_dir).baskets
+    return Workspace(spark, data_dir).baskets()
 
 
 def basket_one_hot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode baskets as flags per category. Stores the vocabulary and the matrix with a column per name."""
     workspace = Workspace(spark, data_dir, output_dir)
-    stored = checkpoint(workspace.baskets).rows
+    stored = checkpoint(workspace.baskets()).rows
     names = itemsets.vocabulary(stored)
     workspace.output.replace_all(
         {
@@ -69,7 +70,7 @@ def basket_one_hot(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT) -> DataFrame:
     """Find every set of categories that is in at least ``min_support`` of all orders."""
-    return itemsets.frequent_itemsets(Workspace(spark, data_dir).baskets, min_support).drop("baskets")
+    return itemsets.frequent_itemsets(Workspace(spark, data_dir).baskets(), min_support).drop("baskets")
 
 
 def sampled_frequent_itemsets(
@@ -88,15 +89,15 @@ def association_rules(
     spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """Derive the category rules of the sales fact, with support, confidence and lift."""
-    sales = Workspace(spark, data_dir).sales
-    return rules.rule_metrics(analysis.analyze_baskets(sales, min_support, min_confidence).rules)
+    found = analysis.mine_baskets(Workspace(spark, data_dir).baskets(), min_support, min_confidence)
+    return rules.rule_metrics(found.rules)
 
 
 def strong_rules(
     spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """Keep the category rules whose sides are bought together more often than by chance."""
-    found = analysis.analyze_baskets(Workspace(spark, data_dir).sales, min_support, min_confidence)
+    found = analysis.mine_baskets(Workspace(spark, data_dir).baskets(), min_support, min_confidence)
     return rules.rule_metrics(rules.strong_rules(found.rules))
 
 
@@ -104,8 +105,8 @@ def rule_text(
     spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """Describe each category rule in one readable line."""
-    sales = Workspace(spark, data_dir).sales
-    return rules.describe_rules(analysis.analyze_baskets(sales, min_support, min_confidence).rules)
+    found = analysis.mine_baskets(Workspace(spark, data_dir).baskets(), min_support, min_confidence)
+    return rules.describe_rules(found.rules)
 
 
 def rule_graph(
@@ -117,7 +118,7 @@ def rule_graph(
 ) -> DataFrame:
     """Store the graph of the strong category rules, and return its edges."""
     workspace = Workspace(spark, data_dir, output_dir)
-    graph = analysis.analyze_baskets(workspace.sales, min_support, min_confidence).graph
+    graph = analysis.mine_baskets(workspace.baskets(), min_support, min_confidence).graph
     workspace.output.replace_all({"rule_vertices": graph.vertices, "rule_edges": graph.edges})
     return workspace.output.read("rule_edges", graph.edges.schema)
 
@@ -125,7 +126,7 @@ def rule_graph(
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the itemsets and rules that each offered pair of thresholds yields, to help choose one."""
     lowest = THRESHOLD_STEPS[0]
-    found = analysis.analyze_baskets(Workspace(spark, data_dir).sales, lowest, lowest)
+    found = analysis.mine_baskets(Workspace(spark, data_dir).baskets(), lowest, lowest)
     return rules.threshold_sweep(found.itemsets, found.rules, THRESHOLD_STEPS, THRESHOLD_STEPS)
 
 
@@ -133,7 +134,8 @@ def rules_by_store(
     spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """Mine the category rules of every store on its own sales."""
-    found = analysis.rules_by_group(Workspace(spark, data_dir).sales, "store_id", min_support, min_confidence)
+    by_store = Workspace(spark, data_dir).baskets(by=["store_id"])
+    found = analysis.rules_by_group(by_store, "store_id", min_support, min_confidence)
     return found.select("store_id", *rules.RULE_COLUMNS, "baskets")
 
 
@@ -141,7 +143,8 @@ def store_rule_significance(
     spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """Tell the real rules of each store from those that a small store shows by chance."""
-    found = analysis.rules_by_group(Workspace(spark, data_dir).sales, "store_id", min_support, min_confidence)
+    by_store = Workspace(spark, data_dir).baskets(by=["store_id"])
+    found = analysis.rules_by_group(by_store, "store_id", min_support, min_confidence)
     measures = ("lift", "leverage", "conviction", "chi_square")
     return rules.with_significance(found).select("store_id", "antecedents", "consequents", "baskets", *measures)
 
@@ -153,8 +156,8 @@ def rules_by_segment(
     workspace = Workspace(spark, data_dir)
     segmented = rfm.segment_customers(workspace.sales, workspace.dims.customer_dim)
     segments = checkpoint(segmented.select("customer_id", "customer_segment"))
-    sales = workspace.sales.join(segments.lookup(), "customer_id")
-    found = analysis.rules_by_group(sales, "customer_segment", min_support, min_confidence)
+    by_segment = workspace.baskets(workspace.sales.join(segments.lookup(), "customer_id"), by=["customer_segment"])
+    found = analysis.rules_by_group(by_segment, "customer_segment", min_support, min_confidence)
     return rules.rule_metrics(found, by=["customer_segment"])
 
 
@@ -162,8 +165,10 @@ def rule_trend_by_quarter(
     spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """Track how the overall category rules hold up in each quarter."""
-    sales = Workspace(spark, data_dir).sales
-    trend = analysis.rule_trend(sales, analysis.analyze_baskets(sales, min_support, min_confidence).rules)
+    workspace = Workspace(spark, data_dir)
+    overall = analysis.mine_baskets(workspace.baskets(), min_support, min_confidence).rules
+    dated = workspace.sales.withColumn("quarter_start", quarter_start("order_date"))
+    trend = analysis.rule_trend(workspace.baskets(dated, by=["quarter_start"]), "quarter_start", overall)
     return trend.select("quarter_start", *rules.RULE_COLUMNS, "baskets")
 
 
@@ -176,7 +181,9 @@ def maximal_brand_itemsets(
     spark: SparkSession, data_dir: str, min_support: float = 0.005, min_count: int = 3
 ) -> DataFrame:
     """Summarize which brands are bought together by their largest frequent combinations."""
-    brands = itemsets.collect_baskets(Workspace(spark, data_dir).sales_detail, item="brand_name")
+    workspace = Workspace(spark, data_dir)
+    known_brands = itemsets.few_items(workspace.tables.brands, "brand_name")
+    brands = itemsets.collect_baskets(workspace.sales_detail, item="brand_name", known_items=known_brands)
     frequent = itemsets.frequent_itemsets(brands, min_support, min_count=min_count)
     return itemsets.maximal_itemsets(frequent).drop("baskets")
 
@@ -185,5 +192,5 @@ def cross_sell_suggestions(
     spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """Apply the strong rules to every order to find the categories it could have added."""
-    suggestions = analysis.cross_sell_suggestions(Workspace(spark, data_dir).baskets, min_support, min_confidence)
+    suggestions = analysis.cross_sell_suggestions(Workspace(spark, data_dir).baskets(), min_support, min_confidence)
     return suggestions.withColumnRenamed("item", "category_name")

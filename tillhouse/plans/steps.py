@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.baskets import analyze_baskets
+from tillhouse.analytics.baskets import mine_baskets
 from tillhouse.functions import dates, money
 from tillhouse.functions.itemsets import itemset_label
 from tillhouse.operators import itemsets, ranking, rules
@@ -91,10 +91,10 @@ def basket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every order's categories as one label."""
-    return Workspace(spark, data_dir).baskets.select("order_id", itemset_label("items").alias("label"))
+    return Workspace(spark, data_dir).baskets().select("order_id", itemset_label("items").alias("label"))
 
 
 def candidate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the metrics of every category rule that any offered pair of thresholds would let through."""
     lowest = THRESHOLD_STEPS[0]
-    return rules.rule_metrics(analyze_baskets(Workspace(spark, data_dir).sales, lowest, lowest).rules)
+    return rules.rule_metrics(mine_baskets(Workspace(spark, data_dir).baskets(), lowest, lowest).rules)

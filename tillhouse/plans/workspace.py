@@ -1,10 +1,11 @@
 """Where a job finds its inputs and puts its outputs."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.itemsets import collect_baskets
+from tillhouse.operators.itemsets import collect_baskets, few_items
 from tillhouse.session import apply_job_settings, scratch_folder
 from tillhouse.sources import files
 from tillhouse.sources.retail import RetailTables, read_extract
@@ -63,5 +64,9 @@ class Workspace:
         return star.sales_detail(self.tables)
 
     @cached_property
-    def baskets(self) -> DataFrame:
-        return collect_baskets(self.sales)
+    def known_categories(self) -> list[str] | None:
+        return few_items(self.dims.product_dim if self.is_warehouse else self.tables.categories, "category_name")
+
+    def baskets(self, sales: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
+        """The category baskets of the fact, or of ``sales`` derived from it."""
+        return collect_baskets(self.sales if sales is None else sales, by=by, known_items=self.known_categories)

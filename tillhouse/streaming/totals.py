@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.functions.money import sales_amount, total_amount, total_units
 from tillhouse.operators.checkpoints import checkpoint
 from tillhouse.operators.itemsets import collect_baskets
 from tillhouse.operators.joins import attach
 from tillhouse.operators.rules import with_rule_ratios
+from tillhouse.session import session_settings
 from tillhouse.sources.batches import AppendTable, KeyedTable
 from tillhouse.streaming.base import SalesStreamJob, StreamJob
 from tillhouse.warehouse import rfm, star
@@ -21,12 +22,13 @@ class CategoryWindowsStream(StreamJob):
     """
 
     SCHEMA = "window_start date, category_name string, line_rows bigint, units bigint, revenue decimal(38,6)"
+    STATE_PARTITIONS = 8
 
     def __init__(self, order_items: DataFrame, products: DataFrame, categories: DataFrame, path: str, days: int = 7):
         super().__init__(order_items.sparkSession, path)
-        names = products.join(categories, "category_id").select("product_id", "category_name")
+        self._names = checkpoint(products.join(categories, "category_id").select("product_id", "category_name"))
         self._windows = (
-            order_items.join(names, "product_id")
+            order_items.join(self._names.lookup(), "product_id")
             .withColumn("sales_amount", sales_amount())
             .groupBy(F.window("recorded_at", f"{days} days", "1 day"), "category_name")
             .agg(F.count("*").alias("line_rows"), total_units().alias("units"), total_amount().alias("revenue"))
@@ -34,6 +36,13 @@ class CategoryWindowsStream(StreamJob):
         )
         self._totals = KeyedTable(self.spark, self._folder("totals"), self.SCHEMA, ["window_start", "category_name"])
 
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        # A stream keeps one state store per shuffle partition for life. With the names broadcast, nothing
+        # but totals is shuffled, and a few stores are enough.
+        few_stores = {"spark.sql.shuffle.partitions": str(self.STATE_PARTITIONS)}
+        with session_settings(self.spark, few_stores if self._names.is_small else {}):
+            return super().start(**trigger)
+
     def _writer(self) -> DataStreamWriter:
         changed_windows = self._windows.writeStream.outputMode("update")
         return changed_windows.foreachBatch(self._store)
