@@ -33,6 +33,13 @@ def test_connected_components(spark, edges):
     assert_same_rows(found.collect(), [(vertex, min(group), len(group)) for vertex, group in groups.items()])
 
 
+def test_a_very_long_chain_is_one_component(spark):
+    length = 100_000
+    chain = spark.range(length).selectExpr("id AS src", "id + 1 AS dst")
+    found = graph.connected_components(spark.range(length + 1), chain)
+    assert_same_rows(found.select("component", "size").distinct().collect(), [(0, length + 1)])
+
+
 @pytest.mark.parametrize("name, strides_per_edge", [*((name, 8) for name in GRAPHS), ("dense", 1)])
 def test_shortest_paths(spark, monkeypatch, name, strides_per_edge):
     monkeypatch.setattr(graph, "STRIDES_PER_EDGE", strides_per_edge)

@@ -2,6 +2,7 @@
 
 import re
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,9 +77,9 @@ def test_a_lookup_is_broadcast_only_while_its_counted_size_allows(spark, monkeyp
             assert ("BroadcastHashJoin" in final_plan(joined, capsys)) == (size == 10)
 
 
-def test_checkpoints_are_reliable_and_in_the_shared_folder(spark):
-    stored = checkpoints.checkpoint(spark.range(3)).rows._jdf.queryExecution().analyzed().rdd()
-    assert stored.getCheckpointFile().get().startswith(session.shared_folder(spark))
+def test_a_checkpoint_is_read_back_from_the_shared_folder(spark):
+    (part,) = checkpoints.checkpoint(spark.range(0, 3, 1, 1)).rows.inputFiles()
+    assert urlparse(part).path.startswith(urlparse(session.shared_folder(spark)).path)
 
 
 def session_on(master: str, settings: dict[str, str]):

@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.session import shared_folder
+from tillhouse.session import scratch_folder
 
 # Lookups hold ids, counts and short itemsets, so this many rows are a few tens of megabytes.
 BROADCAST_ROWS = 300_000
@@ -47,7 +47,14 @@ class Checkpoint:
 
 
 def checkpoint(rows: DataFrame, **metrics: Column) -> Checkpoint:
-    """Write ``rows`` to the shared folder, taking their count and the aggregates ``metrics`` on the way."""
-    shared_folder(rows.sparkSession)
+    """Write ``rows`` to the shared folder, taking their count and the aggregates ``metrics`` on the way.
+
+    They are written as a Parquet table. ``DataFrame.checkpoint`` would hand on the size that Spark had
+    estimated for the plan, and in a loop of joins those estimates gain digits until planning stalls. A
+    table has its real size, and can also be read a column at a time.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "checkpoint")
     watched, observation = counted(rows, **metrics)
-    return Checkpoint(watched.checkpoint(), observation.get)
+    watched.write.parquet(path)
+    return Checkpoint(spark.read.schema(rows.schema).parquet(path), observation.get)

@@ -122,6 +122,9 @@ def mine_patterns(
     counts the extensions, strikes the infrequent ones from every rest, folds rows that have become equal
     and moves one item into the prefix. Unlike MLlib's ``FPGrowth`` it takes weights, mines all groups
     together, each against its own threshold, and keeps no tree in memory.
+
+    No more items can be frequent than the mean basket length divided by ``min_support``. After the first
+    pass that bounds every row, whatever the longest basket and the amount of data.
     """
     share = as_share(min_support, "min_support")
     group = [*by, "baskets"]

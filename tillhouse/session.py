@@ -31,8 +31,6 @@ JOB_SETTINGS = {
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Iterative jobs leave a checkpoint per pass; let Spark release those no longer in use.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Let the passes of an iterative job reuse each other's compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -97,9 +95,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
+def scratch_folder(spark: SparkSession, purpose: str = "output") -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
