@@ -21,16 +21,24 @@ def mixed_baskets(seed: int) -> list[list[int]]:
     return [sorted(items) for items in (*short, *long, long[0], [70, 71], [72])]
 
 
-def counter_of(spark, baskets, **options) -> PairCounter:
-    return PairCounter(spark.createDataFrame([(items,) for items in baskets], "items array<bigint>"), **options)
+@pytest.fixture
+def counter_of(spark, monkeypatch):
+    """Counters with limits so low that the mixed baskets are short, long and giant."""
+    for limit, value in {"SHORT_BASKET": 3, "GIANT_BASKET": 60, "ITEMS_PER_SALT": 4}.items():
+        monkeypatch.setattr(cooccurrence, limit, value)
+
+    def counter(baskets: list[list[int]]) -> PairCounter:
+        lines = [(order, item) for order, items in enumerate(baskets) for item in [*items, *items, None]]
+        return PairCounter(spark.createDataFrame(lines, "order_id int, product_id bigint"), "order_id", "product_id")
+
+    return counter
 
 
 @pytest.mark.parametrize(
     "seed, min_count, min_support, min_confidence",
     [(1, 1, 0, 0), (2, 2, 0, 0), (3, 3, 0, Fraction(1, 5)), (5, 2, Fraction(1, 30), 0), (6, 2, 0, Fraction(1, 2))],
 )
-def test_frequent_pairs_equal_brute_force(spark, monkeypatch, seed, min_count, min_support, min_confidence):
-    monkeypatch.setattr(cooccurrence, "ITEMS_PER_SALT", 4)
+def test_frequent_pairs_equal_brute_force(counter_of, seed, min_count, min_support, min_confidence):
     baskets = mixed_baskets(seed)
     singles = Counter(item for items in baskets for item in items)
     expected = [
@@ -38,28 +46,28 @@ def test_frequent_pairs_equal_brute_force(spark, monkeypatch, seed, min_count, m
         for (a, b), count in Counter(pair for items in baskets for pair in permutations(items, 2)).items()
         if count >= max(min_count, min_support * len(baskets), min_confidence * singles[a])
     ]
-    pairs = counter_of(spark, baskets, short_basket=3).frequent_pairs(min_count, min_support, min_confidence)
+    pairs = counter_of(baskets).frequent_pairs(min_count, min_support, min_confidence)
     assert expected
     assert_same_rows(pairs.select("antecedent", "consequent", "freq", "confidence", "lift").collect(), expected)
 
 
 @pytest.mark.parametrize("seed, limit", [(1, 5), (2, 5), (5, 1), (6, 3)])
-def test_top_partners_equal_brute_force(spark, seed, limit):
+def test_top_partners_equal_brute_force(counter_of, seed, limit):
     baskets = mixed_baskets(seed)
     counts = Counter(pair for items in baskets for pair in permutations(items, 2))
     expected = []
     for item in {a for a, _ in counts}:
         ranked = sorted((-count, b) for (a, b), count in counts.items() if a == item)
         expected += [(item, position, b, -count) for position, (count, b) in enumerate(ranked[:limit], 1)]
-    found = counter_of(spark, baskets, short_basket=3).top_partners(limit)
+    found = counter_of(baskets).top_partners(limit)
     assert_same_rows(found.select("antecedent", "position", "consequent", "freq").collect(), expected)
 
 
 def test_a_basket_of_ten_billion_pairs_is_counted_without_forming_them(spark):
     items = 100_000
-    couples = spark.range(0, items, 2).select(F.array("id", F.col("id") + 1).alias("items"))
-    everything = spark.range(1).select(F.sequence("id", F.lit(items - 1)).alias("items"))
-    partners = PairCounter(couples.union(everything)).top_partners(2)
+    # Every item is in a basket with one neighbour, and in the basket that holds everything.
+    lines = spark.range(items).selectExpr("explode(array(id div 2, -1)) AS order_id", "id")
+    partners = PairCounter(lines, "order_id", "id").top_partners(2)
     of_last_item = partners.where(F.col("antecedent") == items - 1).select("position", "consequent", "freq")
     assert rows_of(of_last_item) == [(1, items - 2, 2), (2, 0, 1)]
 

@@ -3,7 +3,7 @@
 import math
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total_amount
@@ -16,6 +16,7 @@ from tillhouse.operators.itemsets import (
     frequent_itemsets,
     join_contained,
     mine_patterns,
+    store_patterns,
 )
 from tillhouse.operators.joins import attach
 from tillhouse.operators.rules import RuleGraph, association_rules, rule_graph, strong_rules, with_rule_ratios
@@ -70,7 +71,7 @@ def rules_by_group(
 def rule_trend(baskets: DataFrame, period: str, rules: DataFrame) -> DataFrame:
     """The counts and ratios of the given rules in every ``period`` of the baskets, also where they do not hold."""
     by = [period]
-    patterns = checkpoint(basket_patterns(baskets, by)).rows
+    patterns = basket_patterns(baskets, by).rows
     periods = patterns.groupBy(*by).agg(F.sum("weight").alias("baskets"))
 
     both = F.sort_array(F.concat("antecedents", "consequents"))
@@ -99,16 +100,16 @@ def itemset_revenue(sales: DataFrame, min_support: Threshold = 0.2) -> DataFrame
     )
     # An order adds its weight with one of its parts only, so that weights add up to orders.
     parts = orders.select("items", F.posexplode("parts").alias("index", "part"))
-    pattern_parts = checkpoint(
+    pattern_parts = store_patterns(
         parts.groupBy("items", "part.category_name").agg(
             F.sum("part.amount").alias("amount"), F.count_if(F.col("index") == 0).alias("weight")
         )
-    ).rows
-    frequent = mine_patterns(pattern_parts.select("items", "weight"), min_support)
+    )
+    frequent = mine_patterns(pattern_parts, min_support)
     bundles = frequent.where(F.size("items") >= 2).select(F.col("items").alias("bundle"), F.col("freq").alias("orders"))
     in_bundle = F.array_contains("bundle", F.col("category_name"))
     return (
-        join_contained(pattern_parts, bundles, "bundle")
+        join_contained(pattern_parts.rows, bundles, "bundle")
         .groupBy(F.col("bundle").alias("items"), "orders")
         .agg(
             total_amount(F.when(in_bundle, F.col("amount"))).alias("itemset_revenue"),
@@ -125,10 +126,10 @@ def cross_sell_suggestions(
     Rules are applied once per pattern of items, and each basket then looks up its pattern.
     """
     stored = checkpoint(baskets).rows
-    patterns = checkpoint(basket_patterns(stored)).rows
+    patterns = basket_patterns(stored)
     rules = strong_rules(association_rules(mine_patterns(patterns, min_support), min_confidence))
     suggestions = checkpoint(
-        join_contained(patterns, rules, "antecedents")
+        join_contained(patterns.rows, rules, "antecedents")
         .withColumn("item", F.explode(F.array_except("consequents", "items")))
         .groupBy("items", "item")
         .agg(
@@ -148,7 +149,7 @@ def sample_baskets(sales: DataFrame, size: int, order_count_hint: int, seed: int
     scans, ahead of all joins. ``order_count_hint`` says roughly how many orders there are. It decides how
     many are read, never which are drawn.
     """
-    lot: Column = F.shiftrightunsigned(F.xxhash64("order_id", F.lit(seed)), 1)
+    lot = F.shiftrightunsigned(F.xxhash64("order_id", F.lit(seed)), 1)
     share = 1.5 * size / max(order_count_hint, 1)
     while True:
         entrants = sales if share >= 1 else sales.where(lot < math.ceil(share * 2**63))

@@ -1,32 +1,42 @@
 """Which individual products are bought together. These jobs read the order lines alone."""
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.ratios import Threshold, reaches
+from tillhouse.functions.ratios import Threshold, as_share, reaches
 from tillhouse.operators import graph
+from tillhouse.operators.checkpoints import checkpoint
 from tillhouse.operators.cooccurrence import PairCounter
 from tillhouse.operators.itemsets import collect_baskets, frequent_itemsets
 from tillhouse.operators.rules import association_rules, strong_rules
 
 
-def _baskets(order_items: DataFrame) -> DataFrame:
-    return collect_baskets(order_items, item="product_id")
+def _pair_counter(order_items: DataFrame) -> PairCounter:
+    return PairCounter(order_items, "order_id", "product_id")
 
 
 def product_rules(
     order_items: DataFrame, min_support: Threshold = 0.0005, min_confidence: Threshold = 0.2, min_count: int = 3
 ) -> DataFrame:
-    """Association rules between sets of products of any size."""
-    itemsets = frequent_itemsets(_baskets(order_items), min_support, min_count=min_count)
+    """Association rules between sets of products of any size.
+
+    A product on too few lines to be frequent is blanked before baskets are gathered. The threshold then
+    bounds the length of a basket, however many different ids its order has.
+    """
+    orders = order_items.select("order_id").distinct().count()
+    needed = max(min_count, math.ceil(as_share(min_support, "min_support") * orders))
+    common = checkpoint(order_items.groupBy("product_id").count().where(F.col("count") >= needed))
+    lines = order_items.join(common.lookup().withColumn("common_id", F.col("product_id")), "product_id", "left")
+    itemsets = frequent_itemsets(collect_baskets(lines, item="common_id"), min_support, min_count=min_count)
     return association_rules(itemsets, min_confidence)
 
 
 def bought_together(order_items: DataFrame, limit: int = 5) -> DataFrame:
     """For every product, the ``limit`` others that share the most orders with it."""
-    return PairCounter(_baskets(order_items)).top_partners(limit).select(
+    return _pair_counter(order_items).top_partners(limit).select(
         F.col("antecedent").alias("product_id"),
         "position",
         F.col("consequent").alias("other_product_id"),
@@ -42,7 +52,7 @@ def common_pairs(order_items: DataFrame, min_support: Threshold = 0.001) -> Data
     A pair is no more common than its rarer product, so only pairs of common products get a counter. Their
     number depends on the threshold and not on the amount of data, and the counts come out exact.
     """
-    pairs = PairCounter(_baskets(order_items)).frequent_pairs(min_count=2, min_support=min_support)
+    pairs = _pair_counter(order_items).frequent_pairs(min_count=2, min_support=min_support)
     return pairs.where(F.col("antecedent") < F.col("consequent")).select(
         F.col("antecedent").alias("product_a"), F.col("consequent").alias("product_b"), "freq", "baskets"
     )
@@ -50,7 +60,7 @@ def common_pairs(order_items: DataFrame, min_support: Threshold = 0.001) -> Data
 
 def strong_edges(order_items: DataFrame, min_confidence: Threshold = 0.2, min_count: int = 3) -> DataFrame:
     """The rules between single products that have a lift above 1, as edges weighted by it."""
-    pairs = PairCounter(_baskets(order_items)).frequent_pairs(min_count, min_confidence=min_confidence)
+    pairs = _pair_counter(order_items).frequent_pairs(min_count, min_confidence=min_confidence)
     return strong_rules(pairs).select("antecedent", "consequent", "lift").toDF("src", "dst", "weight")
 
 
@@ -69,7 +79,7 @@ def product_families(
     order_items: DataFrame, min_overlap: Threshold = Fraction(1, 20), min_count: int = 3
 ) -> DataFrame:
     """Products grouped by chains of links. Two are linked if ``min_overlap`` of the orders with either hold both."""
-    counter = PairCounter(_baskets(order_items))
+    counter = _pair_counter(order_items)
     # The overlap is never larger than the confidence in either direction.
     pairs = counter.frequent_pairs(min_count, min_confidence=min_overlap)
     with_either = F.col("antecedent_freq") + F.col("consequent_freq") - F.col("freq")

@@ -10,41 +10,45 @@ spread over many tasks.
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.ratios import Threshold, as_fraction, count_reaching
 from tillhouse.operators.checkpoints import checkpoint
-from tillhouse.operators.itemsets import basket_patterns
+from tillhouse.operators.itemsets import basket_patterns, collect_baskets
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.rules import with_rule_ratios
 
+# A basket is short up to this many items. With more lines than GIANT_BASKET it is not even made an array.
 SHORT_BASKET = 32
+GIANT_BASKET = 10_000
 ITEMS_PER_SALT = 256
 
 PAIR = ("antecedent", "consequent")
 
 
 class PairCounter:
-    """Answers questions about item pairs in ``baskets``, which are read once.
+    """Answers questions about item pairs in the baskets that ``lines`` form by ``key``.
 
     Answers are rules between single items: ``antecedent``, ``consequent``, the four counts of a rule and
     its ``support``, ``confidence`` and ``lift``.
     """
 
-    def __init__(self, baskets: DataFrame, short_basket: int = SHORT_BASKET):
-        size = F.size("items")
-        # Short baskets have size class 0; long ones are classed by the power of two they fit in.
-        patterns = basket_patterns(baskets).withColumns(
-            {
-                "pattern": F.monotonically_increasing_id(),
-                "size_class": F.when(size > short_basket, F.ceil(F.log2(size))).otherwise(0),
-                "salts": F.ceil(size / ITEMS_PER_SALT),
-            }
-        )
-        stored = checkpoint(patterns, baskets=F.sum("weight"))
-        self.basket_count: int = stored.metrics["baskets"] or 0
-        self._patterns = stored.rows
+    def __init__(self, lines: DataFrame, key: str, item: str):
+        lines = lines.select(key, item).toDF("basket", "item").dropna(subset="basket")
+        sizes = lines.groupBy("basket").agg(F.count("*").alias("size"))
+        # Negative numbers keep the giants apart from the other patterns.
+        as_pattern = {"pattern": -1 - F.monotonically_increasing_id(), "weight": F.lit(1)}
+        self._giants = checkpoint(sizes.where(F.col("size") > GIANT_BASKET).withColumns(as_pattern))
+        others = lines.join(self._giants.lookup(), "basket", "left_anti")
+        patterns = basket_patterns(collect_baskets(others, "basket", "item"))
+
+        self.basket_count: int = patterns.metrics["baskets"] + self._giants.count
+        self._patterns = patterns.rows.withColumn("size", F.size("items"))
+        self._members = self._patterns.select("pattern", "weight", "size", F.explode("items").alias("item"))
+        if self._giants.count:
+            giant_members = lines.dropna().join(self._giants.lookup(), "basket").drop("basket").distinct()
+            self._members = self._members.unionByName(checkpoint(giant_members).rows)
         self._items = checkpoint(self._profile_items())
 
     def items(self) -> DataFrame:
@@ -74,20 +78,30 @@ class PairCounter:
 
         # Where that may leave places open they go to partners met once, and of those only the lowest of
         # each basket can win the tie.
-        settled = self._items.lookup(floors.where(F.col("floor") >= 2).select(F.col("item").alias("antecedent")))
+        settled = floors.where(F.col("floor") >= 2).select("item")
         met_once = (
-            self._patterns.withColumn("lowest", F.slice("items", 1, limit + 1))
-            .select(F.explode("items").alias("antecedent"), "lowest")
-            .join(settled, "antecedent", "left_anti")
-            .select("antecedent", F.explode("lowest").alias("consequent"), F.lit(1).alias("freq"))
+            self._lowest_of_basket(limit + 1)
+            .join(self._items.lookup(settled), "item", "left_anti")
+            .select(F.col("item").alias("antecedent"), F.explode("lowest").alias("consequent"), F.lit(1).alias("freq"))
             .where(F.col("antecedent") != F.col("consequent"))
         )
         contenders = repeated.unionByName(met_once).groupBy(*PAIR).agg(F.max("freq").alias("freq"))
         return self._as_rules(top_per_group(contenders, ["antecedent"], ranking, limit))
 
+    def _lowest_of_basket(self, count: int) -> DataFrame:
+        """Every ``item`` of every basket with that basket's ``lowest`` items."""
+        lowest = self._patterns.withColumn("lowest", F.slice("items", 1, count))
+        members = lowest.select(F.explode("items").alias("item"), "lowest")
+        if not self._giants.count:
+            return members
+        in_giants = self._members.where(F.col("pattern") < 0)
+        first_items = top_per_group(in_giants, ["pattern"], ["item"], count)
+        lowest = self._giants.lookup(first_items.groupBy("pattern").agg(F.collect_list("item").alias("lowest")))
+        return members.unionByName(in_giants.join(lowest, "pattern").select("item", "lowest"))
+
     def _profile_items(self) -> DataFrame:
         """Per item, its count and, for each long size class, how many of its baskets are at least that long."""
-        by_class = _members(self._patterns).groupBy("item", "size_class").agg(F.sum("weight").alias("weight"))
+        by_class = self._members.groupBy("item", _size_class()).agg(F.sum("weight").alias("weight"))
         at_least = F.sum("weight").over(Window.partitionBy("item").orderBy(F.desc("size_class")))
         long_class = F.when(F.col("size_class") > 0, F.struct("baskets", "size_class"))
         return (
@@ -105,7 +119,7 @@ class PairCounter:
                 return rows
             return rows.join(self._items.lookup(viable.select(F.col("item").alias(column))), column, "left_semi")
 
-        short = self._patterns.where(F.col("size_class") == 0)
+        short = self._patterns.where(F.col("size") <= SHORT_BASKET)
         lows = with_viable(short.withColumn("low", F.explode("items")), "low")
         pairs = lows.withColumn("high", F.explode("items")).where(F.col("low") < F.col("high"))
         counts = with_viable(pairs, "high").groupBy("low", "high").agg(F.sum("weight").alias("freq"))
@@ -123,10 +137,9 @@ class PairCounter:
                 aside.size_class.alias("aside_class"),
             )
         )
-        long_members = _members(self._patterns.where(F.col("size_class") > 0), "antecedent").join(
-            limits.lookup(), "antecedent"
-        )
-        is_aside = F.coalesce(F.col("size_class") >= F.col("aside_class"), F.lit(False))
+        in_long = self._members.where(F.col("size") > SHORT_BASKET).withColumnRenamed("item", "antecedent")
+        long_members = in_long.join(limits.lookup(), "antecedent")
+        is_aside = F.coalesce(_size_class() >= F.col("aside_class"), F.lit(False))
         partners = long_members.select("pattern", F.col("antecedent").alias("consequent"))
 
         seen = short_counts.unionByName(_look_through(long_members.where(~is_aside), partners))
@@ -154,13 +167,14 @@ class PairCounter:
         return with_rule_ratios(pairs.withColumn("baskets", F.lit(self.basket_count).cast("bigint")))
 
 
-def _members(patterns: DataFrame, name: str = "item") -> DataFrame:
-    return patterns.withColumn(name, F.explode("items")).drop("items")
+def _size_class() -> Column:
+    """0 for a short basket, and for a long one the exponent of the power of two that it fits in."""
+    return F.when(F.col("size") > SHORT_BASKET, F.ceil(F.log2("size"))).otherwise(0).alias("size_class")
 
 
 def _look_through(seekers: DataFrame, partners: DataFrame) -> DataFrame:
     """The partners of items in long baskets they cannot set aside. Salts spread one basket over tasks."""
-    salt = F.pmod(F.xxhash64("antecedent"), "salts").alias("salt")
+    salt = F.pmod(F.xxhash64("antecedent"), F.ceil(F.col("size") / ITEMS_PER_SALT)).alias("salt")
     salted = seekers.select("pattern", salt, "antecedent", F.col("weight").alias("freq"))
     copies = partners.join(salted.select("pattern", "salt").distinct(), "pattern")
     met = salted.join(copies.hint("merge"), ["pattern", "salt"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.itemsets import is_subset, subset, subset_masks
 from tillhouse.functions.ratios import Threshold, as_share, ratio, reaches
 from tillhouse.operators.checkpoints import Checkpoint, checkpoint
-from tillhouse.operators.joins import attach, join_groups
+from tillhouse.operators.joins import join_groups, union_all
 
 MAX_VOCABULARY = 10_000
 
@@ -67,9 +67,15 @@ def few_items(dimension: DataFrame, item: str) -> list | None:
     return [row[0] for row in found] if len(found) <= MAX_MASKED_ITEMS else None
 
 
-def basket_patterns(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Equal baskets folded into one row with a ``weight``. Over categories this leaves thousands of rows."""
-    return baskets.groupBy(*by, "items").agg(F.count("*").alias("weight"))
+def basket_patterns(baskets: DataFrame, by: Sequence[str] = ()) -> Checkpoint:
+    """Equal baskets folded into one stored row with a ``weight``. Over categories this leaves thousands of rows."""
+    return store_patterns(baskets.groupBy(*by, "items").agg(F.count("*").alias("weight")))
+
+
+def store_patterns(weighted: DataFrame, **metrics: Column) -> Checkpoint:
+    """Store weighted rows, each with a ``pattern`` number of its own, and add their weights up to ``baskets``."""
+    numbered = weighted.withColumn("pattern", F.monotonically_increasing_id())
+    return checkpoint(numbered, baskets=F.coalesce(F.sum("weight"), F.lit(0)), **metrics)
 
 
 def vocabulary(baskets: DataFrame, limit: int = MAX_VOCABULARY) -> list:
@@ -98,21 +104,21 @@ def one_hot_matrix(baskets: DataFrame, items: Sequence, key: str = "order_id") -
 
 
 def frequent_itemsets(
-    baskets: DataFrame, min_support: Threshold = 0.2, by: Sequence[str] = (), **limits: int
+    baskets: DataFrame, min_support: Threshold = 0.2, by: Sequence[str] = (), min_count: int = 1, min_baskets: int = 1
 ) -> DataFrame:
     """Every set of items held by at least ``min_support`` of a group's baskets. See ``mine_patterns``."""
-    as_share(min_support, "min_support")
-    return mine_patterns(checkpoint(basket_patterns(baskets, by)).rows, min_support, by, **limits)
+    share = as_share(min_support, "min_support")
+    return mine_patterns(basket_patterns(baskets, by), share, by, min_count, min_baskets)
 
 
 def mine_patterns(
-    patterns: DataFrame,
+    patterns: Checkpoint,
     min_support: Threshold = 0.2,
     by: Sequence[str] = (),
     min_count: int = 1,
     min_baskets: int = 1,
 ) -> DataFrame:
-    """The frequent itemsets of stored ``basket_patterns``: ``items``, ``freq``, ``support``, ``baskets``.
+    """The frequent itemsets of ``basket_patterns``: ``items``, ``freq``, ``support``, ``baskets``.
 
     A set must be in ``min_support`` of its group's baskets and in ``min_count`` of them. Groups with
     fewer than ``min_baskets`` are left out.
@@ -129,35 +135,36 @@ def mine_patterns(
     share = as_share(min_support, "min_support")
     group = [*by, "baskets"]
 
-    def frequent(occurrences: DataFrame, *keys: Column | str) -> DataFrame:
+    def frequent(occurrences: DataFrame, *keys: str) -> DataFrame:
         counts = occurrences.groupBy(*group, *keys).agg(F.sum("weight").alias("freq"))
         return counts.where(reaches("freq", "baskets", share) & (F.col("freq") >= min_count))
 
-    sized = attach(patterns, patterns.groupBy(*by).agg(F.sum("weight").alias("baskets")), by)
+    if by:
+        sized = join_groups(patterns.rows, patterns.rows.groupBy(*by).agg(F.sum("weight").alias("baskets")), by)
+    else:
+        sized = patterns.rows.withColumn("baskets", F.lit(patterns.metrics["baskets"]).cast("bigint"))
     projected = sized.where(F.col("baskets") >= min_baskets).select(
-        *group, F.slice("items", 1, 0).alias("prefix"), F.col("items").alias("rest"), "weight"
+        *group, F.slice("items", 1, 0).alias("prefix"), F.col("items").alias("rest"), "pattern", "weight"
     )
-    found = None
+    found = []
     while True:
-        extensions = checkpoint(frequent(projected.withColumn("item", F.explode("rest")), "prefix", "item"))
-        grown = extensions.rows.select(*group, F.array_append("prefix", F.col("item")).alias("items"), "freq")
-        found = grown if found is None else found.unionByName(grown)
-        remaining = _strike_infrequent(projected, extensions, group)
+        occurrences = projected.withColumn("item", F.explode("rest")).drop("rest")
+        extensions = checkpoint(frequent(occurrences, "prefix", "item"))
+        found.append(extensions.rows.select(*group, F.array_append("prefix", F.col("item")).alias("items"), "freq"))
+        remaining = _strike_infrequent(occurrences, extensions, group)
         if _can_enumerate(remaining):
-            found = found.unionByName(frequent(_longer_sets(remaining.rows), "items"))
-            return found.select(*by, "items", "freq", ratio("freq", "baskets").alias("support"), "baskets")
+            found.append(frequent(_longer_sets(remaining.rows), "items"))
+            return union_all(found).select(*by, "items", "freq", ratio("freq", "baskets").alias("support"), "baskets")
         projected = _move_item_to_prefix(remaining.rows, group)
 
 
-def _strike_infrequent(projected: DataFrame, extensions: Checkpoint, group: Sequence[str]) -> Checkpoint:
+def _strike_infrequent(occurrences: DataFrame, extensions: Checkpoint, group: Sequence[str]) -> Checkpoint:
     keys = [*group, "prefix"]
-    allowed = extensions.rows.groupBy(*keys).agg(F.sort_array(F.collect_list("item")).alias("allowed"))
-    trimmed = join_groups(projected, extensions.lookup(allowed), keys).select(
-        *keys, F.array_intersect("allowed", "rest").alias("rest"), "weight"
-    )
+    kept = join_groups(occurrences, extensions.lookup(), [*keys, "item"], "left_semi")
+    trimmed = kept.groupBy(*keys, "pattern", "weight").agg(F.sort_array(F.collect_list("item")).alias("rest"))
     width = F.size("rest")
     folded = trimmed.where(width >= 2).groupBy(*keys, "rest").agg(F.sum("weight").alias("weight"))
-    return checkpoint(folded, widest=F.max(width), subsets=F.sum(F.pow(2, width)))
+    return store_patterns(folded, widest=F.max(width), subsets=F.sum(F.pow(2, width)))
 
 
 def _can_enumerate(remaining: Checkpoint) -> bool:
@@ -178,6 +185,7 @@ def _move_item_to_prefix(remaining: DataFrame, group: Sequence[str]) -> DataFram
         *group,
         F.array_append("prefix", F.col("item")).alias("prefix"),
         F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
+        "pattern",
         "weight",
     )
 
