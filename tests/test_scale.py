@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import rows_of
 from tillhouse import session
 from tillhouse.operators import checkpoints
 from tillhouse.operators.itemsets import collect_baskets
@@ -14,7 +15,7 @@ from tillhouse.operators.joins import join_groups, join_skewed
 from tillhouse.plans import baskets, reports
 from tillhouse.plans.workspace import Workspace
 from tillhouse.session import session_settings
-from tillhouse.warehouse import star
+from tillhouse.warehouse import folded, star
 
 # Nothing is small enough to broadcast, and a few kilobytes in one partition count as skew.
 CLUSTER_IN_MINIATURE = {
@@ -36,7 +37,8 @@ def hot_third(name: str):
     return F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias(name)
 
 
-def test_a_hot_customer_and_a_hot_order_are_split_on_the_way_to_baskets(spark, small_sample, capsys):
+@pytest.mark.parametrize("sales", [star.sales_fact, folded.sales])
+def test_a_hot_customer_and_a_hot_order_are_split_on_the_way_to_baskets(spark, small_sample, capsys, sales):
     rows = spark.range(0, 90_000, 1, 8)
     orders = rows.select(F.col("id").alias("order_id"), hot_third("customer_id"), (F.col("id") % 60).alias("store_id"))
     orders = orders.withColumn("order_date", F.current_date())
@@ -45,10 +47,23 @@ def test_a_hot_customer_and_a_hot_order_are_split_on_the_way_to_baskets(spark, s
     customers = rows.selectExpr("id AS customer_id", "'' AS state")
     dims = Workspace(spark, small_sample).dims._replace(customer_dim=customers)
     with session_settings(spark, CLUSTER_IN_MINIATURE):
-        plan = final_plan(collect_baskets(star.sales_fact(orders, lines, dims)), capsys)
+        plan = final_plan(collect_baskets(sales(orders, lines, dims)), capsys)
     assert {"customer_id", "order_id"} <= set(re.findall(r"Join\(skew=true\) \[(\w+)#", plan))
 
 
+def test_a_busy_customer_listed_a_million_times_multiplies_sums_but_no_rows(spark, small_sample):
+    workspace = Workspace(spark, small_sample)
+    busiest = workspace.fact.groupBy("customer_id").count().orderBy(F.desc("count")).first().customer_id
+
+    def totals(listings: int):
+        dims = workspace.dims._replace(customer_dim=spark.range(listings).select(F.lit(busiest).alias("customer_id")))
+        sales = folded.sales(workspace.tables.orders, workspace.tables.order_items, dims)
+        return sales.agg(F.count("*"), F.sum("copies"), F.sum("quantity"), F.sum("sales_amount")).first()
+
+    rows, *sums = totals(1)
+    assert tuple(totals(10**6)) == (rows, *(total * 10**6 for total in sums))
+
+
 @pytest.mark.parametrize("join", [join_skewed, join_groups])
 def test_a_hot_key_is_split_against_an_aggregated_lookup(spark, capsys, join):
     rows = spark.range(0, 90_000, 1, 8).select("id", hot_third("key"))
@@ -56,6 +71,14 @@ def test_a_hot_key_is_split_against_an_aggregated_lookup(spark, capsys, join):
         assert "skew=true" in final_plan(join(rows, rows.groupBy("key").count(), ["key"]), capsys)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_skew_join_equals_a_plain_join_whatever_the_key_types(spark, how):
+    narrow = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "key int, left_value string")
+    wide = spark.createDataFrame([(1, "x"), (2**40, "y"), (None, "z")], "key bigint, right_value string")
+    for rows, lookup in ((narrow, wide), (wide, narrow)):
+        assert rows_of(join_skewed(rows, lookup, ["key"], how)) == rows_of(rows.join(lookup, "key", how))
+
+
 def test_scans_read_only_the_columns_and_rows_they_need(spark, small_sample, capsys):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(baskets.baskets(spark, small_sample), capsys)

@@ -142,7 +142,7 @@ def price_realization(sales_detail: DataFrame) -> DataFrame:
         return total_amount(F.when(is_priced, amount))
 
     totals = sales_detail.groupBy("category_name", quarter_start("order_date").alias("quarter_start")).agg(
-        F.count_if(~is_priced).alias("unpriced_rows"),
+        total_units(F.when(~is_priced, F.col("copies"))).alias("unpriced_rows"),
         priced_total(F.col("quantity") * F.col("catalog_price")).alias("catalog_value"),
         priced_total(F.col("quantity") * F.col("list_price")).alias("line_value"),
         priced_total(F.col("sales_amount")).alias("revenue"),

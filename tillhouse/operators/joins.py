@@ -17,7 +17,9 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     would leave the hot key in one task. Joining on a hash of the keys as well gives both sides their
     shuffle. It changes no result, and a small lookup is still broadcast.
     """
-    key_hash = F.hash(*keys).alias("_key_hash")
+    # Equal numbers of different types hash differently.
+    types = dict(rows.dtypes)
+    key_hash = F.hash(*(F.col(key).try_cast(types[key]) for key in keys)).alias("_key_hash")
     joined = rows.select("*", key_hash).join(lookup.select("*", key_hash), [*keys, "_key_hash"], how)
     return joined.drop("_key_hash")
 

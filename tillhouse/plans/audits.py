@@ -35,5 +35,6 @@ def quarter_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_sales_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace a second sales fact in which repeated rows and ids do not multiply revenue."""
     workspace = Workspace(spark, data_dir, output_dir)
-    sales = star.sales_detail(audits.deduplicated(workspace.tables))
-    return workspace.output.store("deduplicated_sales_fact", sales.select(*star.FACT_COLUMNS))
+    source = audits.deduplicated(workspace.tables)
+    fact = star.sales_fact(source.orders, source.order_items, star.dimensions(source))
+    return workspace.output.store("deduplicated_sales_fact", fact)

@@ -39,7 +39,7 @@ def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_preview(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """Show the first rows of the sales fact."""
-    return ranking.preview(Workspace(spark, data_dir).sales, star.FACT_COLUMNS, limit)
+    return ranking.preview(Workspace(spark, data_dir).fact, star.FACT_COLUMNS, limit)
 
 
 def sale_date_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def _segmented(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the two columns of the fact that basket analysis starts from."""
-    return itemsets.basket_lines(Workspace(spark, data_dir).sales)
+    return itemsets.basket_lines(Workspace(spark, data_dir).fact)
 
 
 def basket_labels(spark: SparkSession, data_dir: str) -> DataFrame:

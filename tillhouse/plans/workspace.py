@@ -11,7 +11,7 @@ from tillhouse.sources import files
 from tillhouse.sources.retail import RetailTables, read_extract
 from tillhouse.sources.tables import TableFolder
 from tillhouse.streaming.base import read_stream
-from tillhouse.warehouse import star
+from tillhouse.warehouse import folded, star
 
 
 class Workspace:
@@ -54,14 +54,20 @@ class Workspace:
         return star.dimensions(self.tables)
 
     @cached_property
-    def sales(self) -> DataFrame:
+    def fact(self) -> DataFrame:
+        """The sales fact, row by row."""
         if self.is_warehouse:
             return self.data.read("sales_fact", star.FACT_SCHEMA)
         return star.sales_fact(self.tables.orders, self.tables.order_items, self.dims)
 
+    @cached_property
+    def sales(self) -> DataFrame:
+        """The sales for jobs that aggregate them: the stored fact, or else its folded form."""
+        return self.fact if self.is_warehouse else folded.sales(self.tables.orders, self.tables.order_items, self.dims)
+
     @cached_property
     def sales_detail(self) -> DataFrame:
-        return star.sales_detail(self.tables)
+        return folded.sales_detail(self.tables)
 
     @cached_property
     def known_categories(self) -> list[str] | None:

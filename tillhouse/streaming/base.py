@@ -9,7 +9,7 @@ from tillhouse.operators.joins import narrowed_to
 from tillhouse.sources import files
 from tillhouse.sources.retail import SCHEMAS
 from tillhouse.sources.tables import SUFFIX, TableFolder
-from tillhouse.warehouse import star
+from tillhouse.warehouse import folded, star
 
 
 def read_stream(folder: TableFolder, name: str, bytes_per_batch: int = 64 * 2**30) -> DataFrame:
@@ -68,5 +68,7 @@ class SalesStreamJob(StreamJob):
         return self._order_items.writeStream.foreachBatch(self._apply_lines)
 
     def _apply_lines(self, lines: DataFrame, batch: int) -> None:
-        orders = narrowed_to(self._orders, lines, ["order_id"])
-        self.apply(star.sales_fact(orders, lines, self._dims), batch)
+        self.apply(self._sales(narrowed_to(self._orders, lines, ["order_id"]), lines), batch)
+
+    def _sales(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
+        return folded.sales(orders, lines, self._dims)

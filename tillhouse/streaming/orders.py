@@ -46,6 +46,9 @@ class SalesFactStream(SalesStreamJob):
         super().__init__(order_items, orders, dims, path)
         self._fact = AppendTable(self.spark, self._folder("sales_fact"), star.FACT_SCHEMA)
 
+    def _sales(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
+        return star.sales_fact(orders, lines, self._dims)
+
     def apply(self, sales: DataFrame, batch: int) -> None:
         self._fact.append(batch, sales)
 

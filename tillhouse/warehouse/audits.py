@@ -9,7 +9,7 @@ from tillhouse.operators.checkpoints import checkpoint
 from tillhouse.operators.joins import join_skewed, union_all
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.sources.retail import RetailTables
-from tillhouse.warehouse import star
+from tillhouse.warehouse import folded, star
 
 # Why a line yields no sale, in the order in which its order and its product are checked.
 ORDER_REASONS = ("no_order", "no_date", "no_customer", "no_store")
@@ -70,15 +70,16 @@ def repeated_keys(tables: RetailTables) -> DataFrame:
 
     key = ["table_no", "id"]
     repeated = checkpoint(union_all(repeats(number, name) for number, name in enumerate(JOINED_TABLES)))
-    uses = star.sales_detail(tables).select(F.posexplode(F.array(*JOINED_TABLES.values())).alias(*key))
+    uses = folded.sales_detail(tables).select(F.posexplode(F.array(*JOINED_TABLES.values())).alias(*key), "copies")
     if repeated.is_small:
         uses = uses.join(repeated.lookup(), key, "left_semi")
-    return repeated.rows.join(uses.groupBy(*key).count(), key, "left").select(
+    touched = uses.groupBy(*key).agg(F.sum("copies").alias("sale_rows"))
+    return repeated.rows.join(touched, key, "left").select(
         F.get(F.lit(list(JOINED_TABLES)), "table_no").alias("table_name"),
         "id",
         "copies",
         "variants",
-        F.coalesce("count", F.lit(0)).alias("sale_rows"),
+        F.coalesce("sale_rows", F.lit(0)).alias("sale_rows"),
     )
 
 
@@ -87,13 +88,14 @@ def revenue_reconciliation(tables: RetailTables) -> DataFrame:
 
     The fact is not built. A line yields as many sales as its order and its product have matches, multiplied.
     """
-    headers = star.valid_orders(tables.orders, tables.customers, tables.stores)
+    headers = folded.valid_orders(tables.orders, tables.customers.select("customer_id"), tables.stores)
+    order_matches = headers.groupBy("order_id").agg(F.sum("copies").alias("order_matches"))
     catalog = star.product_catalog(tables.products, tables.brands, tables.categories)
-    lines = tables.order_items
-    for matches, key in ((headers, "order_id"), (catalog, "product_id")):
-        lines = join_skewed(lines, matches.groupBy(key).agg(F.count("*").alias(f"{key}_matches")), [key], "left")
+    product_matches = catalog.groupBy("product_id").agg(F.count("*").alias("product_matches"))
+    lines = join_skewed(tables.order_items, order_matches, ["order_id"], "left")
+    lines = join_skewed(lines, product_matches, ["product_id"], "left")
 
-    yields = F.coalesce(F.col("order_id_matches") * F.col("product_id_matches"), F.lit(0))
+    yields = F.coalesce(F.col("order_matches") * F.col("product_matches"), F.lit(0))
     by_yield = lines.groupBy(month_start(F.to_date("recorded_at")).alias("month"), yields.alias("sales")).agg(
         F.count("*").alias("lines"), F.sum(sales_amount()).alias("amount")
     )
@@ -112,7 +114,7 @@ def discount_units(sales: DataFrame) -> DataFrame:
     """Per store, how its discounts look, and its revenue when they are read as percentages or as fractions."""
     discount = F.col("discount")
     by_discount = sales.groupBy("store_id", "discount").agg(
-        F.count("*").alias("rows"), F.sum(F.col("quantity") * F.col("list_price")).alias("gross")
+        F.sum(folded.fact_rows(sales)).alias("rows"), F.sum(F.col("quantity") * F.col("list_price")).alias("gross")
     )
 
     def rows_where(condition: Column) -> Column:

@@ -84,7 +84,7 @@ def sales_by_state_at_order_time(sales_detail: DataFrame, edits: DataFrame) -> D
     the timeline of even the busiest account.
     """
     day_totals = sales_detail.groupBy("customer_id", F.col("order_date").alias("day"), "customer_state").agg(
-        F.count("*").alias("rows"), F.sum("sales_amount").alias("amount")
+        F.sum("copies").alias("rows"), F.sum("sales_amount").alias("amount")
     )
     effective = edits.where(~_is_delete()).withColumn("day", F.date_add(F.to_date("edited_at"), 1))
     # The struct tells a move to an unknown state from no move at all.

@@ -67,19 +67,6 @@ def dimensions(tables: RetailTables) -> Dimensions:
     )
 
 
-def valid_orders(orders: DataFrame, customers: DataFrame, stores: DataFrame) -> DataFrame:
-    """The dated orders of known customers and stores, with the ``customer_state``.
-
-    Headers are matched before lines are attached, so only they are shuffled by customer. The time
-    dimension holds every order date once, which makes joining it the same as dropping undated orders.
-    """
-    return (
-        orders.where(F.col("order_date").isNotNull())
-        .join(stores.select("store_id"), "store_id")
-        .join(customers.select("customer_id", F.col("state").alias("customer_state")), "customer_id")
-    )
-
-
 def order_lines(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Each line with its order header.
 
@@ -91,26 +78,22 @@ def order_lines(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     return lines.join(headers.hint("merge"), "order_id")
 
 
-def _sales(headers: DataFrame, order_items: DataFrame, products: DataFrame, discount_unit: str) -> DataFrame:
-    catalog = products.withColumnRenamed("list_price", "catalog_price")
-    sales = order_lines(headers, order_items).join(catalog, "product_id")
-    return sales.withColumn("sales_amount", sales_amount(unit=discount_unit))
-
-
 def sales_fact(
     orders: DataFrame, order_items: DataFrame, dims: Dimensions, discount_unit: str = "percent"
 ) -> DataFrame:
-    """The sales fact. The price is the line's, not the catalog's."""
-    headers = valid_orders(orders, dims.customer_dim, dims.store_dim)
-    return _sales(headers, order_items, dims.product_dim, discount_unit).select(*FACT_COLUMNS)
-
-
-def sales_detail(tables: RetailTables, discount_unit: str = "percent") -> DataFrame:
-    """The rows of the sales fact with everything else the source knows about them.
+    """The sales fact. The price is the line's, not the catalog's.
 
-    That is the brand, the ``catalog_price``, the ``customer_state`` and when line and order were recorded.
-    Joining the fact back to its dimensions would not do, as repeated ids would multiply it again.
+    Headers are matched before lines are attached, so only they are shuffled by customer. The time
+    dimension holds every order date once, which makes joining it the same as dropping undated orders.
     """
-    headers = valid_orders(tables.orders, tables.customers, tables.stores)
-    catalog = product_catalog(tables.products, tables.brands, tables.categories)
-    return _sales(headers, tables.order_items, catalog, discount_unit)
+    headers = (
+        orders.where(F.col("order_date").isNotNull())
+        .join(dims.store_dim.select("store_id"), "store_id")
+        .join(dims.customer_dim.select("customer_id"), "customer_id")
+    )
+    return (
+        order_lines(headers, order_items)
+        .join(dims.product_dim.select("product_id", "category_name"), "product_id")
+        .withColumn("sales_amount", sales_amount(unit=discount_unit))
+        .select(*FACT_COLUMNS)
+    )
