@@ -1,6 +1,7 @@
-"""Every job that plain SQL can state returns exactly what that SQL does."""
+"""Every job that plain SQL can state returns exactly what that SQL does, on dirty tables and on empty ones."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,25 +10,31 @@ from tillhouse.cli import jobs
 from tillhouse.plans import models
 
 
-def _statement(name: str) -> str | None:
+def statement_of(name: str) -> str | None:
     module = jobs()[name].__module__
     return None if module == models.__name__ else getattr(importlib.import_module(f"{module}_sql"), name.upper(), None)
 
 
-STATED = [name for name in jobs() if _statement(name)]
-UNSTATED = [name for name in jobs() if name not in STATED]
-
-
-@pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("shop", ["messy_shop", "empty_shop"])
-def test_job_matches_its_sql(spark, request, shop, name):
-    data_dir = request.getfixturevalue(shop)
-    assert_matches_sql(jobs()[name](spark, data_dir), data_dir, _statement(name))
-
-
-@pytest.mark.parametrize("name", UNSTATED)
-def test_other_jobs_cope_with_dirt_and_with_nothing(spark, messy_shop, empty_shop, name):
+def check_job(spark, name: str, messy_shop: str, empty_shop: str) -> None:
     messy, empty = (jobs()[name](spark, data_dir) for data_dir in (messy_shop, empty_shop))
-    assert messy.collect()
-    assert empty.dtypes == messy.dtypes
-    assert all(row.asDict().get("row_count") == 0 for row in empty.collect())
+    if statement := statement_of(name):
+        assert_matches_sql(messy, messy_shop, statement)
+        assert_matches_sql(empty, empty_shop, statement)
+    else:
+        assert empty.dtypes == messy.dtypes
+        assert all(row.asDict().get("row_count") == 0 for row in empty.collect())
+    assert not messy.isEmpty(), "the dirty tables give this job nothing to do"
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, messy_shop, empty_shop):
+    """The selected checks, run side by side: on so little data a job spends most of its time waiting."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {name: pool.submit(check_job, spark, name, messy_shop, empty_shop) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", jobs())
+def test_job(checks, name):
+    checks[name].result()
