@@ -8,6 +8,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,6 +75,18 @@ def interrupted_before(marker: str) -> Iterator[None]:
         yield
 
 
+def solve_page_rank(edges: list[tuple[int, int, float]], damping: float = 0.85) -> dict[int, float]:
+    """The exact scores, from the linear system that defines them."""
+    index = {vertex: n for n, vertex in enumerate({vertex for edge in edges for vertex in edge[:2]})}
+    weights = np.zeros((len(index), len(index)))
+    for src, dst, weight in edges:
+        weights[index[src], index[dst]] += weight
+    weights[weights.sum(axis=1) == 0] = 1
+    steps = damping * (weights / weights.sum(axis=1, keepdims=True)).T
+    scores = np.linalg.solve(np.eye(len(index)) - steps, np.full(len(index), (1 - damping) / len(index)))
+    return dict(zip(index, scores))
+
+
 def _spark_type(name: str) -> str:
     if name.endswith("[]"):
         return f"array<{_spark_type(name[:-2])}>"

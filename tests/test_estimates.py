@@ -6,8 +6,7 @@ from bisect import bisect_left
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, fetch, rows_of
-from tests.test_graph import solve_page_rank
+from tests.support import assert_same_rows, fetch, rows_of, solve_page_rank
 from tillhouse.analytics import sales
 from tillhouse.analytics.baskets import sample_baskets
 from tillhouse.plans import baskets, customers, products, products_sql, reports, steps_sql

@@ -46,7 +46,7 @@ def test_an_export_leaves_nothing_of_the_one_before(spark, tmp_path):
 
 def test_inference_needs_every_value_to_fit_in_full(spark, tmp_path):
     cases = {
-        "whole": (["1", "-20", ""], "integer", "bigint"),
+        "whole": (["1", str(-(2**63)), ""], "integer", "bigint"),
         "very.long": (["1" * 25, "2", "3"], "integer", "decimal(25,0)"),
         "price": (["1", "10.50", ".125"], "number", "decimal(5,3)"),
         "scientific": (["1", "1.5", "2e10"], "number", "double"),

@@ -3,10 +3,9 @@
 import random
 from itertools import pairwise
 
-import numpy as np
 import pytest
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, solve_page_rank
 from tillhouse.operators import graph
 
 
@@ -57,17 +56,6 @@ def test_shortest_paths(spark, monkeypatch, name, strides_per_edge):
     assert_same_rows(graph.shortest_paths(spark.createDataFrame(edges, "src bigint, dst bigint")).collect(), expected)
 
 
-def solve_page_rank(edges: list[tuple[int, int, float]], damping: float = 0.85) -> dict[int, float]:
-    index = {vertex: n for n, vertex in enumerate({vertex for edge in edges for vertex in edge[:2]})}
-    weights = np.zeros((len(index), len(index)))
-    for src, dst, weight in edges:
-        weights[index[src], index[dst]] += weight
-    weights[weights.sum(axis=1) == 0] = 1
-    steps = damping * (weights / weights.sum(axis=1, keepdims=True)).T
-    scores = np.linalg.solve(np.eye(len(index)) - steps, np.full(len(index), (1 - damping) / len(index)))
-    return dict(zip(index, scores))
-
-
 @pytest.mark.parametrize("name, few_strides", [*((name, 10**6) for name in GRAPHS), ("dense", 100_000)])
 def test_page_rank(spark, monkeypatch, name, few_strides):
     monkeypatch.setattr(graph, "FEW_STRIDES", few_strides)

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from tests import shops
 from tests.support import assert_matches_sql, interrupted_before, rows_of
 from tillhouse.plans import customers, customers_sql, incremental, incremental_sql, warehouse_sql
 from tillhouse.sources.tables import TableFolder
@@ -37,6 +38,14 @@ def test_the_customer_dimension_does_not_depend_on_the_cutoffs(spark, messy_shop
     assert_matches_sql(dimension, messy_shop, incremental_sql.CUSTOMER_DIM_UPSERT)
 
 
+def test_todays_segments_count_sales_on_the_last_possible_date(spark, tmp_path):
+    extracts = shops.corner_shop()
+    order, customer, _, *rest = extracts["sales_orders"][2]
+    extracts["sales_orders"][2] = (order, customer, date.max, *rest)
+    data_dir = shops.write_extracts(tmp_path, extracts)
+    assert_matches_sql(customers.rfm_segment_migration(spark, data_dir), data_dir, customers_sql.RFM_SEGMENT_MIGRATION)
+
+
 def test_backfilling_one_refresh_date_replaces_only_its_rows(spark, messy_shop, corner_shop, tmp_path):
     day = date(2024, 7, 1)
     columns = customers.rfm_quarterly_history(spark, messy_shop, str(tmp_path)).columns

@@ -86,6 +86,8 @@ def test_a_resumed_refresh_redoes_only_the_interrupted_task(spark, corner_shop,
     with pytest.raises(RuntimeError, match="figures look wrong"):
         refresh(spark, corner_shop, tmp_path, check_fact=refuse_days)
     assert files_in("export/*") == old_export
+    with pytest.raises(RuntimeError, match="has not finished"):
+        reports.monthly_sales_kpis(spark, str(tmp_path / "warehouse"))
     finished, interrupted = files_in("staging/*") | files_in("warehouse/*_dim.*"), files_in("warehouse/sales_fact.*")
 
     report = refresh(spark, corner_shop, tmp_path, resume=True)

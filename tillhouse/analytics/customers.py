@@ -38,8 +38,8 @@ def segment_migration(sales: DataFrame, customer_dim: DataFrame, since: date) ->
 
     Those who had not bought by then come from the segment ``None``.
     """
-    both = rfm.rfm_history(sales, customer_dim, [since, date.max])
-    was_then = F.col("refresh_date") == since
+    both = rfm.rfm_history(sales, customer_dim, [since, None])
+    was_then = F.col("refresh_date").isNotNull()
     journeys = both.groupBy("customer_id").agg(
         F.coalesce(F.max(F.when(was_then, F.col("customer_segment"))), F.lit("None")).alias("from_segment"),
         F.max(F.when(~was_then, F.col("customer_segment"))).alias("to_segment"),

@@ -14,15 +14,19 @@ FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIMESTAMP = DATE + r"[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]++)?)?"
+WHOLE = "[+-]?[0-9]++"
 DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 
 # What a whole value must look like for each type. Within a family, a value also fits all later types.
 TYPE_FAMILIES = (
-    {"bigint": "[+-]?[0-9]++", "decimal": DECIMAL, "double": f"{DECIMAL}[eE][+-]?[0-9]++"},
+    {"bigint": WHOLE, "whole_decimal": WHOLE, "decimal": DECIMAL, "double": f"{DECIMAL}[eE][+-]?[0-9]++"},
     {"date": DATE, "timestamp_ntz": TIMESTAMP, "timestamp": TIMESTAMP + "(?:Z|[+-][0-9]{2}:[0-9]{2})"},
 )
 VALUE_TYPES = tuple(name for family in TYPE_FAMILIES for name in family)
 
+# Types for which looks are not enough: the value must also be in range, or on the calendar.
+CHECKED_BY_CAST = ("bigint", "date", "timestamp_ntz", "timestamp")
+
 
 def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
@@ -47,15 +51,12 @@ def _unquote(field: Column) -> Column:
 
 
 def fitting_types(value: ColumnOrName) -> Column:
-    """A bit mask of the ``VALUE_TYPES`` that the whole value fits; null for null.
-
-    Dates and timestamps must also exist on the calendar.
-    """
+    """A bit mask of the ``VALUE_TYPES`` that the whole value fits; null for null."""
     text = as_column(value)
     mask = F.when(text.isNull(), None)
     for family in TYPE_FAMILIES:
         bits = [1 << VALUE_TYPES.index(name) for name in family]
         for n, (name, pattern) in enumerate(family.items()):
-            exists = text.try_cast(name).isNotNull() if "date" in family else F.lit(True)
+            exists = text.try_cast(name).isNotNull() if name in CHECKED_BY_CAST else F.lit(True)
             mask = mask.when(_matches(text, pattern) & exists, sum(bits[n:]))
     return mask.otherwise(0)

@@ -49,12 +49,14 @@ def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataF
 def narrowed_to(rows: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A large table cut down, without a shuffle, before a join on ``keys`` with a batch that has ``arrived``.
 
-    Every row that can match is kept. The first key, a number or date, must lie in the batch's range: where
-    it rises over time, as order ids do, Parquet statistics then rule out most files. A batch that is small
-    enough to broadcast also filters the rest by its keys.
+    Every row that can match is kept. The first key must lie in the batch's range: where it rises over time,
+    as order ids do, Parquet statistics then rule out most files. A batch that is small enough to broadcast
+    also filters the rest by its keys.
     """
-    count, low, high = arrived.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).first()
-    in_range = rows.where(F.col(keys[0]).between(F.lit(low), F.lit(high)))
+    first_key = F.col(keys[0])
+    # As text, the bounds pass through Python untouched by its time zone and its range of years.
+    count, *bounds = arrived.agg(F.count("*"), F.min(first_key).cast("string"), F.max(first_key).cast("string")).first()
+    in_range = rows.where(first_key.between(*(F.lit(bound).cast(dict(arrived.dtypes)[keys[0]]) for bound in bounds)))
     if not fits_broadcast(count):
         return in_range
     return in_range.join(F.broadcast(arrived.select(*keys)), list(keys), "left_semi")

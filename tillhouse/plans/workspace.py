@@ -11,7 +11,7 @@ from tillhouse.sources import files
 from tillhouse.sources.retail import RetailTables, read_extract
 from tillhouse.sources.tables import TableFolder
 from tillhouse.streaming.base import read_stream
-from tillhouse.warehouse import folded, star
+from tillhouse.warehouse import folded, refresh, star
 
 
 class Workspace:
@@ -25,6 +25,7 @@ class Workspace:
         self.spark = spark
         self.data = TableFolder(spark, str(data_dir))
         self._output_dir = output_dir
+        refresh.require_consistent(self.data)
         line_bytes = files.size_in_bytes(spark, self.data.location("sales_order_items"))
         fact_bytes = files.size_in_bytes(spark, self.data.location("sales_fact"))
         self.is_warehouse = fact_bytes > 0 and line_bytes == 0

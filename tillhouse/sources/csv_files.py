@@ -24,12 +24,12 @@ SUFFIX = ".csv"
 # A file that may hold quoted line breaks is read by a single task, so no file may grow without bound.
 ROWS_PER_FILE = 2_000_000
 
-BIGINT_DIGITS = 18
 DECIMAL_DIGITS = 38
 
 # The kind of column that each inferred type is reported as.
 KINDS = {
     "bigint": "integer",
+    "whole_decimal": "integer",
     "decimal": "number",
     "double": "number",
     "date": "date",
@@ -126,7 +126,7 @@ def _profile(value: Column) -> Column:
 def _infer_column(name: str, profile: Row, row_count: int) -> InferredColumn:
     fitting = next((name for bit, name in enumerate(VALUE_TYPES) if profile.fits >> bit & 1), "string")
     data_type = fitting
-    if fitting == "decimal" or (fitting == "bigint" and profile.whole_digits > BIGINT_DIGITS):
+    if fitting in ("whole_decimal", "decimal"):
         precision = profile.whole_digits + profile.scale
         data_type = f"decimal({precision},{profile.scale})" if precision <= DECIMAL_DIGITS else "double"
     return InferredColumn(name, KINDS[fitting], data_type, row_count - profile.filled)

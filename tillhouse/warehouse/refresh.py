@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.session import apply_job_settings
 from tillhouse.sources import files
 from tillhouse.sources.csv_files import CsvFolder
 from tillhouse.sources.jdbc import SourceDatabase
@@ -19,6 +20,8 @@ from tillhouse.warehouse import rfm, staging, star
 
 logger = logging.getLogger(__name__)
 
+LOG_FOLDER = "_refreshes"
+
 REPORT_SCHEMA = (
     "table_name string, task string, written_in_attempt int, row_count bigint, exported_rows bigint, "
     "amount_total decimal(38,6)"
@@ -57,6 +60,7 @@ def refresh_warehouse(
 
     log = RefreshLog.start(warehouse, resume)
     log.run("staging", lambda: _stage(source, staged))
+    apply_job_settings(spark, input_bytes=files.size_in_bytes(spark, staged.location("sales_order_items")))
     built = {
         "dimensions": log.run("dimensions", lambda: build_dimensions(staged_tables(), warehouse)),
         "facts": log.run("facts", lambda: build_facts(staged_tables(), warehouse, discount_unit, check_fact)),
@@ -133,7 +137,7 @@ class RefreshLog:
     def start(cls, warehouse: TableFolder, resume: bool) -> "RefreshLog":
         """Begin a further attempt at the latest refresh, or the first attempt at a new one."""
         spark = warehouse.spark
-        root = files.child(warehouse.path, "_refreshes")
+        root = files.child(warehouse.path, LOG_FOLDER)
         latest = _highest_number(spark, root, ".refresh")
         folder = files.child(root, f"{latest if resume and latest else latest + 1}.refresh")
         attempt = _highest_number(spark, folder, ".attempt") + 1
@@ -152,6 +156,17 @@ class RefreshLog:
         return TaskRecord(**json.loads(files.read_text(self.spark, path)))
 
 
+def require_consistent(warehouse: TableFolder) -> None:
+    """Refuse a warehouse if the last refresh that began to replace its tables has not finished with them."""
+    spark, root = warehouse.spark, files.child(warehouse.path, LOG_FOLDER)
+    for number in range(_highest_number(spark, root, ".refresh"), 0, -1):
+        finished = files.list_stems(spark, files.child(root, f"{number}.refresh"), ".json")
+        if "facts" in finished:
+            return
+        if "staging" in finished:
+            raise RuntimeError(f"A refresh of {warehouse.path} has not finished; wait for it or resume it")
+
+
 def _highest_number(spark: SparkSession, folder: str, suffix: str) -> int:
     stems = files.list_stems(spark, folder, suffix) if files.exists(spark, folder) else []
     return max(map(int, stems), default=0)

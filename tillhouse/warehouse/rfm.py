@@ -135,14 +135,15 @@ def rfm_fact(days: DataFrame, customer_dim: DataFrame, as_of: date | None = None
     return with_scores(rfm_measures(customer_totals(days), customer_dim, as_of=as_of)).select(*RFM_COLUMNS)
 
 
-def rfm_history(sales: DataFrame, customer_dim: DataFrame, refresh_dates: Sequence[date]) -> DataFrame:
-    """The segmented customers for each ``refresh_date``, from the sales dated before it.
+def rfm_history(sales: DataFrame, customer_dim: DataFrame, refresh_dates: Sequence[date | None]) -> DataFrame:
+    """The segmented customers for each ``refresh_date``, from the sales dated before it. None sees all sales.
 
     The sales are read once. Days are totalled under the first refresh that sees them, and only those
     totals are repeated for the later refreshes.
     """
-    schedule = F.array(*map(F.lit, sorted(set(refresh_dates)))).cast("array<date>")
-    refreshes_past = sum(((F.col("order_date") >= day).cast("int") for day in set(refresh_dates)), F.lit(0))
+    cutoffs = sorted(set(refresh_dates) - {None})
+    schedule = F.lit([*cutoffs, None] if None in refresh_dates else cutoffs).cast("array<date>")
+    refreshes_past = sum(((F.col("order_date") >= day).cast("int") for day in cutoffs), F.lit(0))
     periods = customer_totals(daily_revenue(sales).withColumn("period", refreshes_past), by=["period"])
     later_refreshes = F.slice(schedule, F.col("period") + 1, len(refresh_dates))
     totals = (
