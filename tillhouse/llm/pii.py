@@ -5,6 +5,7 @@ on the calibrated probability selects it. The trees are turned into a Spark expr
 searched, scored and redacted with Spark's own functions alone.
 """
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -107,7 +108,7 @@ def _redacted() -> Column:
     def piece(start: Column, end: Column) -> Column:
         characters = F.substring("characters", (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
         # Decoding drops one leading byte order mark, which must not be the text's own.
-        return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), characters), "UTF-32")
+        return F.decode(F.concat(F.lit(BOM_UTF32_BE), characters), "UTF-32")
 
     def replaced(run: Column) -> Column:
         return F.concat(piece(run["covered_to"], run["start"]), F.format_string("[%S]", run["kind"]))

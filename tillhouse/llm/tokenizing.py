@@ -10,11 +10,8 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm.workers import bytes_and_offsets, cut_bytes, slices_by_size
 
-# The characters with the Unicode property White_Space.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
-)
+# Every character that a tokenizer may take for white space. None lies beyond the basic plane.
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(2**16))))
 
 # A worker remembers the ids of this many short words, and hands the tokenizer this many bytes at a time.
 REMEMBERED_WORDS = 400_000
