@@ -32,13 +32,16 @@ def find_overlaps(
     """Where ``min_words`` or more consecutive words of a benchmark item recur, up to ``max_substitutions`` replaced.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, compared without case.
-    A shorter item must recur as a whole, with substitutions in proportion to its length, rounded down; an
-    item shorter than every mask is too short to tell from chance and matches nothing.
+    A shorter item must recur as a whole, with only as many substitutions as the masks are sure to see
+    through at its length. One that is shorter than every mask cannot be told from chance and matches nothing.
 
-    Returns the longest overlap of each alignment of a document and an item: the document's ``key``,
-    ``item_id``, ``doc_word`` and ``item_word`` (where it starts in each, from 0) and ``n_words``.
+    Returns the longest overlap of each alignment of a document and an item, from its first equal word to its
+    last: the document's ``key``, ``item_id``, ``doc_word`` and ``item_word`` (where it starts in each, from 0)
+    and ``n_words``.
     """
-    _require_lossless(masks, min_words, max_substitutions)
+    tolerances = [_sure_substitutions(masks, length, max_substitutions) for length in range(min_words + 1)]
+    if tolerances[-1] < max_substitutions:
+        raise ValueError(f"The masks would miss some overlaps of {min_words} words with {max_substitutions} replaced")
     items = stored(benchmark.select("item_id", _words(whole_text()).alias("words")).distinct())
     item_seeds = stored(
         _seeds(items.rows, masks).select("item_id", "seed", F.col("position").alias("item_word")).distinct()
@@ -55,13 +58,17 @@ def find_overlaps(
     compared = _words_around_hits(texts, items.rows, alignments, reach=min_words)
 
     needed = F.least(F.lit(min_words), "item_size")
-    allowed = F.floor(needed * max_substitutions / min_words).cast("int")
     longest = compared.withColumn("breaks", _breaks("doc_words", "item_words")).select(
-        "*", F.inline(F.array(_longest_stretch(F.col("breaks"), allowed)))
+        "*", F.inline(F.array(_longest_stretch(F.col("breaks"), F.get(F.lit(tolerances), needed))))
     )
-    item_word = F.col("from_word") + F.col("offset")
-    return longest.where(F.col("n_words") >= needed).select(
-        "key", "item_id", (item_word + F.col("shift")).alias("doc_word"), item_word.alias("item_word"), "n_words"
+    equal = F.array_except(F.sequence("offset", F.col("offset") + F.col("n_words") - 1), "breaks")
+    item_word = F.col("from_word") + F.array_min("equal")
+    return longest.where(F.col("n_words") >= needed).withColumn("equal", equal).select(
+        "key",
+        "item_id",
+        (item_word + F.col("shift")).alias("doc_word"),
+        item_word.alias("item_word"),
+        (F.array_max("equal") - F.array_min("equal") + 1).alias("n_words"),
     )
 
 
@@ -88,13 +95,16 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
     return keyed_rows(documents).join(found.lookup(), "key", "left_anti").select("row.*")
 
 
-def _require_lossless(masks: Sequence[str], min_words: int, max_substitutions: int) -> None:
+def _sure_substitutions(masks: Sequence[str], length: int, at_most: int) -> int:
+    """How many of ``length`` words may be replaced, wherever they are, with a seed still intact; -1 if none fits."""
     placements = [
-        {shift + offset for offset in _offsets(mask)} for mask in masks for shift in range(min_words - len(mask) + 1)
+        {shift + offset for offset in _offsets(mask)} for mask in masks for shift in range(length - len(mask) + 1)
     ]
-    for replaced in combinations(range(min_words), max_substitutions):
-        if not any(placement.isdisjoint(replaced) for placement in placements):
-            raise ValueError(f"The masks would miss {min_words} words of which those at {replaced} are replaced")
+    for count in range(at_most + 1):
+        for replaced in combinations(range(length), count):
+            if not any(placement.isdisjoint(replaced) for placement in placements):
+                return count - 1
+    return at_most
 
 
 def _offsets(mask: str) -> list[int]:
