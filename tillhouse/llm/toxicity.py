@@ -24,7 +24,7 @@ from tillhouse.operators.checkpoints import Checkpoint
 
 SENTENCE = re.compile(r"[^.!?\s][^.!?\n]*[.!?]*")
 WORD = re.compile(r"\w+")
-STEM_LENGTHS = (3, 4, 5, 6)
+STEM_LENGTHS = (4, 5, 6)
 REMEMBERED_WORDS = 2**18
 
 # The log-odds that the weights of a sentence's words have to overcome.
