@@ -43,6 +43,14 @@ def test_the_report_of_a_finished_refresh_can_be_had_again(spark, corner_shop, r
     assert all(row.exported_rows == row.row_count and row.written_in_attempt == 1 for row in report.values())
 
 
+def test_a_refresh_cannot_be_resumed_with_other_inputs(spark, corner_shop, messy_shop, refreshed, tmp_path):
+    with pytest.raises(ValueError, match="another discount_unit"):
+        refresh(spark, corner_shop, refreshed, resume=True, discount_unit="fraction")
+    folders = str(refreshed / "staging"), str(refreshed / "warehouse"), str(tmp_path)
+    with pytest.raises(ValueError, match="another source, export_dir"):
+        refresh_warehouse(spark, messy_shop, *folders, resume=True)
+
+
 def test_hand_worked_segments(spark, refreshed):
     scored = TableFolder(spark, str(refreshed / "warehouse")).read("rfm_fact").drop("r_score", "f_score", "m_score")
     assert rows_of(scored) == [

@@ -60,9 +60,30 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def list_stems(spark: SparkSession, folder: str, suffix: str) -> list[str]:
-    """The entries of ``folder`` that end in ``suffix``, without it. Those Spark hides are left out."""
-    visible = (name for name in list_names(spark, folder) if not name.startswith(("_", ".")))
-    return [name.removesuffix(suffix) for name in visible if name.endswith(suffix)]
+    """The entries of ``folder`` that end in ``suffix``, without it."""
+    return [name.removesuffix(suffix) for name in list_names(spark, folder) if name.endswith(suffix)]
+
+
+def is_hidden(path: str) -> bool:
+    """Whether Spark's readers pass over a file of this name."""
+    return path.rstrip("/").rpartition("/")[2].startswith(("_", "."))
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not move {path} to {new_path}")
+
+
+def copy(spark: SparkSession, path: str, new_path: str) -> None:
+    utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    utilities.copy(*_locate(spark, path), *_locate(spark, new_path), False, spark._jsc.hadoopConfiguration())
+
+
+def discard_scratch(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that the caller itself has just made, under a name that nothing else uses."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,5 +1,6 @@
 """A folder of Parquet tables: the form of the source extracts, the staging area and the warehouse."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -15,6 +16,9 @@ from tillhouse.sources import files
 
 SUFFIX = ".parquet"
 
+# Markers in the draft of a table: all its rows are written, and the version it replaces is gone.
+WRITTEN, MADE_ROOM = "_WRITTEN", "_MADE_ROOM"
+
 
 def report_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows of bookkeeping, such as one per table, as a DataFrame that needs no Python worker."""
@@ -38,10 +42,12 @@ class TableFolder:
         return files.child(self.path, name + SUFFIX)
 
     def names(self) -> list[str]:
-        return files.list_stems(self.spark, self.path, SUFFIX)
+        return [name for name in files.list_stems(self.spark, self.path, SUFFIX) if not files.is_hidden(name)]
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """One table. Giving its schema saves the job that would read it from the files."""
+        if self._is_switching(name):
+            raise RuntimeError(f"{self.location(name)} is half replaced; wait, or call finish_replacing")
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(files.literal(self.location(name)))
 
@@ -51,11 +57,40 @@ class TableFolder:
         return dict(zip(names, run_concurrently(self.spark, self.read, names)))
 
     def replace(self, name: str, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
-        """Create or replace a table. Returns ``row_count`` and the ``metrics`` of what was written."""
+        """Create or replace a table. Returns ``row_count`` and the ``metrics`` of what was written.
+
+        A new version is written in full as a draft beside the old one, which stays readable if that fails.
+        Only then do the draft's files take its place. ``rows`` may therefore read the table they replace.
+        """
         rows, observation = counted(rows, **metrics)
-        rows.write.parquet(self.location(name), mode="overwrite")
+        self.finish_replacing(name)
+        if files.exists(self.spark, self.location(name)):
+            rows.write.parquet(self._draft(name), mode="overwrite")
+            files.create_text(self.spark, files.child(self._draft(name), WRITTEN), rows.schema.json())
+            self.finish_replacing(name)
+        else:
+            rows.write.parquet(self.location(name))
         return observation.get
 
+    def finish_replacing(self, name: str) -> None:
+        """Switch to a table's draft if that is complete. A switch that was interrupted goes on where it stopped."""
+        if not self._is_switching(name):
+            return
+        spark, draft, location = self.spark, self._draft(name), self.location(name)
+        if not files.exists(spark, files.child(draft, MADE_ROOM)):
+            schema = StructType.fromJson(json.loads(files.read_text(spark, files.child(draft, WRITTEN))))
+            report_frame(spark, [], schema.toDDL()).write.parquet(location, mode="overwrite")
+            files.create_text(spark, files.child(draft, MADE_ROOM), "")
+        parts = [part for part in files.list_names(spark, draft) if not files.is_hidden(part)]
+        for part in (*parts, WRITTEN):
+            files.move(spark, files.child(draft, part), files.child(location, part))
+
+    def _draft(self, name: str) -> str:
+        return f"{self.location(name)}.draft"
+
+    def _is_switching(self, name: str) -> bool:
+        return files.exists(self.spark, files.child(self._draft(name), WRITTEN))
+
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
         """Create or replace independent tables side by side. Returns the rows written to each."""
         written = run_concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)

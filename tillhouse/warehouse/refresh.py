@@ -1,5 +1,6 @@
 """The full refresh: stage the source, rebuild dimensions and facts, and export the warehouse."""
 
+import hashlib
 import json
 import logging
 from collections.abc import Callable, Mapping
@@ -49,7 +50,8 @@ def refresh_warehouse(
     The first task that fails stops the refresh and its error is raised. Finished tasks are recorded in
     the warehouse. With ``resume`` the latest refresh is continued: finished tasks are skipped and the one
     that was interrupted is done again from its start, replacing whatever it had written. Each task reads
-    only what earlier ones stored, so any of them can be the first after a restart.
+    only what earlier ones stored, so any of them can be the first after a restart. A refresh can only be
+    resumed with the source, folders and discount unit that it began with.
     """
     files.require_different(spark, staging_dir, warehouse_dir, *([source] if isinstance(source, str) else []))
     staged, warehouse = TableFolder(spark, staging_dir), TableFolder(spark, warehouse_dir)
@@ -58,7 +60,13 @@ def refresh_warehouse(
     def staged_tables() -> RetailTables:
         return RetailTables.conformed(staged.read_all(TABLE_NAMES.values()))
 
-    log = RefreshLog.start(warehouse, resume)
+    settings = {
+        "source": _identity(spark, source),
+        "staging_dir": files.qualified(spark, staging_dir),
+        "export_dir": files.qualified(spark, export_dir),
+        "discount_unit": discount_unit,
+    }
+    log = RefreshLog.start(warehouse, resume, settings)
     log.run("staging", lambda: _stage(source, staged))
     apply_job_settings(spark, input_bytes=files.size_in_bytes(spark, staged.location("sales_order_items")))
     built = {
@@ -74,6 +82,13 @@ def refresh_warehouse(
     return report_frame(spark, report, REPORT_SCHEMA)
 
 
+def _identity(spark: SparkSession, source: str | SourceDatabase) -> str:
+    if isinstance(source, SourceDatabase):
+        # A URL may hold a password, so only its digest is recorded.
+        return hashlib.sha256(source.url.encode()).hexdigest()
+    return files.qualified(spark, source)
+
+
 def _stage(source: str | SourceDatabase, staged: TableFolder) -> Written:
     if isinstance(source, SourceDatabase):
         tables = source.read_all()
@@ -127,19 +142,25 @@ class TaskRecord:
 
 @dataclass(frozen=True)
 class RefreshLog:
-    """The lasting record of one refresh: a file per attempt and per finished task."""
+    """The lasting record of one refresh: its settings, and a file per attempt and per finished task."""
 
     spark: SparkSession
     folder: str
     attempt: int
 
     @classmethod
-    def start(cls, warehouse: TableFolder, resume: bool) -> "RefreshLog":
+    def start(cls, warehouse: TableFolder, resume: bool, settings: Mapping[str, str]) -> "RefreshLog":
         """Begin a further attempt at the latest refresh, or the first attempt at a new one."""
         spark = warehouse.spark
         root = files.child(warehouse.path, LOG_FOLDER)
         latest = _highest_number(spark, root, ".refresh")
         folder = files.child(root, f"{latest if resume and latest else latest + 1}.refresh")
+        recorded = files.child(folder, "settings")
+        if not files.exists(spark, recorded):
+            files.create_text(spark, recorded, json.dumps(settings))
+        began_with = json.loads(files.read_text(spark, recorded))
+        if changed := [name for name, value in settings.items() if began_with.get(name) != value]:
+            raise ValueError(f"The refresh to resume had another {', '.join(changed)}; start a new one instead")
         attempt = _highest_number(spark, folder, ".attempt") + 1
         files.create_text(spark, files.child(folder, f"{attempt}.attempt"), spark.sparkContext.applicationId)
         return cls(spark, folder, attempt)
