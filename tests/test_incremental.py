@@ -7,7 +7,10 @@ import pytest
 from tests import shops
 from tests.support import assert_matches_sql, interrupted_before, rows_of
 from tillhouse.plans import customers, customers_sql, incremental, incremental_sql, warehouse_sql
+from tillhouse.plans.workspace import Workspace
+from tillhouse.session import session_settings
 from tillhouse.sources.tables import TableFolder
+from tillhouse.warehouse.incremental import sales_completed_between
 
 MANY_CUTOFFS = [date(2022, 1, 1), date(2024, 1, 1), date(2024, 1, 2), date(2024, 7, 1), date(2030, 1, 1)]
 
@@ -28,6 +31,15 @@ def test_an_interrupted_or_repeated_load_is_safe(spark, messy_shop, tmp_path, jo
         assert_matches_sql(job(spark, messy_shop, str(tmp_path)), messy_shop, statement)
 
 
+def test_every_scan_of_a_load_is_filtered_by_recording_time(spark, messy_shop, capsys):
+    workspace = Workspace(spark, messy_shop)
+    source = workspace.tables
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        sales_completed_between(source.orders, source.order_items, workspace.dims, *MANY_CUTOFFS[2:4]).explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line and "sales_order" in line]
+    assert scans and all("LessThan(recorded_at," in scan for scan in scans)
+
+
 def test_the_fact_does_not_depend_on_the_cutoffs(spark, messy_shop):
     fact = incremental.sales_fact_incremental(spark, messy_shop, cutoffs=MANY_CUTOFFS)
     assert_matches_sql(fact.drop("load_no"), messy_shop, warehouse_sql.SALES_FACT)

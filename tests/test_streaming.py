@@ -1,10 +1,14 @@
 """Streams reach the batch result when rows come in any order, over several runs, with a crash between."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from tests import shops
 from tests.support import assert_matches_sql, interrupted_before
 from tillhouse.plans import streams, streams_sql
+from tillhouse.session import shared_folder
 from tillhouse.sources.tables import TableFolder
 from tillhouse.streaming.base import read_stream
 from tillhouse.streaming.orders import OrderStagingStream
@@ -57,3 +61,11 @@ def test_a_backlog_is_taken_in_portions(spark, messy_shop, tmp_path):
     staged = OrderStagingStream(orders, str(tmp_path / "output")).catch_up()
     assert len(list(tmp_path.glob("output/sales_orders/batch=*"))) == DELIVERIES
     assert_matches_sql(staged, messy_shop, streams_sql.STREAM_STAGE_ORDERS)
+
+
+def test_batches_leave_no_intermediate_results_behind(spark, tmp_path):
+    scratch = Path(urlparse(shared_folder(spark)).path)
+    before = set(scratch.iterdir())
+    for delivery in range(2):
+        streams.stream_category_pairs(spark, deliver_part(tmp_path / "in", [LINES], delivery), str(tmp_path / "out"))
+    assert set(scratch.iterdir()) == before

@@ -1,16 +1,22 @@
 """Intermediate results that are computed once, survive the loss of executors and know their size."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.session import scratch_folder
+from tillhouse.sources import files
 
 # Lookups hold ids, counts and short itemsets, so this many rows are a few tens of megabytes.
 BROADCAST_ROWS = 300_000
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived_checkpoints")
+
 
 def fits_broadcast(row_count: int) -> bool:
     return row_count <= BROADCAST_ROWS
@@ -55,6 +61,20 @@ def checkpoint(rows: DataFrame, **metrics: Column) -> Checkpoint:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "checkpoint")
+    _short_lived.get([]).append(path)
     watched, observation = counted(rows, **metrics)
     watched.write.parquet(path)
     return Checkpoint(spark.read.schema(rows.schema).parquet(path), observation.get)
+
+
+@contextmanager
+def short_lived_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Remove the checkpoints that this thread takes within the block when it ends, as a stream's batch must."""
+    made: list[str] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for path in made:
+            files.discard_scratch(spark, path)

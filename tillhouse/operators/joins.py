@@ -3,11 +3,13 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.checkpoints import fits_broadcast
 
+REPEATS_PER_ARRAY = 10_000
+
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join ``rows``, where a key may be hot, to a ``lookup`` that was aggregated on the same keys.
@@ -53,13 +55,27 @@ def narrowed_to(rows: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> Dat
     as order ids do, Parquet statistics then rule out most files. A batch that is small enough to broadcast
     also filters the rest by its keys.
     """
-    first_key = F.col(keys[0])
-    # As text, the bounds pass through Python untouched by its time zone and its range of years.
-    count, *bounds = arrived.agg(F.count("*"), F.min(first_key).cast("string"), F.max(first_key).cast("string")).first()
-    in_range = rows.where(first_key.between(*(F.lit(bound).cast(dict(arrived.dtypes)[keys[0]]) for bound in bounds)))
+    in_range, count = key_range(arrived, keys[0])
     if not fits_broadcast(count):
-        return in_range
-    return in_range.join(F.broadcast(arrived.select(*keys)), list(keys), "left_semi")
+        return rows.where(in_range)
+    return rows.where(in_range).join(F.broadcast(arrived.select(*keys)), list(keys), "left_semi")
+
+
+def key_range(rows: DataFrame, key: str) -> tuple[Column, int]:
+    """A filter that scans can apply and that every ``key`` of ``rows`` passes, null too; and the number of rows."""
+    # As text, the bounds pass through Python untouched by its time zone and its range of years.
+    extremes = F.min(key).cast("string"), F.max(key).cast("string")
+    count, with_key, *bounds = rows.agg(F.count("*"), F.count(key), *extremes).first()
+    in_range = F.col(key).between(*(F.lit(bound).cast(dict(rows.dtypes)[key]) for bound in bounds))
+    return (in_range if with_key == count else in_range | F.col(key).isNull()), count
+
+
+def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
+    """Each row as often as its column ``times`` says, with a ``number`` that counts the repeats from 0."""
+    last = F.col(times).cast("long") - 1
+    firsts = F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(REPEATS_PER_ARRAY)))
+    numbers = F.explode(F.sequence(number, F.least(F.col(number) + REPEATS_PER_ARRAY - 1, last)))
+    return rows.where(last >= 0).withColumn(number, firsts).withColumn(number, numbers)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

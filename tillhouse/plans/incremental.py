@@ -8,18 +8,21 @@ from collections.abc import Iterator, Sequence
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions import ColumnOrName
 from tillhouse.plans.workspace import Workspace
 from tillhouse.warehouse import customer_edits
-from tillhouse.warehouse.incremental import CustomerDaysTable, IncrementalSalesFact, recorded_between
+from tillhouse.warehouse.incremental import (
+    CustomerDaysTable,
+    IncrementalSalesFact,
+    recorded_between,
+    sales_completed_between,
+)
 
 
-def _loads(cutoffs: Sequence[date], recorded_at: ColumnOrName = "recorded_at") -> Iterator[tuple[int, Column]]:
-    for number, (start, end) in enumerate(pairwise([None, *sorted(cutoffs), None]), 1):
-        yield number, recorded_between(start, end, recorded_at)
+def _loads(cutoffs: Sequence[date]) -> Iterator[tuple[int, tuple[date | None, date | None]]]:
+    """The number of each load, with its start and its end."""
+    return enumerate(pairwise([None, *sorted(cutoffs), None]), 1)
 
 
 def sales_fact_incremental(
@@ -32,7 +35,8 @@ def sales_fact_incremental(
     workspace = Workspace(spark, data_dir, output_dir)
     source = workspace.tables
     fact = IncrementalSalesFact(spark, workspace.output_path("incremental_sales_fact"))
-    for number, in_load in _loads(cutoffs):
+    for number, period in _loads(cutoffs):
+        in_load = recorded_between(*period)
         fact.apply(number, source.orders.where(in_load), source.order_items.where(in_load), workspace.dims)
     return fact.read()
 
@@ -43,8 +47,9 @@ def customer_days_upsert(
     """Merge loads of sales into the stored customer-day table. A sale is there once its line and order are."""
     workspace = Workspace(spark, data_dir, output_dir)
     days = CustomerDaysTable(spark, workspace.output_path("customer_days"))
-    for number, in_load in _loads(cutoffs, F.greatest("line_recorded_at", "order_recorded_at")):
-        days.merge(number, workspace.sales_detail.where(in_load))
+    source = workspace.tables
+    for number, period in _loads(cutoffs):
+        days.merge(number, sales_completed_between(source.orders, source.order_items, workspace.dims, *period))
     return days.read()
 
 
@@ -55,8 +60,8 @@ def customer_dim_upsert(
     workspace = Workspace(spark, data_dir, output_dir)
     dimension = customer_edits.CustomerDimension(spark, workspace.output_path("current_customers"))
     dimension.initialize(workspace.extract("sales_customers"))
-    for number, in_load in _loads(cutoffs):
-        dimension.apply(number, workspace.extract("sales_customer_edits").where(in_load))
+    for number, period in _loads(cutoffs):
+        dimension.apply(number, workspace.extract("sales_customer_edits").where(recorded_between(*period)))
     return dimension.read()
 
 

@@ -5,7 +5,7 @@ was interrupted has no marker and is simply written again; one that has a marker
 Stored batches do not change, so a job can read a table while it writes the next batch.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.checkpoints import Checkpoint, checkpoint, counted
-from tillhouse.operators.joins import join_groups, narrowed_to
+from tillhouse.operators.joins import join_groups, key_range, narrowed_to
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.sources import files
 from tillhouse.sources.tables import report_frame
 
-# What a batch folder holds: the whole table as of that batch, or only what the batch brought.
-SNAPSHOT, CHANGES = "snapshot", "changes"
+# What a batch folder holds: the whole table, all changes since it was last whole, or only what the batch brought.
+SNAPSHOT, ALL_CHANGES, CHANGES = KINDS = "snapshot", "all_changes", "changes"
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,7 @@ class _BatchFolders:
         folder = files.child(self.path, "_batches")
         names = files.list_names(self.spark, folder) if files.exists(self.spark, folder) else []
         markers = (name.split(".", 1) for name in names)
-        stored = sorted((int(number), kind) for number, kind in markers if kind in (SNAPSHOT, CHANGES))
+        stored = sorted((int(number), kind) for number, kind in markers if kind in KINDS)
         return {number: kind for number, kind in stored if before is None or number < before}
 
     def is_pending(self, batch: int) -> bool:
@@ -47,8 +47,14 @@ class _BatchFolders:
         fields = StructType.fromDDL(self.schema).fields
         rows, observation = counted(rows.select(*(F.col(field.name).cast(field.dataType) for field in fields)))
         rows.write.parquet(self._folder(batch), mode="overwrite")
-        marker = files.child(files.child(self.path, "_batches"), f"{batch}.{kind}")
-        files.create_text(self.spark, marker, f"{observation.get['row_count']} rows\n")
+        files.create_text(self.spark, self._marker(batch, kind), f"{observation.get['row_count']} rows\n")
+
+    def _row_count(self, batches: Sequence[int]) -> int:
+        kinds = self.batches()
+        return sum(int(files.read_text(self.spark, self._marker(batch, kinds[batch])).split()[0]) for batch in batches)
+
+    def _marker(self, batch: int, kind: str) -> str:
+        return files.child(files.child(self.path, "_batches"), f"{batch}.{kind}")
 
     def _read(self, batches: Sequence[int]) -> DataFrame:
         schema = f"{self.schema}, batch bigint"
@@ -86,8 +92,9 @@ class KeyedTable(_BatchFolders):
     """A table in which each batch replaces the rows of some keys.
 
     A batch stores only the rows it changes, so its cost follows the change and not the table. Readers lay
-    the changes over the last snapshot, and after ``max_changes`` of them a new snapshot is taken. Folders
-    older than that are no longer read and are left for the owner's retention rules.
+    the changes over the last snapshot. After ``max_changes`` batches the changes are merged with each other,
+    and only once they are half as many as the snapshot's rows is that rewritten. Both are stored in key order,
+    so looking up a batch's keys skips most files. Superseded folders are left for the owner's retention rules.
     """
 
     keys: Sequence[str]
@@ -99,11 +106,13 @@ class KeyedTable(_BatchFolders):
             return
         live = self._live_batches()
         if not live:
-            self._write(batch, rows, SNAPSHOT)
-        elif len(live) > self.max_changes:
-            self._write(batch, self._overlay(self.read(), checkpoint(rows).rows), SNAPSHOT)
+            self._write(batch, self._in_key_order(rows), SNAPSHOT)
+        elif len(live) <= self.max_changes:
+            self._write(batch, rows.sortWithinPartitions(*self.keys), CHANGES)
         else:
-            self._write(batch, rows, CHANGES)
+            has_outgrown = 2 * self._row_count(live[1:]) >= self._row_count(live[:1])
+            older, kind = (self.read(), SNAPSHOT) if has_outgrown else (self._newest(self._read(live[1:])), ALL_CHANGES)
+            self._write(batch, self._in_key_order(self._overlay(older, checkpoint(rows).rows)), kind)
 
     def merge(self, batch: int, rows: DataFrame, **combine: Column) -> None:
         """Upsert one row per key, combining it with the stored row by an aggregate for each other column."""
@@ -117,23 +126,33 @@ class KeyedTable(_BatchFolders):
 
     def matching(self, arrived: Checkpoint, before: int) -> DataFrame:
         """The rows, as they were before a batch, of the keys that have ``arrived``."""
+        if not self.batches(before):
+            return self.read(before)
+        in_range, _ = key_range(arrived.rows, self.keys[0])
         keys = arrived.lookup(arrived.rows.select(*self.keys))
-        return join_groups(self.read(before), keys, self.keys, "left_semi")
+        return self._current(before, lambda rows: join_groups(rows.where(in_range), keys, self.keys, "left_semi"))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a batch."""
+        return self._current(before, lambda rows: rows)
+
+    def _current(self, before: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         live = self._live_batches(before)
-        snapshot = self._read(live[:1]).drop("batch")
-        if len(live) <= 1:
-            return snapshot
-        newest = top_per_group(self._read(live[1:]), self.keys, [F.desc("batch")], 1)
-        return self._overlay(snapshot, newest)
+        snapshot = narrow(self._read(live[:1])).drop("batch")
+        return snapshot if len(live) <= 1 else self._overlay(snapshot, self._newest(narrow(self._read(live[1:]))))
 
     def _live_batches(self, before: int | None = None) -> list[int]:
         """The last snapshot and the changes since."""
-        stored = self.batches(before)
-        start = max((number for number, kind in stored.items() if kind == SNAPSHOT), default=0)
-        return [number for number in stored if number >= start]
+        live: list[int] = []
+        for number, kind in self.batches(before).items():
+            live = [*{SNAPSHOT: [], ALL_CHANGES: live[:1], CHANGES: live}[kind], number]
+        return live
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return top_per_group(changes, self.keys, [F.desc("batch")], 1).drop("batch", "position")
+
+    def _in_key_order(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         untouched = join_groups(older, newer.select(*self.keys), self.keys, "left_anti")

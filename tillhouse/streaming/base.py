@@ -1,10 +1,12 @@
 """Reading extracts as streams, and running a job over them."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillhouse.operators.checkpoints import short_lived_checkpoints
 from tillhouse.operators.joins import narrowed_to
 from tillhouse.sources import files
 from tillhouse.sources.retail import SCHEMAS
@@ -19,6 +21,16 @@ def read_stream(folder: TableFolder, name: str, bytes_per_batch: int = 64 * 2**3
     return folder.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
 
 
+def in_batches(stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A sink that hands each batch and its number to ``apply``, and keeps none of its intermediate results."""
+
+    def apply_and_tidy(rows: DataFrame, batch: int) -> None:
+        with short_lived_checkpoints(rows.sparkSession):
+            apply(rows, batch)
+
+    return stream.writeStream.foreachBatch(apply_and_tidy)
+
+
 class StreamJob(ABC):
     """A job whose tables and progress lie under ``path``. Started again there, it goes on where it stopped."""
 
@@ -65,7 +77,7 @@ class SalesStreamJob(StreamJob):
         """Take in the sales of a batch. The same batch may come again after a failure."""
 
     def _writer(self) -> DataStreamWriter:
-        return self._order_items.writeStream.foreachBatch(self._apply_lines)
+        return in_batches(self._order_items, self._apply_lines)
 
     def _apply_lines(self, lines: DataFrame, batch: int) -> None:
         self.apply(self._sales(narrowed_to(self._orders, lines, ["order_id"]), lines), batch)

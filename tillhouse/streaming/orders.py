@@ -10,7 +10,7 @@ from tillhouse.functions.dates import misses_refresh
 from tillhouse.operators.joins import join_groups
 from tillhouse.sources.batches import AppendTable
 from tillhouse.sources.retail import SCHEMAS
-from tillhouse.streaming.base import SalesStreamJob, StreamJob
+from tillhouse.streaming.base import SalesStreamJob, StreamJob, in_batches
 from tillhouse.warehouse import star
 
 
@@ -24,7 +24,7 @@ class OrderStagingStream(StreamJob):
         self._staged = AppendTable(self.spark, self._folder("sales_orders"), schema)
 
     def _writer(self) -> DataStreamWriter:
-        return self._orders.writeStream.foreachBatch(self.apply)
+        return in_batches(self._orders, self.apply)
 
     def apply(self, orders: DataFrame, batch: int) -> None:
         staged = self._staged.candidates(orders, ["order_id"], before=batch)
@@ -81,7 +81,7 @@ class OrderLineMatchStream(StreamJob):
         self._outcomes = AppendTable(self.spark, self._folder("outcomes"), outcome)
 
     def _writer(self) -> DataStreamWriter:
-        return self._arrivals.writeStream.foreachBatch(self.apply)
+        return in_batches(self._arrivals, self.apply)
 
     def apply(self, arrivals: DataFrame, batch: int) -> None:
         new_lines = self._lines.append(batch, arrivals.dropna(subset="line_recorded_at"))

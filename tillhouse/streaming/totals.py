@@ -11,7 +11,7 @@ from tillhouse.operators.joins import attach
 from tillhouse.operators.rules import with_rule_ratios
 from tillhouse.session import session_settings
 from tillhouse.sources.batches import AppendTable, KeyedTable
-from tillhouse.streaming.base import SalesStreamJob, StreamJob
+from tillhouse.streaming.base import SalesStreamJob, StreamJob, in_batches
 from tillhouse.warehouse import rfm, star
 
 
@@ -44,8 +44,7 @@ class CategoryWindowsStream(StreamJob):
             return super().start(**trigger)
 
     def _writer(self) -> DataStreamWriter:
-        changed_windows = self._windows.writeStream.outputMode("update")
-        return changed_windows.foreachBatch(self._store)
+        return in_batches(self._windows, self._store).outputMode("update")
 
     def _store(self, changed: DataFrame, batch: int) -> None:
         # The batch is computed even if it is a replay, since only that moves the state store on.

@@ -9,18 +9,34 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions import ColumnOrName, as_column
 from tillhouse.functions.dates import midnight
+from tillhouse.operators.joins import narrowed_to
 from tillhouse.sources import files
 from tillhouse.sources.batches import AppendTable, KeyedTable
 from tillhouse.sources.retail import SCHEMAS
-from tillhouse.warehouse import rfm, star
+from tillhouse.warehouse import folded, rfm, star
 
 
-def recorded_between(start: date | None, end: date | None, recorded_at: ColumnOrName = "recorded_at") -> Column:
+def recorded_between(start: date | None, end: date | None) -> Column:
     """Whether a row belongs to the load from ``start`` up to but not including ``end``. None is open."""
-    after_start = F.lit(True) if start is None else as_column(recorded_at) >= midnight(start)
-    return after_start if end is None else after_start & (as_column(recorded_at) < midnight(end))
+    after_start = F.lit(True) if start is None else F.col("recorded_at") >= midnight(start)
+    return after_start if end is None else after_start & (F.col("recorded_at") < midnight(end))
+
+
+def sales_completed_between(
+    orders: DataFrame, order_items: DataFrame, dims: star.Dimensions, start: date | None, end: date | None
+) -> DataFrame:
+    """The folded sales of which the later part, line or order, was recorded in a load.
+
+    Those are its lines with any known order, and earlier lines with its orders. Each side is filtered
+    where it is read, and the earlier rows are narrowed to the load's order ids before they are joined.
+    """
+    new_orders, new_lines = (rows.where(recorded_between(start, end)) for rows in (orders, order_items))
+    if start is None:
+        return folded.sales(new_orders, new_lines, dims)
+    known_orders = narrowed_to(orders.where(recorded_between(None, end)), new_lines, ["order_id"])
+    old_lines = narrowed_to(order_items.where(recorded_between(None, start)), new_orders, ["order_id"])
+    return folded.sales(known_orders, new_lines, dims).unionByName(folded.sales(new_orders, old_lines, dims))
 
 
 class IncrementalSalesFact:
@@ -59,7 +75,8 @@ class CustomerDaysTable:
     SCHEMA = "customer_id bigint, order_date date, revenue_per_order decimal(38,6), first_batch int, last_batch int"
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, self.SCHEMA, keys=["customer_id", "order_date"])
+        # New sales have recent dates, so with the date first a merge passes over the files of earlier ones.
+        self._table = KeyedTable(spark, path, self.SCHEMA, keys=["order_date", "customer_id"])
 
     def merge(self, batch: int, sales: DataFrame) -> None:
         """Add ``sales`` to the rows of their customers and dates, inserting the rows that are missing."""
