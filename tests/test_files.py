@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.shops import AWKWARD_TEXTS
 from tests.support import rows_of
+from tillhouse.operators.checkpoints import checkpoint
+from tillhouse.session import session_settings
+from tillhouse.sources import files
 from tillhouse.sources.batches import AppendTable, KeyedTable
-from tillhouse.sources.csv_files import CsvFolder, infer_csv
+from tillhouse.sources.csv_files import CsvFolder, infer_csv, read_csv_text
 from tillhouse.sources.retail import conform
 from tillhouse.sources.tables import TableFolder
 
@@ -31,6 +34,67 @@ def test_csv_comes_back_without_loss_and_is_standard(spark, tmp_path):
     assert seen == {"": "", **{str(n): text or "" for n, text in enumerate(AWKWARD_TEXTS)}}
 
 
+def test_csv_keeps_a_nul_character_beside_a_quote(spark, tmp_path):
+    table = spark.createDataFrame(enumerate(['\0"x', '"\0', "\0", '\0""\0,']), "n int, text string")
+    folder = CsvFolder(spark, str(tmp_path))
+    folder.replace_all({"texts": table})
+    assert rows_of(folder.read("texts", table.schema)) == rows_of(table)
+
+
+def test_numbers_too_long_for_a_decimal_stay_apart(spark, tmp_path):
+    ids = [f"{10**38 + n}" for n in (1, 2)]
+    (tmp_path / "ids.csv").write_text("\n".join(["id", *ids]))
+    table = infer_csv(spark, str(tmp_path / "ids.csv"))
+    assert rows_of(table.rows) == list(zip(ids)) and table.columns[0].kind == "integer"
+
+
+@pytest.mark.parametrize("last_note, is_split", [('a "b", c', True), ("two\nlines", False)])
+def test_a_file_is_read_by_several_tasks_unless_a_record_spans_lines(spark, tmp_path, last_note, is_split):
+    rows = [(f"{n:04}", '29", wheel') for n in range(2000)] + [("last", last_note)]
+    with (tmp_path / "table.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("id", "note"), *rows])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        read = read_csv_text(spark, str(tmp_path / "table.csv")).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in read) == rows
+    assert (len({row.task for row in read}) > 1) == is_split
+
+
+def test_a_folder_loads_entries_whose_names_spark_would_hide(spark, tmp_path):
+    (tmp_path / "_b.csv").write_text('id,note\n1,"two\nlines"\n')
+    (tmp_path / ".c.csv").write_text("id\n1\n2\n")
+    folder = CsvFolder(spark, str(tmp_path))
+    folder.replace_all({"_parts": spark.range(3)})
+    assert {name: table.row_count for name, table in folder.load_all().items()} == {"_b": 1, ".c": 2, "_parts": 3}
+
+
+def test_a_failed_write_leaves_the_old_table_readable(spark, tmp_path):
+    folder = TableFolder(spark, str(tmp_path))
+    folder.replace("numbers", spark.range(3))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        folder.replace("numbers", spark.range(100).selectExpr("id div (id - 99) AS id"))
+    assert rows_of(folder.read("numbers")) == [(0,), (1,), (2,)]
+    folder.replace("numbers", folder.read("numbers").where("id > 1"))
+    assert rows_of(folder.read("numbers")) == [(2,)] and folder.names() == ["numbers"]
+
+
+def test_an_interrupted_switch_is_never_read_and_can_be_finished(spark, tmp_path, monkeypatch):
+    folder, move, moved = TableFolder(spark, str(tmp_path)), files.move, []
+
+    def move_once(*arguments):
+        if moved:
+            raise OSError("interrupted for the test")
+        moved.append(move(*arguments))
+
+    folder.replace("numbers", spark.range(3))
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(files, "move", move_once)
+        folder.replace("numbers", spark.range(10, 14, 1, 4))
+    with pytest.raises(RuntimeError, match="half replaced"):
+        folder.read("numbers")
+    folder.finish_replacing("numbers")
+    assert rows_of(folder.read("numbers")) == list(zip(range(10, 14)))
+
+
 def test_csv_of_one_column_keeps_its_null_rows(spark, tmp_path):
     folder, table = CsvFolder(spark, str(tmp_path)), spark.createDataFrame([(1,), (None,)], "n int")
     folder.replace_all({"numbers": table})
@@ -139,3 +203,19 @@ def test_a_keyed_table_merges_alike_across_snapshots(spark, tmp_path):
     assert list(table.batches().values()) == ["snapshot", "changes", "changes", "snapshot", "changes"]
     assert rows_of(table.read()) == [(None, 5), ("key 0", 3), ("key 1", 5), ("key 2", 2)]
     assert rows_of(table.read(before=2)) == [(None, 2), ("key 0", 0), ("key 1", 1)]
+
+
+def test_small_batches_neither_read_nor_rewrite_a_large_keyed_table(spark, scattered, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, total bigint", ["id"], max_changes=2)
+    table.upsert(0, spark.range(8000).selectExpr("id * 37 % 8000 AS id", "1L AS total"))
+    for batch in range(1, 6):
+        table.merge(batch, spark.range(7990 + batch, 7993 + batch).withColumn("total", F.lit(1)), total=F.sum("total"))
+    assert list(table.batches().values()) == ["snapshot", "changes", "changes", "all_changes", "changes", "all_changes"]
+    assert tuple(table.read().agg(F.count("*"), F.sum("total")).first()) == (8000, 8015)
+
+    found = table.matching(checkpoint(spark.range(7990, 7994)), before=6)
+    assert rows_of(found) == [(7990, 1), (7991, 2), (7992, 3), (7993, 4)]
+    found.explain()
+    assert "GreaterThanOrEqual(id,7990), LessThanOrEqual(id,7993)" in capsys.readouterr().out
+    by_file = spark.read.parquet(str(tmp_path / "batch=0")).groupBy("_metadata.file_name").agg(F.max("id") >= 7990)
+    assert sorted(may_match for _, may_match in by_file.collect()) == [False] * 7 + [True]

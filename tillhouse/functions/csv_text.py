@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import ColumnOrName, as_column
 
-FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+QUOTED_TEXT = '(?:[^"]++|"")*+'
+FIELD = f'(?:"{QUOTED_TEXT}"|[^",]*+)'
+
+# A field as lenient parsers see it, to which a quote is special only at the start.
+LOOSE_FIELD = f'(?:"{QUOTED_TEXT}"|(?!"))[^,]*+'
 
 DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIMESTAMP = DATE + r"[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]++)?)?"
@@ -45,6 +49,16 @@ def csv_fields(line: ColumnOrName) -> Column:
     )
 
 
+def opens_quoted_field(line: ColumnOrName) -> Column:
+    """Whether the line has a quoted field that goes on in the next one."""
+    return _matches(as_column(line), f'(?:{LOOSE_FIELD},)*+"{QUOTED_TEXT}')
+
+
+def closes_quoted_field(line: ColumnOrName) -> Column:
+    """Whether the line could end a quoted field that began on an earlier one."""
+    return as_column(line).rlike(rf'\A{QUOTED_TEXT}"(?:,|\z)')
+
+
 def _unquote(field: Column) -> Column:
     inside = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -13,15 +13,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tillhouse.functions import quoted
-from tillhouse.functions.csv_text import VALUE_TYPES, fitting_types
+from tillhouse.functions.csv_text import (
+    VALUE_TYPES,
+    closes_quoted_field,
+    csv_fields,
+    fitting_types,
+    opens_quoted_field,
+    without_byte_order_mark,
+)
 from tillhouse.operators.checkpoints import counted
-from tillhouse.session import run_concurrently
+from tillhouse.session import run_concurrently, scratch_folder
 from tillhouse.sources import files
 from tillhouse.sources.tables import report_frame
 
 SUFFIX = ".csv"
 
-# A file that may hold quoted line breaks is read by a single task, so no file may grow without bound.
+# A file that holds quoted line breaks is read by a single task, so no file may grow without bound.
 ROWS_PER_FILE = 2_000_000
 
 DECIMAL_DIGITS = 38
@@ -42,6 +49,8 @@ DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # By default NUL has this role, and is lost where it stands before a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -87,16 +96,65 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     # The parser reports an unquoted empty field as nullValue. One that no file holds keeps "" apart.
     null_value = uuid.uuid4().hex if has_text else ""
     reader = spark.read.schema(schema).options(**DIALECT, mode="FAILFAST", enforceSchema=False)
-    return reader.csv(files.literal(path), multiLine=has_text, nullValue=null_value)
+    pattern = _pattern(spark, path)
+    return reader.csv(pattern, multiLine=has_text and _has_quoted_line_breaks(spark, pattern), nullValue=null_value)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, with every column as text and empty fields as nulls."""
-    pattern = files.literal(path)
-    # Spark's multi-line header reader cannot find a file that has wildcard characters in its name.
-    header = spark.read.options(**DIALECT).csv(pattern, multiLine=pattern == path).schema
-    reader = spark.read.schema(header).options(**DIALECT, mode="FAILFAST", multiLine=True)
-    return reader.csv(pattern, enforceSchema=not files.is_folder(spark, path))
+    pattern, header, options = _text_layout(spark, path)
+    return spark.read.schema(header).options(**options).csv(pattern, mode="FAILFAST")
+
+
+def read_csv_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """``read_csv_text`` for files that may hold bad records: the header's names, and a row for every record.
+
+    A row has the ``file``, the ``record`` as text, and its ``fields``, which are null if it is malformed. A
+    record is malformed if it has another number of fields than the header. Where no record spans lines, it
+    also is if it is badly quoted; elsewhere the parser takes stray quotes for text. Blank lines are no records.
+    """
+    pattern, header, options = _text_layout(spark, path)
+    file = F.col("_metadata.file_name").alias("file")
+    if options["multiLine"]:
+        columns = [f"field_{number}" for number in range(len(header))]
+        parser = spark.read.schema(", ".join(f"{name} string" for name in (*columns, "unparsed"))).options(**options)
+        parsed = parser.options(columnNameOfCorruptRecord="unparsed", columnPruning=False, enforceSchema=True)
+        record = F.coalesce("unparsed", F.to_csv(F.struct(*columns), DIALECT | {"header": False}))
+        fields = F.when(F.col("unparsed").isNull(), F.array(*(F.coalesce(name, F.lit("")) for name in columns)))
+        return header.names, parsed.csv(pattern).select(file, record.alias("record"), fields.alias("fields"))
+
+    lines = spark.read.text(pattern).select(file, without_byte_order_mark("value").alias("record")).where("record != ''")
+    first = lines.first()
+    # A generator parses each line once, however often later filters refer to its fields.
+    parsed = lines.where(F.col("record") != F.lit(first and first.record)).withColumn(
+        "fields", F.explode(F.array(csv_fields("record")))
+    )
+    return header.names, parsed.withColumn("fields", F.when(F.array_size("fields") == len(header), F.col("fields")))
+
+
+def _text_layout(spark: SparkSession, path: str) -> tuple[str, StructType, dict]:
+    """The pattern to read, the header as a schema of strings, and the reader's options."""
+    pattern = _pattern(spark, path)
+    spans_lines = _has_quoted_line_breaks(spark, pattern)
+    # Spark's multi-line header reader cannot find a file that has wildcard characters in its name, or is hidden.
+    is_plain = pattern == path and not files.is_hidden(path)
+    header = spark.read.options(**DIALECT).csv(pattern, multiLine=spans_lines and is_plain).schema
+    return pattern, header, DIALECT | {"multiLine": spans_lines, "enforceSchema": not files.is_folder(spark, path)}
+
+
+def _pattern(spark: SparkSession, path: str) -> str:
+    """What to give Spark's readers for ``path``. They skip a file like ``_b.csv``, so that is read from a copy."""
+    if files.is_hidden(path) and not files.is_folder(spark, path):
+        visible = files.child(scratch_folder(spark, "csv"), "copy of " + path.rpartition("/")[2])
+        files.copy(spark, path, visible)
+        return files.literal(visible)
+    return files.literal(path)
+
+
+def _has_quoted_line_breaks(spark: SparkSession, pattern: str) -> bool:
+    """Whether records may span lines. This is checked in parallel; if none do, the files can be read in splits too."""
+    lines = spark.read.text(pattern).where(F.col("value").contains('"'))
+    return not any(lines.where(test("value")).isEmpty() for test in (opens_quoted_field, closes_quoted_field))
 
 
 def infer_csv(spark: SparkSession, path: str) -> InferredTable:
@@ -128,7 +186,8 @@ def _infer_column(name: str, profile: Row, row_count: int) -> InferredColumn:
     data_type = fitting
     if fitting in ("whole_decimal", "decimal"):
         precision = profile.whole_digits + profile.scale
-        data_type = f"decimal({precision},{profile.scale})" if precision <= DECIMAL_DIGITS else "double"
+        # Longer numbers stay text, since a float would make different ones equal.
+        data_type = f"decimal({precision},{profile.scale})" if precision <= DECIMAL_DIGITS else "string"
     return InferredColumn(name, KINDS[fitting], data_type, row_count - profile.filled)
 
 
