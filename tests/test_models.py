@@ -1,17 +1,18 @@
 """Learned models beat naive rules on held-out sales, and never see those sales."""
 
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, fetch, rows_of
+from tests.support import assert_same_rows, fetch, rows_of, sample_folder
 from tillhouse.models import outlook
 from tillhouse.models.demand import forecast_demand
 from tillhouse.models.recommendations import recommend_products
+from tillhouse.operators.checkpoints import checkpoint
 from tillhouse.plans import models
 from tillhouse.plans.shared_sql import SALES
 from tillhouse.plans.workspace import Workspace
@@ -95,8 +96,54 @@ def test_spend_forecast(spark, medium_sample, tmp_path):
     assert rows_of(blind.drop("actual_spend")) == [row[:2] for row in predicted]
 
 
-def test_too_little_history_gives_the_base_rate(spark, corner_shop):
-    assert len({row.probability for row in models.repurchase_prediction(spark, corner_shop).collect()}) == 1
+# With three months, even a model that is fitted to the held-out outcomes themselves leaves 0.88 of the error.
+@pytest.mark.parametrize("opened, error_left", [(date(2024, 1, 1), 0.85), (date(2024, 4, 1), 0.9)])
+def test_a_few_months_of_history_beat_the_best_constant(spark, opened, error_left):
+    # Sales with the placeholder date stay in, and must not pass for a long history.
+    sales = Workspace(spark, sample_folder("sf0.1")).sales.where(f"order_date >= '{opened}' OR year(order_date) = 1900")
+    sales = checkpoint(sales).rows
+    repurchase, spend = (model(sales, JULY).quality.first() for model in (outlook.repurchase_outlook, outlook.spend_outlook))
+    assert repurchase.mean_squared_error < repurchase.best_constant_error and repurchase.area_under_roc > 0.65
+    assert spend.mean_squared_error <= error_left * spend.best_constant_error
+
+
+def test_training_periods_cover_all_history_but_no_placeholder_decades():
+    days = [date(1900, 1, 1), *(JULY - timedelta(back) for back in range(1200, 0, -1))]
+    periods = outlook.training_periods(dict.fromkeys(days, 1), JULY)
+    spans = [((JULY - start).days, (JULY - end).days) for start, end, _ in periods]
+    assert spans == [(46, 0), (92, 0), *((back + 184, back) for back in range(0, 1200, 184))]
+
+
+def test_a_single_day_of_history_gives_an_even_chance_and_says_so(spark, corner_shop, caplog):
+    predicted = models.repurchase_prediction(spark, corner_shop, cutoff=date(2023, 2, 1)).collect()
+    assert [row.probability for row in predicted] == [0.5, 0.5] and "same chance" in caplog.text
+
+
+def test_recommendations_follow_each_of_two_hundred_brands(spark):
+    # Everyone buys the same five best sellers and four products of one brand, and later another of that brand.
+    lines = spark.range(2000).selectExpr("id AS customer_id", "explode(sequence(0, 9)) AS n")
+    sales = lines.selectExpr(
+        "customer_id",
+        "if(n < 5, -1 - n, customer_id % 200 * 10 + (customer_id div 200 + n) % 6) AS product_id",
+        "if(n = 9, DATE '2024-08-01', DATE '2024-01-01') AS order_date",
+    ).where("product_id >= 0 OR (customer_id + product_id) % 13 = 0")
+    product_dim = sales.selectExpr("product_id", "string(floor(product_id / 10)) AS brand_name").distinct()
+    quality = recommend_products(sales, product_dim, JULY).quality.first()
+    assert quality.hits > 0.9 * 2000 > 10 * quality.best_seller_hits
+
+
+def test_one_placeholder_date_barely_moves_a_forecast_and_old_years_count(spark):
+    def forecasts(units: dict[date, int]) -> list[float]:
+        sales = spark.createDataFrame(units.items(), "order_date date, quantity int")
+        series = sales.withColumns({"store_id": F.lit(1), "category_name": F.lit("Road")})
+        return [row[3] for row in rows_of(forecast_demand(series, OCTOBER).rows)]
+
+    young = {date(2024, month, 1): 100 for month in range(1, 10)}
+    assert forecasts(young | {date(1900, 1, 1): 1}) == pytest.approx([100] * 3, abs=0.01)
+    old = young | {date(year, month, 1): 100 for year in range(2008, 2024) for month in range(1, 13)}
+    assert forecasts(old) == pytest.approx([100] * 3, abs=0.01)
+    october, november, _ = forecasts(old | {date(2018, 11, 1): 400})
+    assert november > 1.1 * october
 
 
 def test_recommendations(spark, medium_sample, tmp_path):

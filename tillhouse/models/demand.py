@@ -8,7 +8,7 @@ aggregations, so all series are fitted together.
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_diff, month_start
@@ -18,8 +18,16 @@ from tillhouse.operators.joins import attach
 
 SERIES = ["store_id", "category_name"]
 
-SEASON_YEARS = 4
+# After so many months a sale counts half, for the level and for the seasons. None is ever left out.
 HALF_LIFE_MONTHS = 12
+SEASON_HALF_LIFE_MONTHS = 36
+
+# Every seasonal index is blended with this much of a month of ordinary sales.
+SEASON_PRIOR = 0.02
+
+# A series with a longer pause between two sales was not on offer meanwhile. So one sale with a
+# placeholder date does not open a series decades early.
+LONGEST_PAUSE_MONTHS = 60
 
 # Sums of floats vary in their last digits with the partitioning; forecasts are rounded to hide that.
 DIGITS = 4
@@ -46,21 +54,22 @@ def forecast_demand(sales: DataFrame, cutoff: date, months: int = 3) -> DemandFo
     def season(month: Column) -> Column:
         return F.coalesce(F.try_element_at("seasons", F.month(month)), F.lit(1.0))
 
-    series = history.groupBy(*SERIES).agg(
-        F.sum(weight(F.col("age")) * F.col("units")).alias("weighted_units"),
-        F.least(F.max("age"), F.lit(10 * HALF_LIFE_MONTHS)).alias("months_open"),
-        total_units(F.when(F.col("age") == 1, F.col("units"))).alias("last_units"),
-    )
-    # Months without sales have no row but count here, from the series' first sale on.
+    # Months without sales have no row. Each row stands for its own month and for those up to the next sale.
+    age, next_sale = F.col("age"), F.lag("age").over(Window.partitionBy(*SERIES).orderBy("age"))
+    covered_to = F.when(age - next_sale > LONGEST_PAUSE_MONTHS, age).otherwise(F.coalesce(next_sale, F.lit(0)) + 1)
     exposure = F.aggregate(
-        F.sequence(F.lit(1), "months_open"),
+        F.sequence("covered_to", age),
         F.lit(0.0),
-        lambda total, age: total + weight(age) * season(F.add_months(F.lit(cutoff), -age)),
+        lambda total, back: total + weight(back) * season(F.add_months(F.lit(cutoff), -back)),
+    )
+    seasons = checkpoint(_seasons(history)).rows
+    series = attach(history.withColumn("covered_to", covered_to), seasons).groupBy(*SERIES).agg(
+        F.greatest(F.sum(weight(age) * F.col("units")) / F.sum(exposure), F.lit(0.0)).alias("level"),
+        total_units(F.when(age == 1, F.col("units"))).alias("last_units"),
     )
     ahead = F.array(*(F.add_months(F.lit(cutoff), step) for step in range(months)))
     forecasts = (
-        attach(series, _seasons(history))
-        .withColumn("level", F.greatest(F.col("weighted_units") / exposure, F.lit(0.0)))
+        attach(series, seasons)
         .withColumn("month", F.explode(ahead))
         .withColumn("forecast_units", F.round(F.col("level") * season(F.col("month")), DIGITS))
         .join(monthly, [*SERIES, "month"], "left")
@@ -75,9 +84,16 @@ def forecast_demand(sales: DataFrame, cutoff: date, months: int = 3) -> DemandFo
 
 def _seasons(history: DataFrame) -> DataFrame:
     """One row whose ``seasons`` maps each calendar month to its mean units relative to those of all months."""
-    chain = history.where(F.col("age") <= 12 * SEASON_YEARS).groupBy("month").agg(F.sum("units").alias("units"))
-    calendar_months = chain.where(F.col("units") > 0).groupBy(F.month("month").alias("number"))
-    typical = calendar_months.agg(F.avg("units").alias("units"))
-    by_number = F.map_from_entries(F.collect_list(F.struct("number", "units")))
-    year = typical.agg(by_number.alias("units"), F.avg("units").alias("mean"))
-    return year.select(F.transform_values("units", lambda _, units: units / F.col("mean")).alias("seasons"))
+    chain = history.groupBy("month", "age").agg(F.sum("units").alias("units")).where(F.col("units") > 0)
+    weight = F.pow(0.5, F.col("age") / SEASON_HALF_LIFE_MONTHS)
+    sums = F.struct(F.sum(weight * F.col("units")).alias("units"), F.sum(weight).alias("weight"))
+    calendar_months = chain.groupBy(F.month("month").alias("number")).agg(sums.alias("sums"))
+    year = calendar_months.agg(
+        F.map_from_entries(F.collect_list(F.struct("number", "sums"))).alias("months"),
+        F.try_divide(F.sum("sums.units"), F.sum("sums.weight")).alias("mean"),
+    )
+
+    def index(_: Column, month: Column) -> Column:
+        return (month["units"] / F.col("mean") + SEASON_PRIOR) / (month["weight"] + SEASON_PRIOR)
+
+    return year.select(F.transform_values("months", index).alias("seasons"))

@@ -1,14 +1,19 @@
 """What each buyer will do in the next half year: whether they buy again, and how much they spend.
 
 A snapshot describes a customer on some day, by their purchases before it, and records what they did in
-the half year that followed. The models learn from the snapshots of the two half years before the cutoff,
-which between them cover all seasons, and are applied to the snapshot at the cutoff.
+the period that followed. The models learn from all half years before the cutoff, and are applied to the
+snapshot at the cutoff. A young business has no half year to spare, so its periods are shorter, and the
+models also learn how an outcome grows with the length of its period.
 """
 
-from datetime import date
+import calendar
+import logging
+import statistics
+from collections.abc import Mapping, Sequence
+from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -21,14 +26,31 @@ from tillhouse.operators.checkpoints import checkpoint
 from tillhouse.operators.ranking import with_running_totals
 from tillhouse.warehouse import rfm
 
+logger = logging.getLogger(__name__)
+
 HORIZON_MONTHS = 6
-TRAINING_SNAPSHOTS = 2
-MIN_EXAMPLES = 50
+
+# Those who return mostly do so soon: a day of a period counts less by a factor e after this many days.
+FADING_DAYS = 50
 
 # Sums of floats vary in their last digits with the partitioning; predictions are rounded to hide that.
 DIGITS = 6
 
 
+class Period(NamedTuple):
+    """The days from ``as_of`` up to but not including ``end``, which saw the trade of so many ``ordinary_days``."""
+
+    as_of: date
+    end: date
+    ordinary_days: float
+
+    @classmethod
+    def after(cls, cutoff: date) -> "Period":
+        year, month = divmod(12 * cutoff.year + cutoff.month - 1 + HORIZON_MONTHS, 12)
+        end = date(year, month + 1, min(cutoff.day, calendar.monthrange(year, month + 1)[1]))
+        return cls(cutoff, end, float((end - cutoff).days))
+
+
 class Outlook(NamedTuple):
     """A fitted ``model``, its ``predictions`` beside what really happened, and its held-out ``quality``."""
 
@@ -48,6 +70,7 @@ def _features() -> dict[str, Column]:
     # With one imagined gap of half a year, one-time buyers have a rhythm too.
     usual_gap = F.try_divide(tenure - silence + 180, visits)
     return {
+        "exposure": F.log(-F.expm1(-F.col("ordinary_days") / FADING_DAYS)),
         "silence": log_scale(silence),
         "silent_years": F.least(silence / 365, F.lit(2.0)),
         "missed_gaps": log_scale(silence / usual_gap),
@@ -61,18 +84,40 @@ def _features() -> dict[str, Column]:
     }
 
 
-def customer_snapshots(sales: DataFrame, cutoff: date, earlier: int = 0) -> DataFrame:
-    """Snapshots ``as_of`` the cutoff and of as many ``earlier`` half years, for those who had bought by then.
+def training_periods(buyers_by_day: Mapping[date, int], cutoff: date) -> list[Period]:
+    """Periods that tile the whole history, and the last half and quarter of one.
 
-    The outcomes are ``bought_again`` and ``actual_spend``.
+    They are as long as the period to predict, or as the later half of the days with sales if that is shorter.
+    Periods without any trade are left out, so a placeholder date does not add decades of silence.
     """
-    days = F.array(*(F.add_months(F.lit(cutoff), -HORIZON_MONTHS * back) for back in range(earlier + 1)))
+    buyers = {(cutoff - day).days: count for day, count in buyers_by_day.items()}
+    if not buyers:
+        return []
+    half_history, oldest = statistics.median_low(buyers), max(buyers)
+    buyers_a_day = sum(buyers.values()) / (2 * half_history)
+    length = min((Period.after(cutoff).end - cutoff).days, half_history)
+    ends = {(age - 1) // length * length for age in buyers}
+    periods = []
+    for start, end in sorted({(end + length, end) for end in ends} | {(length // 2, 0), (length // 4, 0)}):
+        trade = sum(buyers.get(age, 0) for age in range(end + 1, start + 1))
+        if trade and start < oldest:
+            periods.append(Period(cutoff - timedelta(start), cutoff - timedelta(end), trade / buyers_a_day))
+    return periods
+
+
+def customer_snapshots(sales: DataFrame, cutoff: date) -> DataFrame:
+    """The snapshot at the cutoff of all who had bought by then; outcomes are ``bought_again`` and ``actual_spend``."""
+    return _snapshots(rfm.daily_revenue(sales), [Period.after(cutoff)])
+
+
+def _snapshots(days: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    bounds = F.array(*(F.struct(*map(F.lit, period)) for period in periods))
     is_outcome = F.col("order_date") >= F.col("as_of")
     return (
-        rfm.daily_revenue(sales)
-        .withColumn("as_of", F.explode(days))
-        .where(F.col("order_date") < F.add_months("as_of", HORIZON_MONTHS))
-        .groupBy("as_of", "customer_id")
+        days.repartition("customer_id")
+        .select("*", F.inline(bounds).alias(*Period._fields))
+        .where(F.col("order_date") < F.col("end"))
+        .groupBy(*Period._fields, "customer_id")
         .agg(
             F.bool_or(~is_outcome).alias("had_bought"),
             F.bool_or(is_outcome).alias("bought_again"),
@@ -98,41 +143,57 @@ def score_spend(model: PipelineModel, snapshots: DataFrame) -> DataFrame:
 def repurchase_outlook(sales: DataFrame, cutoff: date) -> Outlook:
     """The chance that each buyer buys again, by logistic regression."""
     past, current = _split_snapshots(sales, cutoff)
-    logistic = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=1e-4)
-    model = _fit(past, F.col("bought_again").cast("double"), logistic)
+    model = _fit(past, [_chance_of_buying(past), _select("chance", "prediction")])
     scored = checkpoint(score_repurchase(model, current).select("customer_id", "probability", "bought_again")).rows
     quality = _squared_errors(scored, F.col("probability"), F.col("bought_again").cast("double"))
     return Outlook(model, scored, quality.withColumn("area_under_roc", _area_under_roc(scored).scalar()))
 
 
 def spend_outlook(sales: DataFrame, cutoff: date) -> Outlook:
-    """What each buyer will spend, by ridge regression on a log scale. Its errors are on that scale too."""
+    """What each buyer will spend: the chance of buying times what buyers spend, by ridge regression.
+
+    Spend is modelled on a log scale, and its errors are on that scale too.
+    """
     past, current = _split_snapshots(sales, cutoff)
-    model = _fit(past, log_scale("actual_spend"), GeneralizedLinearRegression(regParam=0.001))
+    past = past.withColumn("log_spend", log_scale("actual_spend"))
+    lowest, highest = past.where("bought_again").agg(F.min("log_spend"), F.max("log_spend")).first()
+    if lowest == highest:
+        amount = _select(f"{highest or 0.0}D", "amount")
+    else:
+        amount = GeneralizedLinearRegression(
+            labelCol="log_spend", weightCol="label", predictionCol="amount", regParam=0.001
+        )
+    # An account far larger than all others would be extrapolated beyond anything that was ever seen.
+    expected = _select(f"chance * least(amount, {highest or 0.0}D)", "prediction")
+    model = _fit(past, [_chance_of_buying(past), amount, expected])
     scored = score_spend(model, current).select("customer_id", "predicted_spend", "actual_spend")
     return Outlook(model, scored, _squared_errors(scored, log_scale("predicted_spend"), log_scale("actual_spend")))
 
 
 def _split_snapshots(sales: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    snapshots = checkpoint(customer_snapshots(sales, cutoff, TRAINING_SNAPSHOTS)).rows
-    return snapshots.where(F.col("as_of") < cutoff), snapshots.where(F.col("as_of") == cutoff)
-
-
-def _fit(snapshots: DataFrame, label: Column, estimator: GeneralizedLinearRegression) -> PipelineModel:
-    """The fitted estimator, or the mean label where there is too little to learn from."""
-    examples = snapshots.withColumn("label", label)
-    moments = F.count("*"), F.avg("label"), F.stddev_pop("label"), F.max("label")
-    count, mean, spread, highest = examples.agg(*moments).first()
-    if count < MIN_EXAMPLES or not spread:
-        return PipelineModel([_predict(f"{mean or 0.0}D")])
-    assembler = VectorAssembler(inputCols=list(_features()), outputCol="features")
-    # An account far larger than all others would be extrapolated beyond anything that was ever seen.
-    within_experience = _predict(f"least(estimate, {highest}D)")
-    return Pipeline(stages=[assembler, estimator.setPredictionCol("estimate"), within_experience]).fit(examples)
+    days = checkpoint(rfm.daily_revenue(sales)).rows
+    buyers_by_day = days.where(F.col("order_date") < cutoff).groupBy("order_date").count()
+    periods = training_periods(dict(buyers_by_day.collect()), cutoff)
+    snapshots = checkpoint(_snapshots(days, [*periods, Period.after(cutoff)])).rows
+    past = snapshots.where(F.col("as_of") < cutoff).withColumn("label", F.col("bought_again").cast("double"))
+    return past, snapshots.where(F.col("as_of") == cutoff)
+
+
+def _chance_of_buying(past: DataFrame) -> Estimator | Transformer:
+    """A logistic regression. It cannot be fitted unless both outcomes occur; the rule of succession then stands in."""
+    count, returned = past.agg(F.count("*"), F.count_if("bought_again")).first()
+    if 0 < returned < count:
+        return GeneralizedLinearRegression(family="binomial", predictionCol="chance", regParam=0.001, tol=1e-4)
+    logger.warning("%d of %d past buyers returned, so all customers get the same chance", returned, count)
+    return _select(f"{(returned + 1) / (count + 2)}D", "chance")
+
+
+def _fit(past: DataFrame, stages: list[Estimator | Transformer]) -> PipelineModel:
+    return Pipeline(stages=[VectorAssembler(inputCols=list(_features()), outputCol="features"), *stages]).fit(past)
 
 
-def _predict(expression: str) -> SQLTransformer:
-    return SQLTransformer(statement=f"SELECT *, {expression} AS prediction FROM __THIS__")
+def _select(expression: str, name: str) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, {expression} AS {name} FROM __THIS__")
 
 
 def _squared_errors(scored: DataFrame, predicted: Column, actual: Column) -> DataFrame:

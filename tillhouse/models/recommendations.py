@@ -3,21 +3,19 @@
 A taste is a distribution over the products, and each customer belongs to the one that explains their
 purchases best. Tastes start from the brand that a customer buys most beyond chance, and are refined by
 classification EM (Celeux and Govaert, 1992). Learning and recommending both cost time in proportion to
-the purchases: no customer is ever scored against the whole catalog. Every array here holds a product at
-most once, so the catalog bounds its length.
+the purchases: a customer is weighed only against the tastes of brands they have bought, and is never scored
+against the whole catalog. Everything is held as rows, so there may be any number of brands and products.
 """
 
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import total_units
 from tillhouse.operators.checkpoints import Checkpoint, checkpoint
-from tillhouse.operators.joins import attach, join_skewed
-
-MAX_TASTES = 64
+from tillhouse.operators.joins import join_skewed, repeat_rows
+from tillhouse.operators.ranking import top_per_group, with_running_totals
 
 # Every taste is blended with this many purchases' worth of overall popularity.
 PRIOR_PURCHASES = 200.0
@@ -25,6 +23,11 @@ PRIOR_PURCHASES = 200.0
 # Added to a brand's market share when weighing a liking for it, so that one rare purchase decides nothing.
 BRAND_DAMPING = 0.1
 
+# Sums of floats vary in their last digits with the partitioning; they are rounded before they are compared.
+DIGITS = 8
+
+PURCHASE = ["customer_id", "product_id"]
+
 
 class Recommendations(NamedTuple):
     """The recommended ``rows``, and a ``quality`` row that sets their hits against the best sellers'."""
@@ -38,74 +41,94 @@ def recommend_products(
 ) -> Recommendations:
     """For each buyer before ``cutoff``, the ``limit`` likeliest products that they had not bought by then."""
     in_history = F.col("order_date") < cutoff
-    purchases = sales.groupBy("customer_id").agg(
-        F.sort_array(F.collect_set(F.when(in_history, F.col("product_id")))).alias("bought"),
-        F.collect_set(F.when(~in_history, F.col("product_id"))).alias("bought_later"),
-    )
-    buyers = checkpoint(purchases.where(F.size("bought") > 0)).rows
-    popularity = _each_product(buyers).groupBy("product_id").agg(F.count("*").alias("buyers"))
-    products = checkpoint(popularity, total=F.sum("buyers"))
-
-    evidence, taste_count = _brand_evidence(products, product_dim)
-    for _ in range(refinements + 1):
-        customers = _assign_tastes(buyers, products.lookup(evidence), taste_count)
-        tastes = _fit_tastes(customers, products, taste_count)
-        by_taste = F.sort_array(F.collect_list(F.struct("taste", F.log("score").alias("log_score"))))
-        evidence = tastes.rows.groupBy("product_id").agg(by_taste["log_score"].alias("evidence"))
+    times = F.bool_or(in_history).alias("before"), F.bool_or(~in_history).alias("later")
+    purchases = checkpoint(sales.groupBy(*PURCHASE).agg(*times)).rows
+    bought, bought_later = (purchases.where(time).select(*PURCHASE) for time in ("before", "later"))
+    products = _profile_products(bought, product_dim)
+
+    options = checkpoint(_brand_likings(bought, products)).rows
+    customers = _choose(options, F.col("liking"))
+    tastes = _fit_tastes(bought, customers, products)
+    for _ in range(refinements):
+        customers = _reassign(bought, options, tastes)
+        tastes = _fit_tastes(bought, customers, products)
 
     # Someone who has n products finds their best unbought ones among the first n + limit of a ranking.
-    offers = F.slice(F.array_except(F.slice("ranking", 1, F.size("bought") + limit), "bought"), 1, limit)
-    rankings = tastes.lookup(tastes.rows.groupBy("taste").agg(_ranking("score")))
-    advised = join_skewed(customers, rankings, ["taste"])
-    rows = (
-        advised.select("customer_id", "taste", F.posexplode(offers).alias("index", "product_id"))
-        .join(tastes.lookup(), ["taste", "product_id"])
-        .select("customer_id", (F.col("index") + 1).alias("position"), "product_id", "score")
-    )
-    hits = total_units(F.size(F.array_intersect(offers, "bought_later")))
-    best_seller_hits = attach(buyers, products.rows.agg(_ranking("buyers"))).agg(hits)
-    quality = advised.agg(total_units(F.size(offers)).alias("recommendations"), hits.alias("hits"))
-    return Recommendations(rows, quality.withColumn("best_seller_hits", best_seller_hits.scalar()))
-
-
-def _each_product(customers: DataFrame) -> DataFrame:
-    return customers.withColumn("product_id", F.explode("bought"))
-
-
-def _ranking(score: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct(-F.col(score), "product_id")))["product_id"].alias("ranking")
-
-
-def _brand_evidence(products: Checkpoint, product_dim: DataFrame) -> tuple[DataFrame, int]:
-    """How much buying each product speaks for each of the first tastes, one for each of the largest brands."""
-    brands = product_dim.groupBy("product_id").agg(F.min("brand_name").alias("brand_name"))
-    branded = products.rows.join(brands, "product_id", "left")
-    shares = branded.groupBy("brand_name").agg((F.sum("buyers") / F.lit(products.metrics["total"])).alias("share"))
-    surpluses = [
-        (F.col("brand_name").eqNullSafe(brand).cast("double") - share) / (share + BRAND_DAMPING) ** 0.5
-        for brand, share in shares.orderBy(F.desc("share"), "brand_name").take(MAX_TASTES)
-    ] or [F.lit(0.0)]
-    return branded.select("product_id", F.array(*surpluses).alias("evidence")), len(surpluses)
-
-
-def _assign_tastes(buyers: DataFrame, evidence: DataFrame, taste_count: int) -> DataFrame:
-    """The buyers, each with the ``taste`` that their products speak for most."""
-    totals = F.array(*(F.sum(F.get("evidence", taste)) for taste in range(taste_count)))
-    weighed = join_skewed(_each_product(buyers), evidence, ["product_id"]).groupBy("customer_id")
-    best = (F.array_position("totals", F.array_max("totals")) - 1).cast("int")
-    choices = weighed.agg(totals.alias("totals")).select("customer_id", best.alias("taste"))
-    return checkpoint(buyers.join(choices, "customer_id")).rows
-
-
-def _fit_tastes(customers: DataFrame, products: Checkpoint, taste_count: int) -> Checkpoint:
-    """The ``score`` of every product in every taste: its smoothed share of the taste's purchases."""
-    bought = _each_product(customers).groupBy("taste", "product_id").count()
-    prior = products.rows.select(
-        F.explode(F.sequence(F.lit(0), F.lit(taste_count - 1))).alias("taste"),
-        "product_id",
-        (PRIOR_PURCHASES * F.col("buyers") / F.lit(products.metrics["total"])).alias("prior"),
-    )
-    counts = prior.join(bought, ["taste", "product_id"], "left").fillna(0, subset="count")
-    all_purchases = F.sum("count").over(Window.partitionBy("taste")) + PRIOR_PURCHASES
-    score = (F.col("count") + F.col("prior")) / all_purchases
-    return checkpoint(counts.select("taste", "product_id", score.alias("score")))
+    places = _first_ranks(customers, limit)
+
+    def offers(ranked: DataFrame) -> DataFrame:
+        return top_per_group(ranked.join(bought, PURCHASE, "left_anti"), ["customer_id"], ["rank"], limit)
+
+    def hits(offered: DataFrame) -> Column:
+        return offered.join(bought_later, PURCHASE).agg(F.count("*")).scalar()
+
+    rankings = checkpoint(_rank_products(tastes, products, customers, limit))
+    advised = offers(places.join(rankings.lookup(), ["taste", "rank"]))
+    rows = checkpoint(advised.select("customer_id", "position", "product_id", "score")).rows
+    best_sellers = offers(places.join(products.lookup(products.rows.select("rank", "product_id")), "rank"))
+    quality = rows.agg(F.count("*").alias("recommendations"))
+    return Recommendations(rows, quality.withColumns({"hits": hits(rows), "best_seller_hits": hits(best_sellers)}))
+
+
+def _profile_products(bought: DataFrame, product_dim: DataFrame) -> Checkpoint:
+    """Each product's ``share`` of all purchases, its ``rank`` by that, and the ``taste`` that its brand starts."""
+    counts = checkpoint(bought.groupBy("product_id").count(), total=F.sum("count"))
+    brands = product_dim.groupBy("product_id").agg(F.xxhash64(F.min("brand_name")).alias("taste"))
+    ranked = with_running_totals(counts.rows, [F.desc("count"), "product_id"], {}).join(brands, "product_id", "left")
+    share = (F.col("count") / F.lit(counts.metrics["total"])).alias("share")
+    return checkpoint(ranked.select("product_id", share, F.col("position").alias("rank"), "taste").fillna(0, "taste"))
+
+
+def _brand_likings(bought: DataFrame, products: Checkpoint) -> DataFrame:
+    """For each customer and ``taste`` of a brand they bought: their ``liking`` for it, and all they have ``owned``."""
+    shares = products.rows.groupBy("taste").agg(F.sum("share").alias("share"))
+    by_brand = bought.join(products.lookup(), "product_id").groupBy("customer_id", "taste").count()
+    owned = by_brand.groupBy("customer_id").agg(F.sum("count").alias("owned"))
+    options = join_skewed(by_brand.join(owned, "customer_id"), products.lookup(shares), ["taste"])
+    liking = (F.col("count") - F.col("owned") * F.col("share")) / F.sqrt(F.col("share") + BRAND_DAMPING)
+    return options.select("customer_id", "taste", "owned", liking.alias("liking"))
+
+
+def _choose(options: DataFrame, merit: Column) -> DataFrame:
+    best = top_per_group(options, ["customer_id"], [F.round(merit, DIGITS).desc(), "taste"], 1)
+    return checkpoint(best.select("customer_id", "taste", "owned")).rows
+
+
+def _fit_tastes(bought: DataFrame, customers: DataFrame, products: Checkpoint) -> Checkpoint:
+    """The ``count`` of buyers of each product that a taste has bought, beside its ``share`` of all purchases."""
+    counts = bought.join(customers, "customer_id").groupBy("taste", "product_id").count()
+    return checkpoint(counts.join(products.lookup(products.rows.select("product_id", "share")), "product_id"))
+
+
+def _with_taste_sizes(rows: DataFrame, tastes: Checkpoint) -> DataFrame:
+    sizes = tastes.rows.groupBy("taste").agg((F.sum("count") + PRIOR_PURCHASES).alias("size"))
+    return join_skewed(rows, tastes.lookup(sizes), ["taste"])
+
+
+def _reassign(bought: DataFrame, options: DataFrame, tastes: Checkpoint) -> DataFrame:
+    """Each customer's likeliest taste. The prior is the same in all, so only what a taste adds to it is summed."""
+    evidence = F.log1p(F.col("count") / (PRIOR_PURCHASES * F.col("share")))
+    weighed = bought.join(options, "customer_id").join(tastes.lookup(), ["taste", "product_id"])
+    totals = weighed.groupBy("customer_id", "taste", "owned").agg(F.sum(evidence).alias("evidence"))
+    return _choose(_with_taste_sizes(totals, tastes), F.col("evidence") - F.col("owned") * F.log("size"))
+
+
+def _first_ranks(rows: DataFrame, limit: int) -> DataFrame:
+    """Each row with every ``rank`` from 1 to ``limit`` more than it has ``owned``."""
+    repeated = repeat_rows(rows.withColumn("ranks", F.col("owned") + limit), "ranks", "rank")
+    return repeated.withColumn("rank", F.col("rank") + 1)
+
+
+def _rank_products(tastes: Checkpoint, products: Checkpoint, customers: DataFrame, limit: int) -> DataFrame:
+    """The ``rank`` and ``score``, a smoothed share of the taste's purchases, of all products that it may offer.
+
+    Those are its own and as many best sellers as its busiest customer could need.
+    """
+    needed = _first_ranks(customers.groupBy("taste").agg(F.max("owned").alias("owned")), limit)
+    best_sellers = needed.join(products.lookup(products.rows.drop("taste")), "rank").withColumn("count", F.lit(0))
+    both = tastes.rows.unionByName(best_sellers.select(*tastes.rows.columns))
+    counts = both.groupBy("taste", "product_id", "share").agg(F.sum("count").alias("count"))
+    score = ((F.col("count") + PRIOR_PURCHASES * F.col("share")) / F.col("size")).alias("score")
+    scored = _with_taste_sizes(counts, tastes).select("taste", "product_id", score)
+    ranked = with_running_totals(scored, [F.desc("score"), "product_id"], {}, by=["taste"])
+    return ranked.withColumnRenamed("position", "rank")
