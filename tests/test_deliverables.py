@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from tests.support import fetch, rows_of
+from tests.support import assert_same_rows, fetch, rows_of
 from tillhouse import cli
 from tillhouse.plans import baskets, baskets_sql, reports, warehouse
 from tillhouse.plans.shared_sql import SALES
@@ -16,6 +16,9 @@ def test_every_dashboard_extract_ties_to_the_fact_despite_repeated_ids(spark, me
         name: (rows.columns, rows.count()) for name, rows in stored.items()
     }
     assert {(row.revenue,) for row in listed} == set(fetch(messy_shop, f"WITH {SALES} SELECT sum(amount) FROM sales"))
+    for name, label, of_sale in ("category_brand_months", "brand_name", "brand_name"), ("state_years", "state", "customer_state"):
+        expected = f"WITH {SALES} SELECT {of_sale}, sum(amount), sum(quantity) FROM sales GROUP BY ALL"
+        assert_same_rows(stored[name].groupBy(label).sum("revenue", "units").collect(), fetch(messy_shop, expected))
 
 
 def test_the_quarantine_holds_the_lines_that_validation_counts(spark, messy_shop, tmp_path):

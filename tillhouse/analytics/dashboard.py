@@ -7,7 +7,7 @@ from tillhouse.analytics.sales import monthly_kpis
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import total_amount, total_units
 from tillhouse.operators.checkpoints import checkpoint
-from tillhouse.operators.ranking import top_per_group
+from tillhouse.operators.joins import join_groups
 from tillhouse.warehouse.star import Dimensions
 
 
@@ -25,23 +25,21 @@ def dashboard_extracts(sales: DataFrame, dims: Dimensions, rfm_fact: DataFrame)
 
     month = month_start("order_date").alias("month")
     store_days = sales_by("store_id", "order_date")
-    product_months = sales_by("product_id", "category_name", month).join(
-        _labels(dims.product_dim, "product_id", "product_name", "brand_name"), "product_id"
-    )
+    store_months = store_days.groupBy("store_id", month).agg(*totals())
+    product = ["product_id", "category_name"]
+    product_months = _labelled(sales_by(*product, month), dims.product_dim, product, "product_name", "brand_name")
     customer_years = sales_by("customer_id", F.year("order_date").alias("year"))
     customers = F.count("*").alias("customers")
 
     return {
         "monthly_overview": monthly_kpis(sales),
         "daily_sales": store_days.groupBy("order_date").agg(*totals()).join(dims.time_dim, "order_date"),
-        "store_months": store_days.groupBy("store_id", month)
-        .agg(*totals())
-        .join(_labels(dims.store_dim, "store_id", "store_name", "city", "state"), "store_id"),
+        "store_months": _labelled(store_months, dims.store_dim, ["store_id"], "store_name", "city", "state"),
         "category_brand_months": product_months.groupBy("month", "category_name", "brand_name").agg(*totals()),
         "product_years": product_months.groupBy(F.year("month").alias("year"), "product_id", "product_name").agg(
             *totals()
         ),
-        "state_years": customer_years.join(_labels(dims.customer_dim, "customer_id", "state"), "customer_id")
+        "state_years": _labelled(customer_years, dims.customer_dim, ["customer_id"], "state")
         .groupBy("year", "state")
         .agg(customers, *totals()),
         "segment_years": customer_years.join(rfm_fact.select("customer_id", "customer_segment"), "customer_id")
@@ -50,7 +48,15 @@ def dashboard_extracts(sales: DataFrame, dims: Dimensions, rfm_fact: DataFrame)
     }
 
 
-def _labels(dimension: DataFrame, key: str, *columns: str) -> DataFrame:
-    """One row of labels per id, the most complete first, so that labelling does not multiply sales again."""
-    order = [F.col(column).asc_nulls_last() for column in columns]
-    return top_per_group(dimension.select(key, *columns), [key], order, 1).drop("position")
+def _labelled(totals: DataFrame, dimension: DataFrame, keys: list[str], *labels: str) -> DataFrame:
+    """``totals`` divided among the ``labels`` under which a dimension lists their keys.
+
+    The fact holds a sale once for each row of the dimension, so every such row has an equal part, exactly.
+    """
+    parts = dimension.groupBy(*keys, *labels).agg(F.count("*").alias("part"))
+    shares = join_groups(parts, parts.groupBy(*keys).agg(F.sum("part").alias("listings")), keys)
+    divided = {
+        "revenue": F.col("revenue") * F.col("part") / F.col("listings"),
+        "units": F.call_function("div", F.col("units") * F.col("part"), F.col("listings")),
+    }
+    return join_groups(totals, shares, keys).withColumns(divided).drop("part", "listings")

@@ -78,11 +78,18 @@ FROM (SELECT *, arrived_at >= quarter_start + INTERVAL 3 MONTH AS late FROM sale
 GROUP BY store_id, quarter_start
 """
 
+_LEADS_TO_A_SALE = {
+    "sales_orders": """order_date IS NOT NULL AND store_id IN (SELECT store_id FROM main.sales_stores)
+        AND customer_id IN (SELECT customer_id FROM main.sales_customers)""",
+    "production_products": """brand_id IN (SELECT brand_id FROM main.production_brands)
+        AND category_id IN (SELECT category_id FROM main.production_categories)""",
+}
+
 # These hide the tables of the same names from the sales that follow them.
 _WITHOUT_REPEATS = ",".join(
     f"""
 {name} AS (
-    SELECT * FROM main.{name} t
+    SELECT * FROM main.{name} t WHERE {_LEADS_TO_A_SALE.get(name, "true")}
     QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {"recorded_at DESC," if key == "order_id" else ""} t) = 1
 )"""
     for name, key in JOINED_TABLES.items()

@@ -152,8 +152,9 @@ def quarter_restatement(sales_detail: DataFrame) -> DataFrame:
 def deduplicated(tables: RetailTables) -> RetailTables:
     """The source without its repeats, so that a fact built from it counts every line once.
 
-    Lines lose their exact copies. An order keeps the row recorded last, which corrects the earlier ones.
-    Any other choice between rows with one id goes to the lowest in column order, nulls last.
+    Lines lose their exact copies. Only rows that lead to a sale compete for an id, so no sale is lost. Of
+    those, an order keeps the row recorded last, which corrects the earlier ones. Any other choice goes to
+    the lowest in column order, nulls last.
     """
 
     def one_per_id(rows: DataFrame, *preferred: Column) -> DataFrame:
@@ -162,12 +163,18 @@ def deduplicated(tables: RetailTables) -> RetailTables:
         # Stored, the rows reach later joins through a shuffle of their own, which lets hot keys be split.
         return checkpoint(top_per_group(rows, [key], order, 1).drop("position")).rows
 
+    def matching(rows: DataFrame, **lookups: DataFrame) -> DataFrame:
+        for key, lookup in lookups.items():
+            rows = rows.join(lookup, key, "left_semi").select(*rows.columns)
+        return rows
+
+    orders = matching(tables.orders.dropna(subset="order_date"), store_id=tables.stores, customer_id=tables.customers)
     return RetailTables(
-        orders=one_per_id(tables.orders, F.desc("recorded_at")),
+        orders=one_per_id(orders, F.desc("recorded_at")),
         order_items=tables.order_items.distinct(),
         customers=one_per_id(tables.customers),
         stores=one_per_id(tables.stores),
-        products=one_per_id(tables.products),
+        products=one_per_id(matching(tables.products, brand_id=tables.brands, category_id=tables.categories)),
         brands=one_per_id(tables.brands),
         categories=one_per_id(tables.categories),
     )
