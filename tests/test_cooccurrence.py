@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
-from tillhouse.operators import cooccurrence, similarity
+from tillhouse.analytics.products import common_pairs
+from tillhouse.operators import checkpoints, cooccurrence, similarity
 from tillhouse.operators.cooccurrence import PairCounter
 
 
@@ -95,3 +96,17 @@ def test_similar_sets_are_true_and_nearly_complete(spark, monkeypatch, crowd):
         assert key != other and {key, other} <= have_one
         assert (shared, value) == (len(sets[key] & sets[other]), jaccard(key, other)) and value >= 0.5
     assert len({row.id for row in found}) == len(found) >= 0.95 * len(have_one)
+
+
+def test_a_crowd_that_shares_only_popular_items_is_not_paired_with_itself(spark):
+    # Every set has the same three items and three of its own. Only the last two have more in common.
+    own = "array(0, 1, 2, 10 * least(id, 29998) + 3, 10 * id + 4, 10 * id + 5)"
+    members = spark.range(30_000).selectExpr("id AS k", f"explode({own}) AS i")
+    found = similarity.similar_sets(members, "k", "i", 0.5)
+    assert rows_of(found) == [(29_998, 29_999, 4, 0.5), (29_999, 29_998, 4, 0.5)]
+
+
+def test_common_pairs_do_not_depend_on_broadcasting_the_catalog(spark, monkeypatch):
+    lines = spark.range(600).selectExpr("id AS order_id", "explode(array(id % 2, 2 + id % 3, 10 + id)) AS product_id")
+    monkeypatch.setattr(checkpoints, "BROADCAST_ROWS", -1)
+    assert rows_of(common_pairs(lines, 0.01)) == [(a, b, 100, 600) for a in (0, 1) for b in (2, 3, 4)]

@@ -133,17 +133,26 @@ def identity_groups(customers: DataFrame) -> DataFrame:
     return connected_components(accounts, links).toDF("customer_id", "group_id", "group_size")
 
 
-def segment_people(sales: DataFrame, groups: DataFrame) -> DataFrame:
-    """RFM segments of the people behind the accounts: each of the ``identity_groups`` counts as one customer."""
-    account_days = rfm.daily_revenue(sales).withColumnRenamed("revenue_per_order", "sales_amount")
+def segment_people(sales: DataFrame, customer_dim: DataFrame) -> DataFrame:
+    """RFM segments of the people behind the accounts: each of the ``identity_groups`` counts as one customer.
+
+    The fact holds an account's sales once for every time the account is listed. Here they count once.
+    """
+    groups = identity_groups(customer_dim)
+    listed_days = rfm.daily_revenue(sales).join(customer_dim.groupBy("customer_id").count(), "customer_id")
+    account_days = listed_days.withColumn("sales_amount", F.col("revenue_per_order") / F.col("count"))
     pooled = account_days.join(groups, "customer_id").withColumn("customer_id", F.col("group_id"))
     people = groups.where(F.col("customer_id") == F.col("group_id"))
     return rfm.segment_customers(pooled, people).join(people, "customer_id").drop("customer_id")
 
 
-def lookalikes(sales: DataFrame, min_similarity: Threshold = 0.5, min_products: int = 3) -> DataFrame:
+def lookalikes(
+    sales: DataFrame, min_similarity: Threshold = 0.5, min_products: int = 3, hashes_per_band: int = 3
+) -> DataFrame:
     """For each customer, another whose products overlap with theirs by at least ``min_similarity``."""
-    similar = similar_sets(sales, "customer_id", "product_id", min_similarity, min_products)
+    similar = similar_sets(
+        sales, "customer_id", "product_id", min_similarity, min_products, hashes_per_band=hashes_per_band
+    )
     return similar.toDF("customer_id", "lookalike_id", "shared_products", "similarity")
 
 

@@ -18,20 +18,24 @@ def _pair_counter(order_items: DataFrame) -> PairCounter:
     return PairCounter(order_items, "order_id", "product_id")
 
 
-def product_rules(
-    order_items: DataFrame, min_support: Threshold = 0.0005, min_confidence: Threshold = 0.2, min_count: int = 3
-) -> DataFrame:
-    """Association rules between sets of products of any size.
+def _with_rare_products_blanked(order_items: DataFrame, min_support: Threshold, min_count: int) -> DataFrame:
+    """The lines, with null for each product that is on too few of them to be frequent. Their orders still count.
 
-    A product on too few lines to be frequent is blanked before baskets are gathered. The threshold then
-    bounds the length of a basket, however many different ids its order has.
+    The threshold then bounds the products that are left, and so every basket, however large the catalog is.
     """
     orders = order_items.select("order_id").distinct().count()
     needed = max(min_count, math.ceil(as_share(min_support, "min_support") * orders))
     common = checkpoint(order_items.groupBy("product_id").count().where(F.col("count") >= needed))
-    lines = order_items.join(common.lookup().withColumn("common_id", F.col("product_id")), "product_id", "left")
-    itemsets = frequent_itemsets(collect_baskets(lines, item="common_id"), min_support, min_count=min_count)
-    return association_rules(itemsets, min_confidence)
+    lines = order_items.select("order_id", "product_id").join(common.lookup(), "product_id", "left")
+    return lines.select("order_id", F.when(F.col("count").isNotNull(), F.col("product_id")).alias("product_id"))
+
+
+def product_rules(
+    order_items: DataFrame, min_support: Threshold = 0.0005, min_confidence: Threshold = 0.2, min_count: int = 3
+) -> DataFrame:
+    """Association rules between sets of products of any size."""
+    baskets = collect_baskets(_with_rare_products_blanked(order_items, min_support, min_count), item="product_id")
+    return association_rules(frequent_itemsets(baskets, min_support, min_count=min_count), min_confidence)
 
 
 def bought_together(order_items: DataFrame, limit: int = 5) -> DataFrame:
@@ -49,10 +53,11 @@ def bought_together(order_items: DataFrame, limit: int = 5) -> DataFrame:
 def common_pairs(order_items: DataFrame, min_support: Threshold = 0.001) -> DataFrame:
     """The pairs in at least ``min_support`` of all orders, and in two at the least.
 
-    A pair is no more common than its rarer product, so only pairs of common products get a counter. Their
-    number depends on the threshold and not on the amount of data, and the counts come out exact.
+    A pair is no more common than its rarer product, so rare products go before baskets are formed. The
+    counters depend on the threshold and not on the amount of data, and the counts come out exact.
     """
-    pairs = _pair_counter(order_items).frequent_pairs(min_count=2, min_support=min_support)
+    lines = _with_rare_products_blanked(order_items, min_support, min_count=2)
+    pairs = _pair_counter(lines).frequent_pairs(min_count=2, min_support=min_support)
     return pairs.where(F.col("antecedent") < F.col("consequent")).select(
         F.col("antecedent").alias("product_a"), F.col("consequent").alias("product_b"), "freq", "baskets"
     )

@@ -111,18 +111,15 @@ class PairCounter:
         )
 
     def _short_counts(self, viable: DataFrame) -> DataFrame:
-        """Counts of ordered pairs in the short baskets. Each pair is counted once and then mirrored."""
-
-        def with_viable(rows: DataFrame, column: str) -> DataFrame:
-            # Pruning saves counters, but is not worth shuffling the pairs before they are added up.
-            if not self._items.is_small:
-                return rows
-            return rows.join(self._items.lookup(viable.select(F.col("item").alias(column))), column, "left_semi")
-
-        short = self._patterns.where(F.col("size") <= SHORT_BASKET)
-        lows = with_viable(short.withColumn("low", F.explode("items")), "low")
-        pairs = lows.withColumn("high", F.explode("items")).where(F.col("low") < F.col("high"))
-        counts = with_viable(pairs, "high").groupBy("low", "high").agg(F.sum("weight").alias("freq"))
+        """Counts of ordered pairs of ``viable`` items in the short baskets, each counted once and then mirrored.
+
+        Baskets are cut down to those items first, so no other pair is ever formed.
+        """
+        members = self._members.where(F.col("size").between(2, SHORT_BASKET))
+        kept = members.join(self._items.lookup(viable.select("item")), "item", "left_semi")
+        baskets = kept.repartition("pattern").groupBy("pattern", "weight").agg(F.collect_list("item").alias("items"))
+        pairs = baskets.withColumn("low", F.explode("items")).withColumn("high", F.explode("items"))
+        counts = pairs.where(F.col("low") < F.col("high")).groupBy("low", "high").agg(F.sum("weight").alias("freq"))
         return counts.select(F.stack(F.lit(2), "low", "high", "high", "low").alias(*PAIR), "freq")
 
     def _complete_counts(self, short_counts: DataFrame, viable: DataFrame) -> DataFrame:

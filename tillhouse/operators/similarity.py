@@ -3,19 +3,18 @@
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.ratios import Threshold, as_share, count_reaching, ratio, reaches
+from tillhouse.functions.ratios import Threshold, as_share, ratio, reaches
 from tillhouse.operators.checkpoints import checkpoint
-from tillhouse.operators.joins import join_skewed, union_all
+from tillhouse.operators.joins import join_skewed, repeat_rows, union_all
 
-MAX_HASHES_PER_BAND = 6
-MIN_BANDS = 32
 BANDS_PER_ROW = 8
 
 # A bucket with more sets than this is a crowd, and its members are not compared one by one.
 CROWD = 32
+SEEKERS_PER_SALT = 256
 
 ENTRY = ("id", "size", "bitmap")
 
@@ -27,13 +26,15 @@ def similar_sets(
     min_similarity: Threshold = 0.5,
     min_size: int = 1,
     recall: float = 0.98,
+    hashes_per_band: int = 3,
 ) -> DataFrame:
     """At most one row per key: ``id``, ``other_id``, their ``shared`` items and their true ``similarity``.
 
     A key's set is its distinct items. Keys with equal sets match each other, and only one of them goes on.
     The distinct sets are put in MinHash buckets (Broder, 1997), in enough bands for a pair right at
     ``min_similarity`` to share a bucket with probability ``recall``. That is the only approximation:
-    every set with a similar one in one of its buckets gets a row, however crowded the bucket is.
+    every set with a similar one in one of its buckets gets a row, however crowded the bucket is. Longer
+    bands keep buckets small among many millions of sets, at the price of more bands.
     """
     threshold = as_share(min_similarity, "min_similarity")
     if not 0 < recall < 1:
@@ -43,23 +44,28 @@ def similar_sets(
     owned = checkpoint(owned.where(F.col("size") >= min_size)).rows
     sets = checkpoint(owned.groupBy("items", "size").agg(F.min("id").alias("id"), F.max("id").alias("last_id")))
 
-    entries = checkpoint(_bucket_entries(sets.rows, *band_shape(sets.count, float(threshold), recall))).rows
+    bands = band_count(hashes_per_band, float(threshold), recall)
+    entries = checkpoint(_bucket_entries(sets.rows, hashes_per_band, bands)).rows
     crowds = checkpoint(entries.groupBy("bucket").count().where(F.col("count") > CROWD).drop("count"))
     few = entries.join(crowds.lookup(), "bucket", "left_anti")
     neighbours = few.join(_as_other(few), "bucket").where(F.col("id") < F.col("other_id"))
-    matches = [_twins(owned, sets.rows), _verified(neighbours, sets.rows, threshold)]
-    if crowds.count:
-        matches.append(_search_crowds(entries.join(crowds.lookup(), "bucket"), sets.rows, threshold))
-    best = F.max(F.struct("similarity", "other_id", "shared")).alias("best")
-    return union_all(matches).groupBy("id").agg(best).select("id", "best.other_id", "best.shared", "best.similarity")
+    crowded = entries.join(crowds.lookup(), "bucket")
+    compared = neighbours.unionByName(_with_leaders(crowded))
+    matches = checkpoint(_best(union_all([_twins(owned, sets.rows), _verified(compared, sets.rows, threshold)]))).rows
+    if not crowds.count:
+        return matches
+    met = _search_crowds(crowded, matches, sets.rows, threshold)
+    return _best(matches.unionByName(_verified(met, sets.rows, threshold)))
+
 
+def band_count(hashes_per_band: int, similarity: float, recall: float) -> int:
+    """How many bands a pair with this ``similarity`` needs to share a bucket with probability ``recall``."""
+    return 1 if similarity == 1 else math.ceil(math.log(1 - recall) / math.log(1 - similarity**hashes_per_band))
 
-def band_shape(set_count: int, similarity: float, recall: float) -> tuple[int, int]:
-    """Hashes per band and number of bands. More sets get longer bands, which keeps the buckets small."""
-    hashes = min(MAX_HASHES_PER_BAND, max(2, round(math.log(max(set_count, 1), 40))))
-    if similarity == 1:
-        return hashes, 1
-    return hashes, max(MIN_BANDS, math.ceil(math.log(1 - recall) / math.log(1 - similarity**hashes)))
+
+def _best(matches: DataFrame) -> DataFrame:
+    best = F.max(F.struct("similarity", "other_id", "shared")).alias("best")
+    return matches.groupBy("id").agg(best).select("id", "best.other_id", "best.shared", "best.similarity")
 
 
 def _twins(owned: DataFrame, sets: DataFrame) -> DataFrame:
@@ -87,31 +93,42 @@ def _bucket_entries(sets: DataFrame, hashes: int, bands: int) -> DataFrame:
     )
 
 
-def _search_crowds(entries: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """A match for every set that has one in a crowd, without pairing the crowd with itself.
+def _with_leaders(crowded: DataFrame) -> DataFrame:
+    """Each set beside the smallest of its crowd. That one comparison settles a crowd of near copies."""
+    leaders = crowded.groupBy("bucket").agg(F.min(F.struct("size", "id", "bitmap")).alias("leader"))
+    return join_skewed(crowded, _as_other(leaders.select("bucket", "leader.*")), ["bucket"])
 
-    Each set is first compared with the smallest of its crowd, which settles crowds of near copies. Those
-    left over meet only the sets with which they also share one of their rarest items, as similar sets must
-    (Chaudhuri, Ganti and Kaushik, 2006). That breaks up crowds that have only popular items in common.
+
+def _search_crowds(crowded: DataFrame, matched: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Candidates for the members of crowds that have no match yet, from one join for all bands.
+
+    With items ordered by rarity, the first that two similar sets share is within the prefix of both, and
+    early in that of the smaller (Xiao, Wang, Lin and Yu, 2008). Sets meet only on such an item, which breaks
+    up crowds that have only popular items in common. An item with many seekers is salted over tasks.
     """
-    leaders = entries.groupBy("bucket").agg(F.min(F.struct("size", "id", "bitmap")).alias("leader"))
-    with_leader = join_skewed(entries, _as_other(leaders.select("bucket", "leader.*")), ["bucket"])
-    settled = checkpoint(_verified(with_leader, sets, threshold))
+    postings = checkpoint(_prefix_items(crowded.select(*ENTRY).distinct(), sets, threshold)).rows
+    seekers = postings.join(matched, "id", "left_anti")
+    salts = checkpoint(seekers.groupBy("item", "is_early").agg(F.ceil(F.count("*") / SEEKERS_PER_SALT).alias("salts")))
 
-    postings = entries.join(_rarest_items(sets, threshold), "id").withColumn("item", F.explode("rarest"))
-    seekers = postings.join(settled.lookup(settled.rows.select("id")), "id", "left_anti")
-    met = seekers.join(_as_other(postings.drop("rarest")), ["bucket", "item"])
-    return settled.rows.unionByName(_verified(met, sets, threshold))
+    keys = ["item", "is_early"]
+    salted = seekers.join(salts.lookup(), keys).withColumn("salt", F.pmod(F.xxhash64("id"), "salts"))
+    met_by = F.when(F.col("is_early"), F.lit([True, False])).otherwise(F.lit([True]))
+    others = _as_other(postings).withColumn("is_early", F.explode(met_by)).join(salts.lookup(), keys)
+    return salted.join(repeat_rows(others, "salts", "salt").hint("merge"), [*keys, "salt"])
 
 
-def _rarest_items(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Per set, so many of its ``rarest`` items that the others are too few for a match."""
-    members = sets.select("id", "size", F.explode("items").alias("item"))
+def _prefix_items(entries: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each entry with so many of its rarest items that the others are too few for a match.
+
+    An ``item`` ``is_early`` if it and the commoner ones would suffice for a match with a set that is no smaller.
+    """
+    members = entries.join(sets.select("id", "items"), "id").select(*ENTRY, F.explode("items").alias("item"))
+    members = checkpoint(members).rows
     holders = checkpoint(members.groupBy("item").count())
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "item")))["item"]
-    length = (F.col("size") - count_reaching("size", threshold) + 1).cast("int")
-    ranked = members.join(holders.lookup(), "item").groupBy("id", "size")
-    return ranked.agg(F.slice(by_rarity, 1, length).alias("rarest")).drop("size")
+    from_commonest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "item"))
+    ranked = members.join(holders.lookup(), "item").withColumn("left", from_commonest)
+    is_early = reaches("left", "size", 2 * threshold / (1 + threshold))
+    return ranked.where(reaches("left", "size", threshold)).select(*ENTRY, "item", is_early.alias("is_early"))
 
 
 def _as_other(entries: DataFrame) -> DataFrame:

@@ -86,15 +86,15 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment people instead of accounts, so that split accounts do not understate frequency and value."""
     workspace = Workspace(spark, data_dir)
-    people = customers.segment_people(workspace.sales, customers.identity_groups(workspace.dims.customer_dim))
+    people = customers.segment_people(workspace.sales, workspace.dims.customer_dim)
     return people.select("group_id", "group_size", *rfm.MEASURES, *rfm.SCORES, "customer_segment")
 
 
 def lookalike_customers(
-    spark: SparkSession, data_dir: str, min_similarity: float = 0.5, min_products: int = 3
+    spark: SparkSession, data_dir: str, min_similarity: float = 0.5, min_products: int = 3, hashes_per_band: int = 3
 ) -> DataFrame:
     """Find, for each customer, another who bought largely the same products."""
-    return customers.lookalikes(Workspace(spark, data_dir).sales, min_similarity, min_products)
+    return customers.lookalikes(Workspace(spark, data_dir).sales, min_similarity, min_products, hashes_per_band)
 
 
 def category_purchase_sequences(

@@ -117,8 +117,9 @@ FROM components
 """
 
 RFM_BY_PERSON = f"""
-WITH {SALES},
-accounts AS MATERIALIZED ({CUSTOMER_IDENTITY_GROUPS}),
+WITH accounts AS MATERIALIZED ({CUSTOMER_IDENTITY_GROUPS}),
+sales_customers AS (SELECT customer_id, NULL AS state FROM accounts),
+{SALES},
 people AS (SELECT DISTINCT group_id AS customer_id, group_size FROM accounts),
 pooled AS (SELECT group_id AS customer_id, order_date, sales_amount FROM sales JOIN accounts USING (customer_id)),
 {segments("pooled", customers="people")}
