@@ -25,7 +25,8 @@ def sales_cube(sales: DataFrame) -> DataFrame:
     cells of one id are brought together, which the number of cells bounds. Ids with the same cells, as most
     orders are, are then rolled up as one and without a further shuffle.
     """
-    dated = sales.withColumn("year", F.year("order_date"))
+    order_cells = sales.withColumn("year", F.year("order_date")).groupBy("order_id", "customer_id", *CUBE_DIMENSIONS)
+    dated = checkpoint(order_cells.agg(total_amount().alias("sales_amount"), total_units().alias("quantity"))).rows
     cell = ["rolled_up", *CUBE_DIMENSIONS]
 
     def distinct_count(column: str, name: str) -> DataFrame:
@@ -61,15 +62,25 @@ def customer_months(sales: DataFrame) -> DataFrame:
 
 def monthly_kpis(sales: DataFrame) -> DataFrame:
     """Per month: revenue, orders, customers, average order value, and the part due to first-time buyers."""
-    is_new = F.col("month") == F.col("first_month")
-    buyers = customer_months(sales).groupBy("month").agg(
+    # An order that was booked under several customers counts for the lowest of them only.
+    orders = sales.groupBy("order_id", month_start("order_date").alias("month"), "customer_id")
+    is_counted = F.row_number().over(Window.partitionBy("order_id", "month").orderBy("customer_id")) == 1
+    is_new = F.col("month") == F.min("month").over(Window.partitionBy("customer_id"))
+    buyers = (
+        orders.agg(total_amount().alias("sales_amount"))
+        .withColumn("is_counted", is_counted)
+        .groupBy("customer_id", "month")
+        .agg(total_amount().alias("revenue"), F.count_if("is_counted").alias("orders"))
+        .withColumn("is_new", is_new)
+    )
+    months = buyers.groupBy("month").agg(
         total_amount("revenue").alias("revenue"),
+        F.sum("orders").alias("orders"),
         F.count("*").alias("customers"),
-        F.count_if(is_new).alias("new_customers"),
-        total_amount(F.when(is_new, F.col("revenue"))).alias("new_customer_revenue"),
+        F.count_if("is_new").alias("new_customers"),
+        total_amount(F.when(F.col("is_new"), F.col("revenue"))).alias("new_customer_revenue"),
     )
-    orders = sales.groupBy(month_start("order_date").alias("month")).agg(F.count_distinct("order_id").alias("orders"))
-    return buyers.join(orders, "month").select(
+    return months.select(
         "month",
         "revenue",
         "orders",
@@ -185,3 +196,40 @@ def order_value_quantiles(sales: DataFrame, accuracy: int = 2_000) -> DataFrame:
         .groupBy("store_id", "year")
         .agg(F.count("*").alias("orders"), *(estimates[n].alias(name) for n, name in enumerate(quantiles)))
     )
+
+
+def revenue_bridge(sales: DataFrame) -> DataFrame:
+    """Why each category's revenue changed from one year to the next, where it had sales in both.
+
+    A product continues if its revenue and its units are positive in both years. The revenue of all others
+    is leaving or entering. The growth of the continuing ones is the product of three indexes: their units
+    (``volume_index``), the shift between them at last year's prices (``mix_index``) and their own prices
+    (``price_index``). These are null if no product continues.
+    """
+    years = sales.groupBy(F.year("order_date").alias("year"), "category_name", "product_id")
+    as_either = years.agg(total_amount().alias("revenue"), total_units().alias("units")).withColumn(
+        "is_previous", F.explode(F.lit([False, True]))
+    )
+    was = F.col("is_previous")
+    products = as_either.groupBy((F.col("year") + was.cast("int")).alias("year"), "category_name", "product_id").agg(
+        *(F.sum(F.when(~was, F.col(name))).alias(name) for name in ("revenue", "units")),
+        *(F.sum(F.when(was, F.col(name))).alias(f"previous_{name}") for name in ("revenue", "units")),
+    )
+    revenue, units, previous_revenue, previous_units = map(F.col, products.columns[-4:])
+    continues = ((revenue > 0) & (units > 0) & (previous_revenue > 0) & (previous_units > 0)).eqNullSafe(True)
+
+    def continuing(value: Column) -> Column:
+        return F.sum(F.when(continues, value))
+
+    volume = ratio(continuing(units), continuing(previous_units))
+    at_previous_prices = continuing(units * ratio(previous_revenue, previous_units))
+    bridged = products.groupBy("year", "category_name").agg(
+        F.sum(previous_revenue).alias("previous_revenue"),
+        F.sum(revenue).alias("revenue"),
+        total_amount(F.when(~continues, previous_revenue)).alias("leaving_revenue"),
+        total_amount(F.when(~continues, revenue)).alias("entering_revenue"),
+        volume.alias("volume_index"),
+        (ratio(at_previous_prices, continuing(previous_revenue)) / volume).alias("mix_index"),
+        ratio(continuing(revenue), at_previous_prices).alias("price_index"),
+    )
+    return bridged.dropna(subset=["previous_revenue", "revenue"])

@@ -75,3 +75,8 @@ def unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the upper percentiles of order value for each store and year."""
     return sales.order_value_quantiles(Workspace(spark, data_dir).sales)
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each category's yearly change in revenue by volume, mix, price and products entering or leaving."""
+    return sales.revenue_bridge(Workspace(spark, data_dir).sales)

@@ -98,3 +98,24 @@ SELECT product_id, max(order_date) AS last_sold, count(DISTINCT order_id) AS pas
 FROM listed ANTI JOIN selling USING (product_id) LEFT JOIN sales USING (product_id)
 GROUP BY product_id
 """
+
+REVENUE_BRIDGE = f"""
+WITH {SALES},
+years AS (
+    SELECT year, category_name FROM sales INTERSECT SELECT year + 1, category_name FROM sales
+),
+products AS (
+    SELECT y.year, y.category_name,
+           sum(if(s.year = y.year, amount, 0)) AS r1, sum(if(s.year = y.year, coalesce(quantity, 0), 0)) AS u1,
+           sum(if(s.year < y.year, amount, 0)) AS r0, sum(if(s.year < y.year, coalesce(quantity, 0), 0)) AS u0,
+           r1 > 0 AND u1 > 0 AND r0 > 0 AND u0 > 0 AS continues
+    FROM years y JOIN sales s ON s.category_name IS NOT DISTINCT FROM y.category_name AND y.year - s.year IN (0, 1)
+    GROUP BY y.year, y.category_name, product_id
+)
+SELECT year, category_name, sum(r0) AS previous_revenue, sum(r1) AS revenue,
+       sum(if(continues, 0, r0)) AS leaving_revenue, sum(if(continues, 0, r1)) AS entering_revenue,
+       sum(u1) FILTER (continues) / sum(u0) FILTER (continues) AS volume_index,
+       sum(r0 / u0 * u1) FILTER (continues) / sum(r0) FILTER (continues) / volume_index AS mix_index,
+       sum(r1) FILTER (continues) / sum(r0 / u0 * u1) FILTER (continues) AS price_index
+FROM products GROUP BY year, category_name
+"""
