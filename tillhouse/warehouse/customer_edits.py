@@ -23,6 +23,11 @@ def _latest_edits(edits: DataFrame, by: list[str]) -> DataFrame:
     return top_per_group(edits, by, [F.desc("edited_at"), F.desc("edit_id")], 1).drop("position")
 
 
+def deleted_customers(edits: DataFrame) -> DataFrame:
+    """The ``customer_id`` of everyone whose last edit to take effect is a delete."""
+    return _latest_edits(edits, ["customer_id"]).where(_is_delete()).select("customer_id")
+
+
 class CustomerDimension:
     """The current customer dimension under ``path``.
 
