@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, rows_of
 from tillhouse.analytics.baskets import analyze_baskets
 from tillhouse.operators import itemsets, rules
+from tillhouse.operators.maximal_itemsets import maximal_itemsets
 from tillhouse.operators.sequences import frequent_sequences
 
 TEN_ORDERS = ["AABC", "ABC", "ABCD", "AB", "AD", "BD", "C", "D", "CD", "E"]
@@ -95,12 +96,59 @@ def test_bit_masks_gather_the_same_baskets_as_sets(spark):
 def test_one_hot_matrix_can_be_stored_whatever_the_items_are_called(spark, tmp_path):
     baskets = itemsets.collect_baskets(lines_of(spark, [["a.b", "Locks"], ["locks", "ORDER_ID"]]))
     names = itemsets.vocabulary(baskets)
-    itemsets.one_hot_matrix(baskets, names).write.parquet(str(tmp_path / "matrix"))
+    (whole,) = itemsets.one_hot_matrix(baskets, names)
+    whole.write.parquet(str(tmp_path / "matrix"))
     matrix = spark.read.parquet(str(tmp_path / "matrix"))
     assert matrix.columns == ["order_id", "Locks#1", "ORDER_ID#2", "a.b", "locks#4"]
     assert rows_of(matrix) == [(0, True, False, True, False), (1, False, True, False, True)]
-    with pytest.raises(ValueError, match="too many"):
-        itemsets.vocabulary(baskets, limit=3)
+
+
+def test_one_hot_encoding_takes_any_number_of_names(spark, monkeypatch):
+    names = [f"name {n:05}" for n in range(12_000)]
+    baskets = itemsets.collect_baskets(lines_of(spark, [names[:1], names[-2:], *zip(names)]))
+    assert itemsets.vocabulary(baskets) == names
+    flags = rows_of(itemsets.one_hot_flags(baskets.where("order_id < 2"), names))
+    assert flags == [(0, [True] + [False] * 11_999), (1, [False] * 11_998 + [True] * 2)]
+    monkeypatch.setattr(itemsets, "MATRIX_COLUMNS", 2)
+    assert [part.columns[1:] for part in itemsets.one_hot_matrix(baskets, names[:3])] == [names[:2], names[2:3]]
+
+
+@settings(max_examples=4)
+@given(st.lists(st.frozensets(st.integers(0, 7)), min_size=12, max_size=25), st.integers(2, 4))
+def test_maximal_itemsets_equal_brute_force(spark, baskets, min_count):
+    counts = Counter(frozenset(subset) for items in baskets for n in range(1, 9) for subset in combinations(items, n))
+    frequent = {items for items, count in counts.items() if count >= min_count}
+    expected = [(sorted(own), counts[own]) for own in frequent if not any(own < other for other in frequent)]
+    frame = spark.createDataFrame([(sorted(items),) for items in baskets], "items array<int>")
+    assert rows_of(maximal_itemsets(frame, 0.01, min_count).drop("support")) == sorted(expected)
+
+
+def test_maximal_itemsets_are_found_without_their_trillions_of_subsets(spark):
+    wide = [list(range(45)), list(range(20, 70)), list(range(0, 70, 2))]
+    frame = spark.createDataFrame([(items,) for items in wide * 3], "items array<int>")
+    assert rows_of(maximal_itemsets(frame, 0.01, 3).drop("support")) == sorted((items, 3) for items in wide)
+
+
+def test_growing_consequents_gives_the_same_rules_as_splitting_at_once(spark, monkeypatch):
+    found = analyze_baskets(lines_of(spark, TEN_ORDERS), 0.1, 0.3)
+    monkeypatch.setattr(rules, "WIDEST_SPLIT", 2)
+    assert by_sides(rules.association_rules(found.itemsets, 0.3)) == by_sides(found.rules)
+
+
+def test_a_rule_may_have_any_number_of_items(spark):
+    whole = list(range(30))
+    without = {missing: [item for item in whole if item not in missing] for n in (1, 2) for missing in combinations(whole, n)}
+    rows = [(whole, 10), ([7], 100), *((items, 10 if missing == (7,) else 90) for missing, items in without.items())]
+    known = spark.createDataFrame(rows, "items array<int>, freq bigint").withColumn("baskets", F.lit(100))
+    found = rules.association_rules(known, 0.5).select("antecedents", "consequents", "confidence")
+    assert rows_of(found.where("size(antecedents) + size(consequents) = 30")) == [(without[7,], [7], 1.0)]
+
+
+def test_a_customer_who_buys_everything_daily_is_one_follower_among_others(spark):
+    everything = spark.range(12 * 1500).selectExpr("-1 AS customer", "id div 12 AS visit", "id % 12 AS category")
+    few = spark.range(12).selectExpr("id div 4 AS customer", "id % 4 AS visit", "id % 4 AS category")
+    found = frequent_sequences(everything.unionByName(few), "customer", "visit", "category", 0.25, 4)
+    assert rows_of(found.groupBy("freq").count()) == [(1, 12 + 12**2 + 12**3 + 12**4 - 15), (4, 15)]
 
 
 @settings(max_examples=5)

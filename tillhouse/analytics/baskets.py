@@ -20,6 +20,7 @@ from tillhouse.operators.itemsets import (
 )
 from tillhouse.operators.joins import attach
 from tillhouse.operators.rules import RuleGraph, association_rules, rule_graph, strong_rules, with_rule_ratios
+from tillhouse.sources.tables import TableFolder
 
 
 class BasketAnalysis(NamedTuple):
@@ -30,14 +31,13 @@ class BasketAnalysis(NamedTuple):
     rules: DataFrame
     graph: RuleGraph
 
-    def tables(self) -> dict[str, DataFrame]:
-        """What was mined, under the names it is stored by."""
-        return {
-            "frequent_itemsets": self.itemsets,
-            "association_rules": self.rules,
-            "rule_vertices": self.graph.vertices,
-            "rule_edges": self.graph.edges,
-        }
+    def store(self, folder: TableFolder, **further_tables: DataFrame) -> DataFrame:
+        """Store what was mined, and return the stored rules. They are derived once, and the graph from them."""
+        rules = folder.store("association_rules", self.rules)
+        vertices, edges = rule_graph(rules)
+        mined = {"frequent_itemsets": self.itemsets, "rule_vertices": vertices, "rule_edges": edges}
+        folder.replace_all(mined | further_tables)
+        return rules
 
 
 def analyze_baskets(

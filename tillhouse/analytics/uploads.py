@@ -21,19 +21,28 @@ def _position(name: str) -> Column:
     return F.col(f"{name}_position")
 
 
+def _headers(uploads: DataFrame) -> DataFrame:
+    """Per upload with a first line, its ``field_count`` and the position of each required column."""
+    names = csv_fields(without_byte_order_mark("csv_line")).alias("names")
+    positions = (
+        F.nullifzero(F.array_position("names", name)).cast("int").alias(f"{name}_position") for name in REQUIRED_COLUMNS
+    )
+    first_lines = uploads.where(F.col("line_no") == 1).select("upload_id", names)
+    return first_lines.select("upload_id", F.array_size("names").alias("field_count"), *positions)
+
+
+def _missing_columns() -> Column:
+    absent = (F.when(_position(name).isNull(), name) for name in REQUIRED_COLUMNS)
+    return F.array_compact(F.array(*absent)).alias("missing_columns")
+
+
 def classify_lines(uploads: DataFrame) -> DataFrame:
     """Add to every line its upload's ``missing_columns``, its ``status`` and its two required values.
 
     The status is ``header``, ``rejected`` if the upload lacks a column, or one of ``LINE_STATUSES``. An
     empty ``order_id`` or ``category_name`` becomes null; any other text is kept as it is.
     """
-    names = csv_fields(without_byte_order_mark("csv_line")).alias("names")
-    positions = (
-        F.nullifzero(F.array_position("names", name)).cast("int").alias(f"{name}_position") for name in REQUIRED_COLUMNS
-    )
-    first_lines = uploads.where(F.col("line_no") == 1).select("upload_id", names)
-    headers = checkpoint(first_lines.select("upload_id", F.array_size("names").alias("field_count"), *positions))
-    missing = F.array_compact(F.array(*(F.when(_position(name).isNull(), name) for name in REQUIRED_COLUMNS)))
+    headers = checkpoint(_headers(uploads))
     values = {name: F.nullif(F.get("fields", _position(name) - 1), F.lit("")) for name in REQUIRED_COLUMNS}
     status = (
         F.when(F.col("line_no") == 1, "header")
@@ -51,7 +60,7 @@ def classify_lines(uploads: DataFrame) -> DataFrame:
     )
     return parsed.select(
         *uploads.columns,
-        missing.alias("missing_columns"),
+        _missing_columns(),
         status.alias("status"),
         *(value.alias(name) for name, value in values.items()),
     )
@@ -73,9 +82,10 @@ def validation_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def rejected_uploads(lines: DataFrame) -> DataFrame:
-    """The uploads that lack a required column, with the ``missing_columns``."""
-    return lines.select("upload_id", "missing_columns").where(F.size("missing_columns") > 0).distinct()
+def rejected_uploads(uploads: DataFrame) -> DataFrame:
+    """The uploads that lack a required column, with the ``missing_columns``. Only headers are parsed."""
+    described = uploads.select("upload_id").distinct().join(_headers(uploads), "upload_id", "left")
+    return described.select("upload_id", _missing_columns()).where(F.size("missing_columns") > 0)
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics.baskets import analyze_baskets
+from tillhouse.analytics.sales_files import mine_sales_file, preview_one_hot
 from tillhouse.functions.money import DISCOUNT_UNITS
 from tillhouse.operators.rules import describe_rules
 from tillhouse.plans import (
@@ -27,9 +27,11 @@ from tillhouse.plans import (
     warehouse,
 )
 from tillhouse.session import build_session
-from tillhouse.sources.csv_files import read_csv_text
 from tillhouse.sources.jdbc import SourceDatabase
+from tillhouse.sources.retail import read_extract
 from tillhouse.sources.tables import TableFolder
+from tillhouse.warehouse.diff import diff_warehouses
+from tillhouse.warehouse.erasure import erase_customers
 from tillhouse.warehouse.refresh import refresh_warehouse
 
 JOB_MODULES = (warehouse, audits, incremental, reports, customers, baskets, products, models, streams, steps)
@@ -53,12 +55,15 @@ def refresh(spark: SparkSession, source: str, jdbc_options: Path | None, **setti
     return refresh_warehouse(spark, source, **settings)
 
 
-def mine_csv(spark: SparkSession, path: str, output_dir: str | None, **settings: Any) -> DataFrame:
+def mine_csv(spark: SparkSession, path: str, **settings: Any) -> DataFrame:
     """Mine association rules from a CSV file, or a folder of them, such as the exported sales fact."""
-    found = analyze_baskets(read_csv_text(spark, path), **settings)
-    if output_dir:
-        TableFolder(spark, output_dir).replace_all(found.tables())
-    return describe_rules(found.rules).select("description")
+    return describe_rules(mine_sales_file(spark, path, **settings)).select("description")
+
+
+def erase(spark: SparkSession, extracts_dir: str, warehouse_dir: str, export_dir: str) -> DataFrame:
+    """Erase the accounts that the customer edits delete from the warehouse and its export."""
+    edits = read_extract(TableFolder(spark, extracts_dir), "sales_customer_edits")
+    return erase_customers(edits, warehouse_dir, export_dir)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -82,8 +87,14 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add_command(mine_csv)
     command.add_argument("path")
-    command.add_argument("--output-dir", help="where to store the itemsets, the rules and their graph")
-    _add_settings(command, analyze_baskets)
+    _add_settings(command, mine_sales_file)
+
+    for run in (preview_one_hot, diff_warehouses, erase):
+        command = add_command(run)
+        for name, parameter in list(inspect.signature(run).parameters.items())[1:]:
+            if parameter.default is parameter.empty:
+                command.add_argument(name)
+        _add_settings(command, run)
 
     for job in jobs().values():
         command = add_command(job)

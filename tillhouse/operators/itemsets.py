@@ -4,6 +4,7 @@ A basket is a row with a sorted array ``items``. Its length is bounded by the nu
 however many lines the order has.
 """
 
+import json
 from collections import Counter
 from collections.abc import Sequence
 
@@ -15,7 +16,8 @@ from tillhouse.functions.ratios import Threshold, as_share, ratio, reaches
 from tillhouse.operators.checkpoints import Checkpoint, checkpoint
 from tillhouse.operators.joins import join_groups, union_all
 
-MAX_VOCABULARY = 10_000
+# Wider tables are slow to plan and to write, so a wider matrix is stored in several.
+MATRIX_COLUMNS = 2_000
 
 # Items that fit in one 64-bit word, beside the bit that flags an unknown one.
 MAX_MASKED_ITEMS = 63
@@ -78,29 +80,33 @@ def store_patterns(weighted: DataFrame, **metrics: Column) -> Checkpoint:
     return checkpoint(numbered, baskets=F.coalesce(F.sum("weight"), F.lit(0)), **metrics)
 
 
-def vocabulary(baskets: DataFrame, limit: int = MAX_VOCABULARY) -> list:
-    """The sorted distinct items. They become columns, so more than ``limit`` is an error."""
-    found = baskets.select(F.explode("items").alias("item")).distinct().orderBy("item").take(limit + 1)
-    if len(found) > limit:
-        raise ValueError(f"The baskets hold more than {limit} different items, too many for a matrix")
-    return [row.item for row in found]
+def vocabulary(baskets: DataFrame) -> list[str]:
+    """The sorted distinct item names, which become the columns of a matrix."""
+    return [row.item for row in baskets.select(F.explode("items").alias("item")).distinct().orderBy("item").collect()]
 
 
-def one_hot_flags(baskets: DataFrame, items: Sequence, key: str = "order_id") -> DataFrame:
+def name_list(names: Sequence[str]) -> Column:
+    """Any number of names as one constant array."""
+    return F.from_json(F.lit(json.dumps(list(names))), "array<string>")
+
+
+def one_hot_flags(baskets: DataFrame, items: Sequence[str], key: str = "order_id") -> DataFrame:
     """Per basket, an array ``flags`` that says for each of ``items`` whether the basket holds it."""
-    flags = F.array(*(F.array_contains("items", item) for item in items))
-    return baskets.select(key, flags.cast("array<boolean>").alias("flags"))
+    flags = F.transform(name_list(items), lambda item: F.array_contains("items", item))
+    return baskets.select(key, flags.alias("flags"))
 
 
-def one_hot_matrix(baskets: DataFrame, items: Sequence, key: str = "order_id") -> DataFrame:
-    """Per basket, one boolean column for each of ``items``, named after it.
+def one_hot_matrix(baskets: DataFrame, items: Sequence[str], key: str = "order_id") -> list[DataFrame]:
+    """Per basket, one boolean column for each of ``items``, named after it, in tables of ``MATRIX_COLUMNS`` each.
 
     Spark cannot tell apart column names that differ only in case. Items that clash in that way, with
     each other or with ``key``, get their position in ``items`` appended, as in ``Locks#3``.
     """
-    uses = Counter(str(name).lower() for name in (key, *items))
-    names = [f"{item}#{n}" if uses[str(item).lower()] > 1 else str(item) for n, item in enumerate(items, 1)]
-    return baskets.select(key, *(F.array_contains("items", item).alias(name) for item, name in zip(items, names)))
+    uses = Counter(name.lower() for name in (key, *items))
+    names = [f"{item}#{n}" if uses[item.lower()] > 1 else item for n, item in enumerate(items, 1)]
+    columns = [F.array_contains("items", item).alias(name) for item, name in zip(items, names)]
+    starts = range(0, max(len(columns), 1), MATRIX_COLUMNS)
+    return [baskets.select(key, *columns[start : start + MATRIX_COLUMNS]) for start in starts]
 
 
 def frequent_itemsets(
@@ -190,14 +196,6 @@ def _move_item_to_prefix(remaining: DataFrame, group: Sequence[str]) -> DataFram
     )
 
 
-def maximal_itemsets(itemsets: DataFrame) -> DataFrame:
-    """The frequent itemsets with no frequent superset. Checking supersets one item larger is enough."""
-    known = checkpoint(itemsets).rows
-    members = known.select("items", F.explode("items").alias("item"))
-    covered = members.select(F.array_remove("items", F.col("item")).alias("items"))
-    return known.join(covered.distinct(), "items", "left_anti")
-
-
 def join_contained(patterns: DataFrame, sets: DataFrame, set_column: str) -> DataFrame:
     """Pair each row of ``patterns`` with the rows of ``sets`` whose non-empty itemset it holds.
 

@@ -18,6 +18,9 @@ from tillhouse.operators.joins import join_groups, union_all
 
 RULE_COLUMNS = ("antecedents", "consequents", "support", "confidence", "lift")
 
+# An itemset of up to this many items is split in all ways at once.
+WIDEST_SPLIT = 10
+
 
 class RuleGraph(NamedTuple):
     """``vertices`` has the column ``id``; ``edges`` has ``src``, ``dst`` and ``weight``."""
@@ -46,10 +49,13 @@ def association_rules(itemsets: DataFrame, min_confidence: Threshold = 0.2, by:
 
     Either side may hold several items, whereas MLlib's rules have a single consequent. Subsets of a
     frequent set are frequent, so the counts of both sides are found among ``itemsets``.
+
+    In a wide itemset the consequents grow an item at a time. Confidence can only fall as they do, so a
+    rule that misses the threshold ends its branch (Agrawal and Srikant, 1994).
     """
     share = as_share(min_confidence, "min_confidence")
-    known = checkpoint(itemsets)
-    masked = known.rows.withColumn("mask", F.explode(subset_masks("items")))
+    known = checkpoint(itemsets, wide=F.count_if(F.size("items") > WIDEST_SPLIT))
+    masked = known.rows.where(F.size("items") <= WIDEST_SPLIT).withColumn("mask", F.explode(subset_masks("items")))
     splits = masked.where(F.bit_count("mask") < F.size("items")).select(
         *by,
         subset("items", "mask").alias("antecedents"),
@@ -62,10 +68,27 @@ def association_rules(itemsets: DataFrame, min_confidence: Threshold = 0.2, by:
         counts = known.rows.select(*by, F.col("items").alias(side), F.col("freq").alias(name))
         return join_groups(rules, known.lookup(counts), [*by, side])
 
-    confident = with_count(splits, "antecedents", "antecedent_freq").where(
-        reaches("freq", "antecedent_freq", share)
+    def confident(candidates: DataFrame) -> DataFrame:
+        counted = with_count(candidates.select(*splits.columns), "antecedents", "antecedent_freq")
+        return counted.where(reaches("freq", "antecedent_freq", share))
+
+    found, unfinished = [confident(splits)], known.metrics["wide"]
+    unsplit = {"antecedents": F.col("items"), "consequents": F.slice("items", 1, 0)}
+    growing = known.rows.where(F.size("items") > WIDEST_SPLIT).withColumns(unsplit)
+    while unfinished:
+        level = checkpoint(confident(_with_another_consequent(growing)))
+        growing, unfinished = level.rows, level.count
+        found.append(growing)
+    return with_rule_ratios(with_count(union_all(found), "consequents", "consequent_freq"))
+
+
+def _with_another_consequent(rules: DataFrame) -> DataFrame:
+    """Move one antecedent over, in every way that keeps the consequents ascending, so that no rule arises twice."""
+    item = F.col("item")
+    choices = rules.where(F.size("antecedents") > 1).withColumn("item", F.explode("antecedents"))
+    return choices.where(F.forall("consequents", lambda earlier: earlier < item)).withColumns(
+        {"antecedents": F.array_remove("antecedents", item), "consequents": F.array_append("consequents", item)}
     )
-    return with_rule_ratios(with_count(confident, "consequents", "consequent_freq"))
 
 
 def rule_metrics(rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:

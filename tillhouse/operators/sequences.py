@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.ratios import Threshold, as_share, ratio
@@ -19,36 +19,35 @@ def frequent_sequences(
     a null item only make their key count.
 
     This is prefix growth with pseudo-projection (Pei et al., 2001). Matching each item as early as
-    possible loses no follower, so a key has one row per frequent prefix: the day its match ends. The next
-    item is then matched by the one event whose predecessor is not after that day. Events are reduced to
-    distinct days first, so the calendar bounds the rows of even the busiest key. All joins are on the key
-    alone, which lets the matches stream through a stage without being shuffled or stored.
+    possible loses no follower, so a key has one stored row per frequent prefix: the day its match ends. It
+    also has one row per frequent item, with the days on which it has that item. An item extends a match if
+    its last day is later. A key's work thus depends on the frequent prefixes and items alone, and one that
+    has everything every day costs no more rows than one that has everything a few times.
     """
     share = as_share(min_support, "min_support")
     if max_length < 1:
         raise ValueError(f"max_length must be at least 1, not {max_length}")
-    distinct_events = events.select(key, day, item).toDF("key", "day", "item").dropna(subset=["key", "day"]).distinct()
-    previous_day = F.lag("day").over(Window.partitionBy("key", "item").orderBy("day"))
-    timeline = checkpoint(distinct_events.withColumn("previous_day", previous_day)).rows
-    first_events = timeline.where(F.col("previous_day").isNull())
-    population = first_events.select("key").distinct().count()
+    known_events = events.select(key, day, item).toDF("key", "day", "item").dropna(subset=["key", "day"])
+    by_item = known_events.distinct().groupBy("key", "item")
+    timelines = checkpoint(by_item.agg(F.collect_list("day").alias("days"), F.max("day").alias("last_day"))).rows
+    population = timelines.select("key").distinct().count()
     is_frequent = F.col("freq") >= math.ceil(share * population)
 
     # Items and sequences go by numbers inside the loop, which are much cheaper to count by.
-    counts = first_events.dropna(subset="item").groupBy("item").agg(F.count("*").alias("freq")).where(is_frequent)
+    counts = timelines.dropna(subset="item").groupBy("item").agg(F.count("*").alias("freq")).where(is_frequent)
     singles = checkpoint(counts.withColumns({"sequence": F.array("item"), "number": F.monotonically_increasing_id()}))
     item_numbers = singles.lookup(singles.rows.select("item", F.col("number").alias("item_number")))
-    steps = timeline.join(item_numbers, "item").drop("item")
-    matches = steps.where(F.col("previous_day").isNull()).select(
-        "key", F.col("item_number").alias("prefix"), F.col("day").alias("matched_day")
-    )
-    matched_day = F.col("matched_day")
-    is_next = (F.col("day") > matched_day) & (F.coalesce("previous_day", matched_day) <= matched_day)
+    steps = timelines.join(item_numbers, "item").drop("item")
+    matches = steps.select("key", F.col("item_number").alias("prefix"), F.array_min("days").alias("matched_day"))
+    next_day = F.array_min(F.filter("days", lambda other: other > F.col("matched_day")))
 
     levels = [singles]
     while len(levels) < max_length and levels[-1].count:
         prefixes = levels[-1].lookup(levels[-1].rows.select(F.col("number").alias("prefix"), "sequence"))
-        extended = matches.join(steps.hint("merge"), "key").where(is_next)
+        # Matches that will be extended again are stored. The last and largest are only counted.
+        if len(levels) + 1 < max_length:
+            matches = checkpoint(matches).rows
+        extended = matches.join(steps.hint("merge"), "key").where(F.col("last_day") > F.col("matched_day"))
         counts = extended.groupBy("prefix", "item_number").agg(F.count("*").alias("freq")).where(is_frequent)
         named = counts.join(prefixes, "prefix").join(item_numbers, "item_number")
         level = checkpoint(
@@ -59,7 +58,7 @@ def frequent_sequences(
         levels.append(level)
         numbers = level.lookup(level.rows.select("prefix", "item_number", "number"))
         matches = extended.join(numbers, ["prefix", "item_number"]).select(
-            "key", F.col("number").alias("prefix"), F.col("day").alias("matched_day")
+            "key", F.col("number").alias("prefix"), next_day.alias("matched_day")
         )
     found = union_all(level.rows.select("sequence", "freq") for level in levels)
     return found.withColumn("support", ratio("freq", F.lit(population)))

@@ -10,8 +10,8 @@ from tillhouse.analytics import uploads
 from tillhouse.functions.dates import quarter_start
 from tillhouse.operators import itemsets, rules
 from tillhouse.operators.checkpoints import checkpoint
+from tillhouse.operators.maximal_itemsets import maximal_itemsets
 from tillhouse.plans.workspace import Workspace
-from tillhouse.sources.tables import report_frame
 from tillhouse.warehouse import rfm
 
 MIN_SUPPORT = 0.2
@@ -30,10 +30,10 @@ def basket_analysis(
 ) -> DataFrame:
     """Mine all usable uploads together. Stores the rejected uploads, the itemsets and the graph of strong rules."""
     workspace = Workspace(spark, data_dir, output_dir)
-    lines = uploads.classify_lines(workspace.extract("basket_uploads"))
-    found = analysis.analyze_baskets(uploads.order_lines(lines), min_support, min_confidence)
-    workspace.output.replace_all({"rejected_uploads": uploads.rejected_uploads(lines), **found.tables()})
-    return found.rules.select(*rules.RULE_COLUMNS, rules.is_strong().alias("is_strong"))
+    uploaded = workspace.extract("basket_uploads")
+    found = analysis.analyze_baskets(uploads.order_lines(uploads.classify_lines(uploaded)), min_support, min_confidence)
+    stored = found.store(workspace.output, rejected_uploads=uploads.rejected_uploads(uploaded))
+    return stored.select(*rules.RULE_COLUMNS, rules.is_strong().alias("is_strong"))
 
 
 def basket_upload_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,10 +59,13 @@ def basket_one_hot(spark: SparkSession, data_dir: str, output_dir: str | None =
     workspace = Workspace(spark, data_dir, output_dir)
     stored = checkpoint(workspace.baskets()).rows
     names = itemsets.vocabulary(stored)
+    listed = spark.range(0, 1, 1, 1).select(F.posexplode(itemsets.name_list(names)).alias("index", "category_name"))
+    first_part, *further_parts = itemsets.one_hot_matrix(stored, names)
     workspace.output.replace_all(
         {
-            "basket_vocabulary": report_frame(spark, enumerate(names, 1), "position int, category_name string"),
-            "basket_matrix": itemsets.one_hot_matrix(stored, names),
+            "basket_vocabulary": listed.select((F.col("index") + 1).alias("position"), "category_name"),
+            "basket_matrix": first_part,
+            **{f"basket_matrix_{number}": part for number, part in enumerate(further_parts, 2)},
         }
     )
     return itemsets.one_hot_flags(stored, names)
@@ -184,8 +187,7 @@ def maximal_brand_itemsets(
     workspace = Workspace(spark, data_dir)
     known_brands = itemsets.few_items(workspace.tables.brands, "brand_name")
     brands = itemsets.collect_baskets(workspace.sales_detail, item="brand_name", known_items=known_brands)
-    frequent = itemsets.frequent_itemsets(brands, min_support, min_count=min_count)
-    return itemsets.maximal_itemsets(frequent).drop("baskets")
+    return maximal_itemsets(brands, min_support, min_count)
 
 
 def cross_sell_suggestions(

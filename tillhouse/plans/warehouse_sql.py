@@ -36,7 +36,7 @@ FROM segments
 """
 
 # Each warehouse table: its name, its rows, and the column that holds its money.
-_TABLES = (
+WAREHOUSE_TABLES = (
     ("time_dim", f"SELECT * EXCLUDE (date_key) FROM ({TIME_DIM})", "NULL"),
     ("customer_dim", CUSTOMER_DIM, "NULL"),
     ("product_dim", PRODUCT_DIM, "NULL"),
@@ -51,7 +51,7 @@ WAREHOUSE_REFRESH = union_all(
     SELECT '{name}' AS table_name, count(*) AS row_count, count(*) AS exported_rows,
            sum(CAST({amount} AS DECIMAL(38, 6))) AS amount_total
     FROM ({rows})""",
-    _TABLES,
+    WAREHOUSE_TABLES,
 )
 
 WAREHOUSE_REFRESH_RESTART = f"""
@@ -71,7 +71,7 @@ WAREHOUSE_SCAN = union_all(
     SELECT '{name}' AS table_name, (SELECT list(column_name) FROM (DESCRIBE {rows})) AS "columns",
            count(*) AS row_count
     FROM ({rows})""",
-    _TABLES,
+    WAREHOUSE_TABLES,
 )
 
 # Each column of the seven extracts: its table, its name and its type.
