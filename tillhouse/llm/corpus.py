@@ -14,8 +14,6 @@ STEP_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
-REPEATS_PER_ARRAY = 10_000
-
 
 def whole_text() -> Column:
     """The column ``text`` as valid UTF-8, with null as the empty text."""
@@ -45,11 +43,3 @@ def stored(rows: DataFrame, **metrics: Column) -> Checkpoint:
     """A ``checkpoint`` for steps of corpus size: packed tightly, and with its shuffle files released at once."""
     with session_settings(rows.sparkSession, STEP_SETTINGS):
         return checkpoint(rows, **metrics)
-
-
-def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
-    """Each row as often as its column ``times`` says, with a ``number`` that counts the repeats from 0."""
-    last = F.col(times).cast("long") - 1
-    firsts = F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(REPEATS_PER_ARRAY)))
-    numbers = F.explode(F.sequence(number, F.least(F.col(number) + REPEATS_PER_ARRAY - 1, last)))
-    return rows.where(last >= 0).withColumn(number, firsts).withColumn(number, numbers)

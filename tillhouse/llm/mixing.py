@@ -12,8 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import keyed_rows, repeat_rows, row_key, stored, whole_text
-from tillhouse.operators.joins import attach, join_groups, union_all
+from tillhouse.llm.corpus import keyed_rows, row_key, stored, whole_text
+from tillhouse.operators.joins import attach, join_groups, repeat_rows, union_all
 from tillhouse.operators.ranking import with_running_totals
 
 Weights = Mapping[str | None, float] | Sequence[float]

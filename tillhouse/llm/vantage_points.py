@@ -21,10 +21,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import repeat_rows, stored
+from tillhouse.llm.corpus import stored
 from tillhouse.llm.workers import merge_roots, ship_library
 from tillhouse.operators.checkpoints import Checkpoint
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import repeat_rows, union_all
 
 HALVES = (0x00000000FFFFFFFF, 0xFFFFFFFF00000000)
 ALL_BITS = 0xFFFFFFFFFFFFFFFF
