@@ -35,6 +35,11 @@ SENTENCE_BIAS = -4.0
 MIN_LIFT = 2.0
 MIN_EVIDENCE = 10.83
 
+# A unit of weight costs 1 of log-likelihood at this evidence, and far less at more (Zou, 2006). The
+# ridge shares the blame among words that occur together, so that each is also recognised alone.
+DOUBTFUL_EVIDENCE = 20.0
+RIDGE = 0.2
+
 FITTING_STEPS = 400
 LEARNING_RATE = 0.2
 
@@ -104,18 +109,13 @@ def _scored(documents: DataFrame, model: ToxicityModel, sentence_threshold: floa
 
 
 def fit_toxicity(
-    documents: DataFrame,
-    labels: DataFrame,
-    sample_bytes: int = 64 * 2**20,
-    max_features: int = 50_000,
-    penalty: float = 1.0,
+    documents: DataFrame, labels: DataFrame, sample_bytes: int = 64 * 2**20, max_features: int = 50_000
 ) -> ToxicityModel:
     """Learn from the documents that ``labels``, with ``doc_id`` and ``toxic`` (0 or 1), has a label for.
 
     The model is fitted on whole documents with about ``sample_bytes`` of text at most, half for each label,
     chosen by a hash of the text and weighted back to the true proportions. It considers the ``max_features``
-    that best tell the labels apart. Weights cannot be negative, so harmless words do not excuse a sentence,
-    and each unit of weight must explain ``penalty`` of log-likelihood.
+    that best tell the labels apart. Weights cannot be negative, so harmless words do not excuse a sentence.
 
     Null labels and ids are ignored, null texts are empty, and equal texts count once; of conflicting labels
     the toxic one stands. Without toxic examples every text scores about 0.
@@ -130,7 +130,8 @@ def fit_toxicity(
         partial(_encode_bags, {name: n for n, name in enumerate(features)}),
         "digest long, toxic boolean, sentences array<array<int>>",
     )
-    weights, leak = _fit_noisy_or(bags.toArrow().sort_by("digest"), len(features), clean_weight, penalty)
+    penalties = (DOUBTFUL_EVIDENCE / np.array(list(features.values()))) ** 2
+    weights, leak = _fit_noisy_or(bags.toArrow().sort_by("digest"), clean_weight, penalties)
     return ToxicityModel({name: weight for name, weight in zip(features, weights.tolist()) if weight}, leak)
 
 
@@ -163,7 +164,9 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 yield pa.record_batch({"name": list(counts), "toxic": [toxic] * len(counts), "n": [*counts.values()]})
 
 
-def _telling_features(sample: DataFrame, toxic_count: int, clean_count: int, limit: int) -> list[str]:
+def _telling_features(sample: DataFrame, toxic_count: int, clean_count: int, limit: int) -> dict[str, float]:
+    """The features that speak most for a toxic label, each with the evidence that it does."""
+
     def likelihood(having: Column, among: int) -> Column:
         return sum(F.when(part > 0, part * F.log(part / among)).otherwise(0) for part in (having, among - having))
 
@@ -174,7 +177,8 @@ def _telling_features(sample: DataFrame, toxic_count: int, clean_count: int, lim
     apart = likelihood(toxic, toxic_count) + likelihood(clean, clean_count)
     evidence = 2 * (apart - likelihood(F.col("all"), toxic_count + clean_count))
     telling = counts.where((toxic * clean_count >= MIN_LIFT * clean * toxic_count) & (evidence >= MIN_EVIDENCE))
-    return [row.name for row in telling.orderBy(evidence.desc(), "name").limit(limit).collect()]
+    ranked = telling.select("name", evidence.alias("evidence")).orderBy(F.desc("evidence"), "name")
+    return dict(ranked.limit(limit).collect())
 
 
 def _encode_bags(numbers: Mapping[str, int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +196,7 @@ def _encode_bags(numbers: Mapping[str, int], batches: Iterator[pa.RecordBatch])
         yield batch.drop_columns("text").append_column("sentences", pa.array(bags, pa.list_(pa.list_(pa.int32()))))
 
 
-def _fit_noisy_or(bags: pa.Table, feature_count: int, clean_weight: float, penalty: float) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(bags: pa.Table, clean_weight: float, penalties: np.ndarray) -> tuple[np.ndarray, float]:
     """The weights and the leak that make the labels likeliest, by Adam with weights held at 0 or above."""
     sentences = bags["sentences"].combine_chunks()
     document_of = sentences.value_parent_indices().to_numpy()
@@ -201,7 +205,7 @@ def _fit_noisy_or(bags: pa.Table, feature_count: int, clean_weight: float, penal
     toxic = bags["toxic"].to_numpy()
 
     # The last parameter is the log of the leak's hazard. Two imagined clean documents keep the leak below 1.
-    parameters = np.append(np.zeros(feature_count), math.log(0.05))
+    parameters = np.append(np.zeros(len(penalties)), math.log(0.05))
     momentum, scale = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, FITTING_STEPS + 1):
         leak_hazard = math.exp(parameters[-1])
@@ -209,8 +213,8 @@ def _fit_noisy_or(bags: pa.Table, feature_count: int, clean_weight: float, penal
         hazard = leak_hazard + np.bincount(document_of, _hazard(evidence), len(toxic))
         by_hazard = np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), clean_weight)
         by_evidence = by_hazard[document_of] / (1 + np.exp(-SENTENCE_BIAS - evidence))
-        by_weight = np.bincount(feature_of, by_evidence[sentence_of], feature_count) + penalty
-        gradient = np.append(by_weight, (by_hazard.sum() + 2) * leak_hazard)
+        by_weight = np.bincount(feature_of, by_evidence[sentence_of], len(penalties)) + penalties
+        gradient = np.append(by_weight + RIDGE * parameters[:-1], (by_hazard.sum() + 2) * leak_hazard)
 
         momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.9 * scale + 0.1 * gradient**2
         parameters -= LEARNING_RATE * (1 - step / FITTING_STEPS) * momentum / np.sqrt(scale + 1e-12)
