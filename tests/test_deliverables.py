@@ -16,7 +16,8 @@ def test_every_dashboard_extract_ties_to_the_fact_despite_repeated_ids(spark, me
         name: (rows.columns, rows.count()) for name, rows in stored.items()
     }
     assert {(row.revenue,) for row in listed} == set(fetch(messy_shop, f"WITH {SALES} SELECT sum(amount) FROM sales"))
-    for name, label, of_sale in ("category_brand_months", "brand_name", "brand_name"), ("state_years", "state", "customer_state"):
+    labelled = ("category_brand_months", "brand_name", "brand_name"), ("state_years", "state", "customer_state")
+    for name, label, of_sale in labelled:
         expected = f"WITH {SALES} SELECT {of_sale}, sum(amount), sum(quantity) FROM sales GROUP BY ALL"
         assert_same_rows(stored[name].groupBy(label).sum("revenue", "units").collect(), fetch(messy_shop, expected))
 

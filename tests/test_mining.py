@@ -137,7 +137,7 @@ def test_growing_consequents_gives_the_same_rules_as_splitting_at_once(spark, mo
 
 def test_a_rule_may_have_any_number_of_items(spark):
     whole = list(range(30))
-    without = {missing: [item for item in whole if item not in missing] for n in (1, 2) for missing in combinations(whole, n)}
+    without = {missing: sorted(set(whole) - set(missing)) for n in (1, 2) for missing in combinations(whole, n)}
     rows = [(whole, 10), ([7], 100), *((items, 10 if missing == (7,) else 90) for missing, items in without.items())]
     known = spark.createDataFrame(rows, "items array<int>, freq bigint").withColumn("baskets", F.lit(100))
     found = rules.association_rules(known, 0.5).select("antecedents", "consequents", "confidence")

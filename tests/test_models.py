@@ -102,7 +102,8 @@ def test_a_few_months_of_history_beat_the_best_constant(spark, opened, error_lef
     # Sales with the placeholder date stay in, and must not pass for a long history.
     sales = Workspace(spark, sample_folder("sf0.1")).sales.where(f"order_date >= '{opened}' OR year(order_date) = 1900")
     sales = checkpoint(sales).rows
-    repurchase, spend = (model(sales, JULY).quality.first() for model in (outlook.repurchase_outlook, outlook.spend_outlook))
+    repurchase = outlook.repurchase_outlook(sales, JULY).quality.first()
+    spend = outlook.spend_outlook(sales, JULY).quality.first()
     assert repurchase.mean_squared_error < repurchase.best_constant_error and repurchase.area_under_roc > 0.65
     assert spend.mean_squared_error <= error_left * spend.best_constant_error
 

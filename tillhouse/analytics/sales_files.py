@@ -49,7 +49,7 @@ def read_sales_file(spark: SparkSession, path: str) -> SalesFile:
 def mine_sales_file(
     spark: SparkSession, path: str, output_dir: str | None = None, min_support: float = 0.2, min_confidence: float = 0.2
 ) -> DataFrame:
-    """The association rules of a sales file, each with its counts, whether it ``is_strong``, and the file's ``records``.
+    """The rules of a sales file, each with its counts, whether it ``is_strong``, and the file's ``records``.
 
     Stores the quarantined records, the baskets, the frequent itemsets, the rules and the graph of the
     strong ones. Any of them may be empty.

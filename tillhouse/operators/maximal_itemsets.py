@@ -36,7 +36,7 @@ def maximal_itemsets(baskets: DataFrame, min_support: Threshold = 0.2, min_count
 
 
 def _close_nodes(rows: DataFrame, needed: int) -> DataFrame:
-    """Per node: its closed ``items`` and their ``freq``, the ``open`` items that extend them, and the ``later`` ones."""
+    """Per node: its closed ``items``, their ``freq``, the ``open`` items that extend them, the ``later`` ones."""
 
     def is_later(item: Column) -> Column:
         return F.coalesce(item > F.try_element_at("prefix", F.lit(-1)), F.lit(True))
@@ -71,4 +71,5 @@ def _branch(rows: DataFrame, nodes: Checkpoint, needed: int) -> DataFrame:
     single_steps = F.transform(F.array_intersect("rest", "later"), lambda item: F.array(item))
     steps = F.when(F.col("together") >= needed, leap).otherwise(single_steps)
     stepped = join_skewed(members, nodes.lookup(together), ["prefix"], "left").withColumn("step", F.explode(steps))
-    return stepped.select(F.concat("items", "step").alias("prefix"), F.array_except("rest", "step").alias("rest"), "weight")
+    rest = F.array_except("rest", "step").alias("rest")
+    return stepped.select(F.concat("items", "step").alias("prefix"), rest, "weight")

@@ -123,7 +123,8 @@ def read_csv_records(spark: SparkSession, path: str) -> tuple[list[str], DataFra
         fields = F.when(F.col("unparsed").isNull(), F.array(*(F.coalesce(name, F.lit("")) for name in columns)))
         return header.names, parsed.csv(pattern).select(file, record.alias("record"), fields.alias("fields"))
 
-    lines = spark.read.text(pattern).select(file, without_byte_order_mark("value").alias("record")).where("record != ''")
+    record = without_byte_order_mark("value").alias("record")
+    lines = spark.read.text(pattern).select(file, record).where(F.col("record") != "")
     first = lines.first()
     # A generator parses each line once, however often later filters refer to its fields.
     parsed = lines.where(F.col("record") != F.lit(first and first.record)).withColumn(
