@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.boosting import BoostedTrees, calibrate, sigmoid
-from tillhouse.llm.corpus import keyed_texts, row_key, whole_text
+from tillhouse.llm.corpus import keyed_texts, row_key
 from tillhouse.llm.pii_candidates import KINDS, feature_columns, propose
 
 SPAN_TYPE = "struct<start: long, end: long, kind: string, certain: boolean, probability: double>"
@@ -99,9 +99,13 @@ def find_pii(documents: DataFrame, model: PiiModel) -> DataFrame:
     )
 
     # With four bytes to a character, a piece is found without counting through the text before it.
-    texts = documents.select(row_key().alias("key"), F.encode(whole_text(), "UTF-32").alias("characters"))
-    spans = F.coalesce("spans", F.array().cast(f"array<{SPAN_TYPE}>")).alias("spans")
-    return texts.join(by_document, "key", "left").select("key.doc_id", spans, _redacted().alias("redacted"))
+    has_spans = F.col("spans").isNotNull()
+    characters = F.when(has_spans, F.encode("text", "UTF-32"))
+    return keyed_texts(documents).join(by_document, "key", "left").withColumn("characters", characters).select(
+        "key.doc_id",
+        F.coalesce("spans", F.array().cast(f"array<{SPAN_TYPE}>")).alias("spans"),
+        F.when(has_spans, _redacted()).otherwise(F.col("text")).alias("redacted"),
+    )
 
 
 def _redacted() -> Column:
