@@ -86,5 +86,6 @@ def test_job_flags_the_documents_that_quote_an_item(spark, medium_sample):
         quotes = set().union(*(runs(text, length) for text, in read_rows(medium_sample, "benchmark", "text")))
         return {n for n, text in read_rows(medium_sample, "documents", "doc_id", "text") if runs(text, length) & quotes}
 
-    flagged = {row.doc_id for row in queries.benchmark_contamination(spark, medium_sample).collect() if row.contaminated}
+    judged = queries.benchmark_contamination(spark, medium_sample).collect()
+    flagged = {row.doc_id for row in judged if row.contaminated}
     assert set() < quoting(13) <= flagged <= quoting(4)

@@ -9,6 +9,7 @@ from tillhouse.llm import queries
 from tillhouse.llm.licenses import NOTICES, Notice, NoticeFinder, scan_licenses
 
 BASE_LABELS = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+PIECES = ["ab", "abc", "cab", "a", "b", "c", " ", " ", "ab ca"]
 
 
 def words_of(text: str | None) -> list[str]:
@@ -25,11 +26,12 @@ def edit_distance(first: str, second: str) -> int:
 
 
 @settings(max_examples=300)
-@given(st.lists(st.sampled_from(["ab", "abc", "cab", "a", "b", "c", " ", " ", "ab ca"]), max_size=12), st.integers(0, 2))
+@given(st.lists(st.sampled_from(PIECES), max_size=12), st.integers(0, 2))
 def test_seeds_miss_no_match_within_the_edits(pieces, max_edits):
     text, phrase = " ".join("".join(pieces).split()), "ab cab ab"
     bounds = [word.span() for word in re.finditer(r"\S+", text)]
-    runs = {(start, end): edit_distance(text[start:end], phrase) for start, _ in bounds for _, end in bounds if start < end}
+    spans = [(start, end) for start, _ in bounds for _, end in bounds if start < end]
+    runs = {(start, end): edit_distance(text[start:end], phrase) for start, end in spans}
     _, matches = NoticeFinder([Notice(phrase, "label", max_edits)]).scan(text)
     found = {(start, end): edits for _, start, end, _, _, edits in matches}
     assert all(runs[span] == edits <= max_edits for span, edits in found.items())

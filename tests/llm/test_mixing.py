@@ -63,7 +63,8 @@ def test_the_mix_of_odd_rows_holds_the_planned_copies(spark):
     assert_follows_targets(plan, rows)
     mixed = mix_sources(docs, (5, 2, 1))
     assert mixed.columns == docs.columns
-    assert in_order(mixed.select("doc_id").collect()) == in_order([row.doc_id] for row in plan for _ in range(row.copies))
+    planned = [[row.doc_id] for row in plan for _ in range(row.copies)]
+    assert in_order(mixed.select("doc_id").collect()) == in_order(planned)
 
 
 def test_no_documents_give_no_rows(spark):

@@ -13,7 +13,7 @@ from tillhouse.llm.boosting import BoostedTrees, calibrate, sigmoid
 from tillhouse.llm.pii import find_pii, fit_pii
 from tillhouse.llm.pii_examples import made_up_examples
 
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def digits_of(value: str) -> list[int]:
@@ -59,12 +59,14 @@ def test_trees_learn_an_interaction_and_spark_applies_them_alike(spark):
 def test_calibration_undoes_overconfidence():
     chance = np.random.default_rng(0)
     true_odds = chance.normal(0, 2, 20_000)
-    assert calibrate(4 * true_odds + 2, chance.random(20_000) < sigmoid(true_odds)) == pytest.approx((0.25, -0.5), abs=0.05)
+    labels = chance.random(20_000) < sigmoid(true_odds)
+    assert calibrate(4 * true_odds + 2, labels) == pytest.approx((0.25, -0.5), abs=0.05)
 
 
 def test_certain_spans_equal_the_plain_patterns(spark, model):
     chance = random.Random(1)
-    pieces = [*"@@..  -+(0_é\n", "\U0001f600", "a", "b.c", "x@y.z", "1", "25", "255", "256", "1.2", ".003", "4111", "+1 ", "59"]
+    pieces = [*"@@..  -+(0_é\n", "\U0001f600", "a", "b.c", "x@y.z"]
+    pieces += ["1", "25", "255", "256", "1.2", ".003", "4111", "+1 ", "59"]
     texts = ["".join(chance.choices(pieces, k=40)) for _ in range(500)]
     texts += ["".join(chance.choices("0123456789  -..+", k=80)) for _ in range(500)]
     found = find_pii(documents(spark, enumerate(texts)), model).collect()
@@ -83,7 +85,7 @@ def test_format_and_context_decide_the_other_spans(spark, model):
         "paid 4111 1111 1111 1111 12 27": "paid [CARD] 12 27",
         "my card 4111111111111112 is wrong": "my card [CARD] is wrong",
         "+1 (202) 555-0143 198.51.100.27": "[PHONE] [IP]",
-        f"{BYTE_ORDER_MARK}\U0001f600 a@b.example{BYTE_ORDER_MARK}é": f"{BYTE_ORDER_MARK}\U0001f600 [EMAIL]{BYTE_ORDER_MARK}é",
+        f"{BOM}\U0001f600 a@b.example{BOM}é": f"{BOM}\U0001f600 [EMAIL]{BOM}é",
     }
     harmless = ["Your order 2025550143 shipped", "buy 12 @ 4.50", "at 12:30:45 on 2024-05-17", "or 4111111111111112 so"]
     expected = redactions | {text: text for text in harmless}

@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.support import odd_rows, prose, read_rows, table
+from tillhouse.llm.__main__ import main
 from tillhouse.llm.corpus import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -45,3 +46,9 @@ def test_the_whole_run_writes_one_unbroken_stream(spark, small_sample):
     rows = sorted(corpus_pipeline.run(spark, small_sample).collect(), key=lambda row: row.start)
     assert [row.start for row in rows] == [0, *(row.start + row.n_tokens for row in rows[:-1])]
     assert [row.doc_id for row in rows] == sorted(row.doc_id for row in rows)
+
+
+def test_the_command_line_saves_a_result_and_its_token_files(spark, small_sample, tmp_path):
+    main(["token_export", small_sample, str(tmp_path / "result"), str(tmp_path / "tokens")])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == len(read_rows(small_sample, "documents", "doc_id"))
+    assert (tmp_path / "tokens" / "header.json").exists()

@@ -64,8 +64,8 @@ def test_spliced_and_odd_texts_equal_brute_force(spark, scattered, options):
     source = prose(2, 300)
     pieces = [source[start : start + chance.randint(30, 200)] for start in chance.choices(range(1500), k=40)]
     rows = [(n * 7 % 61 - 20, "|".join(chance.choices(pieces, k=3)) + "ab" * chance.randint(0, 70)) for n in range(61)]
-    rows += [(2**63 - 1, source), (-(2**63), "a" * 80), (70, source), (None, source), (200, prose("long", 15_000)[-900:])]
-    rows += odd_rows(100, long_words=15_000)
+    rows += [(2**63 - 1, source), (-(2**63), "a" * 80), (70, source), (None, source)]
+    rows += [(200, prose("long", 15_000)[-900:]), *odd_rows(100, long_words=15_000)]
     assert found(spark, rows, *options) == brute_force(rows, options[0])
 
 

@@ -45,7 +45,8 @@ def test_offending_sentences_are_found_without_sentence_labels(spark, model):
     first, second, third = sentences(-1, 3)
     text = f"\U0001f600 {first} You BLAGGARD, you! {second}\nwhat zorkwits they are\n{third}"
     row = score_toxicity(documents(spark, [(1, text)]), model).first()
-    assert [text[found.start : found.end] for found in row.sentences] == ["You BLAGGARD, you!", "what zorkwits they are"]
+    offending = [text[found.start : found.end] for found in row.sentences]
+    assert offending == ["You BLAGGARD, you!", "what zorkwits they are"]
     one, other = (found.score for found in row.sentences)
     assert row.score == pytest.approx(1 - (1 - model.leak) * (1 - one) * (1 - other), abs=1e-3)
 

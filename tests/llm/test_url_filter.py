@@ -17,8 +17,8 @@ RULES = dict.fromkeys(queries.ALLOWED_URLS, "allow") | dict.fromkeys(queries.BLO
 def by_rule(page_id: int | None, url: str | None) -> tuple:
     found = re.search("://([^/?#]*)([^?#]*)", url or "")
     host, path = (found[1].encode().lower().decode(), found[2]) if found else ("", "")
-    parts = {rule: rule.partition("/") for rule in RULES}
-    fitting = (rule for rule, (own, _, rest) in parts.items() if f".{host}".endswith(f".{own}") and path.startswith(f"/{rest}"))
+    of_host = (rule for rule in RULES if f".{host}".endswith("." + rule.split("/")[0]))
+    fitting = (rule for rule in of_host if path.startswith(rule[rule.index("/") :]))
     rule = max(fitting, key=len, default=None)
     return page_id, host, path, rule, RULES.get(rule)
 
@@ -29,8 +29,9 @@ def ruled(judged: list) -> list[tuple]:
 
 
 def test_rules_on_odd_urls(spark):
-    urls = [None, "", "example.org/es/", "://", "http://example.org", "HTTP://WWW.Example.ORG/es/x", "x://org/", "x://É.com/"]
-    urls += ["x://badexample.org/es/", "x://example.org/en/12?a=/b#c", "x://example.org/EN/1", "x://a.com?/de/", "x://a.com/de"]
+    urls = [None, "", "example.org/es/", "://", "http://example.org", "HTTP://WWW.Example.ORG/es/x"]
+    urls += ["x://org/", "x://É.com/", "x://a.com?/de/", "x://a.com/de"]
+    urls += ["x://badexample.org/es/", "x://example.org/en/12?a=/b#c", "x://example.org/EN/1"]
     urls += ["x://a.com:80/de/", "x://a.com/fr/y://b.org/", "x://a.com/de/\n1", f"x://{'a.' * 50_000}com/de/"]
     rows = [(n, url, None) for n, url in enumerate(urls)] + [(None, urls[5], "<a " * 100_000)] * 2
     rules = rule_table(spark, queries.ALLOWED_URLS, queries.BLOCKED_URLS)
@@ -69,7 +70,7 @@ def test_scores_solve_the_linear_system(spark):
     linked[tuple(np.transpose(edges))] = 1
     np.fill_diagonal(linked, 0)
 
-    seed_table = table(spark, [(n, *row) for n, row in enumerate(seeds.tolist())], "host long, trust double, distrust double")
+    seed_table = table(spark, zip(range(30), *seeds.T.tolist()), "host long, trust double, distrust double")
     found = propagate(seed_table, table(spark, edges, "src long, dst long"), damping=0.5, tolerance=1e-4).collect()
     for column, (name, steps) in enumerate({"trust": linked, "distrust": linked.T}.items()):
         shares = 0.5 * steps / np.maximum(steps.sum(axis=1, keepdims=True), 1)

@@ -35,7 +35,13 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, names: Sequence[str], rows: np.ndarray, labels: np.ndarray, trees: int = 24, depth: int = 4, rate: float = 0.5
+        cls,
+        names: Sequence[str],
+        rows: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 24,
+        depth: int = 4,
+        rate: float = 0.5,
     ) -> "BoostedTrees":
         """Each tree takes a Newton step on the logistic loss that the earlier ones leave (Friedman, 2001).
 

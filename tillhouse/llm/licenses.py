@@ -6,6 +6,7 @@ far slower search with errors.
 """
 
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
@@ -136,7 +137,8 @@ class NoticeFinder:
         ends = range(max(1, expected_end - slack), min(len(plain), expected_end + slack) + 1)
         for start in (start for start in starts if start == 0 or plain[start - 1] == " "):
             for end in (end for end in ends if end == len(plain) or plain[end] == " "):
-                fits = (edits for edits, within in enumerate(self.patterns[notice]) if within.fullmatch(plain[start:end]))
+                run = plain[start:end]
+                fits = (edits for edits, within in enumerate(self.patterns[notice]) if within.fullmatch(run))
                 if (edits := next(fits, None)) is not None:
                     yield _Match(start, end, edits, notice)
 
@@ -154,9 +156,9 @@ def _best(matches: set[_Match]) -> list[_Match]:
 
 def _locate(text: str, plain: str, matches: list[_Match]) -> Iterator[tuple]:
     """Matches in order of their start, moved from the plain words to the original text."""
-    spans = [word.span() for word in WORD.finditer(text)]
+    starts = array("q", (word.start() for word in WORD.finditer(text)))
     word = counted_to = 0
     for start, end, edits, notice in matches:
         word, counted_to = word + plain.count(" ", counted_to, start), start
-        last_word = word + plain.count(" ", start, end)
-        yield word, spans[word][0], spans[last_word][1], notice.label, notice.phrase, edits
+        last_word = WORD.match(text, starts[word + plain.count(" ", start, end)])
+        yield word, starts[word], last_word.end(), notice.label, notice.phrase, edits

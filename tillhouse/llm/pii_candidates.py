@@ -163,10 +163,8 @@ def _matches(texts: DataFrame) -> DataFrame:
         f"values_{n}": F.when(F.col(generator.hint), F.regexp_extract_all("text", F.lit(generator.pattern), 0))
         for n, generator in enumerate(GENERATORS)
     }
-    runs = (
-        F.when(F.size(name) > 0, F.struct(F.col(name).alias("values"), F.split("text", generator.pattern).alias("gaps")))
-        for name, generator in zip(values, GENERATORS)
-    )
+    gaps = (F.split("text", generator.pattern).alias("gaps") for generator in GENERATORS)
+    runs = (F.when(F.size(name) > 0, F.struct(F.col(name).alias("values"), own)) for name, own in zip(values, gaps))
 
     def in_context(value: Column, number: Column) -> Column:
         gap, next_gap = F.get("run.gaps", number), F.get("run.gaps", number + 1)

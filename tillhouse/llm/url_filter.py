@@ -36,7 +36,7 @@ def rule_table(spark: SparkSession, allow: Iterable[str] = (), block: Iterable[s
 def judge_pages(
     pages: DataFrame, rules: DataFrame, min_distrust: float = 0.3, damping: float = 0.85, tolerance: float = 1e-3
 ) -> DataFrame:
-    """For every page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, and its host's ``trust`` and ``distrust``.
+    """For every page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust``.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; ``rules`` has ``host``, ``path`` and ``verdict``, which
     is "allow" or "block". A rule fits its host and all subdomains if the page's path starts with its own.

@@ -11,7 +11,7 @@ The upper levels of a tree are drawn from a sample and deal the fingerprints int
 levels are built inside the task that searches a shard.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -146,7 +146,7 @@ def _split_shards(points: DataFrame, large: Checkpoint, max_distance: int, shard
     return groups.applyInArrow(route, "half long, shard long, fingerprint long")
 
 
-def _descend(points: np.ndarray, sample: np.ndarray, choose, enough: float, path: str) -> Iterator[tuple]:
+def _descend(points: np.ndarray, sample: np.ndarray, choose: Callable, enough: float, path: str) -> Iterator[tuple]:
     """``points`` by the leaves of a tree that is grown until a branch has no more than ``enough`` of ``sample``."""
     split = choose(sample) if len(sample) > enough or not path else None
     if split is None:
@@ -160,4 +160,5 @@ def _tile(points: np.ndarray, draws: np.ndarray, stripes: int) -> Iterator[tuple
     """For a crowd too dense for any split: random stripes, and a shard for every two, so that all pairs meet."""
     for stripe in np.unique(draws % stripes).tolist():
         members = points[draws % stripes == stripe]
-        yield from ((f"{min(stripe, other)}-{max(stripe, other)}", members) for other in range(stripes) if other != stripe)
+        for other in (*range(stripe), *range(stripe + 1, stripes)):
+            yield f"{min(stripe, other)}-{max(stripe, other)}", members
