@@ -19,7 +19,7 @@ from tillhouse.llm.huffman import Codebook, code_lengths
 from tillhouse.llm.token_files import read_token_files, write_token_files
 
 SPACES = [" ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}"]
-FRAGMENTS = [*SPACES, "a", "the", "é", "à", "ß", "'s", "'", "12", "!", "\0", "\U0001f600", "<|endoftext|>"]
+FRAGMENTS = [*SPACES, "a", "the", "é", "à", "ß", "'s", "'", "12", "!", ".", ",", "\0", "\U0001f600", "<|endoftext|>"]
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> Path:
@@ -81,10 +81,11 @@ def test_word_by_word_gives_the_ids_of_the_whole_text(plain_ids, texts):
 
 
 def test_a_full_memory_of_words_changes_no_id(plain_ids, monkeypatch):
-    monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 200)
     encoder = tokenizing.TextEncoder(tokenizer_file().read_text(), 2)
     for text in (prose(1, 40), prose(2, 90), prose(1, 45)):
-        assert ids_by_text(encoder, [text]) == [plain_ids(text)] and len(encoder.known) <= 50
+        assert ids_by_text(encoder, [text]) == [plain_ids(text)]
+        assert 0 < sum(map(len, encoder.known_words.to_pylist())) <= 200
 
 
 def test_other_tokenizers_see_whole_texts():

@@ -1,67 +1,96 @@
 """Token ids of many texts at once, with each distinct word sent through the tokenizer only once."""
 
 import json
+import os
 from functools import lru_cache
-from itertools import chain
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillhouse.llm.workers import bytes_and_offsets, cut_bytes, slices_by_size
 
 # Every character that a tokenizer may take for white space. None lies beyond the basic plane.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(2**16))))
 
-# A worker remembers the ids of this many short words, and hands the tokenizer this many bytes at a time.
-REMEMBERED_WORDS = 400_000
-LONGEST_REMEMBERED_WORD = 32
-ENCODED_BYTES = 2**17
+# A worker remembers the ids of its commonest words up to this many bytes of them.
+REMEMBERED_BYTES = 2**23
+
+# New words are handed to the tokenizer end to end, in strings of about this many bytes.
+ENCODED_BYTES = 2**11
 
 
 class TextEncoder:
     """Gives the ids that ``Tokenizer.encode(text, add_special_tokens=False)`` gives, then ``end_id``."""
 
     def __init__(self, tokenizer_json: str, end_id: int):
+        # Spark already runs one task per core, so threads of the tokenizer's own would only contend.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        vocabulary, settings = self.tokenizer.get_vocab(), json.loads(tokenizer_json)
         self.end_id = end_id
-        self.id_count = max(end_id, *self.tokenizer.get_vocab().values()) + 1
+        self.id_count = max(end_id, *vocabulary.values()) + 1
         self.id_type = np.min_scalar_type(self.id_count - 1).newbyteorder("<")
-        self.by_word = _splits_before_spaces(json.loads(tokenizer_json))
-        self.known: dict[str, bytes] = {}
+        self.by_word = _stops_at_word_ends(settings) and vocabulary.keys() >= set(ByteLevel.alphabet())
+
+        # A byte-level token has one character for each byte it stands for.
+        self.token_bytes = np.zeros(self.id_count, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for token in settings["added_tokens"]:
+            self.token_bytes[token["id"]] = len(token["content"].encode())
+
+        self.known_words = self.known_ids = pa.array([], pa.large_binary())
+        self.known_counts = np.zeros(0)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which those of each start and the last end."""
+        ids, offsets = self._encode_by_word(texts) if self.by_word else self._encode_whole(texts)
+        return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        parts = [np.zeros(0, self.id_type)]
+        for text in texts.cast(pa.large_string()):
+            (encoding,) = self.tokenizer.encode_batch_fast([text.as_py()], add_special_tokens=False)
+            parts.append(np.array(encoding.ids, self.id_type))
+        return np.concatenate(parts), np.cumsum(list(map(len, parts)))
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, text_offsets = bytes_and_offsets(texts)
-        is_cut = np.zeros(len(content) + 1, bool)
+        is_cut = _is_word_end(content)
         is_cut[text_offsets] = True
-        if self.by_word:
-            is_cut[_word_ends(content)] = True
         cuts = np.flatnonzero(is_cut)
-        words = cut_bytes(content, cuts).dictionary_encode()
-        word_ids = self._look_up(words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist())
-        id_bytes, word_offsets = bytes_and_offsets(word_ids.take(words.indices))
-        offsets = word_offsets[np.searchsorted(cuts, text_offsets)] // self.id_type.itemsize
-        return np.insert(id_bytes.view(self.id_type), offsets[1:], self.end_id), offsets + np.arange(len(offsets))
-
-    def _look_up(self, words: list[str]) -> pa.Array:
-        found = list(map(self.known.get, words))
-        missing = [n for n, ids in enumerate(found) if ids is None]
-        for part in slices_by_size(np.array([len(words[n]) for n in missing], int), ENCODED_BYTES):
-            for n, ids in zip(missing[part], self._tokenize([words[n] for n in missing[part]])):
-                found[n] = ids
-        # When full, start afresh from the words in current use.
-        if len(self.known) + len(missing) > REMEMBERED_WORDS:
-            self.known, missing = {}, range(min(len(words), REMEMBERED_WORDS))
-        self.known.update((words[n], found[n]) for n in missing if len(words[n]) <= LONGEST_REMEMBERED_WORD)
-        return pa.array(found, pa.large_binary())
-
-    def _tokenize(self, words: list[str]) -> np.ndarray:
-        ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        offsets = np.cumsum([0, *map(len, ids)]) * self.id_type.itemsize
-        return cut_bytes(np.fromiter(chain.from_iterable(ids), self.id_type), offsets).to_numpy(zero_copy_only=False)
+
+        # The known words go first, so they keep their numbers and the new ones follow.
+        known = len(self.known_words)
+        numbered = pa.concat_arrays([self.known_words, cut_bytes(content, cuts)]).dictionary_encode()
+        words, numbers = numbered.dictionary, numbered.indices[known:].to_numpy()
+        word_ids = pa.concat_arrays([self.known_ids, self._encode_words(words[known:])])
+        self._remember(words, word_ids, np.bincount(numbers, minlength=len(words)).astype(float))
+
+        id_bytes, word_offsets = bytes_and_offsets(word_ids.take(numbers))
+        return id_bytes.view(self.id_type), word_offsets[np.searchsorted(cuts, text_offsets)] // self.id_type.itemsize
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Neighbours share a call wherever the tokenizer is sure to part them again."""
+        content, offsets = bytes_and_offsets(words)
+        is_break = ~_is_word_end(content)[offsets]
+        is_break[[part.start for part in slices_by_size(np.diff(offsets), ENCODED_BYTES)]] = True
+        ids, _ = self._encode_whole(cut_bytes(content, offsets[is_break]))
+        first_ids = np.searchsorted(np.cumsum(self.token_bytes[ids]), offsets, side="right")
+        return cut_bytes(ids, first_ids * self.id_type.itemsize)
+
+    def _remember(self, words: pa.Array, word_ids: pa.Array, counts: np.ndarray) -> None:
+        """Keep the words with the most uses per byte. Old uses fade, so the choice follows the corpus."""
+        counts[: len(self.known_counts)] += 0.95 * self.known_counts
+        sizes = np.diff(bytes_and_offsets(words)[1])
+        by_merit = np.argsort(-counts / sizes)
+        kept = np.empty(len(words), bool)
+        kept[by_merit] = np.cumsum(sizes[by_merit]) <= REMEMBERED_BYTES
+        self.known_words, self.known_ids, self.known_counts = words.filter(kept), word_ids.filter(kept), counts[kept]
 
 
 @lru_cache(maxsize=1)
@@ -70,21 +99,32 @@ def shared_encoder(tokenizer_json: str, end_id: int) -> TextEncoder:
     return TextEncoder(tokenizer_json, end_id)
 
 
-def _splits_before_spaces(settings: dict) -> bool:
-    """Whether no token or rule of this tokenizer reaches from a word into the white space after it."""
+def _stops_at_word_ends(settings: dict) -> bool:
+    """Whether no token or rule of this tokenizer reaches across the end of a word."""
     splitter = settings["pre_tokenizer"] or {}
-    is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    takes_spaces = (
-        token["rstrip"] or token["single_word"] or set(token["content"]) & set(WHITE_SPACE)
+    if splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True) or splitter["add_prefix_space"]:
+        return False
+    marks_words = any(settings["model"].get(name) for name in ("continuing_subword_prefix", "end_of_word_suffix"))
+    reaches_across = any(
+        token["rstrip"] or token["single_word"] or set(token["content"]) & set(WHITE_SPACE + ".,")
         for token in settings["added_tokens"]
     )
-    return is_byte_level and not (splitter["add_prefix_space"] or settings["normalizer"] or any(takes_spaces))
+    return settings["model"].get("type") == "BPE" and not (settings["normalizer"] or marks_words or reaches_across)
+
 
+def _is_word_end(content: np.ndarray) -> np.ndarray:
+    """For each offset up to the length, whether a byte-level tokenizer cuts there whatever else is around.
 
-def _word_ends(content: np.ndarray) -> np.ndarray:
-    """Positions of spaces and line breaks that certainly follow something other than white space."""
+    It does before a space or line break that follows no white space, and between a letter and a stop or comma.
+    """
     could_be_space = np.zeros((256, 256), bool)
     for encoded in map(str.encode, WHITE_SPACE):
         could_be_space[encoded[-2] if len(encoded) > 1 else slice(None), encoded[-1]] = True
-    before = np.flatnonzero((content[2:] == ord(" ")) | (content[2:] == ord("\n")))
-    return before[~could_be_space[content[before], content[before + 1]]] + 2
+    is_letter = np.isin(np.arange(256), list(ascii_letters.encode()))
+
+    is_end = np.zeros(len(content) + 1, bool)
+    spaces = np.flatnonzero((content[2:] == ord(" ")) | (content[2:] == ord("\n")))
+    is_end[2:][spaces] = ~could_be_space[content[spaces], content[1:][spaces]]
+    stops = np.flatnonzero((content[1:] == ord(".")) | (content[1:] == ord(",")))
+    is_end[1:][stops] = is_letter[content[stops]]
+    return is_end
