@@ -45,16 +45,38 @@ def test_overlaps_are_located_whatever_the_case_and_punctuation(spark):
     ]
 
 
+@pytest.fixture
+def two_word_language(spark):
+    """Documents, a benchmark, and by brute force the items that each document overlaps."""
+    chance = random.Random(3)
+    items = [chance.choices("xy", k=length) for length in (5, 13, 12, 9, 14, 10, 20, 7, 30)]
+    texts = [chance.choices("xy", k=chance.randint(0, 30)) for _ in range(120)] + items
+    expected = {(n, m) for n, text in enumerate(texts) for m, item in enumerate(items) if overlaps(text, item)}
+    assert len({item for _, item in expected}) == len(items) - 1
+    docs, questions = (enumerate(map(" ".join, words)) for words in (texts, items))
+    return documents(spark, docs), benchmark(spark, questions), expected
+
+
 @pytest.mark.parametrize("broadcast_rows", [300_000, -1])
-def test_texts_of_two_words_equal_brute_force(spark, monkeypatch, broadcast_rows):
+def test_overlaps_equal_brute_force(two_word_language, monkeypatch, broadcast_rows):
     monkeypatch.setattr(checkpoints, "BROADCAST_ROWS", broadcast_rows)
-    chance = random.Random(3)
-    items = [chance.choices("xy", k=length) for length in (5, 7, 9, 10, 12, 13, 14, 20, 30)]
-    texts = [chance.choices("xy", k=chance.randint(0, 30)) for _ in range(120)]
-    docs, tests = documents(spark, enumerate(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items)))
-    expected = {n: sum(overlaps(text, item) for item in items) for n, text in enumerate(texts)}
-    assert {row.doc_id: row.n_items for row in flag_contaminated(docs, tests).collect()} == expected
-    assert len(set(expected.values())) > 3
+    docs, items, expected = two_word_language
+    assert set(map(tuple, find_overlaps(docs, items).select("key.doc_id", "item_id").collect())) == expected
+
+
+@pytest.mark.parametrize("crowded_seed", [0, 1])
+def test_lengthened_seeds_find_every_document_and_its_lowest_item(two_word_language, crowded_seed):
+    docs, items, expected = two_word_language
+    flagged = flag_contaminated(docs, items, crowded_seed=crowded_seed).where("contaminated")
+    assert dict(flagged.select("doc_id", "item_id").collect()) == dict(sorted(expected, reverse=True))
+
+
+def test_a_template_is_not_paired_with_every_item_that_uses_it(spark):
+    template = " ".join(ITEM[:14])
+    items = [(n, f"{template} {prose(n, 15)}") for n in range(300)]
+    docs = documents(spark, [(1, f"{template} and so on"), (2, " ".join(ITEM[:9])), (3, items[77][1])])
+    found = find_overlaps(docs, benchmark(spark, items)).select("key.doc_id", "item_id", "n_words")
+    assert in_order(found.collect()) == [(1, 0, 14), (3, 0, 14), (3, 77, 29)]
 
 
 def test_odd_rows_are_judged_by_their_own_text(spark):
@@ -67,8 +89,8 @@ def test_odd_rows_are_judged_by_their_own_text(spark):
 
 
 def test_empty_tables(spark):
-    rows = [(1, " ".join(ITEM))]
-    assert in_order(flag_contaminated(documents(spark, rows), benchmark(spark, [])).collect()) == [(1, False, 0, 0)]
+    rows, clean = [(1, " ".join(ITEM))], (1, False, None, None, None)
+    assert in_order(flag_contaminated(documents(spark, rows), benchmark(spark, [])).collect()) == [clean]
     assert flag_contaminated(documents(spark, []), benchmark(spark, rows)).collect() == []
 
 

@@ -6,10 +6,11 @@ no unbroken run of as many words may be left. Equal seeds are only hints: the wo
 Everything here is built from Spark's own functions.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import keyed_rows, keyed_texts, stored, whole_text
@@ -28,6 +29,7 @@ def find_overlaps(
     min_words: int = 13,
     max_substitutions: int = 2,
     masks: Sequence[str] = MASKS,
+    crowded_seed: int = 256,
 ) -> DataFrame:
     """Where ``min_words`` or more consecutive words of a benchmark item recur, up to ``max_substitutions`` replaced.
 
@@ -38,20 +40,30 @@ def find_overlaps(
     Returns the longest overlap of each alignment of a document and an item, from its first equal word to its
     last: the document's ``key``, ``item_id``, ``doc_word`` and ``item_word`` (where it starts in each, from 0)
     and ``n_words``.
+
+    A seed that occurs more than ``crowded_seed`` times in the benchmark, as in the template of its questions,
+    would pair every document that has it with all those items. It is lengthened until it proves an overlap by
+    itself, and of the items that share even that, the one with the lowest id stands for all. No document is missed.
     """
     tolerances = [_sure_substitutions(masks, length, max_substitutions) for length in range(min_words + 1)]
     if tolerances[-1] < max_substitutions:
         raise ValueError(f"The masks would miss some overlaps of {min_words} words with {max_substitutions} replaced")
     items = stored(benchmark.select("item_id", _words(whole_text()).alias("words")).distinct())
-    item_seeds = stored(
-        _seeds(items.rows, masks).select("item_id", "seed", F.col("position").alias("item_word")).distinct()
-    )
     texts = keyed_texts(documents)
-
-    seeds = _seeds(texts.select("key", _words(F.col("text")).alias("words")), masks)
+    item_seeds = stored(_seeds(items.rows.withColumn("size", F.size("words")), masks, min_words))
+    seeds = _seeds(texts.select("key", _words(F.col("text")).alias("words")), masks, min_words, among=item_seeds.rows)
+
+    crowded = stored(item_seeds.rows.groupBy("seed").count().where(F.col("count") > crowded_seed))
+    if crowded.count:
+        ways = _ways_to_lengthen(masks, tolerances)
+        fitting = F.filter(ways, lambda way: _lies_in_item(way, min_words))
+        by_id = F.rank().over(Window.partitionBy("seed").orderBy(F.when(F.col("is_crowded"), F.col("item_id"))))
+        item_seeds = stored(_lengthened(item_seeds.rows, crowded, fitting).withColumn("rank", by_id).where("rank = 1"))
+        seeds = _lengthened(seeds, crowded, ways)
+
+    places = item_seeds.rows.select("item_id", "seed", F.col("position").alias("item_word"))
     alignments = stored(
-        _possibly_among(seeds, item_seeds.rows)
-        .join(item_seeds.lookup(), "seed")
+        seeds.join(item_seeds.lookup(places), "seed")
         .groupBy("key", "item_id", (F.col("position") - F.col("item_word")).alias("shift"))
         .agg(F.min("item_word").alias("first_hit"), F.max("item_word").alias("last_hit"))
     )
@@ -73,20 +85,20 @@ def find_overlaps(
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """For every row: ``doc_id``, ``contaminated``, ``n_items`` and ``longest_overlap`` by ``find_overlaps``.
+    """For every row: ``doc_id`` and whether it is ``contaminated``, by ``find_overlaps``.
+
+    If so, it also has the lowest ``item_id`` that it overlaps, with ``doc_word`` and ``n_words`` of the longest
+    overlap with that item, the earliest of equally long ones.
 
     Null and empty texts, in either table, overlap nothing, and so an empty benchmark leaves all documents
-    clean. Every row is judged by its own text, also where ids are null or repeat; items count once per id.
+    clean. Every row is judged by its own text, also where ids are null or repeat; a null item id is the lowest.
     Texts may have any length, other columns are ignored, and no documents give no rows.
     """
-    overlaps = find_overlaps(documents, benchmark, **options)
-    found = stored(
-        overlaps.groupBy("key").agg(
-            F.size(F.collect_set(F.struct("item_id"))).alias("n_items"), F.max("n_words").alias("longest_overlap")
-        )
-    )
-    flagged = keyed_texts(documents).join(found.lookup(), "key", "left").fillna(0, ["n_items", "longest_overlap"])
-    return flagged.select("key.doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "longest_overlap")
+    overlap = F.struct("item_id", (-F.col("n_words")).alias("shortness"), "doc_word", "n_words")
+    found = stored(find_overlaps(documents, benchmark, **options).groupBy("key").agg(F.min(overlap).alias("first")))
+    contaminated = F.col("first").isNotNull().alias("contaminated")
+    judged = keyed_texts(documents).join(found.lookup(), "key", "left")
+    return judged.select("key.doc_id", contaminated, "first.item_id", "first.doc_word", "first.n_words")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -116,21 +128,64 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.upper(text), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
 
 
-def _seeds(rows: DataFrame, masks: Sequence[str]) -> DataFrame:
-    """In place of ``words``, the ``seed`` of every mask at every ``position`` where it fits."""
+def _seeds(rows: DataFrame, masks: Sequence[str], reach: int, among: DataFrame | None = None) -> DataFrame:
+    """In place of ``words``, the ``seed`` of every ``mask`` at every ``position`` where it fits.
+
+    Its ``context`` has the hashes of ``reach`` words before that position and as many from it on. Seeds that
+    are certainly not ``among`` the given ones are left out.
+    """
     others = [name for name in rows.columns if name != "words"]
     position = F.col("position")
 
     def seed(mask: str) -> Column:
-        chosen = (F.get("hashes", position + offset) for offset in _offsets(mask))
-        return F.when(position + len(mask) <= F.size("hashes"), F.xxhash64(F.lit(int(mask, 2)), *chosen))
-
-    return (
-        rows.select(*others, F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
-        .withColumn("position", F.explode_outer(F.sequence(F.lit(0), F.size("hashes"))))
-        .select(*others, "position", F.stack(F.lit(len(masks)), *map(seed, masks)).alias("seed"))
+        chosen = (F.get("hashes", position + (reach + offset)) for offset in _offsets(mask))
+        return F.when(position + (reach + len(mask)) <= F.size("hashes"), F.xxhash64(F.lit(int(mask, 2)), *chosen))
+
+    hashes = F.concat(F.array_repeat(F.lit(0).cast("long"), reach), F.transform("words", lambda word: F.xxhash64(word)))
+    numbered = (column for number, mask in enumerate(masks) for column in (F.lit(number), seed(mask)))
+    seeds = (
+        rows.select(*others, hashes.alias("hashes"))
+        .withColumn("position", F.explode_outer(F.sequence(F.lit(0), F.size("hashes") - reach)))
+        .select("*", F.stack(F.lit(len(masks)), *numbered).alias("mask", "seed"))
         .where(F.col("seed").isNotNull())
     )
+    kept = seeds if among is None else _possibly_among(seeds, among)
+    return kept.withColumn("context", F.slice("hashes", position + 1, 2 * reach)).drop("hashes")
+
+
+def _ways_to_lengthen(masks: Sequence[str], tolerances: Sequence[int]) -> Column:
+    """For a seed's mask, every overlap that can lie around it.
+
+    Each has its ``first`` word, counted from the seed, its ``length``, and the ``places`` in the seed's
+    context of the further words that are equal in it.
+    """
+    reach = len(tolerances) - 1
+
+    def around(mask: str) -> Iterator[dict]:
+        for length in range(len(mask), reach + 1):
+            for first in range(len(mask) - length, 1):
+                further = [reach + offset for offset in range(first, first + length) if offset not in _offsets(mask)]
+                for places in combinations(further, max(0, len(further) - tolerances[length])):
+                    yield {"first": first, "length": length, "places": places}
+
+    by_mask = F.lit(json.dumps([list(around(mask)) for mask in masks]))
+    return F.get(F.from_json(by_mask, "array<array<struct<first: int, length: int, places: array<int>>>>"), "mask")
+
+
+def _lies_in_item(way: Column, min_words: int) -> Column:
+    first_word = F.col("position") + way["first"]
+    return (way["length"] == F.least("size", F.lit(min_words))) & first_word.between(0, F.col("size") - way["length"])
+
+
+def _lengthened(seeds: DataFrame, crowded: Checkpoint, ways: Column) -> DataFrame:
+    """The seeds, with each that ``is_crowded`` replaced by one for each of the ``ways``."""
+
+    def longer(way: Column) -> Column:
+        return F.xxhash64("seed", way, F.transform(way["places"], lambda place: F.get("context", place)))
+
+    marked = seeds.join(crowded.lookup(), "seed", "left").withColumn("is_crowded", F.col("count").isNotNull())
+    replacements = F.when(F.col("is_crowded"), F.transform(ways, longer)).otherwise(F.array("seed"))
+    return marked.withColumn("seed", F.explode(replacements)).drop("context")
 
 
 def _possibly_among(seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
