@@ -100,6 +100,12 @@ def test_a_lookup_is_broadcast_only_while_its_counted_size_allows(spark, monkeyp
             assert ("BroadcastHashJoin" in final_plan(joined, capsys)) == (size == 10)
 
 
+def test_few_but_wide_rows_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(checkpoints, "BROADCAST_STORED_BYTES", 100_000)
+    wide = spark.range(10).selectExpr("transform(sequence(1, 5000), n -> xxhash64(id, n)) AS numbers")
+    assert checkpoints.checkpoint(spark.range(10)).is_small and not checkpoints.checkpoint(wide).is_small
+
+
 def test_a_checkpoint_is_read_back_from_the_shared_folder(spark):
     (part,) = checkpoints.checkpoint(spark.range(0, 3, 1, 1)).rows.inputFiles()
     assert urlparse(part).path.startswith(urlparse(session.shared_folder(spark)).path)

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +16,9 @@ from tillhouse.sources import files
 # Lookups hold ids, counts and short itemsets, so this many rows are a few tens of megabytes.
 BROADCAST_ROWS = 300_000
 
+# Stored rows that are few but wide are not broadcast either, if their files are larger than this.
+BROADCAST_STORED_BYTES = 16 * 2**20
+
 _short_lived: ContextVar[list[str]] = ContextVar("short_lived_checkpoints")
 
 
@@ -38,18 +42,21 @@ def counted(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]
 class Checkpoint:
     rows: DataFrame
     metrics: dict[str, Any]
+    path: str
 
     @property
     def count(self) -> int:
         return self.metrics["row_count"]
 
-    @property
+    @cached_property
     def is_small(self) -> bool:
-        return fits_broadcast(self.count)
+        spark = self.rows.sparkSession
+        return fits_broadcast(self.count) and files.size_in_bytes(spark, self.path) <= BROADCAST_STORED_BYTES
 
     def lookup(self, derived: DataFrame | None = None) -> DataFrame:
-        """``broadcast_if_small`` for these rows, or for a result no larger that was ``derived`` from them."""
-        return broadcast_if_small(self.rows if derived is None else derived, self.count)
+        """These rows, or a result no larger that was ``derived`` from them, as a side to broadcast if it is small."""
+        rows = self.rows if derived is None else derived
+        return F.broadcast(rows) if self.is_small else rows
 
 
 def checkpoint(rows: DataFrame, **metrics: Column) -> Checkpoint:
@@ -64,7 +71,7 @@ def checkpoint(rows: DataFrame, **metrics: Column) -> Checkpoint:
     _short_lived.get([]).append(path)
     watched, observation = counted(rows, **metrics)
     watched.write.parquet(path)
-    return Checkpoint(spark.read.schema(rows.schema).parquet(path), observation.get)
+    return Checkpoint(spark.read.schema(rows.schema).parquet(path), observation.get, path)
 
 
 @contextmanager

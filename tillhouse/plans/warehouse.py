@@ -52,7 +52,7 @@ def stage_tables(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Replace the staging copy of the seven extracts and profile every staged column."""
     workspace = Workspace(spark, data_dir, output_dir)
     loaded = staging.stage_tables(_extracts(workspace, workspace.output), workspace.output)
-    return staging.profile_columns(workspace.output.read_all(loaded))
+    return staging.profile_columns(workspace.output.read_all(loaded)).drop("distinct_count")
 
 
 def stage_via_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -77,7 +77,7 @@ WAREHOUSE_SCAN = union_all(
 # Each column of the seven extracts: its table, its name and its type.
 _SOURCE_COLUMNS = [(name, *field.split()) for name in TABLE_NAMES.values() for field in SCHEMAS[name].split(", ")]
 
-STAGE_TABLES = union_all(
+STAGE_VIA_CSV = union_all(
     lambda name, column, data_type: f"""
     SELECT '{name}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
            count(*) - count({column}) AS null_count, count(DISTINCT {column}) AS distinct_count,
@@ -87,6 +87,6 @@ STAGE_TABLES = union_all(
     _SOURCE_COLUMNS,
 )
 
-STAGE_VIA_CSV = STAGE_TABLES
+STAGE_TABLES = f"SELECT * EXCLUDE (distinct_count) FROM ({STAGE_VIA_CSV})"
 
 LOAD_REPORT = f"SELECT DISTINCT table_name, row_count FROM ({STAGE_TABLES})"

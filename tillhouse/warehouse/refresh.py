@@ -123,6 +123,8 @@ def build_facts(
 
     dims = star.Dimensions(**warehouse.read_all(star.Dimensions._fields))
     sales = star.sales_fact(tables.orders, tables.order_items, dims, discount_unit)
+    # In date order, Parquet's statistics let a reader of one period skip the others, at the price of no shuffle.
+    sales = sales.sortWithinPartitions("order_date")
     sales = store("sales_fact", sales, "sales_amount", latest_sale=F.max("order_date"))
     anchor = written["sales_fact"]["latest_sale"]
     days = store("rfm_factless", rfm.customer_days(sales, anchor), "revenue_per_order")
