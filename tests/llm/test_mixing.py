@@ -55,6 +55,12 @@ def test_short_and_long_documents_have_the_same_chance(spark):
     assert copies[2] == 0
 
 
+def test_short_documents_make_up_for_the_rounding_of_a_long_one(spark):
+    rows = [(n, "word " * (10 if n else 1000), "only") for n in range(300)]
+    plan = plan_mix(table(spark, rows, SCHEMA), [1]).collect()
+    assert abs(sum(row.taken for row in plan) - plan[0].target) <= 5 and {row.copies for row in plan} == {1, 2}
+
+
 def test_the_mix_of_odd_rows_holds_the_planned_copies(spark):
     rows = [(doc_id, text, "odd") for doc_id, text in odd_rows(10)]
     rows += [(1, "the same row " * 300, "repeated")] * 101 + [(2, None, "wordless"), (3, "no source", None)]

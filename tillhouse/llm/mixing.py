@@ -20,6 +20,9 @@ Weights = Mapping[str | None, float] | Sequence[float]
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# A document with more than this share of its source's words is rounded first, so the others can make up for it.
+LONG_SHARE = 0.02
+
 
 def plan_mix(documents: DataFrame, weights: Weights, **options) -> DataFrame:
     """For every row, what ``allot_copies`` takes of it.
@@ -68,19 +71,33 @@ def allot_copies(
     weighted = _with_weights(units.groupBy("source").agg(*totals), weights)
     sources = stored(_with_targets(weighted, budget, max_copies), most_leaves=F.max("leaves"))
 
-    due = F.col("n_rows") * F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0)
-    shares = join_groups(units, sources.lookup(), ["source"]).withColumn("due", due)
+    rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    shares = join_groups(units, sources.lookup(), ["source"])
+    is_long = F.col("size") > LONG_SHARE * F.col("source_size")
+    long = stored(_with_copies(shares.where(is_long).withColumn("leaves", F.lit(1)), rate, 1, fan_in, seed))
+
+    settled = long.rows.groupBy("key.source").agg(
+        F.sum(F.col("size") * F.col("n_rows")).alias("long_size"),
+        F.sum(F.col("size") * F.col("copies")).alias("long_taken"),
+    )
+    others = join_groups(shares.where(~is_long), long.lookup(settled), ["source"], "left")
+    making_up = F.try_divide(F.col("target") - F.col("long_taken"), F.col("source_size") - F.col("long_size"))
+    other_rate = F.greatest(F.floor(rate), F.least(F.ceil(rate), F.coalesce(making_up, rate)))
+    return long.rows.unionByName(_with_copies(others, other_rate, sources.metrics["most_leaves"] or 1, fan_in, seed))
+
+
+def _with_copies(shares: DataFrame, rate: Column, most_leaves: int, fan_in: int, seed: int) -> DataFrame:
+    """Round the ``rate`` of copies that each row is due to whole ``copies``, in a tree with its source's ``leaves``."""
+    shares = shares.withColumn("due", F.col("n_rows") * rate)
     undecided = shares.where(F.col("due") % 1 > 0).select(
         "key",
         "size",
         (F.col("due") % 1 * F.col("size")).alias("mass"),
         F.pmod(F.xxhash64("key", F.lit(seed)), "leaves").alias("node"),
     )
-    rounded_up = _round_pivotally(undecided, sources.metrics["most_leaves"] or 1, fan_in, seed)
-    copies = F.floor("due") + F.coalesce("extra", F.lit(0))
-    return shares.join(rounded_up.withColumn("extra", F.lit(1)), "key", "left").select(
-        "key", "n_rows", "size", "source_size", "target", copies.alias("copies")
-    )
+    rounded_up = _round_pivotally(undecided, most_leaves, fan_in, seed).withColumn("extra", F.lit(1))
+    copies = (F.floor("due") + F.coalesce("extra", F.lit(0))).alias("copies")
+    return shares.join(rounded_up, "key", "left").select("key", "n_rows", "size", "source_size", "target", copies)
 
 
 def _with_source(key: Column, source: Column) -> Column:
