@@ -58,7 +58,7 @@ GENERATORS = (
         "phone",
         False,
         "digits",
-        r"(?=[0-9(+])(?<![\w.+-])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-]?)"
+        r"(?=[0-9(+])(?<![\w.+-])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-]?)?"
         r"(?:[0-9]{3,4}[ .-]?[0-9]{3,4}|[0-9]{2}(?:[ .-][0-9]{2}){2,3})(?![0-9])",
     ),
 )

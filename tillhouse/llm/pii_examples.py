@@ -19,7 +19,9 @@ BEFORE_CARD = ("card ", "Visa ", "credit card number: ", "Karte ", "debit card n
 BEFORE_PHONE = ("call ", "Tel. ", "phone: ", "mobile ", "call us on ", "Fax ", "Telefon ", "téléphone : ")
 BEFORE_OTHER = ("order ", "invoice no. ", "ISBN ", "serial number ", "tracking: ", "ref ", "id=", "total ", "sku ")
 BEFORE_VERSION = ("version ", "build ", "section ", "v", "~~~~~/")
-AFTER = ("", ".", ". ~~~~ ~~", " ~~~ ~~~~~", ", ~~~~", "\n~~~~~", "! ~~~", " | ~~~~")
+
+# What may follow a value. A number does so that candidates which run on into it are seen to be wrong.
+AFTER = ("", ".", ". ~~~~ ~~", " ~~~ ~~~~~", ", ~~~~", "\n~~~~~", "! ~~~", " | ~~~~", " ####### ~~~")
 
 EMAILS = ("~~~~.~~~@~~~~~.example", "~~~##@~~~~.~~~", "~~é~.~~@~~~~.~~", "~~~ü~@~~ñ~~.~~~", "~~~~ @ ~~~~~.~~~")
 DISGUISED_EMAILS = ("~~~~ [at] ~~~~~ [dot] ~~~", "~~~.~~(at)~~~~.~~", "~~~~#[at]~~~~[dot]~~~")
