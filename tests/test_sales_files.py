@@ -49,9 +49,19 @@ def test_a_quote_that_is_never_closed_costs_only_its_own_record(spark, tmp_path)
 def test_a_missing_column_is_named_and_a_file_without_records_is_no_error(spark, tmp_path):
     with pytest.raises(ValueError, match="lacks the columns order_id$"):
         mine_sales_file(spark, sales_file(tmp_path, ["Order_ID,category_name", "1,A"]))
+    with pytest.raises(ValueError, match="lacks the columns order_id, category_name"):
+        mine_sales_file(spark, sales_file(tmp_path, []))
     assert mine_sales_file(spark, sales_file(tmp_path, RECORDS[:1])).isEmpty()
 
 
+@pytest.mark.parametrize("name", ["A", '"two\nlines"'])
+def test_files_with_different_headers_are_not_mined_as_one(spark, tmp_path, name):
+    (tmp_path / "one.csv").write_text(f"order_id,category_name\n1,{name}\n")
+    (tmp_path / "two.csv").write_text("category_name,order_id\nA,1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        mine_sales_file(spark, str(tmp_path))
+
+
 def test_the_exported_fact_gives_the_rules_of_the_fact(spark, messy_shop, tmp_path):
     write_csv(warehouse.sales_fact(spark, messy_shop).repartition(3), str(tmp_path / "fact.csv"))
     from_file = rule_metrics(mine_sales_file(spark, str(tmp_path / "fact.csv")))

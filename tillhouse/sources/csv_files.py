@@ -19,7 +19,6 @@ from tillhouse.functions.csv_text import (
     csv_fields,
     fitting_types,
     opens_quoted_field,
-    without_byte_order_mark,
 )
 from tillhouse.operators.checkpoints import counted
 from tillhouse.session import run_concurrently, scratch_folder
@@ -115,21 +114,20 @@ def read_csv_records(spark: SparkSession, path: str) -> tuple[list[str], DataFra
     """
     pattern, header, options = _text_layout(spark, path)
     file = F.col("_metadata.file_name").alias("file")
-    if options["multiLine"]:
-        columns = [f"field_{number}" for number in range(len(header))]
-        parser = spark.read.schema(", ".join(f"{name} string" for name in (*columns, "unparsed"))).options(**options)
-        parsed = parser.options(columnNameOfCorruptRecord="unparsed", columnPruning=False, enforceSchema=True)
-        record = F.coalesce("unparsed", F.to_csv(F.struct(*columns), DIALECT | {"header": False}))
-        fields = F.when(F.col("unparsed").isNull(), F.array(*(F.coalesce(name, F.lit("")) for name in columns)))
-        return header.names, parsed.csv(pattern).select(file, record.alias("record"), fields.alias("fields"))
-
-    record = without_byte_order_mark("value").alias("record")
-    lines = spark.read.text(pattern).select(file, record).where(F.col("record") != "")
-    first = lines.first()
+    unused = f"x{uuid.uuid4().hex}"
+    if options["multiLine"] or not header.names:
+        parser = spark.read.schema(StructType([*header]).add(unused, "string")).options(**options, columnPruning=False)
+        values = [F.col(quoted(name)) for name in header.names]
+        record = F.coalesce(unused, F.to_csv(F.struct(*values), DIALECT | {"header": False})).alias("record")
+        fields = F.when(F.col(unused).isNull(), F.array(*(F.coalesce(value, F.lit("")) for value in values)))
+        parsed = parser.csv(pattern, columnNameOfCorruptRecord=unused).select(file, record, fields.alias("fields"))
+        return header.names, parsed
+
+    # With a separator that no file holds, Spark's reader checks every file's header and hands over whole lines.
+    lines = spark.read.options(**options, sep=unused, quote="").csv(pattern)
+    record = F.col(quoted(lines.columns[0]))
     # A generator parses each line once, however often later filters refer to its fields.
-    parsed = lines.where(F.col("record") != F.lit(first and first.record)).withColumn(
-        "fields", F.explode(F.array(csv_fields("record")))
-    )
+    parsed = lines.select(file, record.alias("record"), F.explode(F.array(csv_fields(record))).alias("fields"))
     return header.names, parsed.withColumn("fields", F.when(F.array_size("fields") == len(header), F.col("fields")))
 
 
