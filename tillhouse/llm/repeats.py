@@ -31,11 +31,14 @@ from tillhouse.llm.workers import (
 )
 from tillhouse.operators.joins import join_skewed
 
-# Bytes of text that are hashed, counted and cut at a time, and whose anchors fill one bucket of the count.
+# Bytes of text that are hashed, counted and cut at a time.
 HASHED_BYTES = 2**16
 COUNTED_BYTES = 2**23
 CUT_BYTES = 2**21
+
+# Anchors are counted in buckets: one for this many bytes of text, and enough to fill all partitions evenly.
 BUCKET_BYTES = 2**23
+BUCKETS_PER_PARTITION = 4
 
 # A row without a segment is known to go as a whole and only passes through its shard.
 SEGMENT_COLUMNS = "route long, segment binary, doc_id long, digest long, start int, end int"
@@ -74,7 +77,8 @@ def remove_repeats(
     )
     copies = stored(_later_copies(contents.rows))
     originals = comparable.join(copies.lookup(), ["doc_id", "digest"], "left_anti")
-    buckets = 1 + (contents.metrics["total_bytes"] or 0) // BUCKET_BYTES
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(BUCKETS_PER_PARTITION * partitions, (contents.metrics["total_bytes"] or 0) // BUCKET_BYTES)
 
     repeated = stored(_repeated_anchors(originals, min_bytes, buckets)).rows
     spans = stored(
