@@ -6,12 +6,13 @@ shard wherever they lie in the corpus, so shards are formed by content:
 1. A window's "anchor" is the lowest hash of the shorter strings inside it. Equal windows have the same
    anchor, and so have most neighbours: a run of them is one "segment" (Roberts and others, 2004).
 2. Anchors are counted over the corpus. A segment whose anchor occurs only once cannot hold a repeat.
-3. All other segments go to the shard of their anchor. There a suffix array and its common prefixes
-   show which windows are equal. Hashes only decide where bytes go, never whether windows match.
+3. All other segments go to the shard of their anchor, with exact copies folded into one. There a suffix
+   array and its common prefixes show which windows are equal. Anchors only decide where bytes go.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -180,16 +181,18 @@ def _list_anchors(min_bytes: int, buckets: int, batches: Iterator[pa.RecordBatch
 
 
 def _keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unpacked(rows: pa.RecordBatch) -> pa.RecordBatch:
+        buckets = np.repeat(rows["bucket"].to_numpy(), rows["checks"].value_lengths().to_numpy())
+        anchors = buckets << 32 | rows["checks"].flatten().to_numpy().view(np.uint32)
+        return pa.record_batch({"doc_id": rows["doc_ids"].flatten(), "anchor": anchors})
+
     for rows in sorted_groups(batches, ["bucket", "salt"]):
-        bucket, salt = rows["bucket"].to_numpy(), rows["salt"].to_numpy()
-        starts = run_starts(bucket, salt)
-        for start, end in zip(starts, [*starts[1:], len(rows)]):
-            checks, doc_ids = (rows[name][start:end].flatten().to_numpy() for name in ("checks", "doc_ids"))
-            if not salt[start]:
-                _, which, counts = np.unique(checks, return_inverse=True, return_counts=True)
-                repeats = counts[which] > 1
-                checks, doc_ids = checks[repeats], doc_ids[repeats]
-            yield pa.record_batch({"doc_id": doc_ids, "anchor": bucket[start] << 32 | checks.view(np.uint32)})
+        is_salted = rows["salt"].to_numpy() != 0
+        yield unpacked(rows.filter(is_salted))
+        bounds = np.append(run_starts(rows["bucket"].to_numpy(), is_salted), len(rows))
+        for bucket in (unpacked(rows[start:end]) for start, end in pairwise(bounds) if not is_salted[start]):
+            _, which, counts = np.unique(bucket["anchor"].to_numpy(), return_inverse=True, return_counts=True)
+            yield bucket.filter(counts[which] > 1)
 
 
 def _anchors_by_document(repeated: DataFrame, crowded_anchor: int) -> DataFrame:
@@ -276,7 +279,26 @@ def _search_shards(min_bytes: int, shard_bytes: int, batches: Iterator[pa.Record
 
 
 def _search_shard(rows: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
+    """The span to remove from each row that has one. Rows come route by route."""
     segments, which, first_ids = _distinct_segments(rows)
+    # Where all distinct segments of a route first occur in the same document, none has an earlier one to find.
+    routes = run_starts(rows["route"].to_numpy())
+    has_rivals = np.minimum.reduceat(first_ids[which], routes) < np.maximum.reduceat(first_ids[which], routes)
+    indexed = np.unique(which[np.repeat(has_rivals, np.diff(routes, append=len(rows)))])
+    spans = np.zeros((2, len(segments)), np.int32)
+    spans[:, indexed] = _repeated_spans(segments.take(indexed), first_ids[indexed], min_bytes)
+
+    is_copy = rows["doc_id"].to_numpy() > first_ids[which]
+    whole = np.stack([rows["start"].to_numpy(), rows["end"].to_numpy()])
+    start, end = np.where(is_copy, whole, whole[0] + spans[:, which])
+    return pa.record_batch([rows["doc_id"], rows["digest"], start, end], names=SPAN_COLUMNS).filter(start < end)
+
+
+def _repeated_spans(segments: pa.Array, first_ids: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per segment, start and end of the windows that a segment with a smaller id has too; an end of 0 if none.
+
+    The windows of a segment all overlap, so those that repeat cover a single span.
+    """
     text, offsets = bytes_and_offsets(segments)
     lengths = np.diff(offsets)
     within = count_up(lengths)
@@ -289,13 +311,10 @@ def _search_shard(rows: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     earliest = np.empty_like(owner)
     earliest[order] = np.repeat(np.minimum.reduceat(owner[order], groups), np.diff(groups, append=len(text)))
     repeats = is_window & (earliest < owner)
-
-    # The windows of a segment overlap, so those that repeat cover one span.
-    is_copy = rows["doc_id"].to_numpy() > first_ids[which]
-    start = np.where(is_copy, 0, np.minimum.reduceat(np.where(repeats, within, len(text)), offsets[:-1])[which])
-    end = np.where(is_copy, lengths[which], np.maximum.reduceat((within + min_bytes) * repeats, offsets[:-1])[which])
-    in_document = [(rows["start"].to_numpy() + offset).astype(np.int32) for offset in (start, end)]
-    return pa.record_batch([rows["doc_id"], rows["digest"], *in_document], names=SPAN_COLUMNS).filter(start < end)
+    return (
+        np.minimum.reduceat(np.where(repeats, within, len(text)), offsets[:-1]),
+        np.maximum.reduceat(np.where(repeats, within + min_bytes, 0), offsets[:-1]),
+    )
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
