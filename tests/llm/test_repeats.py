@@ -69,6 +69,11 @@ def test_spliced_and_odd_texts_equal_brute_force(spark, scattered, options):
     assert found(spark, rows, *options) == brute_force(rows, options[0])
 
 
+def test_long_runs_of_one_pattern_are_single_spans(spark):
+    rows = [(1, "abc" * 30), (2, f"<{'abc' * 700_000}>"), (3, "z" * 2_000_000), (4, "z" * 60)]
+    assert [spans for _, _, spans, _ in found(spark, rows)] == [[], [[1, 2_100_001]], [], [[0, 60]]]
+
+
 def test_no_documents_give_no_rows(spark):
     assert found(spark, []) == []
 

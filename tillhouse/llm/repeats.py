@@ -41,8 +41,9 @@ CUT_BYTES = 2**21
 BUCKET_BYTES = 2**23
 BUCKETS_PER_PARTITION = 4
 
-# A row without a segment is known to go as a whole and only passes through its shard.
-SEGMENT_COLUMNS = "route long, segment binary, doc_id long, digest long, start int, end int"
+# A row without a segment is known to go as a whole and only passes through its shard. If the segment
+# recurs in its own document, one row stands for all those places, which lie ``shifts`` after its own.
+SEGMENT_COLUMNS = "route long, segment binary, doc_id long, digest long, start int, end int, shifts array<int>"
 SPAN_COLUMNS = ["doc_id", "digest", "start", "end"]
 SPAN_LIST = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
@@ -241,7 +242,29 @@ def _cut_segments(min_bytes: int, buckets: int, batches: Iterator[pa.RecordBatch
                 "start": start.astype(np.int32),
                 "end": end.astype(np.int32),
             }
-            yield _settle_copies(pa.record_batch(columns))
+            yield _settle_copies(_fold_within_documents(pa.record_batch(columns), row))
+
+
+def _fold_within_documents(rows: pa.RecordBatch, documents: np.ndarray) -> pa.RecordBatch:
+    """One row for each distinct segment of each of the numbered ``documents``, with ``shifts`` if it recurs."""
+    identity = documents * len(rows) + rows["segment"].dictionary_encode().indices.to_numpy()
+    order = np.argsort(identity, kind="stable")
+    firsts, starts = run_starts(identity[order]), rows["start"].to_numpy()[order]
+    places = np.diff(firsts, append=len(rows))
+    shifts = starts - np.repeat(starts[firsts], places)
+    lists = pa.ListArray.from_arrays(np.append(firsts, len(rows)), shifts, mask=pa.array(places == 1))
+    return rows.take(order[firsts]).append_column("shifts", lists)
+
+
+def _in_all_places(spans: pa.RecordBatch) -> pa.RecordBatch:
+    """Each span at all its ``shifts``. Places that overlap, as in a long run of one pattern, become one span."""
+    shifts = spans["shifts"].fill_null(pa.scalar([0], spans["shifts"].type))
+    row, shift = shifts.value_parent_indices().to_numpy(), shifts.flatten().to_numpy()
+    start, end = (spans[bound].to_numpy()[row] + shift for bound in ("start", "end"))
+    is_apart = np.ones(len(row) + 1, bool)
+    is_apart[1:-1] = (row[1:] != row[:-1]) | (start[1:] > end[:-1])
+    owners = spans.select(["doc_id", "digest"]).take(row[is_apart[:-1]])
+    return pa.record_batch([*owners.columns, start[is_apart[:-1]], end[is_apart[1:]]], names=SPAN_COLUMNS)
 
 
 def _distinct_segments(rows: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -267,8 +290,8 @@ def _search_shards(min_bytes: int, shard_bytes: int, batches: Iterator[pa.Record
     """Cut a partition that is sorted by route into shards, and find the spans to remove in each."""
     held: list[pa.RecordBatch] = []
     for batch in map(_settle_copies, batches):
-        yield batch.filter(batch["segment"].is_null()).select(SPAN_COLUMNS)
-        rows = pa.concat_batches([*held, batch.drop_null()])
+        yield _in_all_places(batch.filter(batch["segment"].is_null()))
+        rows = pa.concat_batches([*held, batch.filter(batch["segment"].is_valid())])
         route_bounds = np.append(run_starts(rows["route"].to_numpy()), len(rows))
         route_bytes = np.diff(bytes_and_offsets(rows["segment"])[1][route_bounds])
         parts = slices_by_size(route_bytes, shard_bytes)
@@ -291,7 +314,8 @@ def _search_shard(rows: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     is_copy = rows["doc_id"].to_numpy() > first_ids[which]
     whole = np.stack([rows["start"].to_numpy(), rows["end"].to_numpy()])
     start, end = np.where(is_copy, whole, whole[0] + spans[:, which])
-    return pa.record_batch([rows["doc_id"], rows["digest"], start, end], names=SPAN_COLUMNS).filter(start < end)
+    columns = [rows["doc_id"], rows["digest"], start, end, rows["shifts"]]
+    return _in_all_places(pa.record_batch(columns, names=[*SPAN_COLUMNS, "shifts"]).filter(start < end))
 
 
 def _repeated_spans(segments: pa.Array, first_ids: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
