@@ -82,15 +82,16 @@ def propagate(seeds: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     A host keeps what it is seeded with or receives, and passes on ``damping`` times as much in equal parts:
     trust to the hosts it links to, distrust to those that link to it. That is personalised PageRank without
     the division by its total, so a threshold means the same in a crawl of any size. Passes go on until
-    no host receives more than ``tolerance``.
+    no more than the share ``tolerance`` of what was seeded is still under way: at most 43 by default.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be at least 0 and below 1, and tolerance above 0")
     steps = stored(_steps(edges, damping))
     amounts = F.stack(F.lit(2), F.lit(True), "trust", F.lit(False), "distrust").alias("is_trust", "amount")
-    waves = [stored(seeds.select("host", amounts).where(F.col("amount") > 0), most=F.max("amount"))]
-    while steps.count and (waves[-1].metrics["most"] or 0) > tolerance:
-        waves.append(stored(_pass_on(waves[-1], steps), most=F.max("amount")))
+    under_way = F.coalesce(F.sum("amount"), F.lit(0.0))
+    waves = [stored(seeds.select("host", amounts).where(F.col("amount") > 0), total=under_way)]
+    while steps.count and waves[-1].metrics["total"] > tolerance * waves[0].metrics["total"]:
+        waves.append(stored(_pass_on(waves[-1], steps), total=under_way))
 
     def total(is_trust: bool) -> Column:
         return F.sum(F.when(F.col("is_trust") == is_trust, F.col("amount")).otherwise(0.0))
