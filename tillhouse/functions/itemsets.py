@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import ColumnOrName, as_column
 
+# A guard against misuse. Mining lists the subsets of far shorter sets only, and grows longer ones item by item.
 MAX_ENUMERATED_ITEMS = 20
 
 
