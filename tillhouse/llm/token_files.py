@@ -19,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import keyed_texts, stored
 from tillhouse.llm.huffman import Codebook, code_lengths
@@ -31,7 +30,7 @@ DOCUMENT_LISTS = "doc_ids array<long>, lengths array<long>"
 FRAME_COLUMNS = f"start long, {DOCUMENT_LISTS}, payload binary, checkpoints array<long>"
 
 # Bytes of text that are tokenized at a time, and bytes of payload that are decoded at a time.
-TOKENIZED_BYTES = 2**23
+TOKENIZED_BYTES = 2**22
 DECODED_BYTES = 2**21
 
 
@@ -114,6 +113,7 @@ def _tokenize_shard(
             }
             yield pa.record_batch(columns)
             done += len(ids)
+        pa.default_memory_pool().release_unused()
 
 
 def _count_ids(plain: DataFrame, id_type: np.dtype, id_count: int) -> np.ndarray:

@@ -16,7 +16,7 @@ from tillhouse.llm.workers import bytes_and_offsets, cut_bytes, slices_by_size
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(2**16))))
 
 # A worker remembers the ids of its commonest words up to this many bytes of them.
-REMEMBERED_BYTES = 2**23
+REMEMBERED_BYTES = 2**22
 
 # New words are handed to the tokenizer end to end, in strings of about this many bytes.
 ENCODED_BYTES = 2**11
