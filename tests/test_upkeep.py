@@ -4,8 +4,6 @@ from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
-import pytest
-
 from tests import shops
 from tests.support import interrupted_before, rows_of
 from tillhouse import cli
