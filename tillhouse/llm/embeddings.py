@@ -8,6 +8,7 @@ and is compared with those that are at home in any of them.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -105,15 +106,16 @@ def near_duplicate_vectors(
     rows = vectors.select(F.col("vec_id").cast("long"), "label", "embedding")
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     usable = rows.dropna().where(finite & F.exists("embedding", lambda value: value != 0))
-    by_id = stored(usable.groupBy("vec_id").agg(F.max(F.struct("label", "embedding")).alias("vector"))).rows
-
-    folded = by_id.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    plain = folded.select("id", "copies", "vector.*")
-    find_buckets = F.arrow_udf(lambda embeddings: _bucket_lists(index, embeddings), "array<int>")
-    distinct = stored(plain.withColumn("buckets", find_buckets("embedding"))).rows
-
+    by_id = usable.groupBy("vec_id").agg(F.max(F.struct("label", "embedding")).alias("vector"))
+    hash_vectors = F.arrow_udf(lambda embeddings: _hash_vectors(index, embeddings), "digest binary, buckets array<int>")
+    described = by_id.withColumn("hashes", hash_vectors("vector.embedding"))
+    hashed = stored(described.select("vec_id", "vector.*", "hashes.*")).rows
+
+    # One vector stands for all its exact copies, which are found by digest so that no vector is shuffled for it.
+    copies = hashed.groupBy("label", "digest", F.size("embedding").alias("length"), "buckets")
+    distinct = stored(copies.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))).rows
     found = stored(
-        _candidates(distinct, index, stripe_size)
+        _candidates(distinct, hashed.select(F.col("vec_id").alias("id"), "embedding", "buckets"), index, stripe_size)
         .repartition(*TILE)
         .sortWithinPartitions(*TILE, "id")
         .mapInArrow(partial(_search_tiles, index, min_cosine), "id long, links long, root long")
@@ -121,10 +123,10 @@ def near_duplicate_vectors(
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(links.select("id"), found.select("id", "root").toDF("src", "dst"))
 
-    classes = distinct.select("id", "copies", F.struct("label", "embedding").alias("vector"))
-    outcomes = join_skewed(by_id, classes.join(links.join(components, "id"), "id", "left"), ["vector"])
+    classes = distinct.select("label", "digest", "id", "copies").join(links.join(components, "id"), "id", "left")
+    outcomes = join_skewed(hashed.select("vec_id", "label", "digest"), classes, ["label", "digest"])
     component = F.coalesce("component", "id", "vec_id")
-    return rows.select("vec_id").join(outcomes.drop("vector"), "vec_id", "left").select(
+    return rows.select("vec_id").join(outcomes, "vec_id", "left").select(
         "vec_id",
         (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
         component.alias("component_id"),
@@ -139,33 +141,34 @@ def _unit_rows(embeddings: pa.ListArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _bucket_lists(index: CrossPolytopeIndex, embeddings: pa.ListArray) -> pa.Array:
+def _hash_vectors(index: CrossPolytopeIndex, embeddings: pa.ListArray) -> pa.Array:
+    """A ``digest`` of each vector's exact values, and its ``buckets`` table by table."""
     lengths = embeddings.value_lengths().to_numpy()
     buckets = np.empty((len(embeddings), index.tables, index.probes), np.int32)
     for length in np.unique(lengths):
         buckets[lengths == length] = index.buckets(_unit_rows(embeddings.filter(lengths == length)))
-    return pa.ListArray.from_arrays(np.arange(len(embeddings) + 1) * index.tables * index.probes, buckets.ravel())
+    lists = pa.ListArray.from_arrays(np.arange(len(embeddings) + 1) * index.tables * index.probes, buckets.ravel())
+    digests = [blake2b(vector.values.to_numpy(), digest_size=16).digest() for vector in embeddings]
+    return pa.StructArray.from_arrays([pa.array(digests, pa.binary()), lists], ["digest", "buckets"])
 
 
-def _candidates(distinct: DataFrame, index: CrossPolytopeIndex, stripe_size: int) -> DataFrame:
+def _candidates(distinct: DataFrame, vectors: DataFrame, index: CrossPolytopeIndex, stripe_size: int) -> DataFrame:
     """Each vector once for every ``TILE`` in which it may meet another.
 
     Buckets are sized up by ids alone, so vectors are not sent to those where they would be alone. A
     crowded bucket is cut into stripes, with a tile for every two of them.
     """
-    probes = distinct.select("id", "label", F.size("embedding").alias("length"), F.posexplode("buckets")).select(
-        "id",
-        F.struct("label", "length", F.floor(F.col("pos") / index.probes).alias("table"), "col").alias("place"),
-        (F.col("pos") % index.probes == 0).alias("at_home"),
+    probes = distinct.select("*", F.posexplode("buckets").alias("probe", "code")).withColumns(
+        {"table": F.floor(F.col("probe") / index.probes), "at_home": F.col("probe") % index.probes == 0}
     )
     # Its first resident names a bucket, as a vector has only one home in a table.
+    place = ["label", "length", "table", "code"]
     sizes = F.min(F.when(F.col("at_home"), F.col("id"))).alias("bucket"), F.count("*").alias("size")
-    shared = stored(probes.groupBy("place").agg(*sizes).where(F.col("bucket").isNotNull() & (F.col("size") > 1)))
+    shared = stored(probes.groupBy(place).agg(*sizes).where(F.col("bucket").isNotNull() & (F.col("size") > 1)))
 
-    members = probes.join(shared.lookup(), "place").select(
-        "id", "place.table", "bucket", "at_home", F.ceil(F.col("size") / stripe_size).alias("stripes")
-    )
-    striped = members.join(distinct.drop("label"), "id").withColumn("stripe", F.pmod(F.xxhash64("id"), "stripes"))
+    stripes = F.ceil(F.col("size") / stripe_size).alias("stripes")
+    members = stored(probes.join(shared.lookup(), place).select("id", "copies", "table", "bucket", "at_home", stripes))
+    striped = vectors.join(members.lookup(), "id").withColumn("stripe", F.pmod(F.xxhash64("id"), "stripes"))
     tile = {"low_stripe": F.least("stripe", "other"), "high_stripe": F.greatest("stripe", "other")}
     return repeat_rows(striped, "stripes", "other").withColumns(tile).drop("stripes", "other")
 
