@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from tests.llm.support import documents, in_order, odd_rows, prose, read_rows
 from tillhouse.llm import queries
 from tillhouse.llm.repeats import remove_repeats
 from tillhouse.llm.suffix_array import permuted_common_prefixes, suffix_array
+from tillhouse.session import session_settings
 
 
 def brute_force(rows: list[tuple], length: int) -> list[tuple]:
@@ -74,6 +76,14 @@ def test_long_runs_of_one_pattern_are_single_spans(spark):
     assert [spans for _, _, spans, _ in found(spark, rows)] == [[], [[1, 2_100_001]], [], [[0, 60]]]
 
 
+def test_the_texts_are_shuffled_only_once(spark, small_sample, capsys):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = queries.repeated_passages(spark, small_sample)
+        result.collect()
+        result.explain()
+    assert re.search(r"ReusedExchange \[doc_id#\d+L, digest#\d+L, text#", capsys.readouterr().out)
+
+
 def test_no_documents_give_no_rows(spark):
     assert found(spark, []) == []
 

@@ -83,21 +83,25 @@ def remove_repeats(
     buckets = max(BUCKETS_PER_PARTITION * partitions, (contents.metrics["total_bytes"] or 0) // BUCKET_BYTES)
 
     repeated = stored(_repeated_anchors(originals, min_bytes, buckets)).rows
-    spans = stored(
-        originals.join(_anchors_by_document(repeated, crowded_anchor), "doc_id")
+    # Both joins keep all texts and go by id alone, so that they share a single shuffle of the corpus.
+    is_searched = F.col("repeated").isNotNull() & (F.length("text") >= min_bytes)
+    spans = (
+        texts.join(_anchors_by_document(repeated, crowded_anchor), "doc_id", "left")
+        .withColumn("text", F.when(is_searched, F.col("text")))
         .mapInArrow(partial(_cut_segments, min_bytes, buckets), SEGMENT_COLUMNS)
         .repartition("route")
         .sortWithinPartitions("route")
         .mapInArrow(partial(_search_shards, min_bytes, shard_bytes), "doc_id long, digest long, start int, end int")
     )
-    by_document = (
-        spans.rows.unionByName(copies.rows)
-        .groupBy("doc_id", "digest")
+    by_text = (
+        spans.unionByName(copies.rows)
+        .groupBy(F.col("doc_id").alias("own_id"), F.col("digest").alias("own_digest"))
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
-    return texts.join(by_document, ["doc_id", "digest"], "left").mapInArrow(
-        _cut_out, "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary"
-    )
+    # Written as an equality, the digest would become a second join key and call for a shuffle of its own.
+    is_own = (F.col("doc_id") == F.col("own_id")) & F.col("digest").between(F.col("own_digest"), F.col("own_digest"))
+    cut = texts.join(by_text, is_own, "left").select("doc_id", "text", "spans")
+    return cut.mapInArrow(_cut_out, "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary")
 
 
 def _later_copies(contents: DataFrame) -> DataFrame:
@@ -224,7 +228,7 @@ def _route_segments(
 
 
 def _cut_segments(min_bytes: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, texts in _text_chunks(batches, CUT_BYTES):
+    for rows, texts in _text_chunks((batch.drop_null() for batch in batches), CUT_BYTES):
         found = [
             _route_segments(text, repeated.values.to_numpy(), crowded.values.to_numpy(), min_bytes, buckets)
             for text, repeated, crowded in zip(texts, rows["repeated"], rows["crowded"])
