@@ -13,7 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import keyed_rows, keyed_texts, stored, whole_text
+from tillhouse.llm.corpus import keyed_rows, keyed_texts, row_key, stored, whole_text
 from tillhouse.operators.checkpoints import Checkpoint
 
 # Wherever 2 of 13 words are replaced, one of these masks can be placed so that its ones avoid both.
@@ -37,9 +37,9 @@ def find_overlaps(
     A shorter item must recur as a whole, with only as many substitutions as the masks are sure to see
     through at its length. One that is shorter than every mask cannot be told from chance and matches nothing.
 
-    Returns the longest overlap of each alignment of a document and an item, from its first equal word to its
-    last: the document's ``key``, ``item_id``, ``doc_word`` and ``item_word`` (where it starts in each, from 0)
-    and ``n_words``.
+    Returns a row for each alignment of a document and an item that has such an overlap: the document's ``key``,
+    ``item_id``, ``doc_word`` and ``item_word`` (the first equal word in each, from 0) and ``n_words`` up to the
+    last. Seeds carry the words around them, so documents are read once and never shuffled.
 
     A seed that occurs more than ``crowded_seed`` times in the benchmark, as in the template of its questions,
     would pair every document that has it with all those items. It is lengthened until it proves an overlap by
@@ -48,10 +48,9 @@ def find_overlaps(
     tolerances = [_sure_substitutions(masks, length, max_substitutions) for length in range(min_words + 1)]
     if tolerances[-1] < max_substitutions:
         raise ValueError(f"The masks would miss some overlaps of {min_words} words with {max_substitutions} replaced")
-    items = stored(benchmark.select("item_id", _words(whole_text()).alias("words")).distinct())
-    texts = keyed_texts(documents)
-    item_seeds = stored(_seeds(items.rows.withColumn("size", F.size("words")), masks, min_words))
-    seeds = _seeds(texts.select("key", _words(F.col("text")).alias("words")), masks, min_words, among=item_seeds.rows)
+    items = benchmark.select("item_id", _words()).distinct().withColumn("size", F.size("words"))
+    item_seeds = stored(_seeds(items, masks, min_words))
+    seeds = _seeds(documents.select(row_key().alias("key"), _words()), masks, min_words, among=item_seeds.rows)
 
     crowded = stored(item_seeds.rows.groupBy("seed").count().where(F.col("count") > crowded_seed))
     if crowded.count:
@@ -61,27 +60,15 @@ def find_overlaps(
         item_seeds = stored(_lengthened(item_seeds.rows, crowded, fitting).withColumn("rank", by_id).where("rank = 1"))
         seeds = _lengthened(seeds, crowded, ways)
 
-    places = item_seeds.rows.select("item_id", "seed", F.col("position").alias("item_word"))
-    alignments = stored(
-        seeds.join(item_seeds.lookup(places), "seed")
-        .groupBy("key", "item_id", (F.col("position") - F.col("item_word")).alias("shift"))
-        .agg(F.min("item_word").alias("first_hit"), F.max("item_word").alias("last_hit"))
+    places = item_seeds.rows.select(
+        "seed", "item_id", "size", F.col("position").alias("item_position"), F.col("context").alias("item_context")
     )
-    compared = _words_around_hits(texts, items.rows, alignments, reach=min_words)
-
-    needed = F.least(F.lit(min_words), "item_size")
-    longest = compared.withColumn("breaks", _breaks("doc_words", "item_words")).select(
-        "*", F.inline(F.array(_longest_stretch(F.col("breaks"), F.get(F.lit(tolerances), needed))))
-    )
-    equal = F.array_except(F.sequence("offset", F.col("offset") + F.col("n_words") - 1), "breaks")
-    item_word = F.col("from_word") + F.array_min("equal")
-    return longest.where(F.col("n_words") >= needed).withColumn("equal", equal).select(
-        "key",
-        "item_id",
-        (item_word + F.col("shift")).alias("doc_word"),
-        item_word.alias("item_word"),
-        (F.array_max("equal") - F.array_min("equal") + 1).alias("n_words"),
+    verified = _verify(seeds.join(item_seeds.lookup(places), "seed"), tolerances)
+    alignments = verified.groupBy("key", "item_id", "shift").agg(
+        F.min("first_word").alias("doc_word"), (F.max("last_word") - F.min("first_word") + 1).alias("n_words")
     )
+    item_word = (F.col("doc_word") - F.col("shift")).alias("item_word")
+    return alignments.select("key", "item_id", "doc_word", item_word, "n_words")
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -123,34 +110,34 @@ def _offsets(mask: str) -> list[int]:
     return [offset for offset, bit in enumerate(mask) if bit == "1"]
 
 
-def _words(text: Column) -> Column:
+def _words() -> Column:
     # Upper case, since only that makes "ß" equal to "SS".
-    return F.regexp_extract_all(F.upper(text), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
+    return F.regexp_extract_all(F.upper(whole_text()), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0).alias("words")
 
 
 def _seeds(rows: DataFrame, masks: Sequence[str], reach: int, among: DataFrame | None = None) -> DataFrame:
     """In place of ``words``, the ``seed`` of every ``mask`` at every ``position`` where it fits.
 
-    Its ``context`` has the hashes of ``reach`` words before that position and as many from it on. Seeds that
+    Its ``context`` has the ``reach`` words before that position and as many from it on. Seeds that
     are certainly not ``among`` the given ones are left out.
     """
     others = [name for name in rows.columns if name != "words"]
     position = F.col("position")
 
     def seed(mask: str) -> Column:
-        chosen = (F.get("hashes", position + (reach + offset)) for offset in _offsets(mask))
-        return F.when(position + (reach + len(mask)) <= F.size("hashes"), F.xxhash64(F.lit(int(mask, 2)), *chosen))
+        chosen = (F.get("hashes", position + offset) for offset in _offsets(mask))
+        return F.when(position + len(mask) <= F.size("hashes"), F.xxhash64(F.lit(int(mask, 2)), *chosen))
 
-    hashes = F.concat(F.array_repeat(F.lit(0).cast("long"), reach), F.transform("words", lambda word: F.xxhash64(word)))
+    padded = F.concat(F.array_repeat(F.lit(""), reach), "words").alias("padded")
     numbered = (column for number, mask in enumerate(masks) for column in (F.lit(number), seed(mask)))
     seeds = (
-        rows.select(*others, hashes.alias("hashes"))
-        .withColumn("position", F.explode_outer(F.sequence(F.lit(0), F.size("hashes") - reach)))
+        rows.select(*others, padded, F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
+        .withColumn("position", F.explode_outer(F.sequence(F.lit(0), F.size("hashes"))))
         .select("*", F.stack(F.lit(len(masks)), *numbered).alias("mask", "seed"))
         .where(F.col("seed").isNotNull())
     )
     kept = seeds if among is None else _possibly_among(seeds, among)
-    return kept.withColumn("context", F.slice("hashes", position + 1, 2 * reach)).drop("hashes")
+    return kept.withColumn("context", F.slice("padded", position + 1, 2 * reach)).drop("padded", "hashes")
 
 
 def _ways_to_lengthen(masks: Sequence[str], tolerances: Sequence[int]) -> Column:
@@ -185,43 +172,40 @@ def _lengthened(seeds: DataFrame, crowded: Checkpoint, ways: Column) -> DataFram
 
     marked = seeds.join(crowded.lookup(), "seed", "left").withColumn("is_crowded", F.col("count").isNotNull())
     replacements = F.when(F.col("is_crowded"), F.transform(ways, longer)).otherwise(F.array("seed"))
-    return marked.withColumn("seed", F.explode(replacements)).drop("context")
+    return marked.withColumn("seed", F.explode(replacements))
 
 
 def _possibly_among(seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
     """Drop nearly all seeds that no item has, before any shuffle, by a Bloom filter of fixed size."""
     cell = F.pmod("seed", F.lit(FILTER_CELLS)).alias("cell")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in (40, 46, 52)))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in (34, 40, 46, 52)))
     cells = item_seeds.groupBy(cell).agg(F.bit_or(bits).alias("bits"))
     passed = seeds.select("*", cell).join(F.broadcast(cells), "cell").where(F.col("bits").bitwiseAND(bits) == bits)
     return passed.select(*seeds.columns)
 
 
-def _words_around_hits(texts: DataFrame, items: DataFrame, alignments: Checkpoint, reach: int) -> DataFrame:
-    """``doc_words`` and ``item_words`` of each alignment, from ``reach`` before its hits to as far after them."""
-    by_document = alignments.rows.groupBy("key").agg(
-        F.collect_list(F.struct("item_id", "shift", "first_hit", "last_hit")).alias("alignments")
-    )
-    from_word = F.greatest(F.col("first_hit") - reach, -F.col("shift"), F.lit(0))
-    doc_words = F.slice("words", from_word + F.col("shift") + 1, F.col("last_hit") + reach - from_word)
-    return (
-        texts.join(alignments.lookup(by_document), "key")
-        .select("key", "alignments", _words(F.col("text")).alias("words"))
-        .select("key", "words", F.inline_outer("alignments"))
-        .select("key", "item_id", "shift", from_word.alias("from_word"), doc_words.alias("doc_words"))
-        .join(items.withColumnRenamed("item_id", "same_id"), F.col("item_id").eqNullSafe(F.col("same_id")))
-        .withColumn("item_words", F.slice("words", F.col("from_word") + 1, F.size("doc_words")))
-        .withColumn("item_size", F.size("words"))
-        .drop("words", "same_id")
+def _verify(hits: DataFrame, tolerances: Sequence[int]) -> DataFrame:
+    """The hits that lie in an overlap, with its ``first_word`` and ``last_word`` as far as their context shows."""
+    reach = len(tolerances) - 1
+    # Both contexts have words from here up to there. A break is a place in them that an overlap cannot count on.
+    start = reach - F.least(F.lit(reach), "position", "item_position")
+    end = F.least(F.size("context"), F.size("item_context"))
+    differing = F.filter(F.sequence(start, end - 1), lambda n: F.get("context", n) != F.get("item_context", n))
+    compared = hits.withColumn("breaks", F.concat(F.array(start - 1), differing, F.array(end)))
+
+    needed = F.least(F.lit(reach), "size")
+    longest = _longest_stretch(F.col("breaks"), F.get(F.lit(list(tolerances)), needed))
+    overlapping = compared.select("*", F.inline(F.array(longest))).where(F.col("n_words") >= needed)
+    equal = F.array_except(F.sequence("offset", F.col("offset") + F.col("n_words") - 1), "breaks")
+    return overlapping.withColumn("equal", equal).select(
+        "key",
+        "item_id",
+        (F.col("position") - F.col("item_position")).alias("shift"),
+        (F.col("position") - reach + F.array_min("equal")).alias("first_word"),
+        (F.col("position") - reach + F.array_max("equal")).alias("last_word"),
     )
 
 
-def _breaks(doc_words: str, item_words: str) -> Column:
-    """The offsets at which the words differ, between one before the first word and one after the last."""
-    differing = F.transform(item_words, lambda word, offset: F.when(word != F.get(doc_words, offset), offset))
-    return F.concat(F.array(F.lit(-1)), F.array_compact(differing), F.array(F.size(item_words)))
-
-
 def _longest_stretch(breaks: Column, allowed: Column) -> Column:
     """``n_words`` and ``offset`` of the longest stretch that passes over no more than ``allowed`` breaks."""
 
