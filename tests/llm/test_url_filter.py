@@ -51,15 +51,18 @@ def test_hosts_without_a_rule_are_judged_by_their_links(spark):
         "outer": ["feeder"],
         "victim": [],
         "tie": [],
+        "casino-7": [],
+        "cassino": [],
+        "tout": ["casino-7"],
     }
     pages = [
         (n, f"https://{name}.test/", "".join(f"<A class=x HREF='//{to}.test/page'>link</a>" for to in targets))
         for n, (name, targets) in enumerate(links.items())
     ]
     rules = rule_table(spark, ["good.test/", "tie.test/"], ["spam.test/", "scam.test/", "tie.test/"])
-    judged = judge_pages(table(spark, pages, SCHEMA), rules).collect()
+    judged = judge_pages(table(spark, pages, SCHEMA), rules, blocked_words=["casino"]).collect()
     blocked = {row.host.removesuffix(".test") for row in judged if row.verdict == "block"}
-    assert blocked == {"spam", "scam", "tie", "accomplice", "feeder", "outer"}
+    assert blocked == {"spam", "scam", "tie", "accomplice", "feeder", "outer", "casino-7", "tout"}
 
 
 def test_scores_solve_the_linear_system(spark):

@@ -15,6 +15,9 @@ from tillhouse.sources import files
 ALLOWED_URLS = ("org/", "com/fr/")
 BLOCKED_URLS = ("example.org/es/", "example.org/en/1", "com/de/")
 
+# Words in a host's name that mark gambling, adult, pharmacy and spam sites.
+BLOCKED_HOST_WORDS = ("bets", "betting", "casino", "poker", "adult", "porn", "xxx", "pills", "viagra", "spam", "warez")
+
 TOXIC_FROM = 0.3
 
 # The notices whose exact occurrences are counted apart from the rest.
@@ -41,7 +44,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page, by rule or else by the trust and distrust that reach its host."""
     rules = url_filter.rule_table(spark, ALLOWED_URLS, BLOCKED_URLS)
-    return url_filter.judge_pages(read_table(spark, data_dir, "pages"), rules)
+    return url_filter.judge_pages(read_table(spark, data_dir, "pages"), rules, BLOCKED_HOST_WORDS)
 
 
 def _is_held_out() -> Column:

@@ -34,7 +34,12 @@ def rule_table(spark: SparkSession, allow: Iterable[str] = (), block: Iterable[s
 
 
 def judge_pages(
-    pages: DataFrame, rules: DataFrame, min_distrust: float = 0.3, damping: float = 0.85, tolerance: float = 1e-3
+    pages: DataFrame,
+    rules: DataFrame,
+    blocked_words: Iterable[str] = (),
+    min_distrust: float = 0.3,
+    damping: float = 0.85,
+    tolerance: float = 1e-3,
 ) -> DataFrame:
     """For every page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust``.
 
@@ -42,9 +47,10 @@ def judge_pages(
     is "allow" or "block". A rule fits its host and all subdomains if the page's path starts with its own.
     The longest rule wins, and of equally long ones a block.
 
-    A host seeds trust with the share of its pages that rules allow, and distrust with the share they block.
-    A page without a rule is blocked if, after ``propagate``, its host's distrust reaches ``min_distrust``
-    and exceeds its trust. Links count once per pair of hosts, and not within a host.
+    A host seeds trust with the share of its pages that rules allow, and distrust with the share they block. One
+    with any of the lower-case ``blocked_words`` in its name, between dots, dashes or digits, seeds full distrust
+    and no trust. A page without a rule is blocked if, after ``propagate``, its host's distrust reaches
+    ``min_distrust`` and exceeds its trust. Links count once per pair of hosts, and not within a host.
 
     A url that is null or lacks "://" has an empty host and path, gets no rule or score, and is allowed. Null
     html has no links, and rules with a null are ignored. Every row is judged, also where ids are null or
@@ -63,7 +69,8 @@ def judge_pages(
     ruled = _apply_rules(located.drop("links"), rules)
 
     def share(verdict: str) -> Column:
-        return F.avg(F.col("verdict").eqNullSafe(verdict).cast("double"))
+        has_bad_name = F.arrays_overlap(F.split("host", "[-.0-9]+"), F.lit(list(blocked_words)).cast("array<string>"))
+        return F.avg(F.when(has_bad_name, "block").otherwise(F.col("verdict")).eqNullSafe(verdict).cast("double"))
 
     has_host = F.col("host") != ""
     seeds = ruled.where(has_host).groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust"))
