@@ -38,10 +38,10 @@ def plan_mix(documents: DataFrame, weights: Weights, **options) -> DataFrame:
 
 def mix_sources(documents: DataFrame, weights: Weights, **options) -> DataFrame:
     """The mix itself: each row with all its columns, as often as ``allot_copies`` says."""
-    taken = stored(allot_copies(documents, weights, **options).select("key", "n_rows", "copies").where("copies > 0"))
+    taken = allot_copies(documents, weights, **options).select("key", "copies")
     rows = keyed_rows(documents).withColumn("key", _with_source(F.col("key"), F.col("row.source")))
     # Of rows that share a key, one stands for all.
-    chosen = rows.join(taken.lookup(), "key").dropDuplicates(["key"])
+    chosen = rows.join(taken, "key").dropDuplicates(["key"])
     return repeat_rows(chosen, "copies", "copy").select("row.*")
 
 

@@ -55,8 +55,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, one with its smallest id, with all its columns."""
     _, firsts = _first_documents(documents, shingle_words, max_distance, shard_size)
-    kept = stored(firsts.select(F.col("first").alias("key")).distinct())
-    return keyed_rows(documents).join(kept.lookup(), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    kept = firsts.select(F.col("first").alias("key")).distinct()
+    return keyed_rows(documents).join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def _first_documents(

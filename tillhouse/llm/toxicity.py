@@ -138,9 +138,9 @@ def fit_toxicity(
 def _training_sample(documents: DataFrame, labels: DataFrame, sample_bytes: int) -> tuple[Checkpoint, float]:
     """Distinct labelled texts, and how much a clean one must count for when a toxic one counts 1."""
     given = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
-    known = stored(given.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    known = given.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     texts = documents.select("doc_id", whole_text().alias("text")).withColumn("digest", F.xxhash64("text"))
-    sizes = texts.select("doc_id", "digest", (F.octet_length("text") + 1).alias("bytes")).join(known.lookup(), "doc_id")
+    sizes = texts.select("doc_id", "digest", (F.octet_length("text") + 1).alias("bytes")).join(known, "doc_id")
     distinct = stored(
         sizes.groupBy("digest", "bytes").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")),
         toxic=F.sum(F.when(F.col("toxic"), F.col("bytes"))),
