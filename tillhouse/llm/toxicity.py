@@ -31,13 +31,13 @@ REMEMBERED_WORDS = 2**18
 SENTENCE_BIAS = -4.0
 
 # A feature is considered if toxic documents have it this many times as often as clean ones, and the
-# likelihood-ratio test of that difference reaches the value that chance gives once in a thousand times.
+# likelihood-ratio test of that difference reaches the value that chance gives once in a hundred times.
 MIN_LIFT = 2.0
-MIN_EVIDENCE = 10.83
+MIN_EVIDENCE = 6.63
 
-# A unit of weight costs 1 of log-likelihood at this evidence, and far less at more (Zou, 2006). The
-# ridge shares the blame among words that occur together, so that each is also recognised alone.
-DOUBTFUL_EVIDENCE = 20.0
+# A unit of weight costs 1 of log-likelihood at this evidence, and far less at more (Zou and Zhang, 2009).
+# The ridge shares the blame among words that occur together, so that each is also recognised alone.
+DOUBTFUL_EVIDENCE = 10.0
 RIDGE = 0.2
 
 FITTING_STEPS = 400
@@ -213,8 +213,9 @@ def _fit_noisy_or(bags: pa.Table, clean_weight: float, penalties: np.ndarray) ->
         hazard = leak_hazard + np.bincount(document_of, _hazard(evidence), len(toxic))
         by_hazard = np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), clean_weight)
         by_evidence = by_hazard[document_of] / (1 + np.exp(-SENTENCE_BIAS - evidence))
-        by_weight = np.bincount(feature_of, by_evidence[sentence_of], len(penalties)) + penalties
-        gradient = np.append(by_weight + RIDGE * parameters[:-1], (by_hazard.sum() + 2) * leak_hazard)
+        by_weight = np.bincount(feature_of, by_evidence[sentence_of], len(penalties))
+        by_weight = by_weight + penalties + (RIDGE + 2 * penalties) * parameters[:-1]
+        gradient = np.append(by_weight, (by_hazard.sum() + 2) * leak_hazard)
 
         momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.9 * scale + 0.1 * gradient**2
         parameters -= LEARNING_RATE * (1 - step / FITTING_STEPS) * momentum / np.sqrt(scale + 1e-12)
