@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pytest
@@ -6,6 +7,8 @@ import corpus_pipeline
 from tests.llm.support import odd_rows, prose, read_rows, table
 from tillhouse.llm.__main__ import main
 from tillhouse.llm.corpus import stored
+from tillhouse.llm.queries import read_table
+from tillhouse.session import session_settings
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -42,6 +45,13 @@ def test_no_rows_in_give_no_rows_out(spark, small_sample, stage):
     assert stage(spark, table(spark, [], SCHEMA), small_sample).collect() == []
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix_sources])
+def test_a_stage_shuffles_its_rows_only_once(spark, small_sample, capsys, stage):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stage(spark, read_table(spark, small_sample, "documents"), small_sample).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .* row#", capsys.readouterr().out)) == 1
+
+
 def test_the_whole_run_writes_one_unbroken_stream(spark, small_sample):
     rows = sorted(corpus_pipeline.run(spark, small_sample).collect(), key=lambda row: row.start)
     assert [row.start for row in rows] == [0, *(row.start + row.n_tokens for row in rows[:-1])]

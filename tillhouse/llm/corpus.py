@@ -26,7 +26,8 @@ def lower_ascii(text: Column) -> Column:
 
 def row_key() -> Column:
     """Identifies a document even if its id is null or repeats. Only rows equal in id and text share a key."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("digest"))
+    # With the very type that it has when read back from a table, a join on it leaves a partitioning to reuse.
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast("struct<doc_id: long, digest: long>")
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
