@@ -8,7 +8,7 @@ sentence, and the sentences blamed are the offending ones, though none was ever
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property, lru_cache, partial
 from itertools import chain
@@ -67,7 +67,7 @@ class ToxicityModel:
     leak: float
 
     @cached_property
-    def _word_weight(self):
+    def _word_weight(self) -> Callable[[str], float]:
         weights = self.weights
         return lru_cache(REMEMBERED_WORDS)(lambda word: sum(weights.get(name, 0) for name in word_features(word)))
 
@@ -81,7 +81,8 @@ class ToxicityModel:
                     offending.append((*sentence.span(), score))
         return -math.expm1(-hazard), offending
 
-    def __reduce__(self):
+    def __reduce__(self) -> tuple:
+        """Travel without the cache of words, which cannot be pickled."""
         return ToxicityModel, (self.weights, self.leak)
 
 

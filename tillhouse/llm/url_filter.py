@@ -6,7 +6,7 @@ against them, to those who link to blocked hosts (Krishnan and Raj, 2006). Every
 Spark's own functions.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ def rule_table(spark: SparkSession, allow: Iterable[str] = (), block: Iterable[s
 def judge_pages(
     pages: DataFrame,
     rules: DataFrame,
-    blocked_words: Iterable[str] = (),
+    blocked_words: Sequence[str] = (),
     min_distrust: float = 0.3,
     damping: float = 0.85,
     tolerance: float = 1e-3,
