@@ -47,7 +47,8 @@ def test_each_link_counts_once_in_crowds_chains_and_copies(spark, stripe_size):
     for cosine in (0.985, 0.99, 0.975, 0.981):
         chain.append(neighbours(chain[-1], cosine, chance))
     crowd = neighbours(np.repeat(chain[0][:1], 150, axis=0), 0.99, chance)
-    vectors = chance.permutation(np.vstack([*chain, crowd, crowd[:30], crowd[:5], 4 * crowd[:5]]))
+    tight = [neighbours(np.repeat(middle[:1], 80, axis=0), 0.9977, chance) for middle in chain[:2]]
+    vectors = chance.permutation(np.vstack([*chain, *tight, crowd, crowd[:30], crowd[:5], 4 * crowd[:5]]))
     labels = chance.random(len(vectors)) < 0.1
 
     buckets = CrossPolytopeIndex().buckets(unit(vectors))
@@ -60,6 +61,12 @@ def test_each_link_counts_once_in_crowds_chains_and_copies(spark, stripe_size):
     assert in_order(found) == outcome(ids, close & (met | met.T))
 
 
+def test_a_tight_crowd_is_counted_without_its_half_billion_pairs(spark):
+    noisy = "transform(sequence(1, 16), axis -> sin(axis) + xxhash64(id, axis) / 1e21) AS embedding"
+    found = near_duplicate_vectors(spark.range(32_000).selectExpr("id AS vec_id", noisy, "1 AS label"))
+    assert in_order(found.groupBy("n_links", "component_id").count().collect()) == [(31_999, 0, 32_000)]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]

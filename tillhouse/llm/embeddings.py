@@ -5,6 +5,7 @@ hashes together name its home bucket in a table. A vector also probes the bucket
 and is compared with those that are at home in any of them.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import stored
 from tillhouse.llm.workers import merge_roots, run_starts, ship_library, sorted_groups
+from tillhouse.operators.checkpoints import Checkpoint
 from tillhouse.operators.graph import connected_components
 from tillhouse.operators.joins import join_skewed, repeat_rows
 
@@ -25,6 +27,9 @@ AXES = 64
 ROTATION_ROUNDS = 3
 ROTATED_VALUES = 2**16
 
+# More than rounding can shift a cosine by.
+ROUNDING = 1e-9
+
 TILE = ["table", "bucket", "low_stripe", "high_stripe"]
 
 
@@ -95,8 +100,8 @@ def near_duplicate_vectors(
     ``vectors`` has ``vec_id``, ``embedding`` and ``label``. Two with the same label are linked if the
     ``index`` brings them together and their cosine, in double precision, reaches ``min_cosine``. Exact copies
     are always linked. ``n_links`` counts direct links, ``component_id`` is the smallest id that links lead to,
-    and that row is kept. A bucket with more than ``stripe_size`` vectors is searched in pieces by several
-    tasks, which changes no result.
+    and that row is kept. A bucket with more than ``stripe_size`` vectors is a crowd. The links within its tight
+    core are counted without comparing any pair, and the rest is searched in pieces by several tasks.
 
     A row links with nothing if its id or label is null, or its vector is null, empty or zero or holds a null
     or non-finite value. Vectors of different lengths are not linked. Rows that share an id count as one,
@@ -114,12 +119,15 @@ def near_duplicate_vectors(
     # One vector stands for all its exact copies, which are found by digest so that no vector is shuffled for it.
     copies = hashed.groupBy("label", "digest", F.size("embedding").alias("length"), "buckets")
     distinct = stored(copies.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))).rows
+    by_number = hashed.select(F.col("vec_id").alias("id"), "embedding", "buckets")
+    members = _bucket_members(distinct, index)
+    cores = _cores(members.rows.where(F.col("size") > stripe_size), by_number, min_cosine)
     found = stored(
-        _candidates(distinct, hashed.select(F.col("vec_id").alias("id"), "embedding", "buckets"), index, stripe_size)
+        _tiles(members, cores, by_number, stripe_size)
         .repartition(*TILE)
         .sortWithinPartitions(*TILE, "id")
         .mapInArrow(partial(_search_tiles, index, min_cosine), "id long, links long, root long")
-    ).rows
+    ).rows.unionByName(cores.rows)
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(links.select("id"), found.select("id", "root").toDF("src", "dst"))
 
@@ -152,12 +160,15 @@ def _hash_vectors(index: CrossPolytopeIndex, embeddings: pa.ListArray) -> pa.Arr
     return pa.StructArray.from_arrays([pa.array(digests, pa.binary()), lists], ["digest", "buckets"])
 
 
-def _candidates(distinct: DataFrame, vectors: DataFrame, index: CrossPolytopeIndex, stripe_size: int) -> DataFrame:
-    """Each vector once for every ``TILE`` in which it may meet another.
+def _cosines(left: pa.ListArray, right: pa.ListArray) -> pa.Array:
+    lengths, cosines = left.value_lengths().to_numpy(), np.empty(len(left))
+    for alike in (lengths == length for length in np.unique(lengths)):
+        cosines[alike] = (_unit_rows(left.filter(alike)) * _unit_rows(right.filter(alike))).sum(axis=1)
+    return pa.array(cosines)
 
-    Buckets are sized up by ids alone, so vectors are not sent to those where they would be alone. A
-    crowded bucket is cut into stripes, with a tile for every two of them.
-    """
+
+def _bucket_members(distinct: DataFrame, index: CrossPolytopeIndex) -> Checkpoint:
+    """Each ``id`` in every bucket where it may meet another, so that no vector is sent where it would be alone."""
     probes = distinct.select("*", F.posexplode("buckets").alias("probe", "code")).withColumns(
         {"table": F.floor(F.col("probe") / index.probes), "at_home": F.col("probe") % index.probes == 0}
     )
@@ -165,12 +176,52 @@ def _candidates(distinct: DataFrame, vectors: DataFrame, index: CrossPolytopeInd
     place = ["label", "length", "table", "code"]
     sizes = F.min(F.when(F.col("at_home"), F.col("id"))).alias("bucket"), F.count("*").alias("size")
     shared = stored(probes.groupBy(place).agg(*sizes).where(F.col("bucket").isNotNull() & (F.col("size") > 1)))
+    return stored(probes.join(shared.lookup(), place).select("id", "copies", "table", "bucket", "at_home", "size"))
+
 
-    stripes = F.ceil(F.col("size") / stripe_size).alias("stripes")
-    members = stored(probes.join(shared.lookup(), place).select("id", "copies", "table", "bucket", "at_home", stripes))
-    striped = vectors.join(members.lookup(), "id").withColumn("stripe", F.pmod(F.xxhash64("id"), "stripes"))
-    tile = {"low_stripe": F.least("stripe", "other"), "high_stripe": F.greatest("stripe", "other")}
-    return repeat_rows(striped, "stripes", "other").withColumns(tile).drop("stripes", "other")
+def _cores(crowded: DataFrame, vectors: DataFrame, min_cosine: float) -> Checkpoint:
+    """The members of crowds within half the linking angle of a leader, with their ``links`` there and a ``root``.
+
+    By the triangle inequality they are all linked with each other. Each vector tries the first resident of
+    its largest crowd, so a crowd of near copies gathers round the same one in all its buckets.
+    """
+    leader = F.max_by("bucket", F.struct("size", "bucket")).alias("leader")
+    following = stored(crowded.groupBy("id", "copies").agg(leader))
+    leaders = vectors.select(F.col("id").alias("leader"), F.col("embedding").alias("leading")).join(
+        following.lookup(following.rows.select("leader").distinct()), "leader"
+    )
+    paired = join_skewed(vectors.join(following.lookup(), "id"), leaders, ["leader"])
+    cosine = F.arrow_udf(lambda left, right: _cosines(left, right), "double")("embedding", "leading")
+    near = stored(paired.where(cosine > math.sqrt((1 + min_cosine) / 2) + ROUNDING).select("id", "copies", "leader"))
+
+    totals = near.rows.groupBy("leader").agg(F.min("id").alias("root"), F.sum("copies").alias("total"))
+    links = (F.col("total") - F.col("copies")).alias("links")
+    return stored(join_skewed(near.rows, near.lookup(totals), ["leader"]).select("id", links, "root"))
+
+
+def _tiles(members: Checkpoint, cores: Checkpoint, vectors: DataFrame, stripe_size: int) -> DataFrame:
+    """Each member's vector once for every ``TILE`` in which it has to be compared.
+
+    A bucket is cut into stripes, those of its largest ``core`` last. There is a tile for every two stripes,
+    unless both belong to that core.
+    """
+    placed = members.rows.join(cores.lookup(cores.rows.drop("links")), "id", "left")
+    parts = placed.dropna(subset="root").groupBy("table", "bucket", "root").count()
+    largest = parts.groupBy("table", "bucket").agg(F.max(F.struct("count", "root")).alias("largest"))
+
+    core_size, is_in_core = F.coalesce("largest.count", F.lit(0)), F.col("root") == F.col("largest.root")
+    core_stripes, other_stripes = F.ceil(core_size / stripe_size), F.ceil((F.col("size") - core_size) / stripe_size)
+    draw = F.xxhash64("id")
+    stripe = F.when(is_in_core, other_stripes + F.pmod(draw, core_stripes)).otherwise(F.pmod(draw, other_stripes))
+    striped = join_skewed(placed, cores.lookup(largest), ["table", "bucket"], "left").select(
+        *("id", "copies", "table", "bucket", "at_home"),
+        F.coalesce("root", "id").alias("core"),
+        stripe.alias("stripe"),
+        F.when(is_in_core, other_stripes).otherwise(other_stripes + core_stripes).alias("partners"),
+    )
+    sent = vectors.join(members.lookup(striped.where(F.col("partners") > 0)), "id")
+    tile = {"low_stripe": F.least("stripe", "partner"), "high_stripe": F.greatest("stripe", "partner")}
+    return repeat_rows(sent, "partners", "partner").withColumns(tile).drop("partners", "partner")
 
 
 def _search_tiles(
@@ -195,15 +246,15 @@ def _linked_pairs(tile: pa.RecordBatch, index: CrossPolytopeIndex, min_cosine: f
     """The links that are this tile's to count, as row numbers. Rows ascend by id.
 
     A pair can meet in several tables and in the home of either. It counts in the first such table, and
-    there in the home of the lower id if it meets there.
+    there in the home of the lower id if it meets there. Pairs within a core have been counted already.
     """
     units = _unit_rows(tile["embedding"])
     residents = np.flatnonzero(tile["at_home"].to_numpy(zero_copy_only=False))
     host, guest = np.nonzero(units[residents] @ units.T >= min_cosine)
     host = residents[host]
     is_split = tile["low_stripe"][0] != tile["high_stripe"][0]
-    sides = tile["stripe" if is_split else "id"].to_numpy()
-    host, guest = np.compress(sides[host] != sides[guest], [host, guest], axis=1)
+    for sides in (tile[name].to_numpy() for name in (["core", "stripe"] if is_split else ["core"])):
+        host, guest = np.compress(sides[host] != sides[guest], [host, guest], axis=1)
 
     buckets = tile["buckets"].flatten().to_numpy().reshape(len(tile), index.tables, index.probes)
     own_table = tile["table"][0].as_py()
