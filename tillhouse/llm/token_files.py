@@ -24,6 +24,7 @@ from tillhouse.llm.corpus import keyed_texts, stored
 from tillhouse.llm.huffman import Codebook, code_lengths
 from tillhouse.llm.tokenizing import shared_encoder
 from tillhouse.llm.workers import bytes_and_offsets, cut_bytes, ship_library, slices_by_size
+from tillhouse.session import session_settings
 from tillhouse.sources import files
 
 DOCUMENT_LISTS = "doc_ids array<long>, lengths array<long>"
@@ -31,7 +32,7 @@ FRAME_COLUMNS = f"start long, {DOCUMENT_LISTS}, payload binary, checkpoints arra
 
 # Bytes of text that are tokenized at a time, and bytes of payload that are decoded at a time.
 TOKENIZED_BYTES = 2**22
-DECODED_BYTES = 2**21
+DECODED_BYTES = 2**20
 
 
 def write_token_files(
@@ -60,22 +61,19 @@ def write_token_files(
     tokenizer_json = files.read_text(spark, tokenizer_file)
     encoder = shared_encoder(tokenizer_json, end_id)
 
-    plain = stored(
-        keyed_texts(documents)
-        .select("key.*", "text")
-        .repartitionByRange("doc_id", "digest")
-        .sortWithinPartitions("doc_id", "digest")
-        .mapInArrow(
-            partial(_tokenize_shard, tokenizer_json, end_id, frame_ids),
-            f"shard long, start long, end long, {DOCUMENT_LISTS}, ids binary",
-        )
-    ).rows
-    counts = _count_ids(plain, encoder.id_type, encoder.id_count)
-    codebook = Codebook(code_lengths(counts, max_code_bits), block_ids)
-
-    encode = partial(_encode_frames, codebook, encoder.id_type, _shard_starts(plain))
-    frames = plain.mapInArrow(encode, f"shard string, {FRAME_COLUMNS}").sortWithinPartitions("shard", "start")
-    frames.write.partitionBy("shard").parquet(files.child(path, "frames"), compression="none")
+    in_order = keyed_texts(documents).select("key.*", "text").repartitionByRange("doc_id", "digest")
+    tokenized = in_order.sortWithinPartitions("doc_id", "digest").mapInArrow(
+        partial(_tokenize_shard, tokenizer_json, end_id, frame_ids),
+        f"shard long, start long, end long, {DOCUMENT_LISTS}, ids binary",
+    )
+    with session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(TOKENIZED_BYTES)}):
+        plain = stored(tokenized).rows
+        counts = _count_ids(plain, encoder.id_type, encoder.id_count)
+        codebook = Codebook(code_lengths(counts, max_code_bits), block_ids)
+
+        encode = partial(_encode_frames, codebook, encoder.id_type, _shard_starts(plain))
+        frames = plain.mapInArrow(encode, f"shard string, {FRAME_COLUMNS}").sortWithinPartitions("shard", "start")
+        frames.write.partitionBy("shard").parquet(files.child(path, "frames"), compression="none")
     header = {"n_tokens": int(counts.sum()), "end_id": end_id, "block_ids": block_ids}
     header["code_lengths"] = codebook.lengths.tolist()
     files.create_text(spark, files.child(path, "header.json"), json.dumps(header))
