@@ -65,6 +65,28 @@ def test_hosts_without_a_rule_are_judged_by_their_links(spark):
     assert blocked == {"spam", "scam", "tie", "accomplice", "feeder", "outer", "casino-7", "tout"}
 
 
+@pytest.mark.parametrize("feeders", [1, 2000])
+def test_unrelated_trusted_hosts_change_no_verdict_however_thinly_distrust_spreads(spark, feeders):
+    feeder_urls = [f"https://feeder{n}.net/" for n in range(feeders)]
+    links = {"https://outer.net/": feeder_urls, "https://spam.com/de/": []}
+    links |= dict.fromkeys(feeder_urls, ["https://spam.com/de/"])
+    pages = [(n, url, "".join(f"<a href='{to}'>" for to in targets)) for n, (url, targets) in enumerate(links.items())]
+    others = [(len(pages) + n, f"https://site{n}.org/", "") for n in range(5000)]
+    rules = rule_table(spark, ["org/"], ["com/de/"])
+    for crawl in (pages, pages + others):
+        judged = {row.host: row for row in judge_pages(table(spark, crawl, SCHEMA), rules).collect()}
+        assert judged["outer.net"].distrust == pytest.approx(0.85**2)
+        blocked = {host for host, row in judged.items() if row.verdict == "block"}
+        assert blocked == {"spam.com", "outer.net"} | ({"feeder0.net"} if feeders == 1 else set())
+
+
+def test_scores_lack_no_more_than_the_tolerance_where_many_seeds_meet(spark):
+    seeds = table(spark, [(n, 1.0, 0.0) for n in range(2, 1002)], "host long, trust double, distrust double")
+    edges = table(spark, [(0, 1), (1, 0), *((n, 0) for n in range(2, 1002))], "src long, dst long")
+    found = propagate(seeds, edges, damping=0.6, tolerance=0.1).collect()
+    assert sum(row.trust for row in found) == pytest.approx(1000 / (1 - 0.6), abs=0.1)
+
+
 def test_scores_solve_the_linear_system(spark):
     chance = random.Random(1)
     edges = [(chance.randrange(30), min(chance.randrange(45), 29)) for _ in range(90)]

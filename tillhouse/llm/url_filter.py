@@ -89,7 +89,9 @@ def propagate(seeds: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     A host keeps what it is seeded with or receives, and passes on ``damping`` times as much in equal parts:
     trust to the hosts it links to, distrust to those that link to it. That is personalised PageRank without
     the division by its total, so a threshold means the same in a crawl of any size. Passes go on until
-    no more than the share ``tolerance`` of what was seeded is still under way: at most 43 by default.
+    all that is yet to be received adds up to no more than ``tolerance``, so every score is that close to its
+    limit, also where many tiny amounts meet in one host. Their number grows with the logarithm of what was
+    seeded: by default at most 54 for one seed and 139 for a million.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be at least 0 and below 1, and tolerance above 0")
@@ -97,7 +99,8 @@ def propagate(seeds: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     amounts = F.stack(F.lit(2), F.lit(True), "trust", F.lit(False), "distrust").alias("is_trust", "amount")
     under_way = F.coalesce(F.sum("amount"), F.lit(0.0))
     waves = [stored(seeds.select("host", amounts).where(F.col("amount") > 0), total=under_way)]
-    while steps.count and waves[-1].metrics["total"] > tolerance * waves[0].metrics["total"]:
+    # Each wave is at most ``damping`` times the one before it, so a geometric series bounds all that follow.
+    while steps.count and waves[-1].metrics["total"] * damping / (1 - damping) > tolerance:
         waves.append(stored(_pass_on(waves[-1], steps), total=under_way))
 
     def total(is_trust: bool) -> Column:
