@@ -45,6 +45,20 @@ def test_overlaps_are_located_whatever_the_case_and_punctuation(spark):
     ]
 
 
+@pytest.mark.parametrize("crowded_seed", [0, 256])
+def test_an_overlap_has_its_whole_extent_whether_or_not_its_seeds_are_crowded(spark, crowded_seed):
+    chance = random.Random(4)
+    cases = [set(chance.sample(range(30), 5)) for _ in range(400)]
+    expected = []
+    for n, places in enumerate(cases):
+        windows = (set(range(first, first + 13)) - places for first in range(18))
+        if equal := set().union(*(window for window in windows if len(window) >= 11)):
+            expected.append((n, min(equal), max(equal) - min(equal) + 1))
+    docs = documents(spark, [(n, replaced(ITEM, places)) for n, places in enumerate(cases)])
+    found = find_overlaps(docs, benchmark(spark, [(1, " ".join(ITEM))]), crowded_seed=crowded_seed)
+    assert sorted(map(tuple, found.select("key.doc_id", "doc_word", "n_words").collect())) == expected
+
+
 @pytest.fixture
 def two_word_language(spark):
     """Documents, a benchmark, and by brute force the items that each document overlaps."""
@@ -71,12 +85,35 @@ def test_lengthened_seeds_find_every_document_and_its_lowest_item(two_word_langu
     assert dict(flagged.select("doc_id", "item_id").collect()) == dict(sorted(expected, reverse=True))
 
 
-def test_a_template_is_not_paired_with_every_item_that_uses_it(spark):
+@pytest.mark.parametrize(("crowded_seed", "broadcast_rows"), [(0, 300_000), (1, -1)])
+def test_lengthened_seeds_find_every_item(two_word_language, monkeypatch, crowded_seed, broadcast_rows):
+    monkeypatch.setattr(checkpoints, "BROADCAST_ROWS", broadcast_rows)
+    docs, items, expected = two_word_language
+    twice = items.unionByName(items.withColumn("item_id", items.item_id + 100))
+    found = find_overlaps(docs, twice, crowded_seed=crowded_seed).select("key.doc_id", "item_id")
+    assert set(map(tuple, found.collect())) == expected | {(doc, item + 100) for doc, item in expected}
+
+
+@pytest.mark.parametrize("sharing", [256, 257])
+def test_a_quoted_passage_overlaps_every_item_that_shares_it(spark, sharing):
+    template = " ".join(ITEM[:14])
+    items = [(n, f"{template} {prose(n, 15)}") for n in range(sharing)]
+    docs = documents(spark, [(1, f"as in {template}"), (2, " ".join(ITEM[:9])), (3, items[77][1])])
+    found = find_overlaps(docs, benchmark(spark, items))
+    rows = found.select("key.doc_id", "item_id", "doc_word", "item_word", "n_words").collect()
+    assert sorted(row[:4] for row in rows) == [(doc, n, at, 0) for doc, at in ((1, 2), (3, 0)) for n in range(sharing)]
+    assert {row.n_words for row in rows if row.doc_id == 1} == {14}
+    assert (3, 77, 0, 0, 29) in rows
+
+
+def test_a_template_is_not_paired_with_every_item_where_the_lowest_is_enough(spark):
     template = " ".join(ITEM[:14])
     items = [(n, f"{template} {prose(n, 15)}") for n in range(300)]
     docs = documents(spark, [(1, f"{template} and so on"), (2, " ".join(ITEM[:9])), (3, items[77][1])])
-    found = find_overlaps(docs, benchmark(spark, items)).select("key.doc_id", "item_id", "n_words")
+    found = find_overlaps(docs, benchmark(spark, items), every_item=False).select("key.doc_id", "item_id", "n_words")
     assert in_order(found.collect()) == [(1, 0, 14), (3, 0, 14), (3, 77, 29)]
+    flagged = flag_contaminated(docs, benchmark(spark, items)).collect()
+    assert in_order(flagged) == [(1, True, 0, 0, 14), (2, False, None, None, None), (3, True, 0, 0, 14)]
 
 
 def test_odd_rows_are_judged_by_their_own_text(spark):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import keyed_rows, keyed_texts, row_key, stored, whole_text
 from tillhouse.operators.checkpoints import Checkpoint
+from tillhouse.operators.joins import join_skewed
 
 # Wherever 2 of 13 words are replaced, one of these masks can be placed so that its ones avoid both.
 MASKS = ("1101111", "110100111")
@@ -30,6 +31,7 @@ def find_overlaps(
     max_substitutions: int = 2,
     masks: Sequence[str] = MASKS,
     crowded_seed: int = 256,
+    every_item: bool = True,
 ) -> DataFrame:
     """Where ``min_words`` or more consecutive words of a benchmark item recur, up to ``max_substitutions`` replaced.
 
@@ -43,7 +45,10 @@ def find_overlaps(
 
     A seed that occurs more than ``crowded_seed`` times in the benchmark, as in the template of its questions,
     would pair every document that has it with all those items. It is lengthened until it proves an overlap by
-    itself, and of the items that share even that, the one with the lowest id stands for all. No document is missed.
+    itself, so that a document meets only the items that share even that. No document and no item is missed.
+
+    Callers that need only each document's lowest item can turn off ``every_item``. Of the items that share a
+    lengthened seed, the one with the lowest id then stands for all.
     """
     tolerances = [_sure_substitutions(masks, length, max_substitutions) for length in range(min_words + 1)]
     if tolerances[-1] < max_substitutions:
@@ -57,13 +62,18 @@ def find_overlaps(
         ways = _ways_to_lengthen(masks, tolerances)
         fitting = F.filter(ways, lambda way: _lies_in_item(way, min_words))
         by_id = F.rank().over(Window.partitionBy("seed").orderBy(F.when(F.col("is_crowded"), F.col("item_id"))))
-        item_seeds = stored(_lengthened(item_seeds.rows, crowded, fitting).withColumn("rank", by_id).where("rank = 1"))
+        lengthened = _lengthened(item_seeds.rows, crowded, fitting)
+        item_seeds = stored(lengthened if every_item else lengthened.withColumn("rank", by_id).where("rank = 1"))
         seeds = _lengthened(seeds, crowded, ways)
 
     places = item_seeds.rows.select(
         "seed", "item_id", "size", F.col("position").alias("item_position"), F.col("context").alias("item_context")
     )
-    verified = _verify(seeds.join(item_seeds.lookup(places), "seed"), tolerances)
+    if crowded.count and every_item:
+        hits = _hits_by_group(seeds, places)
+    else:
+        hits = seeds.join(item_seeds.lookup(places), "seed")
+    verified = _verify(hits, tolerances)
     alignments = verified.groupBy("key", "item_id", "shift").agg(
         F.min("first_word").alias("doc_word"), (F.max("last_word") - F.min("first_word") + 1).alias("n_words")
     )
@@ -82,7 +92,8 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
     Texts may have any length, other columns are ignored, and no documents give no rows.
     """
     overlap = F.struct("item_id", (-F.col("n_words")).alias("shortness"), "doc_word", "n_words")
-    found = stored(find_overlaps(documents, benchmark, **options).groupBy("key").agg(F.min(overlap).alias("first")))
+    overlaps = find_overlaps(documents, benchmark, every_item=False, **options)
+    found = stored(overlaps.groupBy("key").agg(F.min(overlap).alias("first")))
     contaminated = F.col("first").isNotNull().alias("contaminated")
     judged = keyed_texts(documents).join(found.lookup(), "key", "left")
     return judged.select("key.doc_id", contaminated, "first.item_id", "first.doc_word", "first.n_words")
@@ -90,7 +101,7 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows that ``flag_contaminated`` finds clean, with all their columns."""
-    found = stored(find_overlaps(documents, benchmark, **options).select("key").distinct())
+    found = stored(find_overlaps(documents, benchmark, every_item=False, **options).select("key").distinct())
     return keyed_rows(documents).join(found.lookup(), "key", "left_anti").select("row.*")
 
 
@@ -175,6 +186,18 @@ def _lengthened(seeds: DataFrame, crowded: Checkpoint, ways: Column) -> DataFram
     return marked.withColumn("seed", F.explode(replacements))
 
 
+def _hits_by_group(seeds: DataFrame, places: DataFrame) -> DataFrame:
+    """Join ``seeds`` to their ``places`` in the benchmark, once for each group of seeds that have the same places.
+
+    A shared passage is lengthened in dozens of ways, each of which would otherwise meet all its items again.
+    """
+    digest = F.xxhash64(*places.drop("seed").columns).cast("decimal(38, 0)")
+    groups = stored(places.groupBy("seed").agg(F.xxhash64(F.sum(digest)).alias("group")))
+    members = stored(join_skewed(places, groups.lookup(), ["seed"]).drop("seed").distinct())
+    met = seeds.join(groups.lookup(), "seed").select("key", "position", "context", "group").distinct()
+    return met.join(members.lookup(), "group")
+
+
 def _possibly_among(seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
     """Drop nearly all seeds that no item has, before any shuffle, by a Bloom filter of fixed size."""
     cell = F.pmod("seed", F.lit(FILTER_CELLS)).alias("cell")
@@ -185,7 +208,7 @@ def _possibly_among(seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
 
 
 def _verify(hits: DataFrame, tolerances: Sequence[int]) -> DataFrame:
-    """The hits that lie in an overlap, with its ``first_word`` and ``last_word`` as far as their context shows."""
+    """Every overlap around each hit, with its ``first_word`` and ``last_word`` as far as the context shows."""
     reach = len(tolerances) - 1
     # Both contexts have words from here up to there. A break is a place in them that an overlap cannot count on.
     start = reach - F.least(F.lit(reach), "position", "item_position")
@@ -194,8 +217,8 @@ def _verify(hits: DataFrame, tolerances: Sequence[int]) -> DataFrame:
     compared = hits.withColumn("breaks", F.concat(F.array(start - 1), differing, F.array(end)))
 
     needed = F.least(F.lit(reach), "size")
-    longest = _longest_stretch(F.col("breaks"), F.get(F.lit(list(tolerances)), needed))
-    overlapping = compared.select("*", F.inline(F.array(longest))).where(F.col("n_words") >= needed)
+    stretches = _stretches(F.col("breaks"), F.get(F.lit(list(tolerances)), needed))
+    overlapping = compared.select("*", F.inline(F.filter(stretches, lambda stretch: stretch["n_words"] >= needed)))
     equal = F.array_except(F.sequence("offset", F.col("offset") + F.col("n_words") - 1), "breaks")
     return overlapping.withColumn("equal", equal).select(
         "key",
@@ -206,11 +229,11 @@ def _verify(hits: DataFrame, tolerances: Sequence[int]) -> DataFrame:
     )
 
 
-def _longest_stretch(breaks: Column, allowed: Column) -> Column:
-    """``n_words`` and ``offset`` of the longest stretch that passes over no more than ``allowed`` breaks."""
+def _stretches(breaks: Column, allowed: Column) -> Column:
+    """``n_words`` and ``offset`` of the stretch after each break that passes over no more than ``allowed`` others."""
 
     def after(position: Column, index: Column) -> Column:
         end = F.coalesce(F.get(breaks, index + allowed + 1), F.element_at(breaks, -1))
         return F.struct((end - position - 1).alias("n_words"), (position + 1).alias("offset"))
 
-    return F.array_max(F.transform(breaks, after))
+    return F.transform(breaks, after)
