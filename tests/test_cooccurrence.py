@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import permutations
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,6 +107,32 @@ def test_a_crowd_that_shares_only_popular_items_is_not_paired_with_itself(spark)
     assert rows_of(found) == [(29_998, 29_999, 4, 0.5), (29_999, 29_998, 4, 0.5)]
 
 
+def test_long_sets_that_meet_in_crowds_are_ruled_out_before_any_pair_is_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "CROWD", 0)
+    rng = random.Random(7)
+    sets = [(key, rng.sample(range(1500), 90)) for key in range(400)]
+    members = spark.createDataFrame(sets, "k int, items array<int>").select("k", F.explode("items").alias("i"))
+    with patch.object(similarity, "_verified", wraps=similarity._verified) as verified:
+        assert similarity.similar_sets(members, "k", "i", 0.5).isEmpty()
+    assert verified.call_args.args[0].count() <= 20 * len(sets)
+
+
+@pytest.mark.parametrize("threshold, tile_side", [(Fraction(1, 2), 3), (Fraction(3, 10), 1000)])
+def test_the_search_of_crowds_misses_no_similar_pair(spark, monkeypatch, threshold, tile_side):
+    monkeypatch.setattr(similarity, "TILE_SIDE", tile_side)
+    rng = random.Random(8)
+    sets = [set(rng.sample(range(24), rng.randint(1, 16))) for _ in range(200)]
+    rows = [(key, sorted(items), len(items)) for key, items in enumerate(sets)]
+    frame = spark.createDataFrame(rows, "id int, items array<int>, size int")
+    matched = frame.where("id % 2 = 0").selectExpr("id", "size AS shared")
+    met = similarity._search_crowds(frame, matched, checkpoints.checkpoint(frame), threshold, ["word_0", "word_1"])
+    assert rows_of(similarity._verified(met, frame, threshold).select("id", "other_id")) == [
+        (a, b)
+        for a, b in permutations(range(len(sets)), 2)
+        if (a % 2 or b % 2) and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
+    ]
+
+
 def test_common_pairs_do_not_depend_on_broadcasting_the_catalog(spark, monkeypatch):
     lines = spark.range(600).selectExpr("id AS order_id", "explode(array(id % 2, 2 + id % 3, 10 + id)) AS product_id")
     monkeypatch.setattr(checkpoints, "BROADCAST_ROWS", -1)

@@ -1,22 +1,35 @@
 """Finding, for each set, another that is similar to it by the Jaccard measure."""
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.ratios import Threshold, as_share, ratio, reaches
-from tillhouse.operators.checkpoints import checkpoint
+from tillhouse.operators.checkpoints import Checkpoint, checkpoint
 from tillhouse.operators.joins import join_skewed, repeat_rows, union_all
+from tillhouse.session import session_settings
 
 BANDS_PER_ROW = 8
+SETS_PER_TASK = 20_000
 
 # A bucket with more sets than this is a crowd, and its members are not compared one by one.
 CROWD = 32
-SEEKERS_PER_SALT = 256
 
-ENTRY = ("id", "size", "bitmap")
+# Members of crowds meet by item and class of size. An item's holders are cut into tiles of about this many a side.
+TILE_SIDE = 50_000
+CLASSES_PER_DOUBLING = 4
+
+# Lets a join use rows that are partitioned by only some of its keys.
+KEEP_PARTITIONS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
+# A bitmap with more items to a 64-bit word is too full to tell sets apart. Wide ones are sized for the long sets.
+ITEMS_PER_WORD = 32
+MIN_WORDS, MAX_WORDS = 4, 32
 
 
 def similar_sets(
@@ -42,19 +55,26 @@ def similar_sets(
     by_key = members.dropna(subset=[key, item]).groupBy(F.col(key).alias("id"))
     owned = by_key.agg(F.sort_array(F.collect_set(item)).alias("items")).withColumn("size", F.size("items"))
     owned = checkpoint(owned.where(F.col("size") >= min_size)).rows
-    sets = checkpoint(owned.groupBy("items", "size").agg(F.min("id").alias("id"), F.max("id").alias("last_id")))
+    sets = checkpoint(
+        owned.groupBy("items", "size").agg(F.min("id").alias("id"), F.max("id").alias("last_id")),
+        long_size=F.percentile_approx("size", 0.999),
+    )
 
     bands = band_count(hashes_per_band, float(threshold), recall)
-    entries = checkpoint(_bucket_entries(sets.rows, hashes_per_band, bands)).rows
+    word_count = math.ceil((sets.metrics["long_size"] or 0) / ITEMS_PER_WORD)
+    words = [f"word_{n}" for n in range(min(MAX_WORDS, max(MIN_WORDS, word_count)))]
+    entries = checkpoint(_bucket_entries(_spread(sets.rows, sets.count), hashes_per_band, bands, words)).rows
     crowds = checkpoint(entries.groupBy("bucket").count().where(F.col("count") > CROWD).drop("count"))
-    few = entries.join(crowds.lookup(), "bucket", "left_anti")
+    # Partitioned before it is renamed, so that both sides of the join read one shuffle.
+    few = entries.join(crowds.lookup(), "bucket", "left_anti").repartition("bucket")
     neighbours = few.join(_as_other(few), "bucket").where(F.col("id") < F.col("other_id"))
     crowded = entries.join(crowds.lookup(), "bucket")
-    compared = neighbours.unionByName(_with_leaders(crowded))
+    is_plausible = _is_plausible("size", ["bitmap"], threshold) & _is_plausible("size", words, threshold)
+    compared = neighbours.unionByName(_with_leaders(crowded, words)).where(is_plausible)
     matches = checkpoint(_best(union_all([_twins(owned, sets.rows), _verified(compared, sets.rows, threshold)]))).rows
     if not crowds.count:
         return matches
-    met = _search_crowds(crowded, matches, sets.rows, threshold)
+    met = _search_crowds(crowded, matches, sets, threshold, words)
     return _best(matches.unionByName(_verified(met, sets.rows, threshold)))
 
 
@@ -76,79 +96,126 @@ def _twins(owned: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _bucket_entries(sets: DataFrame, hashes: int, bands: int) -> DataFrame:
-    """A row per set and band, with a 64-bit ``bitmap`` in which each of the set's items sets one bit."""
+def _spread(sets: DataFrame, count: int) -> DataFrame:
+    """Up to ``count`` sets, partitioned so that their items can be taken apart and regrouped without a shuffle."""
+    return sets.repartition(max(sets.sparkSession.sparkContext.defaultParallelism, count // SETS_PER_TASK), "id")
+
+
+def _bucket_entries(sets: DataFrame, hashes: int, bands: int, words: Sequence[str]) -> DataFrame:
+    """A row per set and band, with a 64-bit ``bitmap`` in which each of the set's items sets one bit.
+
+    Sets that are too long for it have a wide one in ``words`` as well. For the others these are null.
+    """
 
     def bucket(band: int) -> Column:
         return F.xxhash64(*(F.min(F.xxhash64("seeded", F.lit(band * hashes + n))) for n in range(hashes)))
 
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("item"), F.lit(64)))
+    wide = (F.when(F.col("size") > ITEMS_PER_WORD, bits).alias(name) for name, bits in _wide_bitmap(words).items())
     return (
         sets.withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(bands / BANDS_PER_ROW)))))
         .withColumn("item", F.explode("items"))
-        .withColumn("seeded", F.xxhash64("seed", "item"))
+        .withColumns({"seeded": F.xxhash64("seed", "item"), **_bitmap_place(words)})
         .groupBy("id", "size", "seed")
-        .agg(F.bit_or(bit).alias("bitmap"), F.array(*map(bucket, range(BANDS_PER_ROW))).alias("buckets"))
-        .select(F.explode("buckets").alias("bucket"), *ENTRY)
+        .agg(F.bit_or("bit").alias("bitmap"), *wide, F.array(*map(bucket, range(BANDS_PER_ROW))).alias("buckets"))
+        .select(F.explode("buckets").alias("bucket"), "id", "size", "bitmap", *words)
     )
 
 
-def _with_leaders(crowded: DataFrame) -> DataFrame:
+def _bitmap_place(words: Sequence[str]) -> dict[str, Column]:
+    """The ``bit`` that an item sets, and the ``word`` of a wide bitmap in which it does."""
+    return {
+        "bit": F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("item"), F.lit(64))),
+        "word": F.pmod(F.xxhash64("item"), F.lit(len(words))),
+    }
+
+
+def _wide_bitmap(words: Sequence[str]) -> dict[str, Column]:
+    return {name: F.bit_or(F.when(F.col("word") == n, F.col("bit")).otherwise(0)) for n, name in enumerate(words)}
+
+
+def _with_leaders(crowded: DataFrame, words: Sequence[str]) -> DataFrame:
     """Each set beside the smallest of its crowd. That one comparison settles a crowd of near copies."""
-    leaders = crowded.groupBy("bucket").agg(F.min(F.struct("size", "id", "bitmap")).alias("leader"))
+    leaders = crowded.groupBy("bucket").agg(F.min(F.struct("size", "id", "bitmap", *words)).alias("leader"))
     return join_skewed(crowded, _as_other(leaders.select("bucket", "leader.*")), ["bucket"])
 
 
-def _search_crowds(crowded: DataFrame, matched: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _search_crowds(
+    crowded: DataFrame, matched: DataFrame, sets: Checkpoint, threshold: Fraction, words: Sequence[str]
+) -> DataFrame:
     """Candidates for the members of crowds that have no match yet, from one join for all bands.
 
-    With items ordered by rarity, the first that two similar sets share is within the prefix of both, and
-    early in that of the smaller (Xiao, Wang, Lin and Yu, 2008). Sets meet only on such an item, which breaks
-    up crowds that have only popular items in common. An item with many seekers is salted over tasks.
+    With items ordered by rarity, the first that two similar sets share is within the prefix of both, and the
+    earlier in that of the smaller the more their sizes differ (Xiao, Wang, Lin and Yu, 2008). Sets meet only
+    on such an item and in the larger one's class of size, which breaks up crowds that have only popular items
+    in common. Even so, far more pairs meet than could be shuffled, and bitmaps rule them out within the join.
     """
-    postings = checkpoint(_prefix_items(crowded.select(*ENTRY).distinct(), sets, threshold)).rows
-    seekers = postings.join(matched, "id", "left_anti")
-    salts = checkpoint(seekers.groupBy("item", "is_early").agg(F.ceil(F.count("*") / SEEKERS_PER_SALT).alias("salts")))
+    members = crowded.select("id").distinct().join(matched.select("id", "shared"), "id", "left")
+    members = members.select("id", F.col("shared").isNull().alias("seeks"))
+    postings = checkpoint(_prefix_items(members, sets, threshold, words)).rows
+    grids = checkpoint(
+        postings.groupBy("item")
+        .agg(F.ceil(F.count("*") / TILE_SIDE).alias("blocks"), F.bool_or("seeks").alias("is_sought"))
+        .where("is_sought")
+    )
+    tile, carried = ["item", "row", "column"], ["id", "size", "left", *words]
+
+    def tiled(rows: DataFrame, own: str, every: str) -> DataFrame:
+        placed = rows.join(grids.lookup(), "item").withColumn(own, F.pmod(F.xxhash64("id"), "blocks"))
+        return repeat_rows(placed, "blocks", every).repartition(*tile)
+
+    size, keys = F.col("size"), [*tile, "size_class", "smaller_seeks"]
+    largest_match = F.floor(F.col("left") * float(1 + 1 / threshold) + 0.5) - size
+    classes = F.explode(F.sequence(_size_class(size), _size_class(largest_match)))
+    smaller = tiled(postings.where(largest_match >= size), "row", "column").select(*tile, classes, "seeks", *carried)
+    met_by = F.explode(F.when(F.col("seeks"), F.lit([True, False])).otherwise(F.lit([True])))
+    larger = tiled(postings, "column", "row").select(*tile, _size_class(size), met_by, *carried)
+    pairs = smaller.toDF(*keys, *carried).join(_as_other(larger.toDF(*keys, *carried), keys).hint("merge"), keys)
+    plausible = pairs.where(_is_plausible("left", words, threshold) & (size <= F.col("other_size")))
+    with session_settings(postings.sparkSession, KEEP_PARTITIONS):
+        return checkpoint(plausible.select("id", "other_id")).rows
+
 
-    keys = ["item", "is_early"]
-    salted = seekers.join(salts.lookup(), keys).withColumn("salt", F.pmod(F.xxhash64("id"), "salts"))
-    met_by = F.when(F.col("is_early"), F.lit([True, False])).otherwise(F.lit([True]))
-    others = _as_other(postings).withColumn("is_early", F.explode(met_by)).join(salts.lookup(), keys)
-    return salted.join(repeat_rows(others, "salts", "salt").hint("merge"), [*keys, "salt"])
+def _size_class(size: Column) -> Column:
+    return F.floor(F.log2(size) * CLASSES_PER_DOUBLING)
 
 
-def _prefix_items(entries: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each entry with so many of its rarest items that the others are too few for a match.
+def _prefix_items(members: DataFrame, sets: Checkpoint, threshold: Fraction, words: Sequence[str]) -> DataFrame:
+    """Each member with so many of its rarest items that the others are too few for a match.
 
-    An ``item`` ``is_early`` if it and the commoner ones would suffice for a match with a set that is no smaller.
+    ``left`` counts an ``item`` and the commoner ones of its set, and each of those sets one bit in ``words``.
     """
-    members = entries.join(sets.select("id", "items"), "id").select(*ENTRY, F.explode("items").alias("item"))
-    members = checkpoint(members).rows
-    holders = checkpoint(members.groupBy("item").count())
-    from_commonest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "item"))
-    ranked = members.join(holders.lookup(), "item").withColumn("left", from_commonest)
-    is_early = reaches("left", "size", 2 * threshold / (1 + threshold))
-    return ranked.where(reaches("left", "size", threshold)).select(*ENTRY, "item", is_early.alias("is_early"))
+    item = F.explode("items").alias("item")
+    holders = checkpoint(sets.rows.select(item).groupBy("item").count())
+    items = _spread(sets.rows.join(members.hint("merge"), "id"), sets.count).select("id", "size", "seeks", item)
+    placed = items.join(holders.lookup(), "item").withColumns(_bitmap_place(words))
+    from_commonest = Window.partitionBy("id").orderBy(F.desc("count"), "item").rowsBetween(Window.unboundedPreceding, 0)
+    running = {"left": F.row_number(), **_wide_bitmap(words)}
+    ranked = placed.withColumns({name: value.over(from_commonest) for name, value in running.items()})
+    return ranked.where(reaches("left", "size", threshold)).select(*items.columns, *running)
 
 
-def _as_other(entries: DataFrame) -> DataFrame:
-    return entries.withColumnsRenamed({column: f"other_{column}" for column in ENTRY})
+def _as_other(entries: DataFrame, keys: Sequence[str] = ("bucket",)) -> DataFrame:
+    return entries.withColumnsRenamed({column: f"other_{column}" for column in entries.columns if column not in keys})
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of entries that really are similar, in both directions.
+def _is_plausible(count: str, words: Sequence[str], threshold: Fraction) -> Column:
+    """Whether two sets can be similar, if all they share is among the ``count`` items of each that are in ``words``.
 
     Each bit in which two bitmaps differ stands for an item that only one set has (Sandes, Teodoro and Melo,
     2020). That rules out nearly all pairs inside the join that forms them, before any items are fetched.
     """
-    sizes = F.col("size") + F.col("other_size")
-    unshared = F.greatest(
-        F.bit_count(F.col("bitmap").bitwiseXOR(F.col("other_bitmap"))), F.abs(F.col("size") - F.col("other_size"))
-    )
-    # Half an item of slack keeps floating point from ruling out a pair that is right at the threshold.
-    is_plausible = sizes - unshared + 0.5 >= float(threshold) * (sizes + unshared)
+    differing = reduce(add, (F.bit_count(F.col(word).bitwiseXOR(F.col(f"other_{word}"))) for word in words))
+    own, other = F.col(count), F.col(f"other_{count}")
+    twice_shared = own + other - F.greatest(differing, F.abs(own - other))
+    twice_needed = float(2 * threshold / (1 + threshold)) * (F.col("size") + F.col("other_size"))
+    # The slack keeps floating point from ruling out a pair that is right at the threshold.
+    return (twice_shared + 0.01 >= twice_needed) & (F.col("id") != F.col("other_id"))
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of ids whose sets really are similar, in both directions."""
     ends = F.least("id", "other_id").alias("low"), F.greatest("id", "other_id").alias("high")
-    compared = pairs.where(is_plausible & (F.col("id") != F.col("other_id"))).select(*ends).distinct()
+    compared = pairs.select(*ends).distinct()
     for end in ("low", "high"):
         compared = compared.join(sets.select(F.col("id").alias(end), F.col("items").alias(f"{end}_items")), end)
     overlaps = compared.withColumn("shared", F.size(F.array_intersect("low_items", "high_items")).cast("bigint"))
