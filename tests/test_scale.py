@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from tillhouse import session
+from tillhouse.analytics.sales import CUBE_DIMENSIONS, sales_cube
 from tillhouse.operators import checkpoints
 from tillhouse.operators.itemsets import collect_baskets
 from tillhouse.operators.joins import join_groups, join_skewed
 from tillhouse.plans import baskets, reports
 from tillhouse.plans.workspace import Workspace
 from tillhouse.session import session_settings
+from tillhouse.sources import files
 from tillhouse.warehouse import folded, star
 
 # Nothing is small enough to broadcast, and a few kilobytes in one partition count as skew.
@@ -134,3 +136,36 @@ def test_job_settings_yield_to_the_owner_of_the_session(spark):
     name = "spark.sql.adaptive.forceOptimizeSkewedJoin"
     with session_settings(spark, {name: "false"}):
         assert session.apply_job_settings(spark).conf.get(name) == "false"
+
+
+def test_shuffles_grow_with_a_later_input_unless_the_owner_sized_them(spark):
+    fresh = spark.newSession()
+    for input_bytes, expected in ((2**30, "256"), (2**32, "1024"), (2**30, "1024")):
+        session.apply_sales_settings(fresh, input_bytes)
+        assert fresh.conf.get(session.INITIAL_PARTITIONS) == expected
+    fresh.conf.set(session.INITIAL_PARTITIONS, "50")
+    session.apply_sales_settings(fresh, 2**34)
+    assert fresh.conf.get(session.INITIAL_PARTITIONS) == "50"
+
+
+def test_the_cube_keeps_no_table_of_ids_by_groupings(spark, corner_shop, capsys):
+    plan = final_plan(sales_cube(Workspace(spark, corner_shop).sales), capsys)
+    keys = [found.split(", ") for found in re.findall(r"Aggregate\(keys?=\[([^\]]*rolled_up[^\]]*)\]", plan)]
+    assert keys and all(len(columns) == 1 + len(CUBE_DIMENSIONS) for columns in keys)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        reports.sales_cube,
+    ],
+)
+def test_many_order_lines_are_kept_in_small_partitions(spark, corner_shop, monkeypatch, job):
+    size = files.size_in_bytes
+    monkeypatch.setattr(
+        files, "size_in_bytes", lambda spark, path: 2**26 if "sales_order_items" in path else size(spark, path)
+    )
+    fresh = spark.newSession()
+    job(fresh, corner_shop).collect()
+    assert fresh.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "16"
+    assert fresh.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"

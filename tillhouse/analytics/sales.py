@@ -23,7 +23,7 @@ def sales_cube(sales: DataFrame) -> DataFrame:
     ``cube`` with two distinct counts would make 24 rows of every sale, and shuffle each order and customer
     id once per grouping. Here sums are rolled up from the finest cells. For the distinct counts, the finest
     cells of one id are brought together, which the number of cells bounds. Ids with the same cells, as most
-    orders are, are then rolled up as one and without a further shuffle.
+    orders are, are then rolled up as one, within their row, so that no task keeps a table of ids by cells.
     """
     order_cells = sales.withColumn("year", F.year("order_date")).groupBy("order_id", "customer_id", *CUBE_DIMENSIONS)
     dated = checkpoint(order_cells.agg(total_amount().alias("sales_amount"), total_units().alias("quantity"))).rows
@@ -31,10 +31,12 @@ def sales_cube(sales: DataFrame) -> DataFrame:
 
     def distinct_count(column: str, name: str) -> DataFrame:
         cells = F.sort_array(F.collect_set(F.struct(*CUBE_DIMENSIONS))).alias("cells")
-        by_id = dated.groupBy(column).agg(cells)
-        alike = by_id.groupBy("cells").agg(F.min(column).alias("id"), F.count("*").alias(name))
-        finest = alike.repartition("id").select("id", name, F.inline("cells"))
-        return _in_every_grouping(finest).distinct().drop("id")
+        alike = dated.groupBy(column).agg(cells).groupBy("cells").agg(F.count("*").alias(name))
+        coarser = F.array(*map(_sorted_cells, range(2 ** len(CUBE_DIMENSIONS))))
+        by_grouping = alike.select(name, F.posexplode(coarser).alias("rolled_up", "cells"))
+        # Neighbours are compared because array_distinct takes quadratic time on structs.
+        once_each = F.filter("cells", lambda value, index: ~value.eqNullSafe(F.get("cells", index - 1)))
+        return by_grouping.select(name, "rolled_up", F.inline(once_each))
 
     finest_sums = dated.groupBy(*CUBE_DIMENSIONS).agg(total_amount().alias("revenue"), total_units().alias("units"))
     parts = _in_every_grouping(finest_sums)
@@ -44,6 +46,16 @@ def sales_cube(sales: DataFrame) -> DataFrame:
     return parts.groupBy(*cell).agg(total_amount("revenue").alias("revenue"), *counts)
 
 
+def _sorted_cells(rolled_up: int) -> Column:
+    """A row's ``cells`` as one grouping sees them, with equal ones side by side."""
+    left_out = {name for bit, name in enumerate(reversed(CUBE_DIMENSIONS)) if rolled_up >> bit & 1}
+
+    def coarsened(cell: Column) -> Column:
+        return F.struct(*(F.when(F.lit(name not in left_out), cell[name]).alias(name) for name in CUBE_DIMENSIONS))
+
+    return F.sort_array(F.transform("cells", coarsened))
+
+
 def _in_every_grouping(rows: DataFrame) -> DataFrame:
     groupings = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1)))
     kept = {

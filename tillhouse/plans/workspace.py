@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.itemsets import collect_baskets, few_items
-from tillhouse.session import apply_job_settings, scratch_folder
+from tillhouse.session import apply_sales_settings, scratch_folder
 from tillhouse.sources import files
 from tillhouse.sources.retail import RetailTables, read_extract
 from tillhouse.sources.tables import TableFolder
@@ -29,7 +29,7 @@ class Workspace:
         line_bytes = files.size_in_bytes(spark, self.data.location("sales_order_items"))
         fact_bytes = files.size_in_bytes(spark, self.data.location("sales_fact"))
         self.is_warehouse = fact_bytes > 0 and line_bytes == 0
-        apply_job_settings(spark, input_bytes=line_bytes or fact_bytes)
+        apply_sales_settings(spark, input_bytes=line_bytes or fact_bytes)
 
     @cached_property
     def output(self) -> TableFolder:

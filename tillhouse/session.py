@@ -21,6 +21,18 @@ CONCURRENT_JOBS = 8
 INPUT_BYTES_PER_PARTITION = 64 * 2**20
 MAX_SHUFFLE_PARTITIONS = 100_000
 
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# The number that a job last filled in, which tells it from one that the session's owner chose.
+FILLED_IN_PARTITIONS = "spark.tillhouse.initialPartitionNum"
+
+# An order line is some 10 bytes of Parquet and 20 of a shuffle, but several hundred in the sorts and hash
+# tables of a task. Spark's usual 64 MB partition would hold millions of them; these hold about 400,000.
+SALES_BYTES_PER_PARTITION = 4 * 2**20
+SALES_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+}
+
 JOB_SETTINGS = {
     # Split the partition of a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -52,14 +64,25 @@ def apply_job_settings(spark: SparkSession, input_bytes: int = 0) -> SparkSessio
     If ``input_bytes`` of Parquet would overfill the session's shuffle partitions, shuffles start with as
     many as that size needs. Adaptive execution merges them again wherever less data arrives.
     """
-    settings = dict(JOB_SETTINGS)
-    partitions = min(MAX_SHUFFLE_PARTITIONS, input_bytes // INPUT_BYTES_PER_PARTITION)
-    if partitions > int(spark.conf.get("spark.sql.shuffle.partitions")):
-        settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(partitions)
+    _fill_in(spark, JOB_SETTINGS, input_bytes // INPUT_BYTES_PER_PARTITION)
+    return spark
+
+
+def apply_sales_settings(spark: SparkSession, input_bytes: int) -> None:
+    """``apply_job_settings`` for ``input_bytes`` of order lines or sales: more of them make more tasks, not larger."""
+    _fill_in(spark, JOB_SETTINGS | SALES_SETTINGS, input_bytes // SALES_BYTES_PER_PARTITION)
+
+
+def _fill_in(spark: SparkSession, settings: Mapping[str, str], partitions: int) -> None:
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark
+    current = spark.conf.get(INITIAL_PARTITIONS, None)
+    is_owners = current not in (None, spark.conf.get(FILLED_IN_PARTITIONS, None))
+    partitions = min(MAX_SHUFFLE_PARTITIONS, partitions)
+    if not is_owners and partitions > int(current or spark.conf.get("spark.sql.shuffle.partitions")):
+        for name in (INITIAL_PARTITIONS, FILLED_IN_PARTITIONS):
+            spark.conf.set(name, str(partitions))
 
 
 @contextmanager

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.session import apply_job_settings
+from tillhouse.session import apply_sales_settings
 from tillhouse.sources import files
 from tillhouse.sources.csv_files import CsvFolder
 from tillhouse.sources.jdbc import SourceDatabase
@@ -68,7 +68,7 @@ def refresh_warehouse(
     }
     log = RefreshLog.start(warehouse, resume, settings)
     log.run("staging", lambda: _stage(source, staged))
-    apply_job_settings(spark, input_bytes=files.size_in_bytes(spark, staged.location("sales_order_items")))
+    apply_sales_settings(spark, input_bytes=files.size_in_bytes(spark, staged.location("sales_order_items")))
     built = {
         "dimensions": log.run("dimensions", lambda: build_dimensions(staged_tables(), warehouse)),
         "facts": log.run("facts", lambda: build_facts(staged_tables(), warehouse, discount_unit, check_fact)),
