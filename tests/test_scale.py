@@ -158,6 +158,7 @@ def test_the_cube_keeps_no_table_of_ids_by_groupings(spark, corner_shop, capsys)
     "job",
     [
         reports.sales_cube,
+        baskets.itemset_revenue,
     ],
 )
 def test_many_order_lines_are_kept_in_small_partitions(spark, corner_shop, monkeypatch, job):
