@@ -1,5 +1,6 @@
 """Comparing warehouses, and erasing customers from one."""
 
+import gzip
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -8,8 +9,10 @@ from tests import shops
 from tests.support import interrupted_before, rows_of
 from tillhouse import cli
 from tillhouse.plans.warehouse import warehouse_refresh
+from tillhouse.sources.csv_files import CsvFolder
 from tillhouse.sources.tables import TableFolder
 from tillhouse.warehouse.diff import KEYS, diff_warehouses, table_changes
+from tillhouse.warehouse.staging import export_warehouse
 
 
 def built(spark, folder: Path, extracts: shops.Extracts) -> str:
@@ -80,3 +83,18 @@ def test_erasure_survives_an_interruption_and_changes_nothing_the_second_time(sp
     assert contents(spark, warehouse) == expected
     assert not list(Path(warehouse).glob("*.draft/part-*"))
     assert not any(b"9@example.com" in part.read_bytes() for part in (tmp_path / "export").rglob("part-*"))
+
+
+def test_erasure_keeps_a_compressed_export_compressed(spark, tmp_path):
+    edit = (1, 9, "delete", *[None] * 6, datetime(2024, 1, 1), datetime(2024, 1, 1))
+    warehouse = built(spark, tmp_path, {**shops.corner_shop(), "sales_customer_edits": [edit]})
+    export = tmp_path / "export"
+
+    def exported_text() -> bytes:
+        return b"".join(gzip.decompress(part.read_bytes()) for part in export.rglob("part-*"))
+
+    export_warehouse(TableFolder(spark, warehouse), CsvFolder(spark, str(export), gzip=True))
+    assert b"9@example.com" in exported_text()
+    report = rows_of(cli.erase(spark, str(tmp_path / "source"), warehouse, str(export)))
+    assert report[0] == ("customer_dim", 1, 1, 0, 9, 9, 9) and report[3] == ("sales_fact", 1, 0, 4, 18, 8, 18)
+    assert b"9@example.com" not in exported_text()

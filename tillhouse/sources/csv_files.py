@@ -60,6 +60,10 @@ WRITE_FORMATS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# Nearly every CSV tool reads gzip, and its fastest level already saves most of the space.
+GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+GZIP_SUFFIX = ".gz"
+
 
 @dataclass(frozen=True)
 class InferredColumn:
@@ -76,13 +80,15 @@ class InferredTable:
     columns: list[InferredColumn]
 
 
-def write_csv(rows: DataFrame, path: str) -> int:
+def write_csv(rows: DataFrame, path: str, gzip: bool = False) -> int:
     """Write a folder of CSV files, each with a header, in place of an earlier one. Returns the rows."""
     rows, observation = counted(rows)
     options = {**DIALECT, **WRITE_FORMATS, "lineSep": "\n", "maxRecordsPerFile": ROWS_PER_FILE}
     if len(rows.columns) == 1:
         # A lone null would make a blank line, which readers skip. It is written as an empty string.
         options["nullValue"] = '""'
+    if gzip:
+        options |= GZIP_OPTIONS
     rows.write.options(**options).csv(path, mode="overwrite")
     return observation.get["row_count"]
 
@@ -203,10 +209,18 @@ def describe_columns(spark: SparkSession, tables: Mapping[str, InferredTable]) -
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """Tables stored as ``<path>/<name>.csv``, each a file or a folder of files."""
+    """Tables stored as ``<path>/<name>.csv``, each a file or a folder of files. ``gzip`` compresses those written."""
 
     spark: SparkSession
     path: str
+    gzip: bool = False
+
+    @classmethod
+    def as_found(cls, spark: SparkSession, path: str) -> "CsvFolder":
+        """The folder at ``path``, set to write compressed files if it holds some already."""
+        folder = cls(spark, path)
+        names = folder.names() if files.exists(spark, path) else []
+        return cls(spark, path, any(files.list_stems(spark, folder.location(name), GZIP_SUFFIX) for name in names))
 
     def location(self, name: str) -> str:
         return files.child(self.path, name + SUFFIX)
@@ -219,7 +233,9 @@ class CsvFolder:
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
         """Write each table in place of its earlier export. Returns the records written for each."""
-        counts = run_concurrently(self.spark, lambda name: write_csv(tables[name], self.location(name)), tables)
+        counts = run_concurrently(
+            self.spark, lambda name: write_csv(tables[name], self.location(name), self.gzip), tables
+        )
         return dict(zip(tables, counts))
 
     def load_all(self) -> dict[str, InferredTable]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total_units
 from tillhouse.operators.checkpoints import Checkpoint, checkpoint
-from tillhouse.session import apply_job_settings, run_concurrently
+from tillhouse.session import apply_sales_settings, run_concurrently
 from tillhouse.sources import files
 from tillhouse.sources.csv_files import CsvFolder
 from tillhouse.sources.tables import TableFolder, report_frame
@@ -28,11 +28,12 @@ def erase_customers(edits: DataFrame, warehouse_dir: str, export_dir: str) -> Da
     Each table and its export are replaced, which leaves no earlier version in either folder, and are then
     read back to verify that no erased id remains. An interrupted or repeated erasure can simply be run again.
     The source and the staging area are not touched, so the next refresh needs an erasure of its own.
+    A compressed export stays compressed; a plain one is most of what an erasure writes.
     """
     spark = edits.sparkSession
-    warehouse, export = TableFolder(spark, warehouse_dir), CsvFolder(spark, export_dir)
+    warehouse, export = TableFolder(spark, warehouse_dir), CsvFolder.as_found(spark, export_dir)
     require_consistent(warehouse)
-    apply_job_settings(spark, input_bytes=files.size_in_bytes(spark, warehouse.location("sales_fact")))
+    apply_sales_settings(spark, input_bytes=files.size_in_bytes(spark, warehouse.location("sales_fact")))
     erased = checkpoint(deleted_customers(edits).withColumn("is_erased", F.lit(True)))
 
     def erase_from(name: str) -> tuple:
