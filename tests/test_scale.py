@@ -160,6 +160,7 @@ def test_the_cube_keeps_no_table_of_ids_by_groupings(spark, corner_shop, capsys)
         reports.sales_cube,
         baskets.itemset_revenue,
         reports.top_products_by_category,
+        reports.unsold_products,
     ],
 )
 def test_many_order_lines_are_kept_in_small_partitions(spark, corner_shop, monkeypatch, job):
