@@ -1,19 +1,20 @@
 """Properties of the physical plans and of the session that matter only on a cluster."""
 
 import re
+import uuid
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import assert_matches_sql, fetch, rows_of
 from tillhouse import session
 from tillhouse.analytics.sales import CUBE_DIMENSIONS, sales_cube
-from tillhouse.operators import checkpoints
+from tillhouse.operators import checkpoints, joins
 from tillhouse.operators.itemsets import collect_baskets
 from tillhouse.operators.joins import join_groups, join_skewed
-from tillhouse.plans import baskets, reports
+from tillhouse.plans import baskets, baskets_sql, reports
 from tillhouse.plans.workspace import Workspace
 from tillhouse.session import session_settings
 from tillhouse.sources import files
@@ -172,3 +173,65 @@ def test_many_order_lines_are_kept_in_small_partitions(spark, corner_shop, monke
     job(fresh, corner_shop).collect()
     assert fresh.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "16"
     assert fresh.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"
+
+
+@pytest.fixture
+def tiny_tasks(monkeypatch):
+    """Have a small shop count as a large one, of which a task takes a few rows only."""
+    monkeypatch.setattr(star, "UNCOUNTED_LINE_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+
+
+@pytest.fixture
+def roomy_session(spark):
+    """A session whose owner has asked for few and large partitions."""
+    fresh = spark.newSession()
+    fresh.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    fresh.conf.set(session.INITIAL_PARTITIONS, "2")
+    return fresh
+
+
+def most_tasks_in_a_stage(spark, action) -> int:
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+    return max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage)
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        pytest.param(baskets.itemset_revenue, baskets_sql.ITEMSET_REVENUE, id="itemset_revenue"),
+    ],
+)
+def test_tasks_stay_small_whatever_the_session_asks_for(roomy_session, tiny_tasks, messy_shop, job, statement):
+    def run() -> None:
+        assert_matches_sql(job(roomy_session, messy_shop), messy_shop, statement)
+
+    ((lines,),) = fetch(messy_shop, "SELECT count(order_id) FROM sales_order_items")
+    assert lines / most_tasks_in_a_stage(roomy_session, run) <= joins.ROWS_PER_TASK
+    assert roomy_session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "64m"
+
+
+@pytest.mark.parametrize("form", ["fact", "sales", "sales_detail"])
+def test_counted_partitions_change_no_sale_and_add_no_shuffle(roomy_session, tiny_tasks, messy_shop, capsys, form):
+    roomy_session.conf.set("spark.sql.shuffle.partitions", "64")
+    adaptive, counted = Workspace(roomy_session, messy_shop), getattr(Workspace(roomy_session, messy_shop), form)
+    adaptive.line_partitions = None
+    assert rows_of(counted) == rows_of(getattr(adaptive, form))
+    shuffles = re.findall(r"Exchange hashpartitioning\(order_id#[^)]*\), (\w+)", final_plan(counted, capsys))
+    assert shuffles == ["REPARTITION_BY_NUM"] * 2
+
+
+def test_a_hot_key_on_either_side_leaves_the_join_free_to_be_split(spark, tiny_tasks):
+    rows = spark.range(15_000)
+    even, hot = rows.select(F.col("id").alias("key")), rows.select(hot_third("key"))
+    unmatched = rows.select(F.lit(None).cast("bigint").alias("key"))
+    assert joins.counted_partitions([even, even, unmatched], "key") == 300
+    for sides in ([hot, even], [even, hot], [even.limit(100)], [unmatched]):
+        assert joins.counted_partitions(sides, "key") is None

@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -7,9 +8,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.checkpoints import fits_broadcast
+from tillhouse.session import MAX_SHUFFLE_PARTITIONS
 
 REPEATS_PER_ARRAY = 10_000
 
+# A narrow row takes several hundred bytes in the sorts and hash tables of the task that joins and totals it.
+ROWS_PER_TASK = 400_000
+# A partition with more rows than this many tasks should take holds a hot key.
+HOT_PARTITION_TASKS = 4
+
+
+def counted_partitions(sides: Sequence[DataFrame], key: str) -> int | None:
+    """How many partitions by ``key`` keep each task of an inner join to about ``ROWS_PER_TASK`` rows of its ``sides``.
+
+    Adaptive execution goes by compressed bytes, and so merges millions of narrow rows into one task. It leaves
+    a stated number of partitions alone, but then splits none of them either. The answer is therefore None, which
+    leaves the join to it, if a hot key would overfill a partition or if one task can take all rows.
+    """
+    keys = union_all(side.select(key) for side in sides).where(F.col(key).isNotNull())
+    tasks = math.ceil(keys.count() / ROWS_PER_TASK)
+    if tasks < 2:
+        return None
+    # Spark would shuffle both sides a second time if they came in fewer partitions than the session's.
+    fewest = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(fewest, min(tasks, MAX_SHUFFLE_PARTITIONS))
+    (fullest,) = keys.groupBy(F.pmod(F.hash(key), F.lit(partitions))).count().agg(F.max("count")).first()
+    return partitions if fullest <= HOT_PARTITION_TASKS * ROWS_PER_TASK else None
+
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join ``rows``, where a key may be hot, to a ``lookup`` that was aggregated on the same keys.

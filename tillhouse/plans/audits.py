@@ -14,7 +14,8 @@ def sales_fact_rejects(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ids that are listed more than once, and how many fact rows each of them touches."""
-    return audits.repeated_keys(Workspace(spark, data_dir).tables)
+    workspace = Workspace(spark, data_dir)
+    return audits.repeated_keys(workspace.tables, workspace.line_partitions)
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,5 +37,6 @@ def deduplicated_sales_fact(spark: SparkSession, data_dir: str, output_dir: str
     """Replace a second sales fact in which repeated rows and ids do not multiply revenue."""
     workspace = Workspace(spark, data_dir, output_dir)
     source = audits.deduplicated(workspace.tables)
-    fact = star.sales_fact(source.orders, source.order_items, star.dimensions(source))
+    dims = star.dimensions(source)
+    fact = star.sales_fact(source.orders, source.order_items, dims, partitions=workspace.line_partitions)
     return workspace.output.store("deduplicated_sales_fact", fact)

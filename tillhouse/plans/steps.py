@@ -34,7 +34,8 @@ def line_amounts(spark: SparkSession, data_dir: str, discount_unit: str = "perce
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every line with its header, before the dimensions drop or multiply any."""
     workspace = Workspace(spark, data_dir)
-    return star.order_lines(workspace.extract("sales_orders"), workspace.extract("sales_order_items"))
+    orders, lines = workspace.extract("sales_orders"), workspace.extract("sales_order_items")
+    return star.order_lines(orders, lines, workspace.line_partitions)
 
 
 def sales_preview(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:

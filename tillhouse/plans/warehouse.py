@@ -107,7 +107,8 @@ def sales_fact(
     """Replace the sales fact: one row per order line that matches an order and all dimensions."""
     workspace = Workspace(spark, data_dir, output_dir)
     source = workspace.tables
-    fact = star.sales_fact(source.orders, source.order_items, star.dimensions(source), discount_unit)
+    dims = star.dimensions(source)
+    fact = star.sales_fact(source.orders, source.order_items, dims, discount_unit, workspace.line_partitions)
     return workspace.output.store("sales_fact", fact)
 
 

@@ -26,10 +26,10 @@ class Workspace:
         self.data = TableFolder(spark, str(data_dir))
         self._output_dir = output_dir
         refresh.require_consistent(self.data)
-        line_bytes = files.size_in_bytes(spark, self.data.location("sales_order_items"))
+        self._line_bytes = files.size_in_bytes(spark, self.data.location("sales_order_items"))
         fact_bytes = files.size_in_bytes(spark, self.data.location("sales_fact"))
-        self.is_warehouse = fact_bytes > 0 and line_bytes == 0
-        apply_sales_settings(spark, input_bytes=line_bytes or fact_bytes)
+        self.is_warehouse = fact_bytes > 0 and self._line_bytes == 0
+        apply_sales_settings(spark, input_bytes=self._line_bytes or fact_bytes)
 
     @cached_property
     def output(self) -> TableFolder:
@@ -54,21 +54,28 @@ class Workspace:
             return star.Dimensions(**self.data.read_all(star.Dimensions._fields))
         return star.dimensions(self.tables)
 
+    @cached_property
+    def line_partitions(self) -> int | None:
+        """The partitions in which the extracts' lines meet their orders."""
+        return star.line_partitions(self.extract("sales_orders"), self.extract("sales_order_items"), self._line_bytes)
+
     @cached_property
     def fact(self) -> DataFrame:
         """The sales fact, row by row."""
         if self.is_warehouse:
             return self.data.read("sales_fact", star.FACT_SCHEMA)
-        return star.sales_fact(self.tables.orders, self.tables.order_items, self.dims)
+        return star.sales_fact(self.tables.orders, self.tables.order_items, self.dims, partitions=self.line_partitions)
 
     @cached_property
     def sales(self) -> DataFrame:
         """The sales for jobs that aggregate them: the stored fact, or else its folded form."""
-        return self.fact if self.is_warehouse else folded.sales(self.tables.orders, self.tables.order_items, self.dims)
+        if self.is_warehouse:
+            return self.fact
+        return folded.sales(self.tables.orders, self.tables.order_items, self.dims, self.line_partitions)
 
     @cached_property
     def sales_detail(self) -> DataFrame:
-        return folded.sales_detail(self.tables)
+        return folded.sales_detail(self.tables, self.line_partitions)
 
     @cached_property
     def known_categories(self) -> list[str] | None:

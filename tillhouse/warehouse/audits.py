@@ -58,7 +58,7 @@ def _checks_passed(required: list[str]) -> Column:
     return F.max(F.coalesce(*failures, F.lit(len(required) + 1)))
 
 
-def repeated_keys(tables: RetailTables) -> DataFrame:
+def repeated_keys(tables: RetailTables, partitions: int | None = None) -> DataFrame:
     """Ids listed more than once: their ``copies``, distinct ``variants`` and the ``sale_rows`` they touch."""
     sources = tables.by_name()
 
@@ -70,7 +70,8 @@ def repeated_keys(tables: RetailTables) -> DataFrame:
 
     key = ["table_no", "id"]
     repeated = checkpoint(union_all(repeats(number, name) for number, name in enumerate(JOINED_TABLES)))
-    uses = folded.sales_detail(tables).select(F.posexplode(F.array(*JOINED_TABLES.values())).alias(*key), "copies")
+    sales = folded.sales_detail(tables, partitions)
+    uses = sales.select(F.posexplode(F.array(*JOINED_TABLES.values())).alias(*key), "copies")
     if repeated.is_small:
         uses = uses.join(repeated.lookup(), key, "left_semi")
     touched = uses.groupBy(*key).agg(F.sum("copies").alias("sale_rows"))

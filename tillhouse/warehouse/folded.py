@@ -20,14 +20,14 @@ def fact_rows(sales: DataFrame) -> Column:
     return F.col("copies") if "copies" in sales.columns else F.lit(1)
 
 
-def sales(orders: DataFrame, order_items: DataFrame, dims: star.Dimensions) -> DataFrame:
-    """Folded sales with the columns of the fact."""
+def sales(orders: DataFrame, order_items: DataFrame, dims: star.Dimensions, partitions: int | None = None) -> DataFrame:
+    """Folded sales with the columns of the fact. For ``partitions``, see ``star.order_lines``."""
     headers = valid_orders(orders, dims.customer_dim.select("customer_id"), dims.store_dim)
     products = dims.product_dim.select("product_id", "category_name")
-    return _attach_lines(headers, order_items, products).select(*star.FACT_COLUMNS, "copies")
+    return _attach_lines(headers, order_items, products, partitions).select(*star.FACT_COLUMNS, "copies")
 
 
-def sales_detail(tables: RetailTables) -> DataFrame:
+def sales_detail(tables: RetailTables, partitions: int | None = None) -> DataFrame:
     """Folded sales with everything else that the source knows about them.
 
     That is the brand, the ``catalog_price``, the ``customer_state`` and when line and order were recorded.
@@ -36,7 +36,8 @@ def sales_detail(tables: RetailTables) -> DataFrame:
     customers = tables.customers.select("customer_id", F.col("state").alias("customer_state"))
     catalog = star.product_catalog(tables.products, tables.brands, tables.categories)
     products = catalog.drop("product_name", "model_year").withColumnRenamed("list_price", "catalog_price")
-    return _attach_lines(valid_orders(tables.orders, customers, tables.stores), tables.order_items, products)
+    headers = valid_orders(tables.orders, customers, tables.stores)
+    return _attach_lines(headers, tables.order_items, products, partitions)
 
 
 def valid_orders(orders: DataFrame, customers: DataFrame, stores: DataFrame) -> DataFrame:
@@ -47,8 +48,8 @@ def valid_orders(orders: DataFrame, customers: DataFrame, stores: DataFrame) ->
     return matched.withColumn("copies", F.col("copies") * F.col("store_copies")).drop("store_copies")
 
 
-def _attach_lines(headers: DataFrame, order_items: DataFrame, products: DataFrame) -> DataFrame:
-    matched = star.order_lines(headers, order_items).join(_fold(products, "product_copies"), "product_id")
+def _attach_lines(headers: DataFrame, order_items: DataFrame, products: DataFrame, partitions: int | None) -> DataFrame:
+    matched = star.order_lines(headers, order_items, partitions).join(_fold(products, "product_copies"), "product_id")
     copies = F.col("copies") * F.col("product_copies")
     totals = matched.withColumns({"copies": copies, "quantity": F.col("quantity") * copies})
     return totals.withColumn("sales_amount", sales_amount()).drop("product_copies")

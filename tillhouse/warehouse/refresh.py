@@ -68,10 +68,17 @@ def refresh_warehouse(
     }
     log = RefreshLog.start(warehouse, resume, settings)
     log.run("staging", lambda: _stage(source, staged))
-    apply_sales_settings(spark, input_bytes=files.size_in_bytes(spark, staged.location("sales_order_items")))
+    line_bytes = files.size_in_bytes(spark, staged.location("sales_order_items"))
+    apply_sales_settings(spark, input_bytes=line_bytes)
+
+    def facts() -> Written:
+        tables = staged_tables()
+        partitions = star.line_partitions(tables.orders, tables.order_items, line_bytes)
+        return build_facts(tables, warehouse, discount_unit, check_fact, partitions)
+
     built = {
         "dimensions": log.run("dimensions", lambda: build_dimensions(staged_tables(), warehouse)),
-        "facts": log.run("facts", lambda: build_facts(staged_tables(), warehouse, discount_unit, check_fact)),
+        "facts": log.run("facts", facts),
     }
     export = log.run("export", lambda: _row_counts(staging.export_warehouse(warehouse, CsvFolder(spark, export_dir))))
     report = [
@@ -105,7 +112,11 @@ def build_dimensions(tables: RetailTables, warehouse: TableFolder) -> Written:
 
 
 def build_facts(
-    tables: RetailTables, warehouse: TableFolder, discount_unit: str = "percent", check_fact: FactCheck | None = None
+    tables: RetailTables,
+    warehouse: TableFolder,
+    discount_unit: str = "percent",
+    check_fact: FactCheck | None = None,
+    partitions: int | None = None,
 ) -> Written:
     """Replace the three fact tables, each built from the stored form of the one before.
 
@@ -122,7 +133,7 @@ def build_facts(
         return stored
 
     dims = star.Dimensions(**warehouse.read_all(star.Dimensions._fields))
-    sales = star.sales_fact(tables.orders, tables.order_items, dims, discount_unit)
+    sales = star.sales_fact(tables.orders, tables.order_items, dims, discount_unit, partitions)
     # In date order, Parquet's statistics let a reader of one period skip the others, at the price of no shuffle.
     sales = sales.sortWithinPartitions("order_date")
     sales = store("sales_fact", sales, "sales_amount", latest_sale=F.max("order_date"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_parts
 from tillhouse.functions.money import sales_amount
+from tillhouse.operators.joins import counted_partitions
 from tillhouse.sources.retail import CONTACT_COLUMNS, RetailTables
 
 FACT_SCHEMA = (
@@ -21,6 +22,9 @@ FACT_SCHEMA = (
 )
 FACT_COLUMNS = tuple(field.split()[0] for field in FACT_SCHEMA.split(", "))
 
+# Order lines of up to this size in Parquet fit in one task, so they are not worth counting.
+UNCOUNTED_LINE_BYTES = 8 * 2**20
+
 
 class Dimensions(NamedTuple):
     """The four dimensions, under the names they have in the warehouse."""
@@ -67,19 +71,31 @@ def dimensions(tables: RetailTables) -> Dimensions:
     )
 
 
-def order_lines(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+def line_partitions(orders: DataFrame, order_items: DataFrame, line_bytes: int) -> int | None:
+    """The ``partitions`` for ``order_lines``, given the stored size of ``order_items``."""
+    return counted_partitions([orders, order_items], "order_id") if line_bytes > UNCOUNTED_LINE_BYTES else None
+
+
+def order_lines(orders: DataFrame, order_items: DataFrame, partitions: int | None = None) -> DataFrame:
     """Each line with its order header.
 
     This is the one join between two tables that both grow with the business, so neither is broadcast,
-    however well it compresses.
+    however well it compresses. With ``partitions`` from ``line_partitions``, more lines make more tasks and
+    not larger ones, whatever partition size the session asks for.
     """
     headers = orders.withColumnRenamed("recorded_at", "order_recorded_at")
     lines = order_items.withColumnRenamed("recorded_at", "line_recorded_at")
+    if partitions:
+        headers, lines = (rows.repartition(partitions, "order_id") for rows in (headers, lines))
     return lines.join(headers.hint("merge"), "order_id")
 
 
 def sales_fact(
-    orders: DataFrame, order_items: DataFrame, dims: Dimensions, discount_unit: str = "percent"
+    orders: DataFrame,
+    order_items: DataFrame,
+    dims: Dimensions,
+    discount_unit: str = "percent",
+    partitions: int | None = None,
 ) -> DataFrame:
     """The sales fact. The price is the line's, not the catalog's.
 
@@ -92,7 +108,7 @@ def sales_fact(
         .join(dims.customer_dim.select("customer_id"), "customer_id")
     )
     return (
-        order_lines(headers, order_items)
+        order_lines(headers, order_items, partitions)
         .join(dims.product_dim.select("product_id", "category_name"), "product_id")
         .withColumn("sales_amount", sales_amount(unit=discount_unit))
         .select(*FACT_COLUMNS)
