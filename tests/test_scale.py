@@ -14,7 +14,7 @@ from tillhouse.analytics.sales import CUBE_DIMENSIONS, sales_cube
 from tillhouse.operators import checkpoints, joins
 from tillhouse.operators.itemsets import collect_baskets
 from tillhouse.operators.joins import join_groups, join_skewed
-from tillhouse.plans import baskets, baskets_sql, reports
+from tillhouse.plans import baskets, baskets_sql, reports, reports_sql
 from tillhouse.plans.workspace import Workspace
 from tillhouse.session import session_settings
 from tillhouse.sources import files
@@ -207,6 +207,7 @@ def most_tasks_in_a_stage(spark, action) -> int:
     ("job", "statement"),
     [
         pytest.param(baskets.itemset_revenue, baskets_sql.ITEMSET_REVENUE, id="itemset_revenue"),
+        pytest.param(reports.top_products_by_category, reports_sql.TOP_PRODUCTS_BY_CATEGORY, id="top_products"),
     ],
 )
 def test_tasks_stay_small_whatever_the_session_asks_for(roomy_session, tiny_tasks, messy_shop, job, statement):
