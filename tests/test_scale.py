@@ -208,6 +208,7 @@ def most_tasks_in_a_stage(spark, action) -> int:
     [
         pytest.param(baskets.itemset_revenue, baskets_sql.ITEMSET_REVENUE, id="itemset_revenue"),
         pytest.param(reports.top_products_by_category, reports_sql.TOP_PRODUCTS_BY_CATEGORY, id="top_products"),
+        pytest.param(reports.unsold_products, reports_sql.UNSOLD_PRODUCTS, id="unsold_products"),
     ],
 )
 def test_tasks_stay_small_whatever_the_session_asks_for(roomy_session, tiny_tasks, messy_shop, job, statement):
@@ -236,3 +237,14 @@ def test_a_hot_key_on_either_side_leaves_the_join_free_to_be_split(spark, tiny_t
     assert joins.counted_partitions([even, even, unmatched], "key") == 300
     for sides in ([hot, even], [even, hot], [even.limit(100)], [unmatched]):
         assert joins.counted_partitions(sides, "key") is None
+
+
+@pytest.mark.parametrize("form", ["sales", "sales_detail"])
+def test_many_customers_are_not_broadcast_to_the_sales(spark, corner_shop, monkeypatch, capsys, form):
+    monkeypatch.setattr(star, "UNCOUNTED_LINE_BYTES", 0)
+    few = getattr(Workspace(spark, corner_shop), form)
+    monkeypatch.setattr(checkpoints, "BROADCAST_ROWS", 1)
+    many = getattr(Workspace(spark, corner_shop), form)
+    assert "BroadcastHashJoin [customer_id#" in final_plan(few, capsys)
+    assert "SortMergeJoin [customer_id#" in final_plan(many, capsys)
+    assert rows_of(many) == rows_of(few)

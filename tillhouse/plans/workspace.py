@@ -1,10 +1,12 @@
 """Where a job finds its inputs and puts its outputs."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.checkpoints import fits_broadcast
 from tillhouse.operators.itemsets import collect_baskets, few_items
 from tillhouse.session import apply_sales_settings, scratch_folder
 from tillhouse.sources import files
@@ -71,11 +73,19 @@ class Workspace:
         """The sales for jobs that aggregate them: the stored fact, or else its folded form."""
         if self.is_warehouse:
             return self.fact
-        return folded.sales(self.tables.orders, self.tables.order_items, self.dims, self.line_partitions)
+        dims = self.dims._replace(customer_dim=star.customer_dim(self._joined_customers))
+        return folded.sales(self.tables.orders, self.tables.order_items, dims, self.line_partitions)
 
     @cached_property
     def sales_detail(self) -> DataFrame:
-        return folded.sales_detail(self.tables, self.line_partitions)
+        return folded.sales_detail(replace(self.tables, customers=self._joined_customers), self.line_partitions)
+
+    @cached_property
+    def _joined_customers(self) -> DataFrame:
+        """The customers, to be shuffled if they are many. By the size of their ids, Spark would broadcast millions."""
+        customers = self.tables.customers
+        are_many = self._line_bytes > star.UNCOUNTED_LINE_BYTES and not fits_broadcast(customers.count())
+        return customers.hint("merge") if are_many else customers
 
     @cached_property
     def known_categories(self) -> list[str] | None:
