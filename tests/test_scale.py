@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections import Counter
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -248,3 +249,68 @@ def test_many_customers_are_not_broadcast_to_the_sales(spark, corner_shop, monke
     assert "BroadcastHashJoin [customer_id#" in final_plan(few, capsys)
     assert "SortMergeJoin [customer_id#" in final_plan(many, capsys)
     assert rows_of(many) == rows_of(few)
+
+
+def rows_of_fullest_task(frame) -> int:
+    return max(Counter(row[0] for row in frame.select(F.spark_partition_id()).collect()).values())
+
+
+@pytest.mark.parametrize("broadcast_rows", [10, 10_000], ids=["large_catalog", "small_catalog"])
+@pytest.mark.parametrize("sales", [star.sales_fact, folded.sales])
+def test_no_task_gets_all_sales_of_a_best_seller(roomy_session, tiny_tasks, monkeypatch, sales, broadcast_rows):
+    monkeypatch.setattr(checkpoints, "BROADCAST_ROWS", broadcast_rows)
+    roomy_session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows, single = roomy_session.range(0, 900, 1, 4), roomy_session.range(1)
+    orders = rows.selectExpr("id AS order_id", "0L AS customer_id", "0L AS store_id", "DATE'2024-05-01' AS order_date")
+    lines = rows.select(F.col("id").alias("order_id"), hot_third("product_id"))
+    lines = lines.withColumns(dict.fromkeys(("quantity", "list_price", "discount"), F.lit(1)))
+    products = rows.selectExpr("id AS product_id", "'Road' AS category_name")
+    dims = star.Dimensions(star.time_dim(orders), single.toDF("customer_id"), products, single.toDF("store_id"))
+    sold = sales(orders, lines, dims, partitions=joins.counted_partitions([orders, lines], "order_id"))
+    assert rows_of_fullest_task(sold) <= joins.ROWS_PER_TASK
+    assert rows_of(sold.select(*lines.columns)) == rows_of(lines)
+
+
+@pytest.mark.parametrize("broadcast_rows", [10, 10_000], ids=["many_listed", "few_listed"])
+def test_no_task_gets_all_orders_of_a_busy_customer(roomy_session, tiny_tasks, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(checkpoints, "BROADCAST_ROWS", broadcast_rows)
+    roomy_session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = roomy_session.range(0, 900, 1, 12)
+    orders = rows.select("id", hot_third("customer_id"), hot_third("store_id"))
+    orders = orders.withColumn("order_date", F.expr("DATE'2024-05-01'"))
+    valid = folded.valid_orders(orders, rows.toDF("customer_id"), rows.toDF("store_id"), partitions=12)
+    assert rows_of_fullest_task(valid) <= joins.ROWS_PER_TASK
+    assert rows_of(valid.select(*orders.columns)) == rows_of(orders)
+
+
+def test_an_even_join_spreads_a_hot_key_and_equals_a_plain_join(roomy_session, tiny_tasks):
+    # Three keys are hot: 0, which is listed twice, 2, which is not listed, and null.
+    key = "CASE id % 6 WHEN 0 THEN 0 WHEN 1 THEN NULL WHEN 2 THEN 2 ELSE id END AS key"
+    rows = roomy_session.range(0, 900, 1, 12).selectExpr("id", key)
+    lookup = roomy_session.range(1000).selectExpr("nullif(id % 600, 2) AS key", "id AS listing")
+    joined = joins.join_evenly(rows, lookup, "key", 12)
+    assert rows_of_fullest_task(joined) <= joins.ROWS_PER_TASK
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key"))
+    assert joins.join_evenly(rows.where("id < 0"), lookup, "key", 12).isEmpty()
+
+
+def test_a_lookup_gets_partitions_if_its_rows_are_many_or_wide(spark, tiny_tasks, monkeypatch):
+    monkeypatch.setattr(checkpoints, "BROADCAST_ROWS", 10)
+    monkeypatch.setattr(joins, "BROADCAST_STORED_BYTES", 5_000)
+    for count, width, expected in ((0, 1, 0), (10, 1, 0), (10, 1_000, 1), (250, 1, 3)):
+        assert joins.lookup_partitions(spark.range(count).withColumn("name", F.lit("x" * width))) == expected
+
+
+@pytest.mark.parametrize("form", ["fact", "sales", "sales_detail"])
+def test_large_dimensions_change_no_sale(roomy_session, tiny_tasks, messy_shop, monkeypatch, form):
+    monkeypatch.setattr(checkpoints, "BROADCAST_ROWS", 1)
+    adaptive = Workspace(roomy_session, messy_shop)
+    adaptive.line_partitions = None
+    expected, counted = getattr(adaptive, form), getattr(Workspace(roomy_session, messy_shop), form)
+    assert counted.dtypes == expected.dtypes and rows_of(counted) == rows_of(expected)
+
+
+def test_top_products_of_a_large_catalog(roomy_session, tiny_tasks, messy_shop, monkeypatch):
+    monkeypatch.setattr(checkpoints, "BROADCAST_ROWS", 1)
+    best = reports.top_products_by_category(roomy_session, messy_shop)
+    assert_matches_sql(best, messy_shop, reports_sql.TOP_PRODUCTS_BY_CATEGORY)

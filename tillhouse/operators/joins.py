@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.checkpoints import fits_broadcast
+from tillhouse.operators.checkpoints import BROADCAST_STORED_BYTES, fits_broadcast
 from tillhouse.session import MAX_SHUFFLE_PARTITIONS
 
 REPEATS_PER_ARRAY = 10_000
@@ -16,6 +16,10 @@ REPEATS_PER_ARRAY = 10_000
 ROWS_PER_TASK = 400_000
 # A partition with more rows than this many tasks should take holds a hot key.
 HOT_PARTITION_TASKS = 4
+# A few keys that each fill this share of a partition can still meet in one without overfilling it.
+MAX_KEY_SHARE = 0.25
+# The most that Spark's search for frequent values keeps track of.
+MAX_HOT_KEYS = 10_000
 
 
 def counted_partitions(sides: Sequence[DataFrame], key: str) -> int | None:
@@ -36,6 +40,26 @@ def counted_partitions(sides: Sequence[DataFrame], key: str) -> int | None:
     return partitions if fullest <= HOT_PARTITION_TASKS * ROWS_PER_TASK else None
 
 
+def lookup_partitions(lookup: DataFrame) -> int:
+    """How many tasks the rows of ``lookup`` fill; 0 if they are few and narrow enough to be broadcast."""
+    as_text = F.concat_ws("", *(F.col(name).cast("string") for name in lookup.columns))
+    count, size = lookup.agg(F.count("*"), F.sum(F.octet_length(as_text))).first()
+    return 0 if fits_broadcast(count) and (size or 0) <= BROADCAST_STORED_BYTES else math.ceil(count / ROWS_PER_TASK)
+
+
+def join_evenly(rows: DataFrame, lookup: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Inner-join ``rows`` to a large ``lookup`` in evenly filled ``partitions``, however hot a key of the rows is.
+
+    The rows of hot keys stay where they are, and their part of the lookup is broadcast to them. All others are
+    shuffled. Finding the hot keys takes one pass and no shuffle; it may name rarer ones too, which changes no result.
+    """
+    (frequent,) = rows.freqItems([key], max(MAX_KEY_SHARE / partitions, 1 / MAX_HOT_KEYS)).first()
+    is_hot = F.col(key).isin([value for value in frequent if value is not None])
+    in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key)
+    others, their_lookup = (side.where(~is_hot).repartition(partitions, key) for side in (rows, lookup))
+    return in_place.unionByName(others.join(their_lookup.hint("merge"), key))
+
+
 def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join ``rows``, where a key may be hot, to a ``lookup`` that was aggregated on the same keys.
 

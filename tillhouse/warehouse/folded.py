@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sales_amount
-from tillhouse.operators.joins import join_skewed
+from tillhouse.operators.joins import join_evenly, join_skewed, lookup_partitions
 from tillhouse.sources.retail import RetailTables
 from tillhouse.warehouse import star
 
@@ -22,7 +22,7 @@ def fact_rows(sales: DataFrame) -> Column:
 
 def sales(orders: DataFrame, order_items: DataFrame, dims: star.Dimensions, partitions: int | None = None) -> DataFrame:
     """Folded sales with the columns of the fact. For ``partitions``, see ``star.order_lines``."""
-    headers = valid_orders(orders, dims.customer_dim.select("customer_id"), dims.store_dim)
+    headers = valid_orders(orders, dims.customer_dim.select("customer_id"), dims.store_dim, partitions)
     products = dims.product_dim.select("product_id", "category_name")
     return _attach_lines(headers, order_items, products, partitions).select(*star.FACT_COLUMNS, "copies")
 
@@ -36,20 +36,33 @@ def sales_detail(tables: RetailTables, partitions: int | None = None) -> DataFra
     customers = tables.customers.select("customer_id", F.col("state").alias("customer_state"))
     catalog = star.product_catalog(tables.products, tables.brands, tables.categories)
     products = catalog.drop("product_name", "model_year").withColumnRenamed("list_price", "catalog_price")
-    headers = valid_orders(tables.orders, customers, tables.stores)
+    headers = valid_orders(tables.orders, customers, tables.stores, partitions)
     return _attach_lines(headers, tables.order_items, products, partitions)
 
 
-def valid_orders(orders: DataFrame, customers: DataFrame, stores: DataFrame) -> DataFrame:
+def valid_orders(
+    orders: DataFrame, customers: DataFrame, stores: DataFrame, partitions: int | None = None
+) -> DataFrame:
     """The dated orders of known stores and customers, with all columns of ``customers`` and their ``copies``."""
     dated = orders.where(F.col("order_date").isNotNull())
-    at_stores = join_skewed(dated, _fold(stores.select("store_id"), "store_copies"), ["store_id"])
-    matched = join_skewed(at_stores, _fold(customers, "copies"), ["customer_id"])
+    at_stores = _join_folded(dated, stores.select("store_id"), "store_id", "store_copies", partitions)
+    matched = _join_folded(at_stores, customers, "customer_id", "copies", partitions)
     return matched.withColumn("copies", F.col("copies") * F.col("store_copies")).drop("store_copies")
 
 
+def _join_folded(orders: DataFrame, listed: DataFrame, key: str, count_name: str, partitions: int | None) -> DataFrame:
+    """With ``partitions``, no task gets all orders of a busy store or customer, whatever the session calls skewed."""
+    lookup = _fold(listed, count_name)
+    if not partitions:
+        return join_skewed(orders, lookup, [key])
+    listed_partitions = lookup_partitions(listed)
+    if not listed_partitions:
+        return orders.join(F.broadcast(lookup), key)
+    return join_evenly(orders, lookup, key, partitions + listed_partitions)
+
+
 def _attach_lines(headers: DataFrame, order_items: DataFrame, products: DataFrame, partitions: int | None) -> DataFrame:
-    matched = star.order_lines(headers, order_items, partitions).join(_fold(products, "product_copies"), "product_id")
+    matched = star.product_lines(headers, order_items, _fold(products, "product_copies"), partitions)
     copies = F.col("copies") * F.col("product_copies")
     totals = matched.withColumns({"copies": copies, "quantity": F.col("quantity") * copies})
     return totals.withColumn("sales_amount", sales_amount()).drop("product_copies")

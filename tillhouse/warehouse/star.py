@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_parts
 from tillhouse.functions.money import sales_amount
-from tillhouse.operators.joins import counted_partitions
+from tillhouse.operators.joins import counted_partitions, join_evenly, lookup_partitions
 from tillhouse.sources.retail import CONTACT_COLUMNS, RetailTables
 
 FACT_SCHEMA = (
@@ -90,6 +90,26 @@ def order_lines(orders: DataFrame, order_items: DataFrame, partitions: int | Non
     return lines.join(headers.hint("merge"), "order_id")
 
 
+def product_lines(
+    orders: DataFrame, order_items: DataFrame, products: DataFrame, partitions: int | None = None
+) -> DataFrame:
+    """``order_lines`` with the columns of their ``products``.
+
+    With ``partitions`` they come out in that many, by order. Were they shuffled by product last, one task would
+    have to sort and total every sale of a best seller. So a small catalog is broadcast, whatever Spark estimates
+    its size to be, and a large one meets the lines before the orders do.
+    """
+    lines = order_lines(orders, order_items, partitions)
+    matched = lines.join(products, "product_id")
+    if not partitions:
+        return matched
+    catalog_partitions = lookup_partitions(products)
+    if not catalog_partitions:
+        return lines.join(F.broadcast(products), "product_id")
+    described = join_evenly(order_items, products, "product_id", partitions + catalog_partitions)
+    return order_lines(orders, described, partitions).select(*matched.columns)
+
+
 def sales_fact(
     orders: DataFrame,
     order_items: DataFrame,
@@ -108,8 +128,7 @@ def sales_fact(
         .join(dims.customer_dim.select("customer_id"), "customer_id")
     )
     return (
-        order_lines(headers, order_items, partitions)
-        .join(dims.product_dim.select("product_id", "category_name"), "product_id")
+        product_lines(headers, order_items, dims.product_dim.select("product_id", "category_name"), partitions)
         .withColumn("sales_amount", sales_amount(unit=discount_unit))
         .select(*FACT_COLUMNS)
     )
